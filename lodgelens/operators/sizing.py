@@ -1,0 +1,33 @@
+"""Size checks that choose between plans. None of them reads any data."""
+
+from pyspark.sql import DataFrame
+
+# Spark's default for the least that it hands to one scan task.
+_SMALLEST_SPLIT_BYTES = 4 * 2**20
+
+
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The session's number of shuffle partitions."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size shown by ``explain("cost")``: file sizes for a scan, and generous after a join."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def fits_broadcast(rows: DataFrame, copies: int = 1) -> bool:
+    """Whether that many copies of ``rows`` stay within ``spark.sql.autoBroadcastJoinThreshold``.
+
+    The size does not see rows multiplied by ``explode``: pass ``copies``, or materialize first.
+    """
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return estimated_bytes(rows) * copies <= limit
+
+
+def use_all_cores(rows: DataFrame) -> DataFrame:
+    """Spread an input too small to be split by its scan, ahead of heavy work on each row."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if estimated_bytes(rows) < cores * _SMALLEST_SPLIT_BYTES:
+        return rows.repartition(cores)
+    return rows

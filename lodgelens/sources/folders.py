@@ -1,0 +1,41 @@
+"""Folder operations on whichever file system a path names, with the cluster's own credentials."""
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A path on a Hadoop file system. ``str(folder)`` is its fully qualified form."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+        self._file_system = hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._path = self._file_system.makeQualified(hadoop_path)
+        self._text = self._path.toString()
+
+    def __str__(self) -> str:
+        return self._text
+
+    def __truediv__(self, name: str) -> "Folder":
+        return Folder(self.spark, f"{self}/{name}")
+
+    def exists(self) -> bool:
+        return self._file_system.exists(self._path)
+
+    def names(self) -> list[str]:
+        """Names of the entries in the folder; none if it does not exist."""
+        if not self.exists():
+            return []
+        return [entry.getPath().getName() for entry in self._file_system.listStatus(self._path)]
+
+    def create(self) -> "Folder":
+        self._file_system.mkdirs(self._path)
+        return self
+
+    def publish_as(self, target: "Folder") -> None:
+        """Rename the folder, so that readers of ``target`` see all of it or nothing."""
+        if target.exists():
+            raise FileExistsError(f"{target} already exists")
+        self._file_system.mkdirs(target._path.getParent())
+        if not self._file_system.rename(self._path, target._path):
+            raise OSError(f"could not rename {self} to {target}")

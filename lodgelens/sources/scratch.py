@@ -1,0 +1,84 @@
+"""Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
+
+import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+
+from pyspark.sql import DataFrame, SparkSession
+
+from lodgelens.sources.folders import Folder
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+
+class _OwnFolder(Folder):
+    """A new, uniquely named folder in the shared one: the only kind that is ever removed."""
+
+    def __init__(self, spark: SparkSession):
+        super().__init__(spark, f"{shared_folder(spark)}/lodgelens-{uuid.uuid4().hex}")
+        self.create()
+
+    def remove(self) -> None:
+        self._file_system.delete(self._path, True)
+
+    def remove_at_exit(self) -> None:
+        self._file_system.deleteOnExit(self._path)
+
+
+_application_folders: dict[str, _OwnFolder] = {}
+_scope_folder: ContextVar[_OwnFolder | None] = ContextVar("scope_folder", default=None)
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that every executor can reach. Only a local session may leave it unset."""
+    context = spark.sparkContext
+    configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    if configured:
+        return configured
+    if context.master.partition("[")[0] != "local":
+        raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="lodgelens-"))
+    return context.getCheckpointDir()
+
+
+def scratch_path(spark: SparkSession, purpose: str) -> str:
+    """An unused path. What is written there lasts until its ``scratch_scope`` or Spark ends."""
+    parent = _scope_folder.get() or _application_folder(spark)
+    return f"{parent}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free the scratch space used inside the block when it ends, as long-lived jobs must.
+
+    DataFrames built inside the block cannot be read after it.
+    """
+    folder = _OwnFolder(spark)
+    token = _scope_folder.set(folder)
+    try:
+        yield
+    finally:
+        _scope_folder.reset(token)
+        folder.remove()
+
+
+def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
+    """Compute ``rows`` once into a scratch Parquet table and return a scan of that table.
+
+    Like a checkpoint this cuts the lineage. Unlike one it has a measured size, which is what
+    decides on broadcasts, and later scans prune its columns.
+    """
+    path = scratch_path(rows.sparkSession, "table")
+    rows.write.parquet(path)
+    return (reader or rows.sparkSession).read.schema(rows.schema).parquet(path)
+
+
+def _application_folder(spark: SparkSession) -> _OwnFolder:
+    application = spark.sparkContext.applicationId
+    if application not in _application_folders:
+        folder = _OwnFolder(spark)
+        folder.remove_at_exit()
+        _application_folders[application] = folder
+    return _application_folders[application]
