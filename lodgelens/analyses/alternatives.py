@@ -1,0 +1,370 @@
+"""Alternatives to a listing, called the anchor.
+
+A candidate has the anchor's room type, is open on the date, costs strictly less than the anchor's
+price plus a margin, and lies within a radius, in whatever city. A null fails any of these tests.
+Candidates are ranked by their likeness to the anchor, and then by id.
+"""
+
+from collections.abc import Callable
+from dataclasses import dataclass
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from lodgelens.analyses.calendar import BLOCK_DAYS, BOOKED, OPEN, day_bit, day_block, with_nights
+from lodgelens.analyses.listings import with_listing
+from lodgelens.analyses.keywords import description_vectors
+from lodgelens.functions import pricing, text
+from lodgelens.functions.geo import haversine_km
+from lodgelens.functions.parsing import blank_to_null, parse_day
+from lodgelens.operators import histograms, item_sets, tfidf
+from lodgelens.operators.joins import lookup_join
+from lodgelens.operators.proximity import CENTRE, POSITION, radius_join
+from lodgelens.operators.ranking import top_k
+from lodgelens.operators.sizing import use_all_cores
+from lodgelens.sources.scratch import materialize
+
+# Requests for up to this many different dates let the calendar scan skip all other dates.
+_MAX_PUSHED_DATES = 1000
+
+# What decides which listings are a request's candidates.
+_CRITERIA = ("room_type", "period", "night", "max_price", *CENTRE, "radius_km")
+
+
+@dataclass(frozen=True)
+class Rules:
+    """Variations on the tests that a candidate must pass.
+
+    ``flag`` is the calendar value of an open night, and ``nights`` the number in a row that must
+    be open. ``whole_multiples`` counts only full hundreds of the percent margin.
+    ``include_anchor`` lets the anchor be its own alternative.
+    """
+
+    flag: str = OPEN
+    nights: int = 1
+    whole_multiples: bool = False
+    include_anchor: bool = False
+
+    def __post_init__(self) -> None:
+        if not 1 <= self.nights <= BLOCK_DAYS:
+            raise ValueError(f"a stay must last from 1 to {BLOCK_DAYS} nights")
+
+    def margin(self, price_pct: Column) -> Column:
+        return pricing.whole_hundreds(price_pct) if self.whole_multiples else price_pct
+
+    def admits(self, candidate_id: Column, anchor_id: Column) -> Column:
+        return F.lit(True) if self.include_anchor else candidate_id != anchor_id
+
+
+@dataclass(frozen=True)
+class Likeness:
+    """How to rank candidates: ``with_profile`` adds the column that ``compare`` takes two of."""
+
+    with_profile: Callable[[DataFrame], DataFrame]
+    compare: Callable[[Column, Column], Column]
+
+
+def _amenity_list() -> Column:
+    return text.parse_amenities(blank_to_null(F.col("amenities")))
+
+
+def _with_amenity_profile(listings: DataFrame) -> DataFrame:
+    listed = use_all_cores(listings).withColumn("profile", text.number_repeats(_amenity_list()))
+    return item_sets.pack(listed, "profile")
+
+
+def _with_description_profile(listings: DataFrame) -> DataFrame:
+    return listings.join(description_vectors(listings).toDF("id", "profile"), "id", "left")
+
+
+COMMON_AMENITIES = Likeness(_with_amenity_profile, item_sets.overlap)
+SIMILAR_DESCRIPTION = Likeness(_with_description_profile, tfidf.cosine)
+
+
+def anchor_candidates(
+    listings: DataFrame, listing_id: int, price_pct: int, rules: Rules = Rules()
+) -> DataFrame:
+    """The listings with one anchor's room type and under its price ceiling, with that ``anchor``."""
+    details = F.struct("id", "room_type", "price", "amenities", *POSITION)
+    anchor = listings.where(F.col("id") == listing_id).select(details).scalar()
+    margin = rules.margin(F.lit(price_pct))
+    return listings.withColumn("anchor", anchor).where(
+        (F.col("room_type") == F.col("anchor.room_type"))
+        & pricing.under_price_ceiling(F.col("price"), F.col("anchor.price"), margin)
+        & rules.admits(F.col("id"), F.col("anchor.id"))
+    )
+
+
+def top_by_common_amenities(candidates: DataFrame, n: int) -> DataFrame:
+    """The ``n`` of ``anchor_candidates`` that have most amenities in common with the anchor."""
+    anchors = text.parse_amenities(blank_to_null(F.col("anchor.amenities")))
+    common = text.common_amenities(_amenity_list(), anchors)
+    counted = candidates.withColumn("number_of_common_amenities", common)
+    return top_k(counted, [], [F.desc_nulls_last("number_of_common_amenities"), "id"], n)
+
+
+def alternative_listings(
+    listings: DataFrame,
+    calendar: DataFrame,
+    listing_id: int,
+    date: str,
+    price_pct: int,
+    max_km: float,
+    n: int,
+    rules: Rules = Rules(),
+) -> DataFrame:
+    """The ``n`` best alternatives to one listing for one night, as a single lazy plan.
+
+    One anchor needs no spatial index. For many, or for longer stays, use a ``Recommender``.
+    """
+    if rules.nights != 1:
+        raise ValueError("stays of several nights need a Recommender")
+    positions = [F.col(name) for name in ("anchor.latitude", "anchor.longitude", *POSITION)]
+    near = (
+        anchor_candidates(listings, listing_id, price_pct, rules)
+        .withColumn("distance", haversine_km(*positions))
+        .where(F.col("distance") <= max_km)
+    )
+    return _presented(top_by_common_amenities(with_nights(near, calendar, rules.flag, date), n))
+
+
+class Recommender:
+    """Listings and calendar, prepared once to answer any number of request tables.
+
+    Requests have request_id, listing_id, date, price_pct, max_km and top_n. Rows with the same
+    ``request_id`` are taken to be copies.
+    """
+
+    def __init__(
+        self,
+        listings: DataFrame,
+        calendar: DataFrame,
+        rules: Rules = Rules(),
+        likeness: Likeness = COMMON_AMENITIES,
+    ):
+        self._rules = rules
+        self._compare = likeness.compare
+        needed = ["id", "room_type", "price", *POSITION]
+        profiled = likeness.with_profile(listings).select(*needed, "name", "profile")
+        self._listings = materialize(profiled).dropna(subset=needed)
+        offers = self._listings.drop("name").join(_open_nights(calendar, rules), "id")
+        self._offers = materialize(offers)
+
+    def answer(self, requests: DataFrame) -> DataFrame:
+        """request_id, rank, id, likeness, distance and price of each request's alternatives.
+
+        Requests that would have the same candidates in the same order share one search, even if
+        their anchors are different listings. It goes one place deeper than any of them asks, so
+        that each can leave out its own anchor afterwards.
+        """
+        search = [*_CRITERIA, "anchor_profile"]
+        asked = materialize(
+            _with_criteria(requests, self._listings, self._rules, "profile")
+            .withColumnRenamed("profile", "anchor_profile")
+            .where(F.col("top_n") > 0)
+            .withColumn("search", _digest(search))
+        )
+        depth = (asked.agg(F.max("top_n")).first()[0] or 0) + 1
+        searches = top_k(asked, ["search"], ["request_id"], 1).select("search", *search)
+
+        likeness = self._compare(F.col("anchor_profile"), F.col("profile"))
+        scored = (
+            _candidates(materialize(searches), self._offers)
+            .select("search", "id", likeness.alias("likeness"), "distance", "price")
+            # Twelve decimals let cosines that differ only by rounding error tie.
+            .withColumn("merit", F.floor(F.col("likeness") * 1e12 + 0.5))
+        )
+        best = top_k(scored, ["search"], [F.desc_nulls_last("merit"), "id"], depth, rank="place")
+        answers = lookup_join(
+            asked.select("search", "request_id", "listing_id", "top_n"),
+            materialize(best),
+            ["search"],
+            condition=self._rules.admits(F.col("id"), F.col("listing_id"))
+            & (F.col("place") - 1 <= F.col("top_n")),
+        )
+        rank = F.row_number().over(Window.partitionBy("request_id").orderBy("place"))
+        return (
+            answers.withColumn("rank", rank)
+            .where(F.col("rank") <= F.col("top_n"))
+            .select("request_id", "rank", "id", "likeness", "distance", "price")
+        )
+
+    def answer_in_full(self, requests: DataFrame) -> DataFrame:
+        """``request_id`` and the columns of ``alternative_listings``, for ``COMMON_AMENITIES``."""
+        answers = self.answer(requests).withColumnRenamed("likeness", "number_of_common_amenities")
+        details = self._listings.select("id", "name", *POSITION)
+        return _presented(lookup_join(answers, details, ["id"]), "request_id")
+
+
+def on_requested_dates(calendar: DataFrame, requests: DataFrame, nights: int = 1) -> DataFrame:
+    """The calendar without dates that no request needs, as a filter that reaches the scan."""
+    first = parse_day(F.col("date"))
+    later = [F.date_add(first, night).cast("string") for night in range(1, nights)]
+    needed = requests.select(F.explode(F.array("date", *later))).dropna().distinct()
+    dates = [row[0] for row in needed.head(_MAX_PUSHED_DATES + 1)]
+    return calendar if len(dates) > _MAX_PUSHED_DATES else calendar.where(F.col("date").isin(dates))
+
+
+def substitutes_for_booked(
+    listings: DataFrame,
+    calendar: DataFrame,
+    date: str,
+    price_pct: int = 10,
+    max_km: float = 2,
+    n: int = 10,
+) -> DataFrame:
+    """The ``n`` best alternatives to every listing that is booked, with no room open, on a date."""
+    night = calendar.where(F.col("date") == date)
+    flag = F.col("available")
+    requests = (
+        night.where(flag.isin(BOOKED, OPEN))
+        .groupBy("listing_id")
+        .agg(F.bool_and(flag == BOOKED).alias("full"))
+        .where("full")
+        .withColumns(
+            {
+                "request_id": F.col("listing_id"),
+                "date": F.lit(date),
+                "price_pct": F.lit(price_pct),
+                "max_km": F.lit(max_km),
+                "top_n": F.lit(n),
+            }
+        )
+    )
+    answers = Recommender(listings, night).answer(requests)
+    return answers.withColumnsRenamed(
+        {"request_id": "anchor_id", "id": "listing_id", "likeness": "number_of_common_amenities"}
+    )
+
+
+def candidate_counts(listings: DataFrame, calendar: DataFrame, requests: DataFrame) -> DataFrame:
+    """How many other listings are left for each request after each test in turn.
+
+    The counts are n_same_type, n_affordable, n_open and n_near. The first three range over all
+    listings anywhere, so they are read off price histograms and never off pairs.
+    """
+    rules = Rules()
+    typed = listings.where(F.col("room_type").isNotNull())
+    typed = materialize(typed.select("id", "room_type", "price", *POSITION))
+    calendar = on_requested_dates(calendar, requests)
+    open_nights = calendar.where(F.col("available") == rules.flag).select("listing_id", "date")
+    open_nights = materialize(with_listing(open_nights.distinct(), typed, "room_type", "price"))
+    anchor_open = open_nights.select("listing_id", "date", F.lit(True).alias("anchor_open"))
+    asked = _with_criteria(requests, typed, rules).withColumn("search", _digest(_CRITERIA))
+    asked = materialize(lookup_join(asked, anchor_open, ["listing_id", "date"], "left"))
+
+    offers = (
+        typed.dropna()
+        .join(_open_nights(calendar, rules), "id")
+        .groupBy("room_type", "price", *POSITION, "period", "open_nights")
+        .agg(F.count("*").alias("n"))
+    )
+    near = _candidates(asked.select("search", *_CRITERIA).distinct(), materialize(offers))
+    tallies = [
+        typed.groupBy("room_type").agg(F.count("*").alias("n_same_type")),
+        histograms.count_at_most(typed, "price", asked, "max_price", ["room_type"], "n_affordable"),
+        histograms.count_at_most(
+            open_nights, "price", asked, "max_price", ["room_type", "date"], "n_open"
+        ),
+        near.groupBy("search").agg(F.sum("n").alias("n_near")),
+    ]
+    counted = asked
+    for tally in tallies:
+        counted = lookup_join(counted, materialize(tally), tally.columns[:-1], "left")
+
+    # The tallies include the anchor for as long as it passes the tests itself.
+    affordable = F.col("anchor_price") <= F.col("max_price")
+    still_open = affordable & F.col("anchor_open")
+    anchor_passes = {
+        "n_same_type": F.lit(True),
+        "n_affordable": affordable,
+        "n_open": still_open,
+        "n_near": still_open,
+    }
+    others = [
+        (F.col(name) - F.when(passes, 1).otherwise(0)).alias(name)
+        for name, passes in anchor_passes.items()
+    ]
+    every_request = requests.select("request_id").distinct()
+    return every_request.join(counted.select("request_id", *others), "request_id", "left").fillna(0)
+
+
+def _night_slot(date: Column) -> tuple[Column, Column]:
+    """The ``period`` of a date text, and its bit among that period's nights.
+
+    Dates match as text, so one that is not a real day gets a period of its own.
+    """
+    day = F.unix_date(parse_day(date))
+    period = F.coalesce(day_block(day).cast("string"), F.concat(F.lit("?"), date))
+    return period, F.coalesce(day_bit(day), F.lit(1))
+
+
+def _open_nights(calendar: DataFrame, rules: Rules) -> DataFrame:
+    """Per listing ``id`` and ``period``, the bit set of ``open_nights`` that a stay can start on.
+
+    The spatial join then sees a listing once per period instead of once per night.
+    """
+    period, night = _night_slot(F.col("date"))
+    periods = (
+        calendar.where((F.col("available") == rules.flag) & F.col("date").isNotNull())
+        .groupBy(F.col("listing_id").alias("id"), period.alias("period"))
+        .agg(F.bit_or(night).alias("open_nights"))
+    )
+    if rules.nights == 1:
+        return periods
+
+    block, in_order = F.col("block"), Window.partitionBy("id").orderBy("block")
+    adjoins = F.lead(block).over(in_order) == block + 1
+    following = F.when(adjoins, F.lead("open_nights").over(in_order)).otherwise(0)
+
+    def open_after(days: int) -> Column:
+        here = F.shiftright("open_nights", days)
+        return here.bitwiseOR(F.shiftleft("following", BLOCK_DAYS - days))
+
+    later_nights = map(open_after, range(1, rules.nights))
+    starts = reduce(lambda a, b: a.bitwiseAND(b), later_nights, F.col("open_nights"))
+    return (
+        periods.withColumn("block", F.col("period").try_cast("long"))
+        .withColumn("following", following)
+        .where(block.isNotNull())
+        .select("id", "period", starts.alias("open_nights"))
+    )
+
+
+def _with_criteria(requests: DataFrame, anchors: DataFrame, rules: Rules, *more: str) -> DataFrame:
+    """Each distinct request whose anchor is known, with its ``_CRITERIA``."""
+    distinct = requests.select("request_id", "listing_id", "date", "price_pct", "max_km", "top_n")
+    period, night = _night_slot(F.col("date"))
+    max_price = pricing.highest_affordable_price(F.col("price"), rules.margin(F.col("price_pct")))
+    return (
+        with_listing(distinct.distinct(), anchors, "room_type", "price", *POSITION, *more)
+        .withColumns({"period": period, "night": night, "max_price": max_price})
+        .withColumnsRenamed(
+            {"price": "anchor_price", "max_km": "radius_km", **dict(zip(POSITION, CENTRE))}
+        )
+    )
+
+
+def _digest(columns: list[str] | tuple[str, ...]) -> Column:
+    return F.unhex(F.sha2(F.to_json(F.struct(*columns)), 224))
+
+
+def _candidates(searches: DataFrame, offers: DataFrame) -> DataFrame:
+    is_open = F.col("open_nights").bitwiseAND(F.col("night")) != 0
+    affordable = F.col("price") <= F.col("max_price")
+    return radius_join(searches, offers, ["room_type", "period"], is_open & affordable)
+
+
+def _presented(alternatives: DataFrame, *keys: str) -> DataFrame:
+    return alternatives.select(
+        *keys,
+        "rank",
+        F.col("id").alias("listing_id"),
+        F.col("name").alias("listing_name"),
+        "number_of_common_amenities",
+        "distance",
+        "price",
+        F.col("latitude").alias("lat"),
+        F.col("longitude").alias("lon"),
+    )

@@ -45,6 +45,11 @@ def parse_day(text: Column) -> Column:
     return F.when(text.rlike(ISO_DAY), text.try_cast("date"))
 
 
+def parse_month(text: Column) -> Column:
+    """The first day of the month of a ``parse_day`` text."""
+    return F.trunc(parse_day(text), "month")
+
+
 def _degrees(text: Column, limit: int) -> Column:
     value = parse_decimal(text)
     return F.when(F.abs(value) <= limit, value)

@@ -8,9 +8,12 @@ import pyarrow as pa
 import pyarrow.fs as arrow_fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lodgelens.sources.folders import Folder
 
+BYTES_PER_BATCH = 64 * 2**30
+
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 
 # Hadoop's URI schemes that Arrow knows by another name.
@@ -25,11 +28,17 @@ def read_files(spark: SparkSession, path: str) -> DataFrame:
     return _as_documents(files)
 
 
-def watch_files(spark: SparkSession, path: str, bytes_per_batch: str = "64g") -> DataFrame:
+def watch_folder(
+    spark: SparkSession, path: str, file_format: str, schema: StructType | str
+) -> DataFrame:
+    """A stream of the rows in the files that land under ``path``, in batches of bounded size."""
+    reader = spark.readStream.options(recursiveFileLookup=True, maxBytesPerTrigger=BYTES_PER_BATCH)
+    return reader.load(path, file_format, schema)
+
+
+def watch_files(spark: SparkSession, path: str) -> DataFrame:
     """``read_files`` as a stream of the files that land under ``path``."""
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
-    files = reader.options(recursiveFileLookup=True, maxBytesPerTrigger=bytes_per_batch).load(path)
-    return _as_documents(files)
+    return _as_documents(watch_folder(spark, path, "binaryFile", _BINARY_FILE_SCHEMA))
 
 
 def write_files(documents: DataFrame, path: str) -> None:
