@@ -10,6 +10,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType
 
 from lodgelens.operators.sizing import fits_broadcast, shuffle_partitions
 from lodgelens.sources.scratch import materialize
@@ -111,9 +112,10 @@ def tiled_join(
     )
 
     def tiled(rows: DataFrame, own: str, other: str) -> DataFrame:
+        scalars = [field.name for field in rows.schema if isinstance(field.dataType, AtomicType)]
         return (
             _with_splits(rows, bands, keys)
-            .withColumn(f"{own}_band", F.pmod(F.xxhash64(*rows.columns), f"{own}_bands"))
+            .withColumn(f"{own}_band", F.pmod(F.xxhash64(*scalars), f"{own}_bands"))
             .withColumn(f"{other}_band", _each_below(F.col(f"{other}_bands")))
             .drop("_left_bands", "_right_bands")
             # A fixed count keeps adaptive execution from merging small but laborious tiles.

@@ -101,9 +101,16 @@ class Delivery(Tables):
         """A tab-separated table with every column, ids too, as text."""
         return read_tsv(self.spark, self._path(name))
 
-    def _path(self, name: str) -> str:
+    def has(self, name: str) -> bool:
+        return self._entry(name) is not None
+
+    def _entry(self, name: str) -> str | None:
         present = Folder(self.spark, self.folder).names()
-        for candidate in (name, f"{name}.tsv", DELIVERED_NAMES.get(name)):
-            if candidate in present:
-                return f"{self.folder}/{candidate}"
-        raise FileNotFoundError(f"{self.folder} has no table {name}")
+        candidates = (name, f"{name}.tsv", DELIVERED_NAMES.get(name))
+        return next((candidate for candidate in candidates if candidate in present), None)
+
+    def _path(self, name: str) -> str:
+        entry = self._entry(name)
+        if entry is None:
+            raise FileNotFoundError(f"{self.folder} has no table {name}")
+        return f"{self.folder}/{entry}"
