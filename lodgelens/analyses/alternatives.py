@@ -5,7 +5,7 @@ price plus a margin, and lies within a radius, in whatever city. A null fails an
 Candidates are ranked by their likeness to the anchor, and then by id.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -18,7 +18,8 @@ from lodgelens.analyses.keywords import description_vectors
 from lodgelens.functions import pricing, text
 from lodgelens.functions.geo import haversine_km
 from lodgelens.functions.parsing import blank_to_null, parse_day
-from lodgelens.operators import histograms, item_sets, tfidf
+from lodgelens.operators import histograms, item_sets, text_vectors
+from lodgelens.operators.best_nearby import BestNearby
 from lodgelens.operators.joins import lookup_join
 from lodgelens.operators.proximity import CENTRE, POSITION, radius_join
 from lodgelens.operators.ranking import top_k
@@ -29,7 +30,8 @@ from lodgelens.sources.scratch import materialize
 _MAX_PUSHED_DATES = 1000
 
 # What decides which listings are a request's candidates.
-_CRITERIA = ("room_type", "period", "night", "max_price", *CENTRE, "radius_km")
+_MARKET = ("room_type", "period")
+_CRITERIA = (*_MARKET, "night", "max_price", *CENTRE, "radius_km")
 
 
 @dataclass(frozen=True)
@@ -59,27 +61,34 @@ class Rules:
 
 @dataclass(frozen=True)
 class Likeness:
-    """How to rank candidates: ``with_profile`` adds the column that ``compare`` takes two of."""
+    """How to rank candidates.
+
+    ``with_profile`` adds a ``profile`` column to the listings. ``compare`` scores two profiles,
+    never below zero, and ``at_most`` is a cheap upper bound on that score.
+    """
 
     with_profile: Callable[[DataFrame], DataFrame]
     compare: Callable[[Column, Column], Column]
+    at_most: Callable[[Column, Column], Column]
 
 
-def _amenity_list() -> Column:
-    return text.parse_amenities(blank_to_null(F.col("amenities")))
+def _amenity_list(column: str = "amenities") -> Column:
+    return text.parse_amenities(blank_to_null(F.col(column)))
 
 
 def _with_amenity_profile(listings: DataFrame) -> DataFrame:
-    listed = use_all_cores(listings).withColumn("profile", text.number_repeats(_amenity_list()))
-    return item_sets.pack(listed, "profile")
+    return item_sets.pack(listings.withColumn("profile", _amenity_list()), "profile")
 
 
 def _with_description_profile(listings: DataFrame) -> DataFrame:
-    return listings.join(description_vectors(listings).toDF("id", "profile"), "id", "left")
+    profiles = description_vectors(listings).toDF("id", "profile")
+    return listings.join(profiles.hint("merge"), "id", "left")
 
 
-COMMON_AMENITIES = Likeness(_with_amenity_profile, item_sets.overlap)
-SIMILAR_DESCRIPTION = Likeness(_with_description_profile, tfidf.cosine)
+COMMON_AMENITIES = Likeness(_with_amenity_profile, item_sets.overlap, item_sets.overlap)
+SIMILAR_DESCRIPTION = Likeness(
+    _with_description_profile, text_vectors.cosine, text_vectors.cosine_at_most
+)
 
 
 def anchor_candidates(
@@ -98,8 +107,7 @@ def anchor_candidates(
 
 def top_by_common_amenities(candidates: DataFrame, n: int) -> DataFrame:
     """The ``n`` of ``anchor_candidates`` that have most amenities in common with the anchor."""
-    anchors = text.parse_amenities(blank_to_null(F.col("anchor.amenities")))
-    common = text.common_amenities(_amenity_list(), anchors)
+    common = text.common_amenities(_amenity_list(), _amenity_list("anchor.amenities"))
     counted = candidates.withColumn("number_of_common_amenities", common)
     return top_k(counted, [], [F.desc_nulls_last("number_of_common_amenities"), "id"], n)
 
@@ -144,12 +152,12 @@ class Recommender:
         likeness: Likeness = COMMON_AMENITIES,
     ):
         self._rules = rules
-        self._compare = likeness.compare
+        self._likeness = likeness
         needed = ["id", "room_type", "price", *POSITION]
         profiled = likeness.with_profile(listings).select(*needed, "name", "profile")
         self._listings = materialize(profiled).dropna(subset=needed)
         offers = self._listings.drop("name").join(_open_nights(calendar, rules), "id")
-        self._offers = materialize(offers)
+        self._offers = BestNearby(materialize(offers), _MARKET)
 
     def answer(self, requests: DataFrame) -> DataFrame:
         """request_id, rank, id, likeness, distance and price of each request's alternatives.
@@ -158,35 +166,30 @@ class Recommender:
         their anchors are different listings. It goes one place deeper than any of them asks, so
         that each can leave out its own anchor afterwards.
         """
-        search = [*_CRITERIA, "anchor_profile"]
+        terms = [*_CRITERIA, "anchor_profile"]
         asked = materialize(
             _with_criteria(requests, self._listings, self._rules, "profile")
             .withColumnRenamed("profile", "anchor_profile")
             .where(F.col("top_n") > 0)
-            .withColumn("search", _digest(search))
-        )
-        depth = (asked.agg(F.max("top_n")).first()[0] or 0) + 1
-        searches = top_k(asked, ["search"], ["request_id"], 1).select("search", *search)
-
-        likeness = self._compare(F.col("anchor_profile"), F.col("profile"))
-        scored = (
-            _candidates(materialize(searches), self._offers)
-            .select("search", "id", likeness.alias("likeness"), "distance", "price")
-            # Twelve decimals let cosines that differ only by rounding error tie.
-            .withColumn("merit", F.floor(F.col("likeness") * 1e12 + 0.5))
+            .withColumns({"search": _digest(terms), "depth": F.col("top_n").cast("long") + 1})
         )
-        best = top_k(scored, ["search"], [F.desc_nulls_last("merit"), "id"], depth, rank="place")
-        answers = lookup_join(
-            asked.select("search", "request_id", "listing_id", "top_n"),
-            materialize(best),
-            ["search"],
-            condition=self._rules.admits(F.col("id"), F.col("listing_id"))
-            & (F.col("place") - 1 <= F.col("top_n")),
+        searches = top_k(asked, ["search"], [F.desc("depth")], 1).select("search", "depth", *terms)
+        profiles = F.col("anchor_profile"), F.col("profile")
+        best = self._offers.find(
+            materialize(searches),
+            condition=_open_and_affordable(),
+            score=self._likeness.compare(*profiles),
+            at_most=self._likeness.at_most(*profiles),
+            details=["price"],
         )
+        admitted = self._rules.admits(F.col("id"), F.col("listing_id"))
+        wanted = admitted & (F.col("place") <= F.col("depth"))
+        asked = asked.select("search", "request_id", "listing_id", "depth")
         rank = F.row_number().over(Window.partitionBy("request_id").orderBy("place"))
         return (
-            answers.withColumn("rank", rank)
-            .where(F.col("rank") <= F.col("top_n"))
+            lookup_join(asked, best, ["search"], condition=wanted)
+            .withColumns({"rank": rank, "likeness": F.col("score")})
+            .where(F.col("rank") < F.col("depth"))
             .select("request_id", "rank", "id", "likeness", "distance", "price")
         )
 
@@ -260,7 +263,8 @@ def candidate_counts(listings: DataFrame, calendar: DataFrame, requests: DataFra
         .groupBy("room_type", "price", *POSITION, "period", "open_nights")
         .agg(F.count("*").alias("n"))
     )
-    near = _candidates(asked.select("search", *_CRITERIA).distinct(), materialize(offers))
+    searches = asked.select("search", *_CRITERIA).distinct()
+    near = radius_join(searches, materialize(offers), _MARKET, _open_and_affordable())
     tallies = [
         typed.groupBy("room_type").agg(F.count("*").alias("n_same_type")),
         histograms.count_at_most(typed, "price", asked, "max_price", ["room_type"], "n_affordable"),
@@ -346,14 +350,14 @@ def _with_criteria(requests: DataFrame, anchors: DataFrame, rules: Rules, *more:
     )
 
 
-def _digest(columns: list[str] | tuple[str, ...]) -> Column:
-    return F.unhex(F.sha2(F.to_json(F.struct(*columns)), 224))
+def _digest(columns: Sequence[str]) -> Column:
+    """A 128-bit name for the values of ``columns``."""
+    return F.substring(F.sha2(F.to_json(F.struct(*columns)), 256), 1, 32)
 
 
-def _candidates(searches: DataFrame, offers: DataFrame) -> DataFrame:
+def _open_and_affordable() -> Column:
     is_open = F.col("open_nights").bitwiseAND(F.col("night")) != 0
-    affordable = F.col("price") <= F.col("max_price")
-    return radius_join(searches, offers, ["room_type", "period"], is_open & affordable)
+    return is_open & (F.col("price") <= F.col("max_price"))
 
 
 def _presented(alternatives: DataFrame, *keys: str) -> DataFrame:

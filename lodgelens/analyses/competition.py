@@ -32,7 +32,7 @@ def supply_within_radius(listings: DataFrame, requests: DataFrame) -> DataFrame:
     sites = located.groupBy(*POSITION).agg(
         F.count("*").alias("n"),
         F.count("price").alias("n_priced"),
-        F.sum(F.col("price").cast("decimal(19,0)")).alias("prices"),
+        F.sum(F.col("price").cast("double")).alias("prices"),
     )
     circle = [*CENTRE, "radius_km"]
     totals = (
@@ -46,7 +46,7 @@ def supply_within_radius(listings: DataFrame, requests: DataFrame) -> DataFrame:
     # The totals of a circle include the listing at its centre, which is taken out again.
     others = F.col("n") - 1
     others_priced = F.col("n_priced") - F.col("price").isNotNull().cast("int")
-    their_prices = (F.col("prices") - F.coalesce("price", F.lit(0))).cast("double")
+    their_prices = F.col("prices") - F.coalesce("price", F.lit(0))
     return (
         lookup_join(asked, materialize(totals), circle, "left")
         .fillna({"n": 1})

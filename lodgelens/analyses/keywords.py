@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lodgelens.functions.text import tokenize
-from lodgelens.operators import tfidf
+from lodgelens.operators import text_vectors, tfidf
 from lodgelens.operators.frequent import frequent_values
 from lodgelens.operators.ranking import rank_all
-from lodgelens.operators.sizing import use_all_cores
+from lodgelens.operators.sizing import broadcast_if_small, use_all_cores
 from lodgelens.operators.tfidf import Bags, Vocabulary
 from lodgelens.sources.scratch import materialize
 
@@ -128,16 +128,16 @@ def search(listings: DataFrame, terms: Sequence[str]) -> DataFrame:
 
 
 def description_vectors(listings: DataFrame) -> DataFrame:
-    """``id`` and TF-IDF ``vector`` of each description with a term, for ``tfidf.cosine``."""
+    """``id`` and TF-IDF ``vector`` of each description with a term, for ``text_vectors.cosine``."""
     counts = tfidf.term_counts(described(listings), "description")
-    return tfidf.vectors(counts, "id", listing_vocabulary(listings))
+    return text_vectors.vectors(counts, "id", listing_vocabulary(listings))
 
 
 def _mapped_descriptions(listings: DataFrame, mapping: DataFrame) -> DataFrame:
     """Descriptions by ``neighbourhood``, with the number of ``times`` the map puts them there."""
     named = mapping.where(F.col("neighbourhood") != "")
     placed = named.groupBy("id", "neighbourhood").agg(F.count("*").alias("times"))
-    return described(listings).join(placed, "id").drop("id")
+    return described(listings).join(broadcast_if_small(placed), "id").drop("id")
 
 
 def _neighbourhood_bags(listings: DataFrame, mapping: DataFrame) -> Bags:

@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lodgelens.operators.sizing import use_all_cores
+from lodgelens.operators.sizing import MERGE_GROUPS, use_all_cores
 from lodgelens.sources.scratch import materialize
 
 # Sketches of 2**14 buckets have a standard error of 0.8%, and are all but exact for few values.
@@ -53,15 +53,21 @@ def approx_column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
 
     def profile(name: str, rows: DataFrame) -> DataFrame:
         # Hashing gives all columns one type, and keeps the sketch from skipping empty text.
-        hashes = [f"if({column} is null, null, xxhash64({column}))" for column in _quoted(rows)]
-        sketch = F.hll_sketch_agg("hash", _SKETCH_BITS)
+        summaries = ", ".join(
+            f"struct(count({column}) as n_values, hll_sketch_agg("
+            f"nvl2({column}, xxhash64({column}), null), {_SKETCH_BITS}) as sketch)"
+            for column in _quoted(rows)
+        )
         figures = (
-            rows.selectExpr(f"posexplode(array({', '.join(hashes)})) as (column_no, hash)")
+            rows.withColumn("_group", F.spark_partition_id() % MERGE_GROUPS)
+            .groupBy("_group")
+            .agg(F.count("*").alias("n_rows"), F.expr(f"array({summaries})").alias("summaries"))
+            .select("n_rows", F.posexplode("summaries").alias("column_no", "summary"))
             .groupBy("column_no")
             .agg(
-                F.count("*").alias("n_rows"),
-                F.count_if(F.col("hash").isNull()).alias("n_null"),
-                F.hll_sketch_estimate(sketch).alias("approx_distinct"),
+                F.sum("n_rows").alias("n_rows"),
+                (F.sum("n_rows") - F.sum("summary.n_values")).alias("n_null"),
+                F.hll_sketch_estimate(F.hll_union_agg("summary.sketch")).alias("approx_distinct"),
             )
         )
         return _for_every_column(rows, figures).select(F.lit(name).alias("table_name"), "*")

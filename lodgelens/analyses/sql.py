@@ -5,8 +5,9 @@ from typing import Any
 
 from pyspark.sql import DataFrame
 
-from lodgelens.analyses import guests, hosts
+from lodgelens.analyses import hosts
 from lodgelens.analyses.calendar import nights_per_listing
+from lodgelens.analyses.listings import with_listing
 
 
 def analyst_views(
@@ -17,7 +18,8 @@ def analyst_views(
     if calendar is not None:
         views |= {"calendar": calendar, "nights_per_listing": nights_per_listing(calendar)}
     if reviews is not None:
-        views |= {"reviews": reviews, "bookings": guests.bookings(reviews, listings)}
+        bookings = with_listing(reviews, listings, "host_id", "city", "price")
+        views |= {"reviews": reviews, "bookings": bookings}
     return views
 
 

@@ -38,16 +38,17 @@ def amenity_set(text: Column) -> Column:
 
 
 def number_repeats(items: Column) -> Column:
-    """Turn a multiset into a set: ``[b, a, a]`` becomes ``[a#1, a#2, b#1]``.
+    """Turn a multiset of cleaned items into a set: ``[b, a, a]`` becomes ``[a, a#2, b]``.
 
     Two such sets have as many members in common as the two multisets do.
     """
 
     def numbered(ordered: Column) -> Column:
-        return F.transform(
-            ordered,
-            lambda item, at: F.concat_ws("#", item, at + 2 - F.array_position(ordered, item)),
-        )
+        def label(item: Column, at: Column) -> Column:
+            occurrence = at + 2 - F.array_position(ordered, item)
+            return F.concat_ws("#", item, F.when(occurrence > 1, occurrence))
+
+        return F.transform(ordered, label)
 
     # The one-element array makes Spark sort once, and not again for every item.
     return F.transform(F.array(F.sort_array(items)), numbered)[0]

@@ -51,6 +51,7 @@ def load_calendar(
         # Few files per date, while a crowded date is still written by many tasks.
         .hint("rebalance", "date")
     )
+    judged = use_all_cores(judged, "date")
     days.commit_with_quarantine(delivery_no, judged, rejected, quarantine, partition_by=["date"])
 
     return (

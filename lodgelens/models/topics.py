@@ -17,13 +17,15 @@ _THEME_WORDS = 5_000
 _MAX_DOCUMENT_SHARE = 0.25
 _MIN_DOCUMENT_SHARE = 0.002
 
+_PASSES = 3
+
 
 def neighbourhood_topics(
     listings: DataFrame,
     mapping: DataFrame,
     n_topics: int = 8,
     n_terms: int = 10,
-    iterations: int = 10,
+    iterations: int = 16,
     seed: int = 7,
 ) -> DataFrame:
     """One row per neighbourhood and ``topic``, with the topic's leading ``terms``.
@@ -38,13 +40,13 @@ def neighbourhood_topics(
     tokenized = described(listings).withColumn("tokens", tokenize(F.col("description")))
     documents = materialize(counter.transform(tokenized).select("id", "features"))
 
-    # Every iteration reads all documents, so large steps are safe from the start.
+    # Online variational Bayes, in mini-batches that add up to a few passes over the documents.
     model = LDA(
         k=n_topics,
         maxIter=iterations,
-        subsamplingRate=1.0,
+        subsamplingRate=min(_PASSES / iterations, 1.0),
         learningOffset=0.01,
-        learningDecay=0.1,
+        learningDecay=0.2,
         optimizeDocConcentration=False,
         seed=seed,
     ).fit(documents)

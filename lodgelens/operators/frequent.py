@@ -5,12 +5,11 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lodgelens.operators.sizing import MERGE_GROUPS
+
 # A frequent-items sketch that tracks n values miscounts by at most this many nths of all rows.
 _ERROR_FACTOR = 3.5
 
-# Task sketches are merged in this many groups first, so that no one task has to merge them all.
-_MERGE_GROUPS = 256
-
 
 def frequent_values(rows: DataFrame, column: str, min_share: float) -> DataFrame:
     """``column``, ``approx_count`` and the exact ``total`` of non-null values.
@@ -25,7 +24,7 @@ def frequent_values(rows: DataFrame, column: str, min_share: float) -> DataFrame
     leading = F.call_function("approx_top_k_estimate", merged, F.lit(math.ceil(2 / min_share)))
     return (
         rows.where(F.col(column).isNotNull())
-        .withColumn("_group", F.spark_partition_id() % _MERGE_GROUPS)
+        .withColumn("_group", F.spark_partition_id() % MERGE_GROUPS)
         .groupBy("_group")
         .agg(sketch.alias("sketch"), F.count("*").alias("total"))
         .agg(leading.alias("leading"), F.sum("total").alias("total"))

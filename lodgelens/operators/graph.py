@@ -9,11 +9,11 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lodgelens.operators.joins import HotKeys, equi_join, lookup_join
-from lodgelens.operators.sizing import fits_broadcast
+from lodgelens.operators.joins import lookup_join
+from lodgelens.operators.sizing import broadcast_if_small
 from lodgelens.sources.scratch import materialize
 
 # A task merges at most this many edges at a time, which bounds its memory.
@@ -53,45 +53,59 @@ def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUN
 
 
 def bipartite_pagerank(
-    edges: DataFrame, side: str, other: str, iterations: int = 20, damping: float = 0.85
+    edges: DataFrame,
+    side: str,
+    other: str,
+    iterations: int = 20,
+    damping: float = 0.85,
+    list_length: int = 20_000,
 ) -> DataFrame:
     """``degree`` and PageRank ``score`` of the ``side`` nodes in an undirected two-sided graph.
 
     One side's values depend only on the other side's values an iteration earlier. So only one
-    side is computed per iteration, alternating such that the last one is ``side``.
+    side is computed per iteration, alternating such that the last one is ``side``. Neighbours are
+    kept in lists of about ``list_length`` at most, which spreads a hub's work over many tasks.
     """
     edges = materialize(edges.select(side, other).distinct())
-    neighbours = {side: _Neighbours(edges, side, other), other: _Neighbours(edges, other, side)}
+    nodes = {
+        end: materialize(edges.groupBy(end).agg(F.count("*").alias("degree")))
+        for end in (side, other)
+    }
+    n_parts = F.ceil(F.col("degree") / list_length)
+    lists = {
+        side: _neighbour_lists(edges, nodes[side], side, other, n_parts),
+        other: _neighbour_lists(edges, nodes[other], other, side, n_parts),
+    }
     sender, receiver = (side, other) if iterations % 2 == 0 else (other, side)
 
     # Values are kept multiplied by the number of nodes until the end.
-    values = edges.groupBy(sender).agg(F.count("*").alias("degree"), F.lit(1.0).alias("value"))
+    values = nodes[sender].withColumn("value", F.lit(1.0))
+    parts = F.explode(F.sequence(F.lit(0), n_parts - 1)).alias("part")
+    share = (F.col("value") / F.col("degree")).alias("share")
+    new_values = F.count("*").alias("degree"), (1 - damping + damping * F.sum("share")).alias("value")
     for step in range(1, iterations + 1):
-        shares = values.select(sender, (F.col("value") / F.col("degree")).alias("share"))
-        received = neighbours[sender].join(shares).groupBy(receiver)
-        values = received.agg(
-            F.count("*").alias("degree"), (1 - damping + damping * F.sum("share")).alias("value")
+        values = (
+            values.select(sender, share, parts)
+            .join(lists[sender], [sender, "part"])
+            .select(F.explode("neighbours").alias(receiver), "share")
+            .groupBy(receiver)
+            .agg(*new_values)
         )
         if step % _STEPS_BETWEEN_CHECKPOINTS == 0:
             values = materialize(values)
         sender, receiver = receiver, sender
 
-    n_nodes = edges.agg(F.count_distinct(side) + F.count_distinct(other)).scalar()
+    n_nodes = nodes[side].union(nodes[other]).agg(F.count("*")).scalar()
     return values.select(side, "degree", (F.col("value") / n_nodes).alias("score"))
 
 
-class _Neighbours:
-    """Edges, prepared for repeated joins on one of their ends, hubs included."""
-
-    def __init__(self, edges: DataFrame, end: str, far_end: str):
-        self._end = end
-        self._hubs = None if fits_broadcast(edges) else HotKeys(edges, [end])
-        self._edges = self._hubs.scatter(edges, F.xxhash64(far_end)) if self._hubs else edges
-
-    def join(self, nodes: DataFrame) -> DataFrame:
-        if self._hubs:
-            return equi_join(self._edges, self._hubs.replicate(nodes), self._hubs.keys)
-        return nodes.join(F.broadcast(self._edges), self._end)
+def _neighbour_lists(
+    edges: DataFrame, degrees: DataFrame, end: str, far_end: str, n_parts: Column
+) -> DataFrame:
+    """Each node's ``neighbours``. A hub has many rows, each with one ``part`` of them."""
+    part = F.pmod(F.xxhash64(far_end), n_parts).alias("part")
+    by_part = lookup_join(edges, degrees, [end]).groupBy(end, part)
+    return broadcast_if_small(materialize(by_part.agg(F.collect_list(far_end).alias("neighbours"))))
 
 
 def _follow(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
@@ -105,8 +119,8 @@ def _leaders(edges: DataFrame, seed: int, edges_per_chunk: int) -> DataFrame:
     """For each ``node``, the ``leader`` with the lowest hash that a chunk of edges ties it to."""
 
     # Nested functions travel by value, so executors need not have this package installed.
-    def merge(chunk: list[pa.RecordBatch]) -> pa.RecordBatch:
-        a, b, hash_a, hash_b = (column.to_numpy() for column in pa.Table.from_batches(chunk))
+    def merge(chunk: pa.Table) -> pa.RecordBatch:
+        a, b, hash_a, hash_b = (column.to_numpy() for column in chunk.columns)
         # The hash of a single long is a permutation, so it identifies the node.
         hashes, first, ends = np.unique(
             np.concatenate([hash_a, hash_b]), return_index=True, return_inverse=True
@@ -122,15 +136,15 @@ def _leaders(edges: DataFrame, seed: int, edges_per_chunk: int) -> DataFrame:
         return pa.record_batch({"node": nodes, "leader": nodes[root], "hash": hashes[root]})
 
     def merge_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        chunk, n_edges = [], 0
+        pending = None
         for batch in batches:
-            chunk.append(batch)
-            n_edges += batch.num_rows
-            if n_edges >= edges_per_chunk:
-                yield merge(chunk)
-                chunk, n_edges = [], 0
-        if n_edges:
-            yield merge(chunk)
+            arrived = pa.table(batch)
+            pending = arrived if pending is None else pa.concat_tables([pending, arrived])
+            while len(pending) >= edges_per_chunk:
+                yield merge(pending[:edges_per_chunk])
+                pending = pending[edges_per_chunk:]
+        if pending:
+            yield merge(pending)
 
     return (
         edges.select("a", "b", F.xxhash64(F.lit(seed), "a"), F.xxhash64(F.lit(seed), "b"))

@@ -1,48 +1,56 @@
-"""Sets of strings, packed so that the overlap of two costs a few machine instructions.
+"""Lists of strings, packed so that the overlap of two costs a few machine instructions.
 
-The commonest items become the bits of one number. All others stay in an array beside it, so the
-overlap is exact for any vocabulary.
+The commonest items become the bits of one number. Other items, and repeats, stay in an array
+beside it, so the overlap is that of multisets and exact for any vocabulary.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lodgelens.functions.text import number_repeats
+
 _BITS = 64
 
 
 def pack(rows: DataFrame, items: str) -> DataFrame:
-    """Replace the array of distinct strings ``items`` by its packed form; null stays null.
+    """Replace the array of strings ``items`` by its packed form; null stays null.
 
-    Packed sets can be compared only with others from the same call.
+    Packed lists can be compared only with others from the same call.
     """
     counts = rows.select(F.explode_outer(items).alias("item")).dropna().groupBy("item").count()
     commonest = [row.item for row in counts.orderBy(F.desc("count"), "item").head(_BITS)]
     common = F.lit(commonest).cast("array<string>")
-    bit_values = F.lit([0, -(2**63), *(2**bit for bit in range(len(commonest) - 1))])
 
-    def with_item(bits: Column, item: Column) -> Column:
-        return bits.bitwiseOR(bit_values[F.array_position(common, item)])
+    def with_item(bits: Column, place: Column) -> Column:
+        bit = F.call_function("shiftleft", F.lit(1).cast("long"), place.cast("int") - 1)
+        return F.when(place > 0, bits.bitwiseOR(bit)).otherwise(bits)
 
+    places = F.transform(items, lambda item: F.array_position(common, item))
+    all_in_bits = F.bit_count("_bits") == F.size(items)
+    rest = F.array_except(number_repeats(F.col(items)), common)
     packed = F.struct(
-        F.aggregate(items, F.lit(0).cast("long"), with_item).alias("bits"),
-        F.filter(items, lambda item: ~F.array_contains(common, item)).alias("rare"),
+        F.col("_bits").alias("bits"), F.when(all_in_bits, F.array()).otherwise(rest).alias("rest")
+    )
+    return (
+        rows.withColumn("_bits", F.aggregate(places, F.lit(0).cast("long"), with_item))
+        .withColumn(items, F.when(F.col(items).isNotNull(), packed))
+        .drop("_bits")
     )
-    return rows.withColumn(items, F.when(F.col(items).isNotNull(), packed))
 
 
 def size(packed: Column) -> Column:
-    """The number of items in a packed set."""
-    return F.bit_count(packed["bits"]) + F.array_size(packed["rare"])
+    """The number of items in a packed list."""
+    return F.bit_count(packed["bits"]) + F.array_size(packed["rest"])
 
 
 def overlap(first: Column, second: Column) -> Column:
-    """The number of items that two packed sets share; null if either is null."""
-    both_have_rare = (F.array_size(first["rare"]) > 0) & (F.array_size(second["rare"]) > 0)
-    rare = F.when(both_have_rare, F.size(F.array_intersect(first["rare"], second["rare"])))
-    return F.bit_count(first["bits"].bitwiseAND(second["bits"])) + rare.otherwise(0)
+    """The number of items that two packed lists share; null if either is null."""
+    both_have_more = (F.array_size(first["rest"]) > 0) & (F.array_size(second["rest"]) > 0)
+    more = F.when(both_have_more, F.size(F.array_intersect(first["rest"], second["rest"])))
+    return F.bit_count(first["bits"].bitwiseAND(second["bits"])) + more.otherwise(0)
 
 
 def jaccard(first: Column, second: Column) -> Column:
-    """Shared items over the items of either set; null for two empty sets."""
+    """Shared items over the items of either list; null for two empty lists."""
     shared = overlap(first, second)
     return F.try_divide(shared, size(first) + size(second) - shared)

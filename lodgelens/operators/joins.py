@@ -52,36 +52,15 @@ def lookup_join(
     """
     if fits_broadcast(lookup):
         return equi_join(facts, F.broadcast(lookup), keys, how, condition, nulls_match)
-    hot = HotKeys(facts, keys)
+    loads = facts.groupBy(*keys).agg(F.count("*").alias("_rows"))
+    hot = materialize(_oversized(loads, ["_rows"]).select(*keys, "_pieces"))
     # The partition number parts even identical rows, and is the same when a task is retried.
-    scattered = hot.scatter(facts, F.spark_partition_id())
-    copied = hot.replicate(lookup).hint("merge")
-    return equi_join(scattered, copied, hot.keys, how, condition, nulls_match).drop(HotKeys.SALT)
-
-
-class HotKeys:
-    """The keys of a table that are too frequent for one task, and how to salt a join on them."""
-
-    SALT = "_salt"
-
-    def __init__(self, facts: DataFrame, keys: Sequence[str]):
-        self._plain_keys = list(keys)
-        self.keys = [*keys, self.SALT]
-        loads = facts.groupBy(*keys).agg(F.count("*").alias("_rows"))
-        self._pieces = materialize(_oversized(loads, ["_rows"]).select(*keys, "_pieces"))
-
-    def scatter(self, facts: DataFrame, by: Column) -> DataFrame:
-        """Send each row to one piece of its key, chosen by the whole number ``by``."""
-        sized = self._with_pieces(facts)
-        return sized.withColumn(self.SALT, F.pmod(by, "_pieces").cast("long")).drop("_pieces")
-
-    def replicate(self, lookup: DataFrame) -> DataFrame:
-        """Copy each row to every piece of its key."""
-        sized = self._with_pieces(lookup)
-        return sized.withColumn(self.SALT, _each_below(F.col("_pieces"))).drop("_pieces")
-
-    def _with_pieces(self, rows: DataFrame) -> DataFrame:
-        return _with_splits(rows, self._pieces, self._plain_keys)
+    piece = F.pmod(F.spark_partition_id(), "_pieces")
+    scattered = _with_splits(facts, hot, keys).withColumn("_piece", piece)
+    copied = _with_splits(lookup, hot, keys).withColumn("_piece", _each_below(F.col("_pieces")))
+    copied = copied.drop("_pieces").hint("merge")
+    joined = equi_join(scattered, copied, [*keys, "_piece"], how, condition, nulls_match)
+    return joined.drop("_piece", "_pieces")
 
 
 def tiled_join(
@@ -111,21 +90,26 @@ def tiled_join(
         )
     )
 
+    # A key's tiles are dealt to the tasks in turn. Hashing would let them collide, and adaptive
+    # execution would merge them for being small.
+    n_tasks = shuffle_partitions(left)
+    tile_no = F.col("_left_band") * F.col("_right_bands") + F.col("_right_band")
+    key_hash = F.hash(*(F.col(key).cast(sides.schema[key].dataType) for key in keys))
+    task = F.pmod(key_hash + tile_no, n_tasks).cast("int")
+
     def tiled(rows: DataFrame, own: str, other: str) -> DataFrame:
         scalars = [field.name for field in rows.schema if isinstance(field.dataType, AtomicType)]
         return (
             _with_splits(rows, bands, keys)
             .withColumn(f"{own}_band", F.pmod(F.xxhash64(*scalars), f"{own}_bands"))
             .withColumn(f"{other}_band", _each_below(F.col(f"{other}_bands")))
-            .drop("_left_bands", "_right_bands")
-            # A fixed count keeps adaptive execution from merging small but laborious tiles.
-            .repartition(shuffle_partitions(rows), *tile)
+            .select(*rows.columns, tile_no.alias("_tile"), task.alias("_task"))
+            .repartitionById(n_tasks, "_task")
         )
 
-    tile = [*keys, "_left_band", "_right_band"]
     left, right = tiled(left, "_left", "_right"), tiled(right, "_right", "_left")
-    joined = equi_join(left, right.hint("merge"), tile, condition=condition)
-    return joined.drop("_left_band", "_right_band")
+    joined = equi_join(left, right.hint("merge"), [*keys, "_tile", "_task"], condition=condition)
+    return joined.drop("_tile", "_task")
 
 
 def _oversized(loads: DataFrame, measures: Sequence[str]) -> DataFrame:

@@ -57,7 +57,8 @@ def radius_join(
     left, right = grid.box_cells(circles).drop(*grid.BOX), grid.point_cells(points, levels)
 
     # Three multiplications settle nearly every pair; trigonometry is left for those on the rim.
-    gap = sum((F.col(f"_{axis}1") - F.col(f"_{axis}0")) ** 2 for axis in "xyz")
+    dx, dy, dz = (F.col(f"_{axis}1") - F.col(f"_{axis}0") for axis in "xyz")
+    gap = dx * dx + dy * dy + dz * dz
     distance = geo.haversine_km(*map(F.col, CENTRE + POSITION))
     within = (gap <= F.col("_maybe_in")) & (
         (gap < F.col("_surely_in")) | (distance <= F.col("radius_km"))

@@ -1,7 +1,11 @@
 """Size checks that choose between plans. None of them reads any data."""
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame
 
+# Task sketches are merged in this many groups first, so that no one task has to merge them all.
+MERGE_GROUPS = 256
+
 # Spark's default for the least that it hands to one scan task.
 _SMALLEST_SPLIT_BYTES = 4 * 2**20
 
@@ -11,23 +15,31 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """The size shown by ``explain("cost")``: file sizes for a scan, and generous after a join."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
 def fits_broadcast(rows: DataFrame, copies: int = 1) -> bool:
     """Whether that many copies of ``rows`` stay within ``spark.sql.autoBroadcastJoinThreshold``.
 
-    The size does not see rows multiplied by ``explode``: pass ``copies``, or materialize first.
+    The size is that shown by ``explain("cost")``: from the files for a scan, and generous after a
+    join. It does not see rows multiplied by ``explode``: pass ``copies``, or materialize first.
     """
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(rows) * copies <= limit
+    return _bytes(rows._jdf.queryExecution().optimizedPlan()) * copies <= limit
 
 
-def use_all_cores(rows: DataFrame) -> DataFrame:
-    """Spread an input too small to be split by its scan, ahead of heavy work on each row."""
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Mark the narrow side of a join to be broadcast if it fits, and else both to be shuffled.
+
+    Left to itself, Spark takes all strings to be short and may broadcast a column of long texts.
+    """
+    return rows.hint("broadcast" if fits_broadcast(rows) else "merge")
+
+
+def use_all_cores(rows: DataFrame, *keys: str) -> DataFrame:
+    """Ahead of heavy work on each row, spread an input whose files would leave most cores idle."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if estimated_bytes(rows) < cores * _SMALLEST_SPLIT_BYTES:
-        return rows.repartition(cores)
-    return rows
+    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
+    largest = max(_bytes(inputs.apply(at)) for at in range(inputs.size()))
+    return rows.repartition(cores, *keys) if largest < cores / 2 * _SMALLEST_SPLIT_BYTES else rows
+
+
+def _bytes(plan: JavaObject) -> int:
+    return int(str(plan.stats().sizeInBytes()))

@@ -126,32 +126,6 @@ def keywords(counts: DataFrame, key: str, vocabulary: Vocabulary, k: int) -> Dat
     return best.select(key, "rank", "term", vocabulary.score().alias("score"))
 
 
-def vectors(counts: DataFrame, key: str, vocabulary: Vocabulary) -> DataFrame:
-    """Each document's key and sparse ``vector``, from ``term_counts``.
-
-    Weights are proportional to the scores. Vectors can be compared only within one call.
-    """
-    numbered = materialize(vocabulary.terms.withColumn("term_no", F.monotonically_increasing_id()))
-    weight = (F.col("occurrences") / F.col("df")).alias("weight")
-    # Sorted entries make equal documents add up in the same order, and so tie exactly.
-    entries = F.sort_array(F.collect_list(F.struct("term_no", weight)))
-    squares = F.aggregate("entries.weight", F.lit(0.0), lambda total, w: total + w * w)
-    vector = F.struct(F.map_from_entries("entries").alias("weights"), F.sqrt(squares).alias("norm"))
-    return (
-        lookup_join(counts, numbered, ["term"])
-        .groupBy(key)
-        .agg(entries.alias("entries"))
-        .select(key, vector.alias("vector"))
-    )
-
-
-def cosine(first: Column, second: Column) -> Column:
-    """The cosine of two ``vectors``; 0 if either is null."""
-    products = F.map_zip_with(first["weights"], second["weights"], lambda _, a, b: a * b)
-    dot = F.aggregate(F.map_values(products), F.lit(0.0), lambda total, p: total + F.nvl(p, F.lit(0.0)))
-    return F.coalesce(dot / (first["norm"] * second["norm"]), F.lit(0.0))
-
-
 def _best_terms(
     counts: DataFrame, keys: Sequence[str], vocabulary: Vocabulary, k: int
 ) -> DataFrame:

@@ -17,5 +17,13 @@ def defined_queries() -> list[str]:
 
 def sql_definition(query: str) -> str:
     """One statement that expects the scraped tables as views under their own names."""
-    shared, own = ((_FOLDER / f"{name}.sql").read_text("utf-8") for name in (_SHARED, query))
-    return f"{shared}\nSELECT * FROM (\n{own})"
+    return over_shared_views(_read(query))
+
+
+def over_shared_views(statement: str) -> str:
+    """Let a statement use the typed and intermediate tables of ``sql/shared_views.sql``."""
+    return f"{_read(_SHARED)}\nSELECT * FROM (\n{statement})"
+
+
+def _read(name: str) -> str:
+    return (_FOLDER / f"{name}.sql").read_text("utf-8")

@@ -12,6 +12,8 @@ from lodgelens.streaming.job import StreamingJob
 class MonthlyHostIncome(StreamingJob):
     """Every host's booked nights and income by month. Repeated rows count, as in the report."""
 
+    stateful = False
+
     def __init__(self, spark: SparkSession, folder: str, listings: DataFrame):
         super().__init__(spark, folder)
         self._priced = listings.select("id", "host_id", "price").where(F.col("price").isNotNull())
@@ -23,18 +25,18 @@ class MonthlyHostIncome(StreamingJob):
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        booked = stream.where(F.col("available") == BOOKED)
-        return booked.select(F.col("listing_id").alias("id"), parse_month(F.col("date")).alias("month"))
+        return stream.where(F.col("available") == BOOKED)
 
     def absorb(self, rows: DataFrame, batch: int) -> None:
-        income = F.sum(F.col("count") * F.col("price"))
+        income = F.sum(F.col("nights") * F.col("price"))
         added = (
-            rows.dropna()
-            .groupBy("id", "month")
-            .count()
+            rows.withColumn("month", parse_month(F.col("date")))
+            .groupBy(F.col("listing_id").alias("id"), "month")
+            .agg(F.count("month").alias("nights"))
+            .where(F.col("nights") > 0)
             .join(self._priced, "id")
             .groupBy("host_id", "month")
-            .agg(F.sum("count").alias("nights"), income.alias("income"))
+            .agg(F.sum("nights").alias("nights"), income.alias("income"))
         )
         self._totals.commit(batch, added)
 

@@ -26,6 +26,9 @@ class StreamingJob(ABC):
     job on the same folder and start it again.
     """
 
+    # Whether ``prepare`` uses Spark's state.
+    stateful = True
+
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
@@ -54,9 +57,11 @@ class StreamingJob(ABC):
         self.start(stream, availableNow=True).awaitTermination()
 
     def _on_batch(self, rows: DataFrame, batch: int) -> None:
-        # Spark's state advances only if a batch is read, and must not advance twice.
         with scratch_scope(self.spark):
-            self.absorb(materialize(rows, reader=self.spark), batch)
+            if self.stateful:
+                # State advances when a batch is read, which must happen once, even on a repeat.
+                rows = materialize(rows, reader=self.spark)
+            self.absorb(rows, batch)
 
 
 @contextmanager

@@ -17,6 +17,7 @@ class CityMarket(StreamingJob):
     """The city report, starting from ``listings``, as they are added, changed and removed."""
 
     INPUT_COLUMNS = ("update_id", "id", "scraped_at", "removed", *StoredCityReport.VALUES)
+    stateful = False
 
     def __init__(self, spark: SparkSession, folder: str, listings: DataFrame):
         super().__init__(spark, folder)

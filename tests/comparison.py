@@ -6,7 +6,12 @@ from datetime import datetime
 from typing import Any
 
 import duckdb
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from lodgelens.plans.definitions import over_shared_views
 
 TABLES = (
     "listings",
@@ -38,6 +43,19 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def fetch(data_dir: str, statement: str) -> list[tuple]:
+    """The rows of a DuckDB statement over the tables and the shared views."""
+    with connect(data_dir) as connection:
+        return connection.sql(over_shared_views(statement)).fetchall()
+
+
+def frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """A small DataFrame whose size Spark knows, as it does for a table in files."""
+    struct = StructType.fromDDL(schema)
+    records = [dict(zip(struct.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+
+
 def assert_matches_sql(result: DataFrame, data_dir: str, statement: str) -> None:
     """Same column names, column types and rows."""
     with connect(data_dir) as connection:
@@ -64,7 +82,9 @@ def _spark_type(duck_type: str) -> str:
 
 def _sorted(rows: Iterable[Sequence]) -> list[tuple]:
     def plain(value: Any) -> Any:
-        return int(value.timestamp() * 1e6) if isinstance(value, datetime) else value
+        if isinstance(value, datetime):
+            return int(value.timestamp() * 1e6)
+        return tuple(value) if isinstance(value, tuple) else value
 
     def exact_values_first(row: tuple) -> tuple:
         exact = [value for value in row if not isinstance(value, float)]

@@ -50,3 +50,8 @@ def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     folder = tmp_path_factory.mktemp("awkward")
     write_awkward_tables(folder)
     return str(folder)
+
+
+@pytest.fixture(params=["data_dir", "awkward_dir"])
+def either_dir(request: pytest.FixtureRequest) -> str:
+    return request.getfixturevalue(request.param)
