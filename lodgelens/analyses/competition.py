@@ -13,13 +13,13 @@ from lodgelens.operators.density import density_clusters
 from lodgelens.operators.joins import lookup_join
 from lodgelens.operators.proximity import (
     AS_CENTRE,
-    AS_POSITION,
     CENTRE,
     POSITION,
     has_position,
     nearest_neighbours,
     radius_join,
 )
+from lodgelens.operators.radius_histogram import radius_histogram
 from lodgelens.sources.scratch import materialize
 
 
@@ -67,17 +67,14 @@ def nearest_rivals(listings: DataFrame, k: int = 5, max_km: float = 10) -> DataF
 
 def comparable_price_gap(listings: DataFrame, radius_km: float = 1) -> DataFrame:
     """Each positive price against the exact median of the same room type within ``radius_km``."""
-    site, centre = ["room_type", *POSITION], [*CENTRE, "room_type"]
+    site = ["room_type", *POSITION]
     priced = materialize(listings.select("id", "price", *site).where(F.col("price") > 0).dropna())
-    offers = priced.groupBy(*site, "price").agg(F.count("*").alias("n"))
-    centres = priced.select(*site).distinct().withColumnsRenamed(AS_CENTRE)
-    pairs = radius_join(centres.withColumn("radius_km", F.lit(radius_km)), offers, ["room_type"])
-    at_centre = (F.col("latitude") == F.col("centre_lat")) & (
-        F.col("longitude") == F.col("centre_lon")
-    )
-    histogram = pairs.groupBy(*centre, "price").agg(
-        F.sum("n").alias("n"), F.bool_or(at_centre).alias("at_centre")
-    )
+    offers = priced.groupBy(*site, "price").agg(F.min("id").alias("id"), F.count("*").alias("n"))
+    # A site has no more offers than there are whole-dollar prices.
+    offers = materialize(offers.withColumn("centre", F.min("id").over(Window.partitionBy(*site))))
+    centres = offers.where(F.col("id") == F.col("centre")).select("centre", *site)
+    centres = centres.withColumnsRenamed(AS_CENTRE)
+    histogram = radius_histogram(centres, offers.drop("centre"), ["room_type"], "price", radius_km)
 
     # One histogram serves all listings at a centre, though each must leave itself out: from its
     # own place onwards, the others' prices stand one place further up.
@@ -85,24 +82,22 @@ def comparable_price_gap(listings: DataFrame, radius_km: float = 1) -> DataFrame
 
     def price_at(place: Column) -> Column:
         reached = F.when(F.col("n_through") >= place, F.col("price"))
-        return F.min(reached).over(Window.partitionBy(*centre))
+        return F.min(reached).over(Window.partitionBy("centre"))
 
     def other_price_at(place: Column) -> Column:
         return F.when(place <= n_cheaper, price_at(place)).otherwise(price_at(place + 1))
 
     median = sum(other_price_at(place) / 2 for place in histograms.middle_places(n_comparables))
     gaps = (
-        histograms.accumulate(histogram, centre, "price", "n")
+        histograms.accumulate(histogram, ["centre"], "price", "n")
         .select(
-            *centre,
+            "centre",
             "price",
-            "at_centre",
             n_comparables.alias("n_comparables"),
             n_cheaper.alias("n_cheaper"),
             F.when(n_comparables > 0, median).alias("median_price"),
         )
-        .where("at_centre")
-        .withColumnsRenamed(AS_POSITION)
+        .join(offers.drop("id", "n"), ["centre", "price"])
     )
     return lookup_join(priced, materialize(gaps), [*site, "price"]).select(
         "id",

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lodgelens.analyses.neighbourhoods import assign_neighbourhoods
 from lodgelens.functions.text import tokenize
 from lodgelens.operators import text_vectors, tfidf
 from lodgelens.operators.frequent import frequent_values
@@ -74,6 +75,15 @@ def neighbourhood_keywords(
     return _neighbourhood_bags(listings, mapping).keywords(listing_vocabulary(listings), k)
 
 
+def drawn_neighbourhood_keywords(
+    listings: DataFrame, polygons: DataFrame, k: int = N_KEYWORDS
+) -> DataFrame:
+    """``neighbourhood_keywords`` with listings placed by their position instead of by a map."""
+    placed = materialize(assign_neighbourhoods(listings, polygons).drop("n_matches").dropna())
+    texts = described(listings).join(broadcast_if_small(placed), "id")
+    return Bags(texts, "neighbourhood", "description").keywords(listing_vocabulary(listings), k)
+
+
 def neighbourhood_corpus_keywords(
     listings: DataFrame, mapping: DataFrame, name: str | None = None, k: int = N_KEYWORDS
 ) -> DataFrame:

@@ -1,4 +1,4 @@
-"""What the inputs hold: distinct values, nulls, repeated keys and broken references."""
+"""What the inputs hold: distinct values, nulls, repeated keys and unknown listings."""
 
 from collections.abc import Mapping, Sequence
 from functools import reduce

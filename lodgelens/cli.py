@@ -26,6 +26,8 @@ REPORTS = {
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command, and show or save the rows that it returns."""
     args = build_parser().parse_args(argv)
+    if args.default_output and not args.output:
+        args.output = f"{args.input}/{args.default_output}"
     result = args.run(build_session(f"lodgelens {args.command}"), args)
     if args.save:
         result.write.parquet(args.save)
@@ -37,24 +39,24 @@ def build_parser() -> ArgumentParser:
     parser = ArgumentParser(prog="lodgelens", description="Short-term rental analytics on Spark.")
     commands = parser.add_subparsers(dest="command", required=True)
 
-    def command(name: str, run: Command, writes: bool = False) -> ArgumentParser:
+    def command(name: str, run: Command, output: str | None = None) -> ArgumentParser:
         sub = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
-        sub.set_defaults(run=run)
+        sub.set_defaults(run=run, default_output=output)
         sub.add_argument("input", help="the folder that holds the input tables or files")
-        if writes:
-            sub.add_argument("-o", "--output", required=True, help="where to write")
+        if output:
+            sub.add_argument("-o", "--output", help=f"where to write (default: input/{output})")
         sub.add_argument("--show", type=int, default=100, metavar="N", help="rows to print")
         sub.add_argument("--save", metavar="PATH", help="save all rows as Parquet instead")
         return sub
 
     command("report", _report).add_argument("name", choices=REPORTS)
 
-    subject = command("keywords", _keywords, writes=True).add_mutually_exclusive_group(required=True)
+    subject = command("keywords", _keywords, "keywords").add_mutually_exclusive_group(required=True)
     subject.add_argument("-l", "--listing", type=int, help="a listing id")
     subject.add_argument("-n", "--neighbourhood", help="a name, set against all listings")
     subject.add_argument("-c", "--among-neighbourhoods", help="a name, set against the others")
 
-    request = command("alternatives", _alternatives, writes=True)
+    request = command("alternatives", _alternatives, "alternatives")
     request.add_argument("listing_id", type=int)
     request.add_argument("date", help="the night wanted, as yyyy-MM-dd")
     request.add_argument("percent", type=int, help="how much dearer an alternative may be")
@@ -64,12 +66,12 @@ def build_parser() -> ArgumentParser:
     request.add_argument("--whole-multiples", action="store_true", help="count full 100%% only")
     request.add_argument("--include-anchor", action="store_true", help="allow the listing itself")
 
-    command("neighbourhoods", _neighbourhoods, writes=True)
-    command("load-listings", _load_listings, writes=True)
-    command("load-calendar", _load_calendar, writes=True).add_argument(
+    command("neighbourhoods", _neighbourhoods, "neighbourhood_map")
+    command("load-listings", _load_listings, "typed_listings")
+    command("load-calendar", _load_calendar, "typed_calendar").add_argument(
         "--delivery", type=int, default=0, help="a new number for each new delivery"
     )
-    command("load-reviews", _load_reviews, writes=True)
+    command("load-reviews", _load_reviews, "typed_reviews")
 
     sql = command("sql", _sql)
     sql.add_argument("statement")
@@ -116,8 +118,8 @@ def _load_calendar(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def _load_reviews(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Load a folder of raw review files into a typed table. Safe to rerun."""
-    return loading.load_review_files(spark, args.input, args.output)
+    """Load the files in input/review_files into a typed table. Safe to rerun."""
+    return loading.load_review_files(spark, f"{args.input}/review_files", args.output)
 
 
 def _sql(spark: SparkSession, args: Namespace) -> DataFrame:

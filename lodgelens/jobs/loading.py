@@ -37,7 +37,7 @@ def load_calendar(
     known_flag = F.col("available").isin(BOOKED, OPEN).eqNullSafe(True)
     reason = F.when(F.col("day").isNull(), "unreadable date").when(~known_flag, "unknown flag")
     rejected = F.col("reason").isNotNull()
-    judged = (
+    validated = (
         Delivery(spark, input_folder)
         .calendar.withColumn("day", parse_day(F.col("date")))
         .withColumn("reason", reason)
@@ -51,8 +51,8 @@ def load_calendar(
         # Few files per date, while a crowded date is still written by many tasks.
         .hint("rebalance", "date")
     )
-    judged = use_all_cores(judged, "date")
-    days.commit_with_quarantine(delivery_no, judged, rejected, quarantine, partition_by=["date"])
+    validated = use_all_cores(validated, "date")
+    days.commit_with_quarantine(delivery_no, validated, rejected, quarantine, partition_by=["date"])
 
     return (
         days.read()
@@ -73,10 +73,10 @@ class ReviewStore:
         self.reviews = StoredTable(spark, f"{folder}/reviews", review_files.REVIEW_SCHEMA)
         self.quarantine = StoredTable(spark, f"{folder}/quarantine", review_files.QUARANTINE_SCHEMA)
 
-    def commit(self, batch: int, judged: DataFrame) -> None:
-        """Store rows of ``review_files.judge_records`` as that batch, unless it is there."""
+    def commit(self, batch: int, validated: DataFrame) -> None:
+        """Store rows of ``review_files.validate_records`` as that batch, unless it is there."""
         rejected = F.col("reason").isNotNull()
-        self.reviews.commit_with_quarantine(batch, judged, rejected, self.quarantine)
+        self.reviews.commit_with_quarantine(batch, validated, rejected, self.quarantine)
 
 
 def load_review_files(spark: SparkSession, input_folder: str, output: str) -> DataFrame:
@@ -86,5 +86,5 @@ def load_review_files(spark: SparkSession, input_folder: str, output: str) -> Da
     receiving files, use ``streaming.reviews.ReviewFileLoader``.
     """
     store = ReviewStore(spark, output)
-    store.commit(0, review_files.judge_records(read_files(spark, input_folder)).distinct())
+    store.commit(0, review_files.validate_records(read_files(spark, input_folder)).distinct())
     return store.reviews.read()

@@ -1,4 +1,4 @@
-"""The split between listings that models learn from and listings that they are judged on."""
+"""The split between listings that models learn from and listings that they are tested on."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

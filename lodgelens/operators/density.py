@@ -6,20 +6,16 @@ of each other cube search their surroundings. Full cubes are tied together throu
 points, and are compared point by point only where that leaves the answer open.
 """
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lodgelens.functions import geo
+from lodgelens.operators import cubes
 from lodgelens.operators.graph import connected_components
 from lodgelens.operators.joins import lookup_join
 from lodgelens.operators.proximity import AS_CENTRE, POSITION, has_position, radius_join
 from lodgelens.sources.scratch import materialize
 
-_AXES = ("x", "y", "z")
-_CUBE = ("cube_x", "cube_y", "cube_z")
-
 
 def density_clusters(points: DataFrame, radius_km: float, min_points: int) -> DataFrame:
     """``id``, ``kind`` and ``cluster`` of every point with a position.
@@ -65,26 +61,21 @@ def _assign_nodes(
     points: DataFrame, radius_km: float, min_points: int
 ) -> tuple[DataFrame, DataFrame]:
     """The ``node`` of each point, and each full cube's ``box`` and ``outermost`` positions."""
-    side = geo.unit_chord(F.lit(radius_km)) / math.sqrt(3) * (1 - 1e-6)
-    placed = materialize(
-        _with_axes(points.select("id", *POSITION).where(has_position())).withColumns(
-            {cube: F.floor(F.col(axis) / side) for cube, axis in zip(_CUBE, _AXES)}
-        )
-    )
+    located = points.select("id", *POSITION).where(has_position())
+    placed = materialize(cubes.with_cube(located, radius_km))
     position = F.struct(*POSITION)
-    outermost = [extreme(position, axis) for axis in _AXES for extreme in (F.min_by, F.max_by)]
-    box = [F.array(F.min(axis), F.max(axis)).alias(axis) for axis in _AXES]
+    outermost = [end(position, axis) for axis in cubes.AXES for end in (F.min_by, F.max_by)]
     full_cubes = materialize(
-        placed.groupBy(*_CUBE)
+        placed.groupBy(*cubes.CUBE)
         .agg(
             F.count("*").alias("n"),
             F.min("id").alias("node"),
-            F.struct(*box).alias("box"),
+            cubes.bounding_box().alias("box"),
             F.array_distinct(F.array(*outermost)).alias("outermost"),
         )
         .where(F.col("n") >= min_points)
     )
-    members = lookup_join(placed, full_cubes.select(*_CUBE, "node"), _CUBE, "left")
+    members = lookup_join(placed, full_cubes.select(*cubes.CUBE, "node"), cubes.CUBE, "left")
     in_full = members.where(F.col("node").isNotNull()).select("id", *POSITION, "node")
     # Outside full cubes a position has fewer than ``min_points`` points.
     elsewhere = (
@@ -116,10 +107,10 @@ def _core_clusters(
 
     def facing(end: str, other: str) -> DataFrame:
         own = sites.select(F.col("node").alias(end), *POSITION)
-        point = F.struct(*(F.array(axis, axis).alias(axis) for axis in _AXES))
+        point = cubes.point_box(*map(F.col, POSITION))
         return materialize(
-            lookup_join(_with_axes(own), open_pairs, [end])
-            .where(_boxes_within(point, F.col(f"box_{other}"), radius_km))
+            lookup_join(own, open_pairs, [end])
+            .where(cubes.may_be_within(point, F.col(f"box_{other}"), radius_km))
             .select("a", "b", *POSITION)
         )
 
@@ -150,22 +141,10 @@ def _neighbouring_cubes(full_cubes: DataFrame, radius_km: float) -> DataFrame:
     centres = _as_centres(side("a"), 3 * radius_km)
     return (
         radius_join(centres, side("b"), condition=F.col("a") < F.col("b"))
-        .where(_boxes_within(F.col("box_a"), F.col("box_b"), radius_km))
+        .where(cubes.may_be_within(F.col("box_a"), F.col("box_b"), radius_km))
         .select("a", "b", "box_a", "box_b", tied.alias("tied"))
     )
 
 
-def _boxes_within(first: Column, second: Column, radius_km: float) -> Column:
-    gaps = [
-        F.greatest(first[axis][0] - second[axis][1], second[axis][0] - first[axis][1], F.lit(0.0))
-        for axis in _AXES
-    ]
-    return F.sqrt(sum(gap**2 for gap in gaps)) <= geo.unit_chord(F.lit(radius_km)) + 1e-12
-
-
-def _with_axes(points: DataFrame) -> DataFrame:
-    return points.withColumns(dict(zip(_AXES, geo.unit_vector(*map(F.col, POSITION)))))
-
-
 def _as_centres(points: DataFrame, radius_km: float) -> DataFrame:
     return points.withColumnsRenamed(AS_CENTRE).withColumn("radius_km", F.lit(radius_km))

@@ -57,7 +57,7 @@ def point_cells(points: DataFrame, levels: Sequence[int]) -> DataFrame:
 
 
 def _narrowing(lat: Column) -> Column:
-    """Close to the cosine of a latitude, in arithmetic that every machine rounds alike."""
+    """Close to the cosine of a latitude, in arithmetic that gives the same on every machine."""
     return 1 - lat * lat / 8100
 
 

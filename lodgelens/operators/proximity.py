@@ -18,9 +18,12 @@ AS_CENTRE = dict(zip(POSITION, CENTRE))
 AS_POSITION = dict(zip(CENTRE, POSITION))
 
 # Margins for rounding errors. They only widen the search; the exact distance always decides.
-_CHORD_MARGIN = 1e-12
+CHORD_MARGIN = 1e-12
 _RADIUS_MARGIN_KM = 1e-6
 
+# More and smaller cells fit a circle better, at the price of more copies of its centre.
+_CELLS_ACROSS = 3
+
 
 def has_position() -> Column:
     return F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
@@ -39,7 +42,7 @@ def radius_join(
     and pairs stream out of the join, so aggregate or cut them before they are shuffled. Both
     inputs are read more than once and should be materialized.
     """
-    circles = grid.with_level(_bounding_boxes(centres), cells_across=3)
+    circles = grid.with_level(_bounding_boxes(centres), _CELLS_ACROSS)
     levels = grid.levels_in_use(circles)
     broadcast = fits_broadcast(points, copies=max(len(levels), 1))
 
@@ -47,8 +50,8 @@ def radius_join(
     circles = (use_all_cores(circles) if broadcast else circles).withColumns(
         {
             **dict(zip(("_x0", "_y0", "_z0"), geo.unit_vector(*map(F.col, CENTRE)))),
-            "_surely_in": F.greatest(chord - _CHORD_MARGIN, F.lit(0.0)) ** 2,
-            "_maybe_in": (chord + _CHORD_MARGIN) ** 2,
+            "_surely_in": F.greatest(chord - CHORD_MARGIN, F.lit(0.0)) ** 2,
+            "_maybe_in": (chord + CHORD_MARGIN) ** 2,
         }
     )
     points = points.withColumns(
@@ -69,6 +72,9 @@ def radius_join(
     if broadcast:
         pairs = equi_join(left, F.broadcast(right), cell, condition=test)
     else:
+        if fits_broadcast(centres.select(*keys, *CENTRE), copies=(_CELLS_ACROSS + 1) ** 2):
+            # Few centres leave most points out of reach, and those need not be shuffled.
+            right = right.join(F.broadcast(left.select(*cell).distinct()), cell, "left_semi")
         pairs = tiled_join(left, right, cell, test)
     helpers = ("_x0", "_y0", "_z0", "_x1", "_y1", "_z1", "_surely_in", "_maybe_in", *grid.CELL)
     return pairs.withColumn("distance", distance).drop(*helpers)

@@ -36,9 +36,14 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
 def use_all_cores(rows: DataFrame, *keys: str) -> DataFrame:
     """Ahead of heavy work on each row, spread an input whose files would leave most cores idle."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
+    few_splits = input_bytes(rows) < cores / 2 * _SMALLEST_SPLIT_BYTES
+    return rows.repartition(cores, *keys) if few_splits else rows
+
+
+def input_bytes(rows: DataFrame) -> int:
+    """The size of the largest table that ``rows`` is computed from."""
     inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
-    largest = max(_bytes(inputs.apply(at)) for at in range(inputs.size()))
-    return rows.repartition(cores, *keys) if largest < cores / 2 * _SMALLEST_SPLIT_BYTES else rows
+    return max(_bytes(inputs.apply(at)) for at in range(inputs.size()))
 
 
 def _bytes(plan: JavaObject) -> int:

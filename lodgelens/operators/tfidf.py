@@ -3,8 +3,8 @@
 A term's score is ``occurrences / distinct tokens * documents / documents with the term``, with no
 logarithm, stemming or stop list. The empty token counts as a distinct token but is never scored.
 
-Tokens are expanded with ``explode_outer`` throughout. For a plain ``explode`` Spark adds a filter
-that tokenizes every text a second time.
+Tokens are expanded with ``explode_outer``, and made non-null before they are indexed. Otherwise
+Spark infers a filter on them, and tokenizes every text a second time to apply it.
 """
 
 from collections.abc import Sequence
@@ -37,7 +37,7 @@ def term_counts(documents: DataFrame, text: str) -> DataFrame:
     run_ends = F.filter(places, lambda at: ~F.get(tokens, at - 1).eqNullSafe(F.get(tokens, at)))
     previous_end = F.coalesce(F.get("_run_ends", F.col("_run") - 1), F.lit(0))
     return (
-        documents.withColumn("_tokens", F.sort_array(tokenize(F.col(text))))
+        documents.withColumn("_tokens", F.sort_array(F.coalesce(tokenize(F.col(text)), F.array())))
         .withColumn("_run_ends", run_ends)
         .select("*", F.posexplode_outer("_run_ends").alias("_run", "_end"))
         .select(

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodgelens.analyses import keywords
-from lodgelens.analyses.neighbourhoods import assign_neighbourhoods
 from lodgelens.jobs import keywords as keyword_jobs
 from lodgelens.plans.staging import ALL_COLUMNS, stage_delivery
 from lodgelens.sources.scratch import scratch_path
@@ -85,8 +84,7 @@ def all_neighbourhood_corpus_keywords(spark: SparkSession, data_dir: str) -> Dat
 def polygon_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 100 best terms of every drawn neighbourhood, with listings placed by their position."""
     tables = Tables(spark, data_dir)
-    mapping = assign_neighbourhoods(tables.listings, tables.polygons)
-    return keywords.neighbourhood_keywords(tables.listings, mapping)
+    return keywords.drawn_neighbourhood_keywords(tables.listings, tables.polygons)
 
 
 def review_keywords(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from lodgelens.models.segments import segment_listings
 from lodgelens.models.topics import neighbourhood_topics
 from lodgelens.sources.tables import Tables
 
-# The days from which the reviews and the calendar are kept back, to judge the models on.
+# The days from which the reviews and the calendar are kept back, to test the models on.
 REVIEWS_CUTOFF = date(2016, 10, 1)
 CALENDAR_CUTOFF = date(2017, 1, 15)
 

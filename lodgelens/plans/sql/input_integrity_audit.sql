@@ -8,7 +8,7 @@ WITH all_rows AS (
     SELECT 'neighbourhood_map', json_array(id), id, to_json(neighbourhood_map)
     FROM neighbourhood_map
 ),
-judged AS (
+validated AS (
     SELECT *, listing_id IN (SELECT id FROM listings) AS known,
            count(DISTINCT whole) OVER (PARTITION BY table_name, key) > 1 AS conflicting
     FROM all_rows
@@ -19,5 +19,5 @@ SELECT table_name, count(key) AS n_rows, count(*) FILTER (NOT known) AS n_orphan
        (SELECT count(*) FROM listings) - count(DISTINCT listing_id) FILTER (known)
            AS n_uncovered_listings
 FROM (VALUES ('calendar_days'), ('reviews'), ('neighbourhood_map')) audited(table_name)
-LEFT JOIN judged USING (table_name)
+LEFT JOIN validated USING (table_name)
 GROUP BY table_name

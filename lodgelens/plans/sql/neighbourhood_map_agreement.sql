@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH validated AS (
     SELECT city, id IN (SELECT id FROM drawn) AS is_drawn,
            id IN (SELECT id FROM neighbourhood_map WHERE neighbourhood IS NOT NULL) AS is_declared,
            id IN (SELECT id FROM drawn JOIN neighbourhood_map USING (id, neighbourhood)) AS agrees
@@ -10,4 +10,4 @@ SELECT city, count(*) FILTER (agrees) AS n_agree,
        count(*) FILTER (is_declared AND NOT is_drawn) AS n_declared_only,
        count(*) FILTER (NOT is_drawn AND NOT is_declared) AS n_neither,
        n_agree / nullif(n_agree + n_disagree, 0) AS agreement
-FROM judged GROUP BY city
+FROM validated GROUP BY city

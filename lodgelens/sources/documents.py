@@ -42,14 +42,16 @@ def watch_files(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_files(documents: DataFrame, path: str) -> None:
-    """Write each ``content`` byte for byte as a file of its own under ``path``.
+    """Write each ``content`` byte for byte as a file of its own in the new folder ``path``.
 
     Spark's text writer would add a line end, so the tasks write through Arrow. The unique
     ``file_name`` is percent-encoded where it would leave the folder or hide the file. An optional
     ``folder`` column names a subfolder. A retried task writes the same files again.
     """
-    root = str(Folder(documents.sparkSession, path).create())
-    scheme, _, location = root.partition(":")
+    root = Folder(documents.sparkSession, path)
+    if root.exists():
+        raise FileExistsError(f"{root} already exists")
+    scheme, _, location = str(root.create()).partition(":")
 
     # Nested functions travel by value, so executors need not have this package installed.
     def safe_name(name: str) -> str:

@@ -1,4 +1,4 @@
-"""Raw review files, split into records that are judged one by one.
+"""Raw review files, split into records that are validated one by one.
 
 Spark's CSV reader cannot do this exactly: it assumes one line end per file, rewrites the line
 breaks inside quoted fields, and does not tell a short record from one with empty fields.
@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lodgelens.functions.parsing import blank_to_null, parse_day, parse_id
+from lodgelens.sources.tsv import FIELD, QUOTED_FIELD, RECORD
 
 # The fields of a record, in file order.
 FILE_FIELDS = ("listing_id", "id", "date", "reviewer_id", "reviewer_name", "comments")
@@ -20,21 +21,16 @@ QUARANTINE_SCHEMA = "file_name string, record_no int, record string, reason stri
 
 _PARSERS = {"listing_id": parse_id, "id": parse_id, "date": parse_day, "reviewer_id": parse_id}
 
-# Possessive quantifiers keep matching linear and off the stack, however long a field is.
-_QUOTED = r'"(?:[^"]++|"")*+"'
-_FIELD = rf"(?>{_QUOTED}(?=\t|\r?\n|\z)|(?:[^\t\r\n]++|\r(?!\n))*+)"
-_RECORD = rf"({_FIELD}(?:\t{_FIELD})*+)(?:\r?\n|\z)"
 
-
-def judge_records(files: DataFrame) -> DataFrame:
+def validate_records(files: DataFrame) -> DataFrame:
     """One row per record of the files' ``content``, without headers and blank lines.
 
     A valid record fills the columns of ``REVIEW_SCHEMA``, and an invalid one those of
     ``QUARANTINE_SCHEMA``; the others are null. Dropping equal rows therefore removes repeated
     reviews and keeps every rejected record. Works on streams too.
     """
-    records = F.posexplode(F.regexp_extract_all("content", F.lit(_RECORD)))
-    fields = F.regexp_extract_all(F.concat("record", F.lit("\t")), F.lit(rf"({_FIELD})\t"))
+    records = F.posexplode(F.regexp_extract_all("content", F.lit(rf"({RECORD})(?:\r?\n|\z)")))
+    fields = F.regexp_extract_all(F.concat("record", F.lit("\t")), F.lit(rf"({FIELD})\t"))
     texts = {name: _unquoted(F.get("fields", at)) for at, name in enumerate(FILE_FIELDS)}
 
     reason = F.when(F.size("fields") != len(FILE_FIELDS), "wrong number of fields")
@@ -60,7 +56,7 @@ def judge_records(files: DataFrame) -> DataFrame:
 def _unquoted(field: Column) -> Column:
     inner = F.substr(field, F.lit(2), F.length(field) - 2)
     unescaped = F.replace(inner, F.lit('""'), F.lit('"'))
-    return F.when(field.rlike(rf"^{_QUOTED}\z"), unescaped).otherwise(field)
+    return F.when(field.rlike(rf"^{QUOTED_FIELD}\z"), unescaped).otherwise(field)
 
 
 def _only_if(condition: Column, *names: str) -> list[Column]:

@@ -6,18 +6,34 @@ are ordinary characters, nothing is trimmed, and an empty field is null.
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from lodgelens.operators.ordered import OrderedGroups
+from lodgelens.operators.sizing import input_bytes
+
+# The format as patterns. Possessive quantifiers keep matching linear and off the stack.
+QUOTED_FIELD = r'"(?:[^"]++|"")*+"'
+FIELD = rf"(?>{QUOTED_FIELD}(?=\t|\r?\n|\z)|(?:[^\t\r\n]++|\r(?!\n))*+)"
+RECORD = rf"{FIELD}(?:\t{FIELD})*+"
 
 _DIALECT = {"sep": "\t", "quote": '"', "escape": '"', "charToEscapeQuoteEscaping": '"'}
 
-# A file with quoted line breaks is read by one task, so written files are kept moderate.
+# Spark's CSV reader gives a file that may have quoted line breaks to a single task. Written files
+# are therefore kept moderate, and files beyond this size are read another way.
 ROWS_PER_FILE = 500_000
+LARGEST_FILE_PER_TASK = 2 * 2**30
 
 
-def read_tsv(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
+def read_tsv(
+    spark: SparkSession,
+    path: str,
+    multi_line: bool = True,
+    largest_file: int = LARGEST_FILE_PER_TASK,
+) -> DataFrame:
     """Read a file or a folder of files, every column as text under its header name.
 
     A file whose header differs from the others fails the read instead of shifting columns. Pass
-    ``multi_line=False`` if no field holds a line break: Spark can then split large files.
+    ``multi_line=False`` if no field holds a line break, which is fastest at any file size.
     """
 
     def read(line_end: str | None) -> DataFrame:
@@ -28,8 +44,13 @@ def read_tsv(spark: SparkSession, path: str, multi_line: bool = True) -> DataFra
 
     # Naming the line end keeps Spark from rewriting the line breaks inside quoted fields.
     rows = read("\n")
-    ends_in_crlf = any(name.endswith("\r") for name in rows.columns)
-    return read(None) if ends_in_crlf else rows
+    if any(name.endswith("\r") for name in rows.columns):
+        rows = read(None)
+    if multi_line and input_bytes(rows) > largest_file:
+        files = spark.read.format("binaryFile").load(path)
+        if not files.where(F.col("length") > largest_file).isEmpty():
+            return _read_in_splits(spark, path, rows.schema)
+    return rows
 
 
 def write_tsv(rows: DataFrame, path: str, rows_per_file: int = ROWS_PER_FILE) -> None:
@@ -57,3 +78,31 @@ def write_ranking_lines(ranking: DataFrame, path: str, *columns: str) -> None:
 
 def _in_rank_order(ranking: DataFrame) -> DataFrame:
     return ranking.repartition(1).sortWithinPartitions("rank")
+
+
+def _read_in_splits(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read lines, which any number of tasks can share, and piece the records together from them.
+
+    A line starts a record if an even number of quotes precede it in its file. That holds as long
+    as fields with quotes are quoted; a record that shows otherwise fails the read.
+    """
+    quotes = F.regexp_count("value", F.lit('"'))
+    starts_record = (F.col("quotes_so_far") - quotes) % 2 == 0
+    lines = (
+        OrderedGroups.in_file_order(spark.read.text(path, lineSep="\n"))
+        .with_running_total("line_no", F.lit(1))
+        .with_running_total("quotes_so_far", quotes)
+        .with_running_total("record_no", starts_record.cast("int"))
+    )
+    joined = F.array_join(F.sort_array(F.collect_list(F.struct("line_no", "value")))["value"], "\n")
+    records = lines.rows.groupBy("file", "record_no").agg(
+        F.regexp_replace(joined, r"\r\z", "").alias("text")
+    )
+
+    parsed = F.from_csv("text", F.lit(schema.toDDL()), {**_DIALECT, "lineSep": "\n"})
+    is_header = F.col("record_no") == 1
+    header = F.struct(*(F.lit(name).alias(name) for name in schema.names))
+    sound = F.when(is_header, parsed == header).otherwise(F.col("text").rlike(rf"^{RECORD}\z"))
+    complaint = F.format_string("unexpected header or quotes: %s, record %d", "file", "record_no")
+    is_data = F.when(sound, ~is_header & (F.col("text") != "")).otherwise(F.raise_error(complaint))
+    return records.where(is_data).select(F.inline(F.array(parsed)))

@@ -4,6 +4,8 @@ The rows land in the job's inbox as several deliveries. The job is started for e
 after it, so every delivery but the first is a restart from the checkpoint.
 """
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,37 +13,35 @@ from lodgelens.sources.documents import watch_files, watch_folder, write_files
 from lodgelens.sources.folders import Folder
 from lodgelens.streaming.job import StreamingJob
 
-N_DELIVERIES = 3
+DELIVERIES = 3
 
 
-def replay_rows(job: StreamingJob, rows: DataFrame, n_deliveries: int = N_DELIVERIES) -> DataFrame:
+def replay_rows(job: StreamingJob, rows: DataFrame, deliveries: int = DELIVERIES) -> DataFrame:
     """Deliver all ``rows`` to the job as Parquet files, and return its result."""
     outbox, inbox = _boxes(job)
-    rows.withColumn("folder", _dealt(n_deliveries)).write.partitionBy("folder").parquet(str(outbox))
-    return _deliver(job, watch_folder(job.spark, str(inbox), "parquet", rows.schema))
+    rows.withColumn("folder", _dealt(deliveries)).write.partitionBy("folder").parquet(str(outbox))
+    return _deliver(job, outbox, inbox, watch_folder(job.spark, str(inbox), "parquet", rows.schema))
 
 
-def replay_files(job: StreamingJob, files: DataFrame, n_deliveries: int = N_DELIVERIES) -> DataFrame:
+def replay_files(job: StreamingJob, files: DataFrame, deliveries: int = DELIVERIES) -> DataFrame:
     """Deliver each ``content`` to the job as a file called ``file_name``, and return its result."""
     outbox, inbox = _boxes(job)
-    write_files(files.withColumn("folder", _dealt(n_deliveries)), str(outbox))
-    return _deliver(job, watch_files(job.spark, str(inbox)))
+    write_files(files.withColumn("folder", _dealt(deliveries)), str(outbox))
+    return _deliver(job, outbox, inbox, watch_files(job.spark, str(inbox)))
 
 
-def _dealt(n_deliveries: int) -> Column:
+def _dealt(deliveries: int) -> Column:
     """Rows are dealt out in turn, so that repeats and late rows cross deliveries."""
-    return F.pmod(F.monotonically_increasing_id(), n_deliveries)
+    return F.pmod(F.monotonically_increasing_id(), deliveries)
 
 
 def _boxes(job: StreamingJob) -> tuple[Folder, Folder]:
     folder = Folder(job.spark, job.folder)
-    return folder / "outbox", (folder / "inbox").create()
+    return folder / f"_outbox-{uuid.uuid4().hex}", (folder / "inbox").create()
 
 
-def _deliver(job: StreamingJob, stream: DataFrame) -> DataFrame:
-    outbox, inbox = _boxes(job)
-    deliveries = sorted(name for name in outbox.names() if not name.startswith(("_", ".")))
-    for number, name in enumerate(deliveries):
-        (outbox / name).publish_as(inbox / f"delivery-{number}")
+def _deliver(job: StreamingJob, outbox: Folder, inbox: Folder, stream: DataFrame) -> DataFrame:
+    for name in sorted(name for name in outbox.names() if not name.startswith(("_", "."))):
+        (outbox / name).publish_as(inbox / f"delivery-{uuid.uuid4().hex}")
         job.catch_up(stream)
     return job.result()

@@ -9,7 +9,7 @@ from lodgelens.functions.pricing import STAY_NIGHTS
 from lodgelens.jobs.loading import ReviewStore
 from lodgelens.operators.joins import equi_join
 from lodgelens.operators.ranking import top_k
-from lodgelens.sources.review_files import judge_records
+from lodgelens.sources.review_files import validate_records
 from lodgelens.sources.stored import StoredTable, summed_by
 from lodgelens.streaming.job import StreamingJob
 
@@ -24,7 +24,7 @@ class ReviewFileLoader(StreamingJob):
     def prepare(self, stream: DataFrame) -> DataFrame:
         # The state holds a digest of each record instead of its text.
         digest = F.unhex(F.sha2(F.to_json(F.struct("*")), 256))
-        return judge_records(stream).withColumn("digest", digest).dropDuplicates(["digest"])
+        return validate_records(stream).withColumn("digest", digest).dropDuplicates(["digest"])
 
     def absorb(self, rows: DataFrame, batch: int) -> None:
         self.store.commit(batch, rows.drop("digest"))

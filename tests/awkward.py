@@ -24,6 +24,7 @@ ODD_AMENITY_LISTS = ["{}", "", None, ",,", "TV,,", "{TV,,Wi-Fi}", " , "]
 WORDS = ["quiet", "Garden,", "Wi-Fi", "cozy", "loft.", "Café", "a\nb", "", "!", "2BR/1ba", "İ", "x\0"]
 ODD_TEXTS = [None, "", " , ", "!!!", '"', "quiet garden wi-fi, ", "\r"]
 BAD_DATES = ["2017-02-30", "12/29/2016", "2016-12-29 ", "2016-1-5", "unknown", "", None]
+ODD_DATES = ["0001-01-01", "1582-10-10", "1969-12-31", "9999-12-31", *BAD_DATES]
 BAD_POSITIONS = [(None, "1.0"), ("91", "0"), ("10.0", "180.5"), ("N/A", "N/A"), ("", "")]
 BORDER_POSITIONS = [
     (f"{lat:.2f}", f"{lon:.2f}") for lat in (10.0, 10.01, 10.02) for lon in (20.0, 20.01, 20.02)
@@ -131,7 +132,7 @@ def _with_repeats(random: Random, rows: list[dict]) -> list[dict]:
 
 def _calendar(random: Random, ids: list[int]) -> list[dict]:
     def row(listing_id: int, night: int) -> dict:
-        day = str(PEAK + timedelta(night)) if random.random() < 0.95 else random.choice(BAD_DATES)
+        day = str(PEAK + timedelta(night)) if random.random() < 0.95 else random.choice(ODD_DATES)
         flag = random.choices(["t", "f", random.choice(["T", "f ", "", None])], [40, 55, 5])[0]
         return {"listing_id": listing_id, "date": day, "available": flag}
 
@@ -146,7 +147,7 @@ def _reviews(random: Random, ids: list[int]) -> list[dict]:
         return {
             "id": random.randrange(20_000),
             "listing_id": listing_id,
-            "date": day if random.random() < 0.95 else random.choice(BAD_DATES),
+            "date": day if random.random() < 0.95 else random.choice(ODD_DATES),
             "reviewer_id": guest,
             "reviewer_name": random.choice(NAMES),
             "comments": _text(random),
@@ -229,6 +230,7 @@ def _boundary_files() -> list[dict]:
             feature("ﬁ", "Polygon", [box(-30.001, 179.999, -29.9, 180)]),
             feature("West", "Polygon", [box(10.004, 20.004, 10.006, 20.006)]),
             feature('Polar "cap"', "Polygon", [box(80, -170, 89.999, 20)]),
+            feature("", "Polygon", [box(10.013, 20.013, 10.02, 20.02)]),
             feature("Flat", "Polygon", [[[0.001, 0], [0.001, 1], [0.001, 2]]]),
             indent=2,
         ),
@@ -261,7 +263,7 @@ def _requests(random: Random, ids: list[int]) -> list[dict]:
             "request_id": request_id,
             "requested_at": datetime(2016, 12, 8, tzinfo=UTC) + timedelta(hours=random.randrange(60)),
             "listing_id": _some_listing(random, ids),
-            "date": day if random.random() < 0.9 else random.choice(BAD_DATES[:-1]),
+            "date": day if random.random() < 0.9 else random.choice(ODD_DATES[:-1]),
             "price_pct": random.choice([10, 10, 10, 0, -10, 99, 100, 150, -150, 2**31 - 1]),
             "max_km": random.choice([0, 1, 1, 2, 10, -1, 3000, 25_000]),
             "top_n": random.choice([1, 3, 10, 10, 0, -1, 2**31 - 1]),

@@ -1,6 +1,7 @@
 """File formats, stored tables and scratch space."""
 
 import json
+from functools import partial
 from pathlib import Path
 from random import Random
 from types import SimpleNamespace
@@ -14,7 +15,16 @@ from lodgelens.sources.stored import StoredTable, summed_by
 from tests.comparison import assert_same_rows, frame
 
 
-def test_any_text_survives_tab_separated_files(spark, tmp_path):
+@pytest.fixture(params=["file by file", "split by split"])
+def read_tsv(request, spark):
+    if request.param == "file by file":
+        return partial(tsv.read_tsv, spark)
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "1500")
+    return partial(tsv.read_tsv, session, largest_file=1)
+
+
+def test_any_text_survives_tab_separated_files(spark, read_tsv, tmp_path):
     # Made-up values from the characters that break careless readers and writers.
     alphabet = ['"', "\t", "\n", "\r", "\r\n", "\\", " ", "a", "#", "\0", "\U0001f33f", "﻿"]
     random = Random(1)
@@ -25,22 +35,28 @@ def test_any_text_survives_tab_separated_files(spark, tmp_path):
     rows = [(value(), str(number), value()) for number in range(3000)]
     path = str(tmp_path / "out")
     tsv.write_tsv(frame(spark, rows, "a string, id string, b string"), path, rows_per_file=300)
-    assert_same_rows(tsv.read_tsv(spark, path), [(a or None, n, b or None) for a, n, b in rows])
+    assert_same_rows(read_tsv(path), [(a or None, n, b or None) for a, n, b in rows])
 
 
 @pytest.mark.parametrize("multi_line", [True, False])
-def test_files_with_windows_line_ends(spark, tmp_path, multi_line):
+def test_files_with_windows_line_ends(read_tsv, tmp_path, multi_line):
     (tmp_path / "a.tsv").write_bytes(b'id\tname\r\n1\t"a\tb"\r\n2\t\r\n')
-    rows = tsv.read_tsv(spark, str(tmp_path), multi_line)
+    rows = read_tsv(str(tmp_path), multi_line)
     assert rows.columns == ["id", "name"]
     assert_same_rows(rows, [("1", "a\tb"), ("2", None)])
 
 
-def test_a_file_with_other_columns_is_not_read_by_position(spark, tmp_path):
+def test_a_file_with_other_columns_is_not_read_by_position(read_tsv, tmp_path):
     (tmp_path / "a.tsv").write_text("id\tname\n1\tAda\n")
     (tmp_path / "b.tsv").write_text("name\tid\nBo\t2\n")
     with pytest.raises(Exception, match="header|FAILED_READ_FILE"):
-        tsv.read_tsv(spark, str(tmp_path)).collect()
+        read_tsv(str(tmp_path)).collect()
+
+
+def test_stray_quotes_in_a_split_file_do_not_merge_records(spark, tmp_path):
+    (tmp_path / "a.tsv").write_text('id\tname\n1\t5" screen\n2\tBo\n3\t7" screen\n')
+    with pytest.raises(Exception, match="record 2"):
+        tsv.read_tsv(spark, str(tmp_path), largest_file=1).collect()
 
 
 def test_documents_are_written_unchanged_and_inside_their_folder(spark, tmp_path):

@@ -1,16 +1,20 @@
 """The spatial operators against brute force, at every scale and in every part of the globe."""
 
 import math
+from collections import Counter
+from itertools import product
 from random import Random
 
 import pytest
 from pyspark.sql import functions as F
 
+from lodgelens.analyses.competition import comparable_price_gap
 from lodgelens.functions.geo import point_in_polygon
 from lodgelens.operators.best_nearby import BestNearby
 from lodgelens.operators.containment import PolygonIndex
 from lodgelens.operators.density import density_clusters
-from lodgelens.operators.proximity import nearest_neighbours, radius_join
+from lodgelens.operators.proximity import CENTRE, nearest_neighbours, radius_join
+from lodgelens.operators.radius_histogram import radius_histogram
 from tests import brute_force
 from tests.brute_force import distance_km
 from tests.comparison import assert_same_rows, frame
@@ -98,6 +102,23 @@ def test_one_huge_crowd_is_never_paired(spark):
     assert_same_rows(clusters, [("core", 0, 100_000)])
     assert nearest_neighbours(crowd, [], 2, 10).count() == 200_000
 
+    alike = crowd.withColumns({"room_type": F.lit("Flat"), "price": 100 + F.col("id") % 3})
+    gaps = comparable_price_gap(alike).groupBy("n_comparables", "median_price").count()
+    assert_same_rows(gaps, [(99_999, 101.0, 100_000)])
+
+
+def test_histograms_of_crowds_equal_those_of_their_points(spark):
+    points = scattered(7, 700, [1e-4, 0.002, 0.008])
+    rows = [(number, *points[number], number % 2, 1 + number % 3) for number in points]
+    valued = frame(spark, rows, "id long, latitude double, longitude double, value int, n int")
+    centres = valued.select("id", "latitude", "longitude").toDF("centre", *CENTRE)
+    expected = Counter()
+    for centre, (_, lat, lon, value, n) in product(points, rows):
+        if distance_km(points[centre], (lat, lon)) <= 0.7:
+            expected[centre, value] += n
+    histograms = radius_histogram(centres, valued, [], "value", 0.7, crowded_above=20)
+    assert_same_rows(histograms, [(*key, n) for key, n in expected.items()])
+
 
 def test_waves_find_the_same_best_points(either_plan):
     points, random = scattered(5, 700, [0, 0.01]), Random(5)

@@ -2,6 +2,7 @@
 
 from collections import defaultdict
 from datetime import date
+from uuid import uuid4
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -68,7 +69,7 @@ def test_file_loader_stopped_between_quarantine_and_table(spark, awkward_dir, tm
     job = stop_and_resume(
         lambda: ReviewFileLoader(spark, str(tmp_path)),
         watch_files(spark, str(inbox)),
-        lambda part: write_files(part, str(inbox)),
+        lambda part: write_files(part, str(inbox / uuid4().hex)),
         files,
         publication=2,
     )
