@@ -93,10 +93,9 @@ def frequent_sets(listings: DataFrame, min_support: Fraction = Fraction(1, 20))
 
 
 def similarly_equipped(listings: DataFrame, k: int = 5) -> DataFrame:
-    """For each listing, ``k`` of its room type anywhere whose amenities are about the most alike."""
+    """For each listing, ``k`` of its room type anywhere with about the most similar amenities."""
     typed = equipped(listings.where(F.col("room_type").isNotNull()), "id", "room_type")
-    sets = typed.where(F.size("amenities") > 0).withColumnRenamed("amenities", "items")
-    return similar_sets(sets, ["room_type"], k)
+    return similar_sets(typed.withColumnRenamed("amenities", "items"), ["room_type"], k)
 
 
 def _amenity_rows(listed: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ Despite the column's name, ``available = 't'`` marks a booked night and ``'f'``
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lodgelens.functions.numbers import single_bit
 from lodgelens.functions.parsing import parse_day
 
 # The two values of ``available``. Any other is ignored.
@@ -58,7 +59,7 @@ def day_block(day: Column) -> Column:
 
 def day_bit(day: Column) -> Column:
     """The bit that stands for a day in its block."""
-    return F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(day, BLOCK_DAYS))
+    return single_bit(F.pmod(day, BLOCK_DAYS))
 
 
 def holds_day(days: Column, day: Column) -> Column:

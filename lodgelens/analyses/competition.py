@@ -110,6 +110,6 @@ def comparable_price_gap(listings: DataFrame, radius_km: float = 1) -> DataFrame
 
 
 def hotspots(listings: DataFrame, radius_km: float = 0.15, min_listings: int = 5) -> DataFrame:
-    """Dense clusters of listings: each one's ``kind`` (core, border or noise) and ``hotspot_id``."""
+    """Dense clusters: each listing's ``kind`` (core, border or noise) and ``hotspot_id``."""
     clusters = density_clusters(listings, radius_km, min_listings)
     return clusters.withColumnRenamed("cluster", "hotspot_id")

@@ -137,12 +137,13 @@ def monthly_guest_sketches(reviews: DataFrame, listings: DataFrame) -> DataFrame
     """Per city and month, ``n_reviews`` and a HyperLogLog sketch of the ``guests``."""
     dated = reviews.select("listing_id", "reviewer_id", parse_month(F.col("date")).alias("month"))
     return (
-        with_listing(dated.dropna(), listings, "city")
+        with_listing(dated, listings, "city")
         .groupBy("city", "month")
         .agg(
-            F.count("*").alias("n_reviews"),
+            F.count("month").alias("n_reviews"),
             F.hll_sketch_agg("reviewer_id", _SKETCH_BITS).alias("guests"),
         )
+        .where(F.col("n_reviews") > 0)
     )
 
 

@@ -133,7 +133,8 @@ def search(listings: DataFrame, terms: Sequence[str]) -> DataFrame:
     matches = counts.where(has_all).withColumn("idf", counts.agg(F.struct(*idfs)).scalar())
     matches = matches.select("id", "city", score.alias("score"))
     # Rounding lets sums that are equal but for the order of their additions tie.
-    ranked = rank_all(matches.withColumn("tie", F.round("score", 9)), ["city"], [F.desc("tie"), "id"])
+    rounded = matches.withColumn("rounded", F.round("score", 9))
+    ranked = rank_all(rounded, ["city"], [F.desc("rounded"), "id"])
     return ranked.select("id", "city", "score", F.col("rank").cast("int"))
 
 

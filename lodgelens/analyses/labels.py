@@ -12,7 +12,8 @@ def ranking_labels(top_hosts: DataFrame, top_guests: DataFrame) -> DataFrame:
     """``kind``, ``city`` and a ``label`` such as ``Ada ($1250), Bo ($900)``, from top-k tables."""
 
     def labels(ranking: DataFrame, kind: str, entry: str, name: str, value: str) -> DataFrame:
-        entries = F.collect_list(F.struct("rank", F.format_string(entry, name, value).alias("text")))
+        text = F.format_string(entry, name, value).alias("text")
+        entries = F.collect_list(F.struct("rank", text))
         label = F.array_join(F.sort_array(entries)["text"], ", ")
         labelled = ranking.groupBy("city").agg(label.alias("label"))
         return labelled.select(F.lit(kind).alias("kind"), "city", "label")

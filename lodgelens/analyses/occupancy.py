@@ -13,7 +13,7 @@ from lodgelens.operators.joins import equi_join
 
 
 def daily_occupancy(listings: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Each city's listings, bookings and revenue per night, and its occupancy over the last week."""
+    """Each city's listings, bookings and revenue per night, and its trailing week's occupancy."""
     blocks = day_blocks(calendar).join(listings.select("id", "city", "price"), "id")
     booked = holds_day(F.col("booked"), F.col("day"))
     nights = (
@@ -81,7 +81,9 @@ def compare_demand_estimates(
         .groupBy("city")
         .agg(F.sum(by_rate).alias("nights_by_rate"), F.sum("booked_share").alias("booked_share"))
     )
-    recent = reviews.where(parse_day(F.col("date")).between(*year)).select("id", "listing_id")
+    # Real days sort as text, and a comparison of text reaches the scan.
+    in_year = F.col("date").between(*map(str, year)) & parse_day(F.col("date")).isNotNull()
+    recent = reviews.where(in_year).select("id", "listing_id")
     reviewed = (
         with_listing(recent, listings, "city")
         .groupBy("city")

@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lodgelens.analyses.alternatives import Rules
+from lodgelens.analyses.alternatives.rules import Rules
 from lodgelens.analyses.calendar import OPEN
 from lodgelens.analyses.sql import analyst_views, run_sql
 from lodgelens.jobs import alternatives, keywords, loading, neighbourhoods, reports
@@ -97,7 +97,9 @@ def _keywords(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _alternatives(spark: SparkSession, args: Namespace) -> DataFrame:
     """Write the nearby affordable listings that share most amenities with one listing."""
-    rules = Rules(args.flag, whole_multiples=args.whole_multiples, include_anchor=args.include_anchor)
+    rules = Rules(
+        flag=args.flag, whole_multiples=args.whole_multiples, include_anchor=args.include_anchor
+    )
     request = (args.listing_id, args.date, args.percent, args.km, args.count)
     return alternatives.recommend(spark, args.input, *request, args.output, rules)
 

@@ -7,6 +7,8 @@ edges that are straight in degrees.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from lodgelens.functions.numbers import clamp
+
 # The sphere that all distances are measured on, and the length of one degree on it.
 EARTH_RADIUS_KM = 6372.8
 KM_PER_DEGREE = 111.226
@@ -105,9 +107,8 @@ def edge_distance_km(edge: Column, lat: Column, lon: Column) -> Column:
     shrink = F.cos(F.radians(lat))
     x, y = (lon - edge["lon0"]) * shrink, lat - edge["lat0"]
     run, rise = (edge["lon1"] - edge["lon0"]) * shrink, edge["lat1"] - edge["lat0"]
-    # An edge of no length divides to null, which ``greatest`` turns into its start.
-    along = F.try_divide(x * run + y * rise, run**2 + rise**2)
-    along = F.least(F.greatest(along, F.lit(0.0)), F.lit(1.0))
+    # An edge of no length divides to null, which ``clamp`` turns into its start.
+    along = clamp(F.try_divide(x * run + y * rise, run**2 + rise**2), 0, 1)
     return F.sqrt((x - along * run) ** 2 + (y - along * rise) ** 2) * KM_PER_DEGREE
 
 

@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from lodgelens.functions.numbers import clamp
+
 # Assumptions behind the demand estimates: the share of stays that get a review, and the length
 # of a typical stay.
 REVIEW_SHARE = 0.7
@@ -29,7 +31,7 @@ def highest_affordable_price(anchor_price: Column, margin_pct: Column) -> Column
     The arithmetic is decimal, because in floating point 110 lies below 100 plus ten percent.
     """
     ceiling = anchor_price.cast("decimal(19,0)") * (margin_pct.cast("decimal(10,0)") + 100) / 100
-    highest = F.least(F.greatest(F.ceil(ceiling) - 1, F.lit(-1)), F.lit(_LARGEST_LONG))
+    highest = clamp(F.ceil(ceiling) - 1, -1, _LARGEST_LONG)
     return F.when(ceiling.isNotNull(), highest.cast("long"))
 
 

@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lodgelens.analyses.alternatives import Rules, alternative_listings
+from lodgelens.analyses.alternatives.rules import Rules
+from lodgelens.analyses.alternatives.single import alternative_listings
 from lodgelens.sources.scratch import materialize
 from lodgelens.sources.tables import Delivery
 from lodgelens.sources.tsv import write_ranking

@@ -31,7 +31,8 @@ def among_neighbourhoods(
     """The terms that set one neighbourhood apart from the other neighbourhoods."""
     delivery = Delivery(spark, input_folder)
     mapping = delivery.neighbourhood_map
-    return _written(keywords.neighbourhood_corpus_keywords(delivery.listings, mapping, name), output)
+    ranking = keywords.neighbourhood_corpus_keywords(delivery.listings, mapping, name)
+    return _written(ranking, output)
 
 
 def _written(ranking: DataFrame, output: str) -> DataFrame:

@@ -29,7 +29,7 @@ SCRAPED_VALUES = {
 
 
 class ListingStore:
-    """Listings under inserts, replacements and removals that come in any order, any number of times.
+    """Listings under inserts, replacements and removals that may come late or repeatedly.
 
     The update with the latest ``scraped_at``, then the highest ``update_id``, decides a listing. A
     merge writes only the listings that it changes. Removals stay as markers, so that an older

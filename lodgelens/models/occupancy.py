@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lodgelens.analyses.calendar import BLOCK_DAYS, day_blocks
+from lodgelens.functions.numbers import clamp, single_bit
 from lodgelens.sources.scratch import materialize
 
 _REHEARSAL_DAYS = 18
@@ -59,14 +60,14 @@ def forecast_occupancy(
         regression = LinearRegression(weightCol="observed_late", regParam=0.001, solver="normal")
         model = regression.fit(rehearsal.withColumn("label", _booked_share("late")))
         forecasts = model.transform(forecasts).withColumn("share", F.col("prediction"))
-    forecast = F.least(F.greatest("share", F.lit(0.0)), F.lit(1.0))
-    return forecasts.select("id", _booked_share("ahead").alias("actual"), forecast.alias("forecast"))
+    forecast = clamp(F.col("share"), 0, 1)
+    actual = _booked_share("ahead")
+    return forecasts.select("id", actual.alias("actual"), forecast.alias("forecast"))
 
 
 def _days_before(day: int) -> Column:
     """The bit set of a block's days that lie before ``day``."""
-    n_days = F.least(F.greatest(day - F.col("block") * BLOCK_DAYS, F.lit(0)), F.lit(BLOCK_DAYS))
-    return F.call_function("shiftleft", F.lit(1).cast("long"), n_days.cast("int")) - 1
+    return single_bit(clamp(day - F.col("block") * BLOCK_DAYS, 0, BLOCK_DAYS)) - 1
 
 
 def _booked_share(span: str) -> Column:
@@ -75,7 +76,7 @@ def _booked_share(span: str) -> Column:
 
 def _with_features(histories: DataFrame, span: str, overall: float) -> DataFrame:
     def damped(name: str) -> Column:
-        return F.log1p(F.least(F.greatest(name, F.lit(0)), F.lit(1e6)))
+        return F.log1p(clamp(F.col(name), 0, 1e6))
 
     booked, observed = F.col(f"booked_{span}"), F.col(f"observed_{span}")
     features = {

@@ -1,24 +1,28 @@
 """A fair nightly price for every listing.
 
-The logarithm of the price is regressed on size, room type, amenities and the city's price level.
-Cities enter through that one learned number each, so the model does not grow with the data.
+The logarithm of the price is regressed on size, room type, amenities, and the price levels of the
+city and of the surrounding map cell. Places enter through one learned number each, so the model
+does not grow with the data.
 """
 
 from pyspark.ml.feature import HashingTF, VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lodgelens.functions.numbers import clamp
 from lodgelens.functions.parsing import parse_decimal
 from lodgelens.functions.text import amenity_set
 from lodgelens.models.room_type import ROOM_TYPES
 from lodgelens.operators.joins import lookup_join
+from lodgelens.operators.proximity import POSITION
 from lodgelens.sources.scratch import materialize
 
 SIZE_COLUMNS = ("accommodates", "bedrooms", "beds", "bathrooms")
 
-# A city's level is pulled towards the overall one as if it had this many more listings there.
-_CITY_PRIOR = 3
+# A place's level is pulled towards the overall one as if it had this many more listings there.
+_PLACE_PRIOR = 3
+_CELL_DEGREES = 0.25
 _AMENITY_SLOTS = 256
 _LARGEST_SIZE = 100.0
 _LARGEST_LOG_PRICE = 44.0
@@ -26,40 +30,48 @@ _LARGEST_LOG_PRICE = 44.0
 
 def predict_prices(listings: DataFrame) -> DataFrame:
     """id, held_out, price and ``predicted_price``, learned from positive prices not held out."""
-    numbers = {}
-    for name in SIZE_COLUMNS:
-        size = parse_decimal(F.col(name))
-        numbers[f"log_{name}"] = F.log1p(F.least(F.greatest(size, F.lit(0.0)), F.lit(_LARGEST_SIZE)))
-        numbers[f"no_{name}"] = size.isNull().cast("double")
-    for at, room_type in enumerate(ROOM_TYPES):
-        numbers[f"room_{at}"] = F.lower("room_type").eqNullSafe(room_type.lower()).cast("double")
+    measures = _measures()
+    places = {
+        "city": F.lower(F.trim("city")),
+        "cell": F.xxhash64(*(F.floor(F.col(name) / _CELL_DEGREES) for name in POSITION)),
+    }
     known = F.when(~F.col("held_out") & (F.col("price") > 0), F.log("price"))
-    described = materialize(
+    examples = materialize(
         listings.select(
             "id",
             "held_out",
             "price",
             known.alias("log_price"),
-            F.lower(F.trim("city")).alias("market"),
             F.coalesce(amenity_set(F.col("amenities")), F.array()).alias("amenities"),
-            *(value.alias(name) for name, value in numbers.items()),
+            *(value.alias(name) for name, value in (measures | places).items()),
         )
     )
-
-    overall = described.agg(F.avg("log_price")).first()[0]
+    overall = examples.agg(F.avg("log_price")).first()[0]
     if overall is None:
-        return described.select("id", "held_out", "price", F.lit(1.0).alias("predicted_price"))
-    level = F.sum(F.col("log_price") - overall) / (F.count("log_price") + _CITY_PRIOR)
-    levels = materialize(described.groupBy("market").agg(level.alias("level")))
-    levelled = lookup_join(described, levels, ["market"], "left").fillna({"level": 0.0})
+        return examples.select("id", "held_out", "price", F.lit(1.0).alias("predicted_price"))
+
+    level = F.sum(F.col("log_price") - overall) / (F.count("log_price") + _PLACE_PRIOR)
+    levelled, levels = examples, [f"{place}_level" for place in places]
+    for place, name in zip(places, levels):
+        by_place = materialize(examples.groupBy(place).agg(level.alias(name)))
+        levelled = lookup_join(levelled, by_place, [place], "left").fillna({name: 0.0})
 
     slots = HashingTF(inputCol="amenities", outputCol="slots", numFeatures=_AMENITY_SLOTS)
-    assembler = VectorAssembler(inputCols=[*numbers, "level", "slots"], outputCol="features")
-    examples = assembler.transform(slots.transform(levelled))
+    assembler = VectorAssembler(inputCols=[*measures, *levels, "slots"], outputCol="features")
+    vectors = assembler.transform(slots.transform(levelled))
     regression = LinearRegression(labelCol="log_price", regParam=0.002, solver="normal")
-    model = regression.fit(examples.where(F.col("log_price").isNotNull()))
+    model = regression.fit(vectors.where(F.col("log_price").isNotNull()))
 
-    log_price = F.least(F.greatest("prediction", F.lit(0.0)), F.lit(_LARGEST_LOG_PRICE))
-    return model.transform(examples).select(
-        "id", "held_out", "price", F.exp(log_price).alias("predicted_price")
-    )
+    predicted = F.exp(clamp(F.col("prediction"), 0, _LARGEST_LOG_PRICE)).alias("predicted_price")
+    return model.transform(vectors).select("id", "held_out", "price", predicted)
+
+
+def _measures() -> dict[str, Column]:
+    measures = {}
+    for name in SIZE_COLUMNS:
+        size = parse_decimal(F.col(name))
+        measures[f"log_{name}"] = F.log1p(clamp(size, 0, _LARGEST_SIZE))
+        measures[f"no_{name}"] = size.isNull().cast("double")
+    for at, room_type in enumerate(ROOM_TYPES):
+        measures[f"room_{at}"] = F.lower("room_type").eqNullSafe(room_type.lower()).cast("double")
+    return measures

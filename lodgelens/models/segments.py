@@ -27,7 +27,8 @@ def segment_listings(listings: DataFrame, n_segments: int = 8, seed: int = 7) ->
     moments = [F.array(F.avg(name), F.stddev_pop(name)) for name in features]
     n_listings, *scales = measured.agg(F.count("*"), *moments).first()
     if n_listings < 2:
-        return measured.select("id", "price", F.lit(0).alias("segment"), F.lit(0.0).alias("distance"))
+        alone = {"segment": F.lit(0), "distance": F.lit(0.0)}
+        return measured.select("id", "price").withColumns(alone)
     standardised = {
         name: (F.col(name) - mean) / deviation if deviation > 1e-12 else F.lit(0.0)
         for name, (mean, deviation) in zip(features, scales)
@@ -38,7 +39,8 @@ def segment_listings(listings: DataFrame, n_segments: int = 8, seed: int = 7) ->
     k_means = KMeans(k=n_segments, seed=seed, maxIter=12, tol=0.01, predictionCol="segment")
     assigned = k_means.fit(points).transform(points)
     # The model's centres lag one iteration behind its assignment, so the means are taken afresh.
-    means = assigned.groupBy("segment").agg(*(F.avg(name).alias(f"mean_{name}") for name in features))
+    averages = [F.avg(name).alias(f"mean_{name}") for name in features]
+    means = assigned.groupBy("segment").agg(*averages)
     distance = F.sqrt(sum((F.col(name) - F.col(f"mean_{name}")) ** 2 for name in features))
     return assigned.join(F.broadcast(means), "segment").select(
         "id", "price", "segment", distance.alias("distance")

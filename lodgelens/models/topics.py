@@ -10,7 +10,9 @@ from lodgelens.analyses.keywords import described, listing_vocabulary
 from lodgelens.functions.text import tokenize
 from lodgelens.sources.scratch import materialize
 
-RESULT_SCHEMA = "neighbourhood string, topic int, terms array<string>, n_listings long, weight double"
+RESULT_SCHEMA = (
+    "neighbourhood string, topic int, terms array<string>, n_listings long, weight double"
+)
 
 # Themes are made of the commonest words, leaving out those that most descriptions use.
 _THEME_WORDS = 5_000

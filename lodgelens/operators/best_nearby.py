@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lodgelens.functions.numbers import clamp
 from lodgelens.operators import grid
 from lodgelens.operators.joins import lookup_join
 from lodgelens.operators.proximity import radius_join
@@ -40,10 +41,9 @@ class BestNearby:
             first_size = crowded_above / _WAVE_GROWTH
             last_wave = math.ceil(math.log(largest / first_size, _WAVE_GROWTH))
             turn = F.pmod(F.xxhash64("id"), "_crowd") + 1
-            wave = F.ceil(F.log(float(_WAVE_GROWTH), turn / first_size))
-            wave = F.least(F.greatest(wave, F.lit(0)), F.lit(last_wave)).alias("_wave")
+            wave = clamp(F.ceil(F.log(float(_WAVE_GROWTH), turn / first_size)), 0, last_wave)
             crowded = lookup_join(in_areas, materialize(crowds), area, "left")
-            dealt = materialize(crowded.select(*points.columns, wave))
+            dealt = materialize(crowded.select(*points.columns, wave.alias("_wave")))
             self._waves = [dealt.where(F.col("_wave") == number) for number in range(last_wave + 1)]
 
     def find(
@@ -77,7 +77,9 @@ class BestNearby:
         for wave in self._waves[1:]:
             last = best.where(F.col("place") == F.col("depth")).select("search", "_merit", "id")
             barred = searches.join(last.toDF("search", "_bar", "_bar_id"), "search", "left")
-            entrants = scored(materialize(barred.fillna({"_bar": -2})), wave, could_enter & condition)
+            # A search that is still short of its depth takes anything, even a null score.
+            barred = materialize(barred.fillna({"_bar": -2}))
+            entrants = scored(barred, wave, condition & could_enter)
             best = cut(entrants.union(best.drop("place")))
         return best.drop("depth", "_merit")
 

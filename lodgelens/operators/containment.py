@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lodgelens.functions import geo
+from lodgelens.functions.numbers import clamp
 from lodgelens.operators import grid
 from lodgelens.operators.joins import lookup_join
 from lodgelens.sources.scratch import materialize
@@ -82,10 +83,7 @@ class _BoxIndex:
     def __init__(self, boxes: DataFrame):
         limits = {name: 90.0 if name.endswith("lat") else 180.0 for name in grid.BOX}
         on_globe = boxes.withColumns(
-            {
-                name: F.least(F.greatest(name, F.lit(-limit)), F.lit(limit))
-                for name, limit in limits.items()
-            }
+            {name: clamp(F.col(name), -limit, limit) for name, limit in limits.items()}
         )
         self._cells = materialize(grid.box_cells(grid.with_level(on_globe, cells_across=1)))
         self._levels = grid.levels_in_use(self._cells)

@@ -17,10 +17,11 @@ CUBE = ("cube_x", "cube_y", "cube_z")
 
 
 def with_cube(points: DataFrame, diagonal_km: float) -> DataFrame:
-    """Add the ``AXES`` and ``CUBE`` of each point. Points of one cube are under a diagonal apart."""
+    """Add each point's ``AXES`` and ``CUBE``. Points of one cube are under a diagonal apart."""
     side = geo.unit_chord(F.lit(diagonal_km)) / math.sqrt(3) * (1 - 1e-6)
     in_space = points.withColumns(dict(zip(AXES, geo.unit_vector(*map(F.col, POSITION)))))
-    return in_space.withColumns({cube: F.floor(F.col(axis) / side) for cube, axis in zip(CUBE, AXES)})
+    corners = [F.floor(F.col(axis) / side) for axis in AXES]
+    return in_space.withColumns(dict(zip(CUBE, corners)))
 
 
 def bounding_box() -> Column:

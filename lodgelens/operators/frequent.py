@@ -27,6 +27,8 @@ def frequent_values(rows: DataFrame, column: str, min_share: float) -> DataFrame
         .withColumn("_group", F.spark_partition_id() % MERGE_GROUPS)
         .groupBy("_group")
         .agg(sketch.alias("sketch"), F.count("*").alias("total"))
+        # Without a key, even a constant one, Spark fails on a task that has no sketch to merge.
+        .groupBy(F.col("_group") >= 0)
         .agg(leading.alias("leading"), F.sum("total").alias("total"))
         .select(F.inline("leading").alias(column, "approx_count"), "total")
         .where(F.col("approx_count") >= cut * F.col("total"))

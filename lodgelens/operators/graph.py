@@ -82,14 +82,14 @@ def bipartite_pagerank(
     values = nodes[sender].withColumn("value", F.lit(1.0))
     parts = F.explode(F.sequence(F.lit(0), n_parts - 1)).alias("part")
     share = (F.col("value") / F.col("degree")).alias("share")
-    new_values = F.count("*").alias("degree"), (1 - damping + damping * F.sum("share")).alias("value")
+    new_value = (1 - damping + damping * F.sum("share")).alias("value")
     for step in range(1, iterations + 1):
         values = (
             values.select(sender, share, parts)
             .join(lists[sender], [sender, "part"])
             .select(F.explode("neighbours").alias(receiver), "share")
             .groupBy(receiver)
-            .agg(*new_values)
+            .agg(F.count("*").alias("degree"), new_value)
         )
         if step % _STEPS_BETWEEN_CHECKPOINTS == 0:
             values = materialize(values)

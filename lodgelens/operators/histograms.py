@@ -36,9 +36,9 @@ def median(value: str) -> Column:
 
 
 def count_at_most(
-    rows: DataFrame, value: str, bounds: DataFrame, bound: str, keys: Sequence[str], name: str
+    rows: DataFrame, value: str, bounds: DataFrame, bound: str, keys: Sequence[str]
 ) -> DataFrame:
-    """For each distinct group and ``bound``, how many ``rows`` of the group have no more value."""
+    """For each distinct group and ``bound``, the ``count`` of its ``rows`` with no more value."""
     values = rows.where(F.col(value).isNotNull()).select(*keys, F.col(value).alias(bound))
     asked = bounds.select(*keys, bound)
     histogram = (
@@ -50,5 +50,5 @@ def count_at_most(
     return (
         accumulate(histogram, keys, bound, "_count")
         .where("_asked")
-        .select(*keys, bound, F.col("n_through").alias(name))
+        .select(*keys, bound, F.col("n_through").alias("count"))
     )

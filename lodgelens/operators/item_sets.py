@@ -7,6 +7,7 @@ beside it, so the overlap is that of multisets and exact for any vocabulary.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lodgelens.functions.numbers import single_bit
 from lodgelens.functions.text import number_repeats
 
 _BITS = 64
@@ -22,8 +23,7 @@ def pack(rows: DataFrame, items: str) -> DataFrame:
     common = F.lit(commonest).cast("array<string>")
 
     def with_item(bits: Column, place: Column) -> Column:
-        bit = F.call_function("shiftleft", F.lit(1).cast("long"), place.cast("int") - 1)
-        return F.when(place > 0, bits.bitwiseOR(bit)).otherwise(bits)
+        return F.when(place > 0, bits.bitwiseOR(single_bit(place - 1))).otherwise(bits)
 
     places = F.transform(items, lambda item: F.array_position(common, item))
     all_in_bits = F.bit_count("_bits") == F.size(items)

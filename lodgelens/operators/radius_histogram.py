@@ -62,7 +62,8 @@ def radius_histogram(
             .select(F.col("_crowd").alias("crowd"), "centre", *CENTRE, "covered")
         )
         histograms = members.groupBy("crowd", value).agg(F.sum("n").alias("n"))
-        covered = tiled_join(touched.where("covered").select("crowd", "centre"), histograms, ["crowd"])
+        covering = touched.where("covered").select("crowd", "centre")
+        covered = tiled_join(covering, histograms, ["crowd"])
         cut = touched.where(~F.col("covered")).drop("covered")
         return (
             within(around, loose, on, radius_km)

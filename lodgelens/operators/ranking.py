@@ -27,7 +27,8 @@ def top_k(
         return candidates.withColumn(rank, place).where(F.col(rank) <= k)
 
     if not keys:
-        return cut(rows.orderBy(*order).limit(max(k, 0)))
+        first_k = rows.orderBy(*order).limit(max(k, 0)).coalesce(1).sortWithinPartitions(*order)
+        return first_k.withColumn(rank, (F.monotonically_increasing_id() + 1).cast("int"))
     if k > int(rows.sparkSession.conf.get(_EARLY_CUT_SETTING)):
         # Spark makes the early cut by itself only up to that setting.
         rows = cut(rows.withColumn("_task", F.spark_partition_id()), *keys, "_task")

@@ -23,11 +23,13 @@ def similar_sets(
 ) -> DataFrame:
     """id, peer_id, rank and exact ``similarity`` of up to ``k`` peers with equal ``keys``.
 
-    Rows have an ``id`` and a non-empty array of distinct ``items``. Rows with equal items always
-    find each other. More ``n_orders``, or a longer ``reach`` in each, find better other peers.
+    Rows have an ``id`` and an array of distinct ``items``; those with none are left out. Rows with
+    equal items always find each other. More ``n_orders``, or a longer ``reach`` in each, find
+    better other peers.
     """
     kind = [*keys, "items"]
     rows = materialize(rows.select("id", *keys, F.sort_array("items").alias("items")))
+    rows = rows.where(F.size("items") > 0)
     # Rows with equal items tie, so none but their lowest ids can be among anybody's peers.
     kinds = materialize(
         top_k(rows, kind, ["id"], k + 1)

@@ -5,6 +5,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lodgelens.functions.numbers import single_bit
 from lodgelens.operators.joins import lookup_join
 from lodgelens.operators.tfidf import Vocabulary
 from lodgelens.sources.scratch import materialize
@@ -21,7 +22,8 @@ def vectors(counts: DataFrame, key: str, vocabulary: Vocabulary) -> DataFrame:
     band = F.least(F.floor(F.log(4.0, "df")), F.lit(_BANDS - 1))
     terms = vocabulary.terms.withColumns({"term_no": F.monotonically_increasing_id(), "band": band})
     weight = F.col("occurrences") / F.col("df")
-    term_bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.hash("term_no"))
+    entry = F.struct("term_no", weight.alias("weight"))
+    term_bit = single_bit(F.hash("term_no"))
 
     def outline(number: int) -> Column:
         in_band = F.col("band") == number
@@ -34,7 +36,7 @@ def vectors(counts: DataFrame, key: str, vocabulary: Vocabulary) -> DataFrame:
         lookup_join(counts, materialize(terms), ["term"])
         .groupBy(key)
         .agg(
-            F.sort_array(F.collect_list(F.struct("term_no", weight.alias("weight")))).alias("sorted"),
+            F.sort_array(F.collect_list(entry)).alias("sorted"),
             F.sqrt(F.sum(weight**2)).alias("norm"),
             F.array(*map(outline, range(_BANDS))).alias("bands"),
         )

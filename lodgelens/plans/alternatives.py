@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodgelens.analyses import alternatives
-from lodgelens.analyses.alternatives import COMMON_AMENITIES, Likeness, Recommender, Rules
+from lodgelens.analyses.alternatives import criteria, funnel, recommender, single
+from lodgelens.analyses.alternatives.recommender import COMMON_AMENITIES, Likeness, Recommender
+from lodgelens.analyses.alternatives.rules import Rules
 from lodgelens.functions.pricing import STAY_NIGHTS
 from lodgelens.jobs.alternatives import recommend
 from lodgelens.operators.proximity import POSITION
@@ -35,7 +36,8 @@ def alternative_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first listing's alternatives for the peak night, straight from the tables."""
     tables = Tables(spark, data_dir)
     request = (_first_listing(tables), PEAK_NIGHT, PRICE_PCT, MAX_KM, N_RESULTS)
-    return alternatives.alternative_listings(tables.listings, tables.calendar, *request).drop("rank")
+    found = single.alternative_listings(tables.listings, tables.calendar, *request)
+    return found.drop("rank")
 
 
 def anchor_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +48,7 @@ def anchor_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_by_common_amenities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten ``anchor_candidates``, wherever they are, that share most amenities with it."""
     candidates = _first_candidates(Tables(spark, data_dir))
-    best = alternatives.top_by_common_amenities(candidates, N_RESULTS)
+    best = single.top_by_common_amenities(candidates, N_RESULTS)
     return best.select("rank", "id", "number_of_common_amenities")
 
 
@@ -80,27 +82,27 @@ def alternatives_for_stay(spark: SparkSession, data_dir: str) -> DataFrame:
 def alternatives_by_description(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each request, the candidates whose descriptions are most like the anchor's."""
     tables = Tables(spark, data_dir)
-    recommender = _recommender(tables, Rules(), alternatives.SIMILAR_DESCRIPTION)
-    answers = recommender.answer(tables.requests).select("request_id", "rank", "id", "likeness")
-    return answers.withColumnsRenamed({"id": "listing_id", "likeness": "similarity"})
+    answers = _recommender(tables, Rules(), recommender.SIMILAR_DESCRIPTION).answer(tables.requests)
+    ranking = answers.select("request_id", "rank", "id", "likeness")
+    return ranking.withColumnsRenamed({"id": "listing_id", "likeness": "similarity"})
 
 
 def alternatives_for_booked_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Substitutes within two kilometres for every listing that is full on the peak night."""
     tables = Tables(spark, data_dir)
-    return alternatives.substitutes_for_booked(tables.listings, tables.calendar, PEAK_NIGHT)
+    return recommender.substitutes_for_booked(tables.listings, tables.calendar, PEAK_NIGHT)
 
 
 def alternative_candidate_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each request, how many listings survive each of the recommender's tests."""
     tables = Tables(spark, data_dir)
-    return alternatives.candidate_counts(tables.listings, tables.calendar, tables.requests)
+    return funnel.candidate_counts(tables.listings, tables.calendar, tables.requests)
 
 
 def _recommender(
     tables: Tables, rules: Rules, likeness: Likeness = COMMON_AMENITIES
 ) -> Recommender:
-    calendar = alternatives.on_requested_dates(tables.calendar, tables.requests, rules.nights)
+    calendar = criteria.on_requested_dates(tables.calendar, tables.requests, rules.nights)
     return Recommender(tables.listings, calendar, rules, likeness)
 
 
@@ -109,4 +111,4 @@ def _first_listing(tables: Tables) -> int:
 
 
 def _first_candidates(tables: Tables) -> DataFrame:
-    return alternatives.anchor_candidates(tables.listings, _first_listing(tables), PRICE_PCT)
+    return single.anchor_candidates(tables.listings, _first_listing(tables), PRICE_PCT)

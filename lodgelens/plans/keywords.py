@@ -136,5 +136,6 @@ def _longest_described(tables: Tables) -> int:
 
 def _largest_neighbourhood(tables: Tables) -> str:
     named = tables.neighbourhood_map.where(F.col("neighbourhood") != "")
-    largest = named.groupBy("neighbourhood").count().orderBy(F.desc("count"), "neighbourhood").first()
+    sizes = named.groupBy("neighbourhood").count()
+    largest = sizes.orderBy(F.desc("count"), "neighbourhood").first()
     return largest.neighbourhood if largest else ""

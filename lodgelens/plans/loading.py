@@ -63,7 +63,10 @@ def listing_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return price_history(tables.listings, tables.listing_updates)
 
 
-def _in_batches(updates: DataFrame, n_batches: int = 3) -> Iterator[DataFrame]:
-    """All updates, each in exactly one of the batches, which are in no order of time."""
-    batch_no = F.pmod(F.xxhash64("update_id"), n_batches)
-    return (updates.where(batch_no == number) for number in range(n_batches))
+def _in_batches(updates: DataFrame) -> Iterator[DataFrame]:
+    """All updates, as three batches in order of delivery."""
+    for border in updates.approxQuantile("update_id", [1 / 3, 2 / 3], relativeError=0.01):
+        earlier = F.col("update_id") < border
+        yield updates.where(earlier)
+        updates = updates.where(~earlier)
+    yield updates

@@ -31,7 +31,8 @@ def listing_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nights_per_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The booked nights of every listing id in the calendar, known or not."""
-    return calendar.nights_per_listing(Tables(spark, data_dir).calendar).toDF("listing_id", "nights")
+    nights = calendar.nights_per_listing(Tables(spark, data_dir).calendar)
+    return nights.withColumnRenamed("id", "listing_id")
 
 
 def daily_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:

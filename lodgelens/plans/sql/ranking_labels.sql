@@ -1,5 +1,6 @@
 SELECT 'hosts' AS kind, city,
-       string_agg(coalesce(host_name, 'null') || ' ($' || income || ')', ', ' ORDER BY rank) AS label
+       string_agg(coalesce(host_name, 'null') || ' ($' || income || ')', ', ' ORDER BY rank)
+           AS label
 FROM reported_hosts GROUP BY city
 UNION ALL
 SELECT 'guests', city,

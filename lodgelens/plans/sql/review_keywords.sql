@@ -9,7 +9,8 @@ bags AS (
     FROM pieces GROUP BY 1, 2
 )
 SELECT listing_id,
-       row_number() OVER (PARTITION BY listing_id ORDER BY occurrences / df DESC, term)::INT AS rank,
+       row_number() OVER (PARTITION BY listing_id ORDER BY occurrences / df DESC, term)::INT
+           AS rank,
        term, occurrences / n_distinct * (SELECT count(DISTINCT listing_id) FROM said) / df AS score
 FROM (SELECT *, count(*) OVER (PARTITION BY term) AS df FROM bags WHERE term <> '')
 QUALIFY rank <= 10

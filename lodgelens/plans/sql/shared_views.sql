@@ -115,7 +115,8 @@ vocabulary AS (
     FROM listing_terms WHERE term <> '' GROUP BY term
 ),
 listing_keywords AS (
-    SELECT id, row_number() OVER (PARTITION BY id ORDER BY occurrences / df DESC, term)::INT AS rank,
+    SELECT id,
+           row_number() OVER (PARTITION BY id ORDER BY occurrences / df DESC, term)::INT AS rank,
            term, occurrences / n_distinct * n_documents / df AS score
     FROM listing_terms JOIN vocabulary USING (term)
     QUALIFY rank <= 100
@@ -165,7 +166,9 @@ features AS (
            feature -> '$.geometry.coordinates' AS coordinates
     FROM (
         SELECT city, unnest(listed) AS feature, generate_subscripts(listed, 1) AS place
-        FROM (SELECT city, try_cast(geojson AS JSON) -> '$.features[*]' AS listed FROM boundary_files)
+        FROM (
+            SELECT city, try_cast(geojson AS JSON) -> '$.features[*]' AS listed FROM boundary_files
+        )
     )
 ),
 polygons AS (

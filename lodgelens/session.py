@@ -11,6 +11,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Text is reduced to ASCII before it is lower-cased, so the ICU tables are never needed.
     "spark.sql.icu.caseMappings.enabled": "false",
+    # Iterations and micro-batches repeat their plans, which need not be compiled again.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every Column dominates the time to build a large plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

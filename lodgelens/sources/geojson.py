@@ -33,16 +33,18 @@ def features(documents: DataFrame) -> DataFrame:
     wrapped = F.concat(F.lit('{"documents":['), "geojson", F.lit('],"complete":true}'))
     whole = F.col("envelope.complete") & (F.array_size("envelope.documents") == 1)
     listed = F.when(whole, F.col("envelope.documents")[0]["features"])
+    feature = F.from_json("text", _FEATURE, _STRICT_JSON)
     return (
         documents.select("city", F.from_json(wrapped, _ENVELOPE, _STRICT_JSON).alias("envelope"))
         .select("city", F.posexplode(listed).alias("feature_no", "text"))
-        .select("city", "feature_no", F.from_json("text", _FEATURE, _STRICT_JSON).alias("feature"))
+        # Expanding the struct as a generator keeps filters from parsing each feature again.
+        .select("city", "feature_no", F.inline(F.array(feature)))
         .select(
             "city",
             "feature_no",
-            "feature.properties.neighbourhood",
-            F.col("feature.geometry.type").alias("geometry_type"),
-            "feature.geometry.coordinates",
+            "properties.neighbourhood",
+            F.col("geometry.type").alias("geometry_type"),
+            "geometry.coordinates",
         )
     )
 

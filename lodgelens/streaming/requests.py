@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodgelens.analyses.alternatives import Recommender
+from lodgelens.analyses.alternatives.recommender import Recommender
 from lodgelens.analyses.listings import with_listing
 from lodgelens.operators.joins import lookup_join
 from lodgelens.sources.stored import StoredTable, summed_by

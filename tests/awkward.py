@@ -15,13 +15,14 @@ import pyarrow.parquet as pq
 
 CITIES = ["Alder"] * 5 + ["alder", "Alder ", "L'Île", "", None, "Zed\ttab", "\U0001f33f", "ﬁ"]
 NAMES = ["Ada", "ada", "Bo", "", None, 'say "hi"', "back\\slash", "a\r\nb", " ", "\U0001f33f", "ﬁ"]
-ROOM_TYPES = ["Private room"] * 6 + ["Entire home/apt"] * 3 + ["Shared room", "private room", "", None]
+ROOM_TYPES = ["Private room"] * 6 + ["Entire home/apt"] * 3
+ROOM_TYPES += ["Shared room", "private room", "", None]
 PRICES = ["$100.00"] * 4 + ["$110.00", "$109.99", "$90.50", "$45", "$1,251.00", "$200.00", "$0.00"]
 BAD_PRICES = ["85", " $70.00", "-$20.00", "$85 nightly", "$", "", None, "$" + "9" * 25]
 RATES = ["0.7", "1.25", "3", "0.01", "-0.5", "NaN", "1,25", "1e3", "2.5\n", ".5", "", None]
 COMMON_AMENITIES = ["TV", '"Cable TV"', "Dog(s)", "Dogs", '" Café "', "Wi-Fi", "!"]
 ODD_AMENITY_LISTS = ["{}", "", None, ",,", "TV,,", "{TV,,Wi-Fi}", " , "]
-WORDS = ["quiet", "Garden,", "Wi-Fi", "cozy", "loft.", "Café", "a\nb", "", "!", "2BR/1ba", "İ", "x\0"]
+WORDS = "quiet|Garden,|Wi-Fi|cozy|loft.|Café|a\nb||!|2BR/1ba|İ|x\0".split("|")
 ODD_TEXTS = [None, "", " , ", "!!!", '"', "quiet garden wi-fi, ", "\r"]
 BAD_DATES = ["2017-02-30", "12/29/2016", "2016-12-29 ", "2016-1-5", "unknown", "", None]
 ODD_DATES = ["0001-01-01", "1582-10-10", "1969-12-31", "9999-12-31", *BAD_DATES]
@@ -51,7 +52,9 @@ def write_awkward_tables(folder: Path, seed: int = 1) -> None:
     for name, rows in tables.items():
         table = pa.Table.from_pylist(rows)
         small = {"price_pct", "max_km", "top_n"}
-        schema = [field.with_type(pa.int32()) if field.name in small else field for field in table.schema]
+        schema = [
+            field.with_type(pa.int32()) if field.name in small else field for field in table.schema
+        ]
         pq.write_table(table.cast(pa.schema(schema)), folder / f"{name}.parquet")
 
 
@@ -121,7 +124,8 @@ def _listings(random: Random, ids: list[int]) -> list[dict]:
 
 def _some_listing(random: Random, ids: list[int]) -> int:
     """A third of the time the same listing, and now and then an unknown one."""
-    return random.choices([ids[0], random.choice(ids), random.randrange(9000, 9005)], [33, 64, 3])[0]
+    options = [ids[0], random.choice(ids), random.randrange(9000, 9005)]
+    return random.choices(options, [33, 64, 3])[0]
 
 
 def _with_repeats(random: Random, rows: list[dict]) -> list[dict]:
@@ -154,7 +158,8 @@ def _reviews(random: Random, ids: list[int]) -> list[dict]:
         }
 
     rows = [row(_some_listing(random, ids), random.randrange(300)) for _ in range(1800)]
-    rows += [row(item, guest) for guest in range(4) for item in random.sample(ids, 300 - 60 * guest)]
+    for busy_guest in range(4):
+        rows += [row(listing, busy_guest) for listing in random.sample(ids, 300 - 60 * busy_guest)]
     rows += [row(stay["listing_id"], stay["reviewer_id"]) for stay in rows[:200]]
     return _with_repeats(random, rows)
 
@@ -180,7 +185,7 @@ def _review_files() -> list[dict]:
     ]
     contents = {
         "lf.csv": "\n".join([header, *records]) + "\n",
-        "_crlf.csv": "\r\n".join([header, *records, "6\t22\t2017-01-04\t8\tCy\tcrlf only"]) + "\r\n",
+        "_crlf.csv": "\r\n".join([header, *records, "6\t22\t2017-01-04\t8\tCy\tcrlf only", ""]),
         "../mixed ends.csv.gz": f"{header}\r\n{records[0]}\n7\t23\t2017-01-05\t9\tDi\tno line end",
         "Größe: 100% [a]*.csv": f"{header}\n8\t24\t2017-01-05\t9\tDi\todd name\n",
         "header.csv": header,
@@ -192,7 +197,8 @@ def _review_files() -> list[dict]:
 def _neighbourhood_map(random: Random, ids: list[int]) -> list[dict]:
     names = ["King's Cross"] * 4 + ["West", "west", "East", "", None, "\U0001f33f", "ﬁ"]
     rows = [
-        {"id": _some_listing(random, ids), "neighbourhood": random.choice(names)} for _ in range(450)
+        {"id": _some_listing(random, ids), "neighbourhood": random.choice(names)}
+        for _ in range(450)
     ]
     return _with_repeats(random, rows)
 
@@ -209,10 +215,12 @@ def _boundary_files() -> list[dict]:
         return json.dumps({"type": "FeatureCollection", "features": features}, indent=indent)
 
     radii = [0.004 + 0.012 * (step % 2) for step in range(200)]
+    turn = math.tau / len(radii)
     star = [
-        [20.03 + radius * math.cos(step * math.pi / 100), 10.03 + radius * math.sin(step * math.pi / 100)]
+        [20.03 + radius * math.cos(step * turn), 10.03 + radius * math.sin(step * turn)]
         for step, radius in enumerate(radii)
     ]
+    island = box(10.004, 20.004, 10.006, 20.006)
     hole = box(10.0105, 20.0105, 10.0125, 20.0125)
     open_with_height = [[*vertex, 12.5] for vertex in box(10.0, 20.0, 10.02, 20.01)[:0:-1]]
     everywhere = feature("A Phantom", "Polygon", [box(-90, -180, 90, 180)])
@@ -222,13 +230,13 @@ def _boundary_files() -> list[dict]:
             feature("West", "Polygon", [open_with_height]),
             feature("Nowhere", None, None),
             feature("East", "Polygon", [box(10.0, 20.01, 10.02, 20.02), hole]),
-            feature("King's Cross", "MultiPolygon", [[star], [box(10.004, 20.004, 10.006, 20.006)]]),
+            feature("King's Cross", "MultiPolygon", [[star], [island]]),
             feature(None, "Polygon", [box(9.9, 19.9, 10.1, 20.1)]),
         ),
         "L'Île/2": document(
             feature("\U0001f33f", "Polygon", [box(-30.001, 179.999, -29.999, 180)]),
             feature("ﬁ", "Polygon", [box(-30.001, 179.999, -29.9, 180)]),
-            feature("West", "Polygon", [box(10.004, 20.004, 10.006, 20.006)]),
+            feature("West", "Polygon", [island]),
             feature('Polar "cap"', "Polygon", [box(80, -170, 89.999, 20)]),
             feature("", "Polygon", [box(10.013, 20.013, 10.02, 20.02)]),
             feature("Flat", "Polygon", [[[0.001, 0], [0.001, 1], [0.001, 2]]]),
@@ -257,11 +265,13 @@ def _updates(random: Random, ids: list[int]) -> list[dict]:
 
 
 def _requests(random: Random, ids: list[int]) -> list[dict]:
+    opening = datetime(2016, 12, 8, tzinfo=UTC)
+
     def row(request_id: int) -> dict:
         day = str(PEAK + timedelta(random.choice([0, 0, -5, -6, random.randint(-14, 24)])))
         return {
             "request_id": request_id,
-            "requested_at": datetime(2016, 12, 8, tzinfo=UTC) + timedelta(hours=random.randrange(60)),
+            "requested_at": opening + timedelta(hours=random.randrange(60)),
             "listing_id": _some_listing(random, ids),
             "date": day if random.random() < 0.9 else random.choice(ODD_DATES[:-1]),
             "price_pct": random.choice([10, 10, 10, 0, -10, 99, 100, 150, -150, 2**31 - 1]),

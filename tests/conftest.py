@@ -15,6 +15,7 @@ def spark() -> Iterator[SparkSession]:
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("lodgelens-tests", "local[*]", settings)

@@ -14,6 +14,7 @@ from tests.comparison import frame
 
 # Each example is a whole table, so a few go a long way.
 few_tables = settings(max_examples=5, deadline=None, derandomize=True, database=None)
+item_lists = st.lists(st.sampled_from(["a", "b", "2", ""]))
 
 TRIANGLE = [[0.0, 0.0], [4.0, 0.0], [0.0, 4.0]]
 SQUARE = [[0.0, 0.0], [4.0, 0.0], [4.0, 4.0], [0.0, 4.0], [0.0, 0.0]]
@@ -41,7 +42,8 @@ def test_currency_is_cut_to_whole_dollars(spark):
 
 def test_only_plain_decimals_are_numbers(spark):
     unreadable = ["NaN", "Infinity", "1e3", "1,25", "+1", ".5", "5.", " 1", "1\n", "1d", "-", None]
-    check_texts(spark, parsing.parse_decimal, {"-0.25": -0.25, "007": 7} | dict.fromkeys(unreadable))
+    readable = {"-0.25": -0.25, "007": 7}
+    check_texts(spark, parsing.parse_decimal, readable | dict.fromkeys(unreadable))
 
 
 def test_coordinates_must_be_on_the_globe(spark):
@@ -90,7 +92,7 @@ def test_cleaning_a_whole_text_equals_cleaning_its_pieces(spark, texts):
 
 
 @few_tables
-@given(pairs=st.lists(st.tuples(*[st.lists(st.sampled_from(["a", "b", "2", ""]))] * 2), min_size=40))
+@given(pairs=st.lists(st.tuples(item_lists, item_lists), min_size=40))
 def test_common_amenities_is_a_multiset_intersection(spark, pairs):
     expected = [(Counter(a) & Counter(b)).total() for a, b in pairs]
     results = evaluate(spark, text.common_amenities, ["array<string>"] * 2, [*pairs, (["a"], None)])

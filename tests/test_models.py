@@ -46,7 +46,8 @@ def test_prices_are_finite_and_blind_to_held_out_ones(spark, awkward_dir):
 def test_room_types_beat_the_commonest(spark, data_dir):
     labelled = models.room_type_from_description(spark, data_dir).dropna().toPandas()
     held_out, commonest = labelled[labelled.held_out], labelled[~labelled.held_out].label.mode()[0]
-    assert (held_out.predicted == held_out.label).mean() >= (held_out.label == commonest).mean() + 0.25
+    baseline = (held_out.label == commonest).mean()
+    assert (held_out.predicted == held_out.label).mean() >= baseline + 0.25
 
 
 def test_room_types_depend_on_the_description_alone(spark, awkward_dir):
@@ -78,7 +79,8 @@ def test_neighbourhoods_are_blind_to_held_out_names(spark, awkward_dir):
 
 def test_recommendations_beat_the_most_visited(spark, data_dir):
     history, future, chosen = defaultdict(set), defaultdict(set), defaultdict(dict)
-    statement = "SELECT reviewer_id, listing_id, day < '2016-10-01' FROM bookings WHERE day NOT NULL"
+    statement = """
+        SELECT reviewer_id, listing_id, day < '2016-10-01' FROM bookings WHERE day IS NOT NULL"""
     for guest, listing, is_history in fetch(data_dir, statement):
         (history if is_history else future)[guest].add(listing)
     for guest, rank, listing in models.guest_recommendations(spark, data_dir).collect():
@@ -108,8 +110,10 @@ def test_a_guest_who_has_seen_nearly_everything_gets_the_rest(spark):
 
 def test_forecasts_beat_the_overall_share(spark, data_dir):
     known = models.occupancy_forecast(spark, data_dir).dropna().toPandas()
-    ((overall,),) = fetch(data_dir, "SELECT avg(booked::INT) FROM listing_days WHERE day < '2017-01-15'")
-    assert ((known.forecast - known.actual) ** 2).mean() <= 0.7 * ((overall - known.actual) ** 2).mean()
+    statement = "SELECT avg(booked::INT) FROM listing_days WHERE day < '2017-01-15'"
+    ((overall,),) = fetch(data_dir, statement)
+    baseline = ((overall - known.actual) ** 2).mean()
+    assert ((known.forecast - known.actual) ** 2).mean() <= 0.7 * baseline
 
 
 def test_forecasts_are_blind_to_later_days(spark, awkward_dir):

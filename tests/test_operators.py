@@ -104,7 +104,7 @@ def test_packed_overlap_is_exact_beyond_64_items(spark):
 
 def test_cosine_never_exceeds_its_bound(spark):
     random = Random(4)
-    texts = [" ".join(f"w{int(random.random() ** 4 * 300)}" for _ in range(n)) for n in range(1, 60)]
+    texts = [" ".join(f"w{random.random() ** 4 * 300:.0f}" for _ in range(n)) for n in range(1, 60)]
     documents = frame(spark, list(enumerate(texts)), "id int, text string")
     vocabulary = tfidf.Vocabulary.of_texts(documents, "text")
     vectors = text_vectors.vectors(tfidf.term_counts(documents, "text"), "id", vocabulary)
@@ -116,10 +116,11 @@ def test_cosine_never_exceeds_its_bound(spark):
         assert a != b or cosine == pytest.approx(1)
 
 
-def test_frequent_values_survive_a_vocabulary_larger_than_the_sketch(spark):
+def test_frequent_values_survive_a_vocabulary_larger_than_the_sketch(spark_in_slices):
     n = F.col("id")
     value = F.when(n % 50 == 0, "often").when(n % 100 == 1, "just").when(n % 250 == 2, "seldom")
-    rows = spark.range(200_000).select(value.otherwise(n.cast("string")).alias("value"))
+    rows = spark_in_slices.range(200_000).select(value.otherwise(n.cast("string")).alias("value"))
+    assert frequent_values(rows.where("value = 'never'"), "value", 0.01).isEmpty()
     found = {row.value: row for row in frequent_values(rows, "value", 0.01).collect()}
     assert set(found) == {"often", "just"}
     assert found["just"].total == 200_000
@@ -130,7 +131,8 @@ def test_components_of_a_long_chain_a_star_and_loops(spark_at_scale):
     nodes = Random(5).sample(range(-(2**62), 2**62, 2**40), 900)
     chain, star, loners = nodes[:500], nodes[500:890], nodes[890:]
     edges = [*zip(chain, chain[1:]), *((star[0], leaf) for leaf in star), *zip(loners, loners)]
-    found = connected_components(frame(spark_at_scale, edges, "a long, b long"), edges_per_chunk=120)
+    rows = frame(spark_at_scale, edges, "a long, b long")
+    found = connected_components(rows, edges_per_chunk=120)
     assert_same_rows(found, brute_force.components(edges).items())
 
 
@@ -164,7 +166,8 @@ def test_related_items_are_exact_whoever_counts_as_busy(spark, busy_above):
             for rank, (n, other) in enumerate(shared[:3], 1)
             if n <= -2
         ]
-    assert_same_rows(related_items(frame(spark, uses, "user long, item long"), 3, busy_above), expected)
+    found = related_items(frame(spark, uses, "user long, item long"), 3, busy_above)
+    assert_same_rows(found, expected)
 
 
 def test_users_who_have_every_item_do_not_make_all_pairs(spark):

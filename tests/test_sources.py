@@ -26,7 +26,7 @@ def read_tsv(request, spark):
 
 def test_any_text_survives_tab_separated_files(spark, read_tsv, tmp_path):
     # Made-up values from the characters that break careless readers and writers.
-    alphabet = ['"', "\t", "\n", "\r", "\r\n", "\\", " ", "a", "#", "\0", "\U0001f33f", "﻿"]
+    alphabet = ['"', "\t", "\n", "\r", "\r\n", "\\", " ", "a", "#", "\0", "\U0001f33f", "\ufeff"]
     random = Random(1)
 
     def value() -> str:
@@ -72,7 +72,8 @@ def test_documents_are_written_unchanged_and_inside_their_folder(spark, tmp_path
 
 def test_a_misshapen_feature_is_skipped_but_counted(spark):
     ring = [[0, 0, 9], [1, 0], [0, 1]]
-    misshapen = [[], [[]], [ring[:2]], [[*ring, [5]]], [[*ring, [5, None]]], [[ring]], ring, "x", None]
+    misshapen = [[], [[]], [ring[:2]], [[*ring, [5]]], [[*ring, [5, None]]]]
+    misshapen += [[[ring]], ring, "x", None]
     features = [None, 7, {"geometry": []}]
     features += [{"geometry": {"type": "Polygon", "coordinates": bad}} for bad in misshapen]
     features += [{"properties": None, "geometry": {"type": "Polygon", "coordinates": [ring]}}]

@@ -49,14 +49,15 @@ def test_radius_join_finds_each_pair_once(either_plan):
     points = scattered(1, 300, [0, 1e-5, 0.01, 1, 40])
     radii = [-1, 0, 0.001, 0.7, 15, 900, 9000, 30_000]
     circles = [(n, *points[n], float(radii[n % len(radii)])) for n in range(160)]
-    centres = frame(either_plan, circles, "n int, centre_lat double, centre_lon double, radius_km double")
+    schema = "n int, centre_lat double, centre_lon double, radius_km double"
+    pairs = radius_join(frame(either_plan, circles, schema), as_frame(either_plan, points))
     expected = [
         (n, number)
         for n, lat, lon, radius in circles
         for number, position in points.items()
         if distance_km((lat, lon), position) <= radius
     ]
-    assert_same_rows(radius_join(centres, as_frame(either_plan, points)).select("n", "id"), expected)
+    assert_same_rows(pairs.select("n", "id"), expected)
 
 
 def test_nearest_neighbours_at_very_uneven_density(spark_in_slices):
@@ -108,7 +109,7 @@ def test_one_huge_crowd_is_never_paired(spark):
 
 
 def test_histograms_of_crowds_equal_those_of_their_points(spark):
-    points = scattered(7, 700, [1e-4, 0.002, 0.008])
+    points = scattered(7, 700, [0.001, 0.004, 0.008])
     rows = [(number, *points[number], number % 2, 1 + number % 3) for number in points]
     valued = frame(spark, rows, "id long, latitude double, longitude double, value int, n int")
     centres = valued.select("id", "latitude", "longitude").toDF("centre", *CENTRE)
@@ -116,7 +117,7 @@ def test_histograms_of_crowds_equal_those_of_their_points(spark):
     for centre, (_, lat, lon, value, n) in product(points, rows):
         if distance_km(points[centre], (lat, lon)) <= 0.7:
             expected[centre, value] += n
-    histograms = radius_histogram(centres, valued, [], "value", 0.7, crowded_above=20)
+    histograms = radius_histogram(centres, valued, [], "value", 0.7, crowded_above=15)
     assert_same_rows(histograms, [(*key, n) for key, n in expected.items()])
 
 
@@ -145,7 +146,7 @@ def test_polygon_index_agrees_with_testing_every_polygon(either_plan):
     for number in range(40):
         (lat, lon), size = random.choice(PLACES), random.choice([0.001, 0.05, 3, 200])
         corners = range(random.choice([3, 8, 120]))
-        ring = [[lon + random.uniform(-size, size), lat + random.uniform(-size, size)] for _ in corners]
+        ring = [[middle + random.uniform(-size, size) for middle in (lon, lat)] for _ in corners]
         lons, lats = zip(*ring)
         shapes.append((number, [ring], min(lats), max(lats), min(lons), max(lons)))
     box = "min_lat double, max_lat double, min_lon double, max_lon double"

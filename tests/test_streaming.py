@@ -27,7 +27,8 @@ def stop_and_resume(build_job, stream, deliver, rows, publication):
     first, second = rows.randomSplit([0.5, 0.5], seed=1)
     deliver(first)
     job = build_job()
-    with stopped_at_publication(publication), pytest.raises(StreamingQueryException, match="Stopped"):
+    fails = pytest.raises(StreamingQueryException, match="Stopped")
+    with stopped_at_publication(publication), fails:
         job.catch_up(stream)
     deliver(second)
     job = build_job()
@@ -42,7 +43,13 @@ def stop_and_resume(build_job, stream, deliver, rows, publication):
         ("stream_monthly_bookings", MonthlyBookings, "reviews", [], 1),
         ("stream_host_income", MonthlyHostIncome, "calendar_days", [], 1),
         ("stream_city_market", CityMarket, "listing_updates", [], 2),
-        ("stream_neighbourhood_assignment", NeighbourhoodAssignment, "listing_updates", ["polygons"], 1),
+        (
+            "stream_neighbourhood_assignment",
+            NeighbourhoodAssignment,
+            "listing_updates",
+            ["polygons"],
+            1,
+        ),
         ("stream_alternatives", AlternativesService, "alternative_requests", ["calendar"], 1),
         ("stream_request_demand", RequestDemand, "alternative_requests", [], 1),
     ],

@@ -7,14 +7,16 @@ import pytest
 
 from lodgelens import cli
 from lodgelens.analyses import guests, hosts, labels
-from lodgelens.analyses.alternatives import Recommender, Rules
+from lodgelens.analyses.alternatives.recommender import Recommender
+from lodgelens.analyses.alternatives.rules import Rules
 from lodgelens.analyses.sql import analyst_views, run_sql
 from lodgelens.jobs import alternatives, keywords, neighbourhoods, reports
 from lodgelens.sources.tables import Delivery
 from tests.comparison import assert_same_rows
 
 LISTINGS = """\
-price|id|name|city|room_type|host_id|host_name|reviews_per_month|latitude|longitude|amenities|description
+price|id|name|city|room_type|host_id|host_name|reviews_per_month|latitude|longitude|amenities\
+|description
 $100.00|1|One|A|Entire|10|Ann|0.7|0|0|{TV,Wifi,Dog(s),Dogs}|Cozy loft, cozy bed.
 $90.99|2|"Two ""B"" "|A|Entire|10|Ann|1.4|0|0.01|{TV,Wifi}|Sunny loft
 $105.00|3|Three|A|Entire|11|Ben||0.02|0|{TV,Dogs,Dog(s)}|Cozy room
@@ -27,7 +29,14 @@ CALENDAR = "listing_id|date|available\n7|2024-01-15|t\n" + "".join(
     [f"{listing}|2024-01-15|f\n" for listing in range(1, 7)]
     + [f"{listing}|2024-01-16|t\n" for listing in (1, 2, 3, 5, 6, 7)]
 )
-REVIEWS = "listing_id|reviewer_id|reviewer_name\n1|100|Flo\n2|100|Flo\n3|101|Gil\n7|101|Gil\n6|102|Hal\n"
+REVIEWS = """\
+listing_id|reviewer_id|reviewer_name
+1|100|Flo
+2|100|Flo
+3|101|Gil
+7|101|Gil
+6|102|Hal
+"""
 NEIGHBOURHOODS = "id|neighbourhood\n1|Nor'\n2|Nor'\n3|South\n4|South\n5|South\n6|East\n7|\n"
 
 REQUEST = (1, "2024-01-15", 10, 10, 10)
@@ -129,7 +138,8 @@ def test_keyword_application(spark, folder, tmp_path, option, subject, lines):
 def test_recommender_application_writes_one_file_in_rank_order(spark, folder, tmp_path):
     cli.main(["alternatives", folder, *map(str, REQUEST), "-o", str(tmp_path / "out")])
     header, *rows = (line.split("\t") for line in only_file(tmp_path / "out").splitlines())
-    assert header == "listing_id listing_name number_of_common_amenities distance price lat lon".split()
+    columns = "listing_id listing_name number_of_common_amenities distance price lat lon"
+    assert header == columns.split()
     assert [row[:3] for row in rows] == [["3", "Three", "3"], ["2", '"Two ""B"" "', "2"]]
     assert [float(row[3]) for row in rows] == pytest.approx([2.224527, 1.112263], abs=1e-6)
 
@@ -159,7 +169,9 @@ def test_an_unknown_listing_has_no_alternatives(spark, folder, tmp_path):
     assert len(only_file(tmp_path / "out").splitlines()) == 1
 
 
-@pytest.mark.parametrize("arguments", [["keywords", "-l", "1"], ["alternatives", *map(str, REQUEST)]])
+@pytest.mark.parametrize(
+    "arguments", [["keywords", "-l", "1"], ["alternatives", *map(str, REQUEST)]]
+)
 def test_existing_output_is_never_overwritten(spark, folder, tmp_path, arguments):
     (tmp_path / "earlier").write_text("kept")
     with pytest.raises(Exception, match="already exists"):
@@ -170,7 +182,8 @@ def test_existing_output_is_never_overwritten(spark, folder, tmp_path, arguments
 def test_the_written_map_feeds_the_keyword_application(spark, tmp_path):
     ring = [[-1, -0.005], [0.02, -0.005], [0.02, 0.005], [-1, 0.005]]
     geometry = {"type": "Polygon", "coordinates": [ring]}
-    document = json.dumps({"features": [{"properties": {"neighbourhood": "N"}, "geometry": geometry}]})
+    feature = {"properties": {"neighbourhood": "N"}, "geometry": geometry}
+    document = json.dumps({"features": [feature]})
     (tmp_path / "boundary_files").mkdir()
     files = {"boundary_files/a.geojson": document, "boundary_files/cut.geojson": document[:-2]}
     folder = deliver(tmp_path, {"listings.tsv": LISTINGS, **files})
