@@ -61,8 +61,8 @@ class BestNearby:
         negative, with nulls last and ties by id. ``at_most`` must never be below ``score``.
         """
         deepest = searches.agg(F.max("depth")).first()[0] or 0
-        ceiling, bar = _merit(at_most), F.col("_bar")
-        could_enter = (ceiling > bar) | ((ceiling == bar) & (F.col("id") < F.col("_bar_id")))
+        loses_a_tie = F.when(F.col("id") > F.col("_bar_id"), 1).otherwise(0)
+        could_enter = _merit(at_most) >= F.col("_bar") + loses_a_tie
 
         def scored(centres: DataFrame, points: DataFrame, test: Column) -> DataFrame:
             pairs = radius_join(centres, points, self._keys, test)

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from lodgelens.operators.joins import equi_join
+from lodgelens.operators.sizing import shuffle_partitions
 from lodgelens.sources.scratch import materialize
 
 
@@ -103,3 +104,21 @@ class OrderedGroups:
         )
         carried = equi_join(self._sliced, F.broadcast(carries), part, "left", nulls_match=True)
         return replace(self, _sliced=carried.withColumn(name, result).drop("_carry"))
+
+
+def with_surroundings(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], reach: int, *columns: str
+) -> DataFrame:
+    """Add ``surroundings``: ``columns`` of each row and of up to ``reach`` rows on either side.
+
+    Nothing is carried here, so the few rows at the ends of a slice see less. That suits callers
+    for whom any nearby rows will do.
+    """
+    around = Window.partitionBy(*keys, "_slice").orderBy(*order).rowsBetween(-reach, reach)
+    return (
+        rows.repartitionByRange(*keys, *order)
+        .withColumn("_slice", F.spark_partition_id())
+        .repartitionById(shuffle_partitions(rows), "_slice")
+        .withColumn("surroundings", F.collect_list(F.struct(*columns)).over(around))
+        .drop("_slice")
+    )

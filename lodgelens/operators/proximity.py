@@ -2,12 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lodgelens.functions import geo
 from lodgelens.operators import grid
 from lodgelens.operators.joins import equi_join, lookup_join, tiled_join
+from lodgelens.operators.ordered import with_surroundings
 from lodgelens.operators.ranking import top_k
 from lodgelens.operators.sizing import fits_broadcast, use_all_cores
 from lodgelens.sources.scratch import materialize
@@ -125,22 +126,14 @@ def _with_sufficient_radius(
 
     Any ``k`` points give such a radius. Those next in Z-order give a tight one.
     """
-    curve = (
-        points.withColumn("_z", geo.z_order(*map(F.col, POSITION)))
-        .repartitionByRange(*keys, "_z")
-        .withColumn("_stretch", F.spark_partition_id())
-    )
-    around = Window.partitionBy(*keys, "_stretch").orderBy("_z", "id").rowsBetween(-k, k)
+    here = [F.col(name) for name in POSITION]
     distances = F.transform(
-        "_around",
-        lambda other: geo.haversine_km(
-            *map(F.col, POSITION), other["latitude"], other["longitude"]
-        ),
+        "surroundings", lambda other: geo.haversine_km(*here, other["latitude"], other["longitude"])
     )
     reach = F.get(F.sort_array(distances), k) + _RADIUS_MARGIN_KM
-    return curve.withColumn("_around", F.collect_list(F.struct(*POSITION)).over(around)).withColumn(
-        "radius_km", F.least(reach, F.lit(float(max_km)))
-    )
+    on_curve = points.withColumn("_z", geo.z_order(*here))
+    surrounded = with_surroundings(on_curve, keys, ["_z", "id"], k, *POSITION)
+    return surrounded.withColumn("radius_km", F.least(reach, F.lit(float(max_km))))
 
 
 def _bounding_boxes(centres: DataFrame) -> DataFrame:

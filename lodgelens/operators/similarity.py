@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from lodgelens.operators import item_sets
 from lodgelens.operators.joins import lookup_join
+from lodgelens.operators.ordered import with_surroundings
 from lodgelens.operators.ranking import top_k
 from lodgelens.operators.sizing import use_all_cores
 from lodgelens.sources.scratch import materialize
@@ -43,16 +44,12 @@ def similar_sets(
         use_all_cores(packed)
         .withColumn("order_no", F.explode(F.sequence(F.lit(1), F.lit(n_orders))))
         .select("order_no", *keys, hashes.alias("hashes"), "kind_id", "ids", "set")
-        .repartitionByRange("order_no", *keys, "hashes")
-        .withColumn("stretch", F.spark_partition_id())
     )
-    around = Window.partitionBy("order_no", *keys, "stretch").orderBy("hashes")
-    nearby = F.collect_list(F.struct("ids", "set")).over(around.rowsBetween(-reach, reach))
+    nearby = with_surroundings(ordered, ["order_no", *keys], ["hashes"], reach, "ids", "set")
     similarity = item_sets.jaccard(F.col("set"), F.col("peer.set")).alias("similarity")
     best_first = Window.partitionBy("kind_id").orderBy(F.desc("similarity"), "peer_id")
     peers = (
-        ordered.withColumn("nearby", nearby)
-        .select("kind_id", "set", F.explode("nearby").alias("peer"))
+        nearby.select("kind_id", "set", F.explode("surroundings").alias("peer"))
         .select("kind_id", similarity, F.explode("peer.ids").alias("peer_id"))
         # A peer found in several orders takes up one dense rank.
         .withColumn("place", F.dense_rank().over(best_first))

@@ -1,84 +1,111 @@
-"""Documents as sparse TF-IDF vectors, and their cosine."""
+"""Documents as sparse TF-IDF vectors, and their cosine.
+
+Spark's lambdas are interpreted, which is too slow for the terms of millions of pairs, so the dot
+product is taken in NumPy. The entries of a vector cross over as one binary value, that is, as a
+single copy. The functions are nested so that they travel by value, and executors need not have
+this package installed.
+"""
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lodgelens.functions.numbers import single_bit
 from lodgelens.operators.joins import lookup_join
+from lodgelens.operators.ranking import rank_all
 from lodgelens.operators.tfidf import Vocabulary
 from lodgelens.sources.scratch import materialize
 
 # For ``cosine_at_most``, terms fall into bands of similar frequency, each four times the last.
 _BANDS = 8
 
+# Working on few pairs at a time keeps the arrays in the processor's cache.
+_PAIRS_PER_STEP = 256
+
+_ENTRY = np.dtype([("term", "<i8"), ("weight", "<f8")])
+_TERM_BITS = 40
+_FIELDS = {
+    "entries": "binary",
+    **{f"mask_{band}": "long" for band in range(_BANDS)},
+    **{f"norm_{band}": "double" for band in range(_BANDS)},
+}
+
 
 def vectors(counts: DataFrame, key: str, vocabulary: Vocabulary) -> DataFrame:
-    """Each document's key and ``vector``, from ``tfidf.term_counts``.
+    """Each document's key and ``vector`` of length one, from ``tfidf.term_counts``.
 
     Weights are proportional to the TF-IDF scores. Only vectors from one call can be compared.
     """
+
+    @F.arrow_udf(", ".join(map(" ".join, _FIELDS.items())))
+    def to_vector(documents: pa.Array) -> pa.Array:
+        n, row = len(documents), documents.value_parent_indices().to_numpy()
+        term, band, weight = (field.to_numpy() for field in documents.flatten().flatten())
+        weight = weight / np.sqrt(np.bincount(row, weight**2))[row]
+
+        ends = np.cumsum(np.bincount(row + 1, minlength=n + 1)) * _ENTRY.itemsize
+        packed = np.rec.fromarrays([term, weight], dtype=_ENTRY).tobytes()
+        entries = pa.array([packed[start:end] for start, end in zip(ends, ends[1:])], pa.binary())
+
+        slot = band * n + row
+        masks = np.zeros(_BANDS * n, np.int64)
+        np.bitwise_or.at(masks, slot, (1 << term % 31) | (1 << 31 + term % 33))
+        norms = np.sqrt(np.bincount(slot, weight**2, _BANDS * n))
+        columns = [entries, *masks.reshape(_BANDS, n), *norms.reshape(_BANDS, n)]
+        return pa.StructArray.from_arrays(columns, list(_FIELDS))
+
     band = F.least(F.floor(F.log(4.0, "df")), F.lit(_BANDS - 1))
-    terms = vocabulary.terms.withColumns({"term_no": F.monotonically_increasing_id(), "band": band})
-    weight = F.col("occurrences") / F.col("df")
-    entry = F.struct("term_no", weight.alias("weight"))
-    term_bit = single_bit(F.hash("term_no"))
-
-    def outline(number: int) -> Column:
-        in_band = F.col("band") == number
-        return F.struct(
-            F.bit_or(F.when(in_band, term_bit)).alias("terms"),
-            F.sqrt(F.sum(F.when(in_band, weight**2))).alias("norm"),
-        )
-
-    summaries = (
+    terms = rank_all(vocabulary.terms, [], ["df", "term"], "term_no").withColumn("band", band)
+    entry = F.struct("term_no", "band", (F.col("occurrences") / F.col("df")).alias("weight"))
+    return (
         lookup_join(counts, materialize(terms), ["term"])
         .groupBy(key)
-        .agg(
-            F.sort_array(F.collect_list(entry)).alias("sorted"),
-            F.sqrt(F.sum(weight**2)).alias("norm"),
-            F.array(*map(outline, range(_BANDS))).alias("bands"),
-        )
+        .agg(F.sort_array(F.collect_list(entry)).alias("entries"))
+        .select(key, to_vector("entries").alias("vector"))
     )
-    entries = [F.col("sorted")[name].alias(name) for name in ("term_no", "weight")]
-    return summaries.select(key, F.struct(*entries, "norm", "bands").alias("vector"))
 
 
 def cosine(first: Column, second: Column) -> Column:
     """The cosine of two ``vectors``; 0 if either is null."""
 
-    # Spark's own lambdas are interpreted, and ten times slower at this. A nested function travels
-    # by value, so executors need not have this package installed.
+    def unpack(column: pa.LargeBinaryArray) -> tuple[np.ndarray, np.ndarray]:
+        """All entries in order: keys that combine row and term, and weights."""
+        _, offsets, data = column.buffers()
+        ends = np.frombuffer(offsets, np.int64)[column.offset :][: len(column) + 1]
+        entries = np.frombuffer(data[ends[0] : ends[-1]], _ENTRY)
+        rows = np.repeat(np.arange(len(column)) << _TERM_BITS, np.diff(ends) // _ENTRY.itemsize)
+        return rows + entries["term"], entries["weight"]
+
+    def dot(a: pa.LargeBinaryArray, b: pa.LargeBinaryArray) -> np.ndarray:
+        keys, weights = map(np.concatenate, zip(unpack(a), unpack(b)))
+        # Merging the two sorted runs puts the entries of a shared term side by side.
+        order = np.argsort(keys, kind="stable")
+        shared = np.flatnonzero(np.diff(keys[order]) == 0)
+        in_a, in_b = order[shared], order[shared + 1]
+        return np.bincount(keys[in_a] >> _TERM_BITS, weights[in_a] * weights[in_b], len(a))
+
     @F.arrow_udf("double")
-    def dot(terms_a: pa.Array, a: pa.Array, terms_b: pa.Array, b: pa.Array) -> pa.Array:
-        # Complex numbers sort by row and then by term, as the flattened lists already do.
-        keys_a, keys_b = (
-            terms.value_parent_indices().to_numpy() + 1j * terms.flatten().to_numpy()
-            for terms in (terms_a, terms_b)
-        )
-        at = np.searchsorted(keys_b, keys_a)
-        shared = np.append(keys_b, -1)[at] == keys_a
-        products = a.flatten().to_numpy()[shared] * b.flatten().to_numpy()[at[shared]]
-        sums = np.bincount(keys_a.real[shared].astype(np.int64), products, len(terms_a))
-        return pa.array(sums.astype(np.float64))
-
-    product = dot(first["term_no"], first["weight"], second["term_no"], second["weight"])
-    return _normalised(product, first, second)
+    def dot_in_steps(a: pa.Array, b: pa.Array) -> pa.Array:
+        a, b = (column.fill_null(b"").cast(pa.large_binary()) for column in (a, b))
+        products = np.zeros(len(a))
+        for start in range(0, len(a), _PAIRS_PER_STEP):
+            step = slice(start, start + _PAIRS_PER_STEP)
+            products[step] = dot(a[step], b[step])
+        return pa.array(products)
+
+    return dot_in_steps(first["entries"], second["entries"])
 
 
 def cosine_at_most(first: Column, second: Column) -> Column:
     """An upper bound on ``cosine`` that takes constant time, however long the documents are.
 
-    A band adds at most the product of its two norms, and nothing if its terms are sure to differ.
+    A band adds at most the product of its two norms. Each term sets two bits of its band's mask,
+    so a band adds nothing unless the masks have two bits in common.
     """
 
-    def most(a: Column, b: Column) -> Column:
-        return F.when(a["terms"].bitwiseAND(b["terms"]) != 0, a["norm"] * b["norm"]).otherwise(0.0)
-
-    product = sum(most(first["bands"][band], second["bands"][band]) for band in range(_BANDS))
-    return _normalised(product * (1 + 1e-9), first, second)
-
+    def most(band: int) -> Column:
+        mask, norm = f"mask_{band}", f"norm_{band}"
+        may_share = F.bit_count(first[mask].bitwiseAND(second[mask])) >= 2
+        return F.when(may_share, first[norm] * second[norm]).otherwise(0.0)
 
-def _normalised(product: Column, first: Column, second: Column) -> Column:
-    return F.coalesce(product / (first["norm"] * second["norm"]), F.lit(0.0))
+    return sum(map(most, range(_BANDS))) * (1 + 1e-9)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodgelens.functions import parsing
+from lodgelens.operators.sizing import use_all_cores
 from lodgelens.sources import geojson
 from lodgelens.sources.folders import Folder
 from lodgelens.sources.tsv import read_tsv
@@ -84,7 +85,7 @@ class Tables:
     @cached_property
     def polygons(self) -> DataFrame:
         """One row per drawn polygon; see ``geojson.polygons``."""
-        return geojson.polygons(self.scraped("boundary_files"))
+        return geojson.polygons(use_all_cores(self.scraped("boundary_files")))
 
 
 class Delivery(Tables):

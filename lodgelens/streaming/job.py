@@ -15,8 +15,12 @@ _STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# By default Spark starts one task per new file just to look up its size.
+_LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 class StreamingJob(ABC):
     """Keeps stored tables under ``folder`` current as rows arrive.
@@ -49,7 +53,8 @@ class StreamingJob(ABC):
         """Start the query. ``trigger`` is as for ``DataStreamWriter.trigger``."""
         writer = self.prepare(stream).writeStream.foreachBatch(self._on_batch)
         writer = writer.option("checkpointLocation", f"{self.folder}/checkpoint")
-        with _settings(self.spark, _STATE_SETTINGS):
+        cores = self.spark.sparkContext.defaultParallelism
+        with _settings(self.spark, {**_STATE_SETTINGS, _LISTING_TASKS_SETTING: str(cores)}):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, stream: DataFrame) -> None:
