@@ -10,7 +10,7 @@ from lodgelens.analyses.calendar import BLOCK_DAYS
 from lodgelens.operators.histograms import count_at_most
 from lodgelens.operators.joins import lookup_join
 from lodgelens.operators.proximity import POSITION, has_position, radius_join
-from lodgelens.sources.scratch import materialize
+from lodgelens.runtime.scratch import materialize
 
 
 def candidate_counts(listings: DataFrame, calendar: DataFrame, requests: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from lodgelens.operators.best_nearby import BestNearby
 from lodgelens.operators.joins import lookup_join
 from lodgelens.operators.proximity import POSITION
 from lodgelens.operators.ranking import top_k
-from lodgelens.sources.scratch import materialize
+from lodgelens.runtime.scratch import materialize
 
 
 @dataclass(frozen=True)

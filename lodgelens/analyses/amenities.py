@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from lodgelens.functions.text import amenity_set
 from lodgelens.operators.joins import lookup_join
 from lodgelens.operators.similarity import similar_sets
-from lodgelens.operators.sizing import shuffle_partitions
-from lodgelens.sources.scratch import materialize
+from lodgelens.runtime.scratch import materialize
+from lodgelens.runtime.sizing import shuffle_partitions
 
 # Every listing is given this empty amenity, so that totals fall out of the same aggregation.
 _EVERY_LISTING = ""

@@ -20,7 +20,7 @@ from lodgelens.operators.proximity import (
     radius_join,
 )
 from lodgelens.operators.radius_histogram import radius_histogram
-from lodgelens.sources.scratch import materialize
+from lodgelens.runtime.scratch import materialize
 
 
 def supply_within_radius(listings: DataFrame, requests: DataFrame) -> DataFrame:

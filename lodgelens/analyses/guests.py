@@ -15,7 +15,7 @@ from lodgelens.functions.pricing import STAY_NIGHTS
 from lodgelens.operators import histograms
 from lodgelens.operators.ordered import OrderedGroups
 from lodgelens.operators.ranking import rank_all, top_k
-from lodgelens.sources.scratch import materialize
+from lodgelens.runtime.scratch import materialize
 
 # The levels at which guests are counted, in the order of Spark's grouping ids.
 GUEST_COUNT_LEVELS = ["city_month", "city", "month", "all"]

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from lodgelens.analyses.calendar import BOOKED, with_nights
 from lodgelens.operators.joins import equi_join
 from lodgelens.operators.ranking import rank_all, top_k
-from lodgelens.sources.scratch import materialize
+from lodgelens.runtime.scratch import materialize
 
 
 def listings_per_host(listings: DataFrame) -> DataFrame:

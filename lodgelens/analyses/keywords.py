@@ -14,9 +14,9 @@ from lodgelens.functions.text import tokenize
 from lodgelens.operators import text_vectors, tfidf
 from lodgelens.operators.frequent import frequent_values
 from lodgelens.operators.ranking import rank_all
-from lodgelens.operators.sizing import broadcast_if_small, use_all_cores
 from lodgelens.operators.tfidf import Bags, Vocabulary
-from lodgelens.sources.scratch import materialize
+from lodgelens.runtime.scratch import materialize
+from lodgelens.runtime.sizing import broadcast_if_small, use_all_cores
 
 N_KEYWORDS = 100
 

@@ -12,8 +12,8 @@ from lodgelens.functions.pricing import round_half_up
 from lodgelens.operators import grid
 from lodgelens.operators.containment import PolygonIndex, edges_within
 from lodgelens.operators.proximity import POSITION, has_position
-from lodgelens.operators.sizing import use_all_cores
-from lodgelens.sources.scratch import materialize
+from lodgelens.runtime.scratch import materialize
+from lodgelens.runtime.sizing import use_all_cores
 
 
 def index_neighbourhoods(polygons: DataFrame) -> PolygonIndex:

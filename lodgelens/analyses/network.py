@@ -7,7 +7,7 @@ from lodgelens.analyses.listings import with_listing
 from lodgelens.operators.cooccurrence import related_items
 from lodgelens.operators.graph import bipartite_pagerank, connected_components
 from lodgelens.operators.joins import lookup_join
-from lodgelens.sources.scratch import materialize
+from lodgelens.runtime.scratch import materialize
 
 
 def also_booked(reviews: DataFrame, listings: DataFrame, k: int = 10) -> DataFrame:

@@ -6,8 +6,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lodgelens.operators.sizing import MERGE_GROUPS, use_all_cores
-from lodgelens.sources.scratch import materialize
+from lodgelens.runtime.scratch import materialize
+from lodgelens.runtime.sizing import MERGE_GROUPS, use_all_cores
 
 # Sketches of 2**14 buckets have a standard error of 0.8%, and are all but exact for few values.
 _SKETCH_BITS = 14

@@ -28,7 +28,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
     if args.default_output and not args.output:
         args.output = f"{args.input}/{args.default_output}"
-    result = args.run(build_session(f"lodgelens {args.command}"), args)
+    try:
+        result = args.run(build_session(f"lodgelens {args.command}"), args)
+    except (FileExistsError, FileNotFoundError) as error:
+        raise SystemExit(f"lodgelens: {error}") from error
     if args.save:
         result.write.parquet(args.save)
     else:
@@ -83,16 +86,19 @@ def build_parser() -> ArgumentParser:
 
 def _report(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run one of the standing reports."""
-    return REPORTS[args.name](spark, args.input)
+    report = REPORTS[args.name](spark, args.input)
+    return report.orderBy(report.columns[:3])
 
 
 def _keywords(spark: SparkSession, args: Namespace) -> DataFrame:
     """Write the 100 terms that set a listing or a neighbourhood apart."""
     if args.listing is not None:
-        return keywords.for_listing(spark, args.input, args.listing, args.output)
-    if args.neighbourhood is not None:
-        return keywords.for_neighbourhood(spark, args.input, args.neighbourhood, args.output)
-    return keywords.among_neighbourhoods(spark, args.input, args.among_neighbourhoods, args.output)
+        job, subject = keywords.for_listing, args.listing
+    elif args.neighbourhood is not None:
+        job, subject = keywords.for_neighbourhood, args.neighbourhood
+    else:
+        job, subject = keywords.among_neighbourhoods, args.among_neighbourhoods
+    return job(spark, args.input, subject, args.output).orderBy("rank")
 
 
 def _alternatives(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -101,7 +107,7 @@ def _alternatives(spark: SparkSession, args: Namespace) -> DataFrame:
         flag=args.flag, whole_multiples=args.whole_multiples, include_anchor=args.include_anchor
     )
     request = (args.listing_id, args.date, args.percent, args.km, args.count)
-    return alternatives.recommend(spark, args.input, *request, args.output, rules)
+    return alternatives.recommend(spark, args.input, *request, args.output, rules).orderBy("rank")
 
 
 def _neighbourhoods(spark: SparkSession, args: Namespace) -> DataFrame:

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lodgelens.analyses.alternatives.rules import Rules
 from lodgelens.analyses.alternatives.single import alternative_listings
-from lodgelens.sources.scratch import materialize
+from lodgelens.runtime.folders import Folder
+from lodgelens.runtime.scratch import materialize
 from lodgelens.sources.tables import Delivery
 from lodgelens.sources.tsv import write_ranking
 
@@ -24,6 +25,7 @@ def recommend(
 
     An unknown listing gives no rows. An ``output`` that exists is an error.
     """
+    Folder(spark, output).require_unused()
     delivery = Delivery(spark, input_folder)
     ranking = materialize(
         alternative_listings(

@@ -7,20 +7,21 @@ unknown listing or name gives an empty file. An ``output`` that exists is an err
 from pyspark.sql import DataFrame, SparkSession
 
 from lodgelens.analyses import keywords
-from lodgelens.sources.scratch import materialize
+from lodgelens.runtime.folders import Folder
+from lodgelens.runtime.scratch import materialize
 from lodgelens.sources.tables import Delivery
 from lodgelens.sources.tsv import write_ranking_lines
 
 
 def for_listing(spark: SparkSession, input_folder: str, listing_id: int, output: str) -> DataFrame:
     """The terms that set one listing apart from all listings."""
-    listings = Delivery(spark, input_folder).listings
-    return _written(keywords.listing_keywords(listings, listing_id), output)
+    delivery = _opened(spark, input_folder, output)
+    return _written(keywords.listing_keywords(delivery.listings, listing_id), output)
 
 
 def for_neighbourhood(spark: SparkSession, input_folder: str, name: str, output: str) -> DataFrame:
     """The terms that set one neighbourhood apart from all listings."""
-    delivery = Delivery(spark, input_folder)
+    delivery = _opened(spark, input_folder, output)
     ranking = keywords.neighbourhood_keywords(delivery.listings, delivery.neighbourhood_map, name)
     return _written(ranking, output)
 
@@ -29,12 +30,18 @@ def among_neighbourhoods(
     spark: SparkSession, input_folder: str, name: str, output: str
 ) -> DataFrame:
     """The terms that set one neighbourhood apart from the other neighbourhoods."""
-    delivery = Delivery(spark, input_folder)
+    delivery = _opened(spark, input_folder, output)
     mapping = delivery.neighbourhood_map
     ranking = keywords.neighbourhood_corpus_keywords(delivery.listings, mapping, name)
     return _written(ranking, output)
 
 
+def _opened(spark: SparkSession, input_folder: str, output: str) -> Delivery:
+    """The input, once it is clear that the work will have somewhere to go."""
+    Folder(spark, output).require_unused()
+    return Delivery(spark, input_folder)
+
+
 def _written(ranking: DataFrame, output: str) -> DataFrame:
     ranking = materialize(ranking)
     write_ranking_lines(ranking, output, "term", "score")

@@ -9,7 +9,7 @@ from lodgelens.analyses.keywords import described
 from lodgelens.functions.pricing import nights_per_year, round_half_up
 from lodgelens.operators import tfidf
 from lodgelens.operators.ranking import top_k
-from lodgelens.sources.scratch import materialize
+from lodgelens.runtime.scratch import materialize
 from lodgelens.sources.stored import StoredTable, summed_by
 
 # The values that a later scrape carries, once parsed.

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from lodgelens.analyses.calendar import BOOKED, OPEN
 from lodgelens.analyses.listings import clean_listings
 from lodgelens.functions.parsing import parse_day
-from lodgelens.operators.sizing import use_all_cores
+from lodgelens.runtime.sizing import use_all_cores
 from lodgelens.sources import review_files
 from lodgelens.sources.documents import read_files
 from lodgelens.sources.stored import StoredTable

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lodgelens.analyses.neighbourhoods import assign_neighbourhoods
-from lodgelens.sources.scratch import materialize
+from lodgelens.runtime.folders import Folder
+from lodgelens.runtime.scratch import materialize
 from lodgelens.sources.tables import Delivery
 from lodgelens.sources.tsv import write_tsv
 
@@ -14,6 +15,7 @@ def write_map(spark: SparkSession, input_folder: str, output: str) -> DataFrame:
     Unreadable boundary files are passed over. The returned rows also have ``n_matches``, which
     shows where neighbourhoods overlap.
     """
+    Folder(spark, output).require_unused()
     delivery = Delivery(spark, input_folder)
     assigned = materialize(assign_neighbourhoods(delivery.listings, delivery.polygons))
     write_tsv(assigned.select("id", "neighbourhood"), output)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from lodgelens.operators.joins import lookup_join
 from lodgelens.operators.proximity import POSITION, has_position
 from lodgelens.operators.ranking import top_k
-from lodgelens.sources.scratch import materialize
+from lodgelens.runtime.scratch import materialize
 
 # Cell sizes in degrees, and the weight of a unanimous cell of that size.
 CELL_WEIGHTS = {0.005: 100_000, 0.01: 100_000, 0.02: 30_000, 0.08: 1_000}

@@ -15,7 +15,7 @@ from lodgelens.functions.parsing import parse_day
 from lodgelens.operators.cooccurrence import related_items
 from lodgelens.operators.joins import lookup_join
 from lodgelens.operators.ranking import rank_all, top_k
-from lodgelens.sources.scratch import materialize
+from lodgelens.runtime.scratch import materialize
 
 _RELATED_PER_LISTING = 15
 _CHART_PAGE = 16

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from lodgelens.analyses.calendar import BLOCK_DAYS, day_blocks
 from lodgelens.functions.numbers import clamp, single_bit
-from lodgelens.sources.scratch import materialize
+from lodgelens.runtime.scratch import materialize
 
 _REHEARSAL_DAYS = 18
 

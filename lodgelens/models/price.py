@@ -16,7 +16,7 @@ from lodgelens.functions.text import amenity_set
 from lodgelens.models.room_type import ROOM_TYPES
 from lodgelens.operators.joins import lookup_join
 from lodgelens.operators.proximity import POSITION
-from lodgelens.sources.scratch import materialize
+from lodgelens.runtime.scratch import materialize
 
 SIZE_COLUMNS = ("accommodates", "bedrooms", "beds", "bathrooms")
 

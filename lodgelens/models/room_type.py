@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lodgelens.analyses.keywords import described
 from lodgelens.functions.text import distinct_terms, tokenize
-from lodgelens.sources.scratch import materialize
+from lodgelens.runtime.scratch import materialize
 
 # The room types as the site spells them.
 ROOM_TYPES = ["Entire home/apt", "Private room", "Shared room"]

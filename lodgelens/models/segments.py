@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lodgelens.functions.parsing import parse_decimal
 from lodgelens.functions.text import amenity_set
-from lodgelens.sources.scratch import materialize
+from lodgelens.runtime.scratch import materialize
 
 
 def segment_listings(listings: DataFrame, n_segments: int = 8, seed: int = 7) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from lodgelens.analyses.keywords import described, listing_vocabulary
 from lodgelens.functions.text import tokenize
-from lodgelens.sources.scratch import materialize
+from lodgelens.runtime.scratch import materialize
 
 RESULT_SCHEMA = (
     "neighbourhood string, topic int, terms array<string>, n_listings long, weight double"

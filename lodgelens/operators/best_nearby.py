@@ -18,7 +18,7 @@ from lodgelens.operators import grid
 from lodgelens.operators.joins import lookup_join
 from lodgelens.operators.proximity import radius_join
 from lodgelens.operators.ranking import top_k
-from lodgelens.sources.scratch import materialize
+from lodgelens.runtime.scratch import materialize
 
 # An area is crowded when a grid cell of some seven kilometres has more points than this.
 CROWDED_ABOVE = 2048

@@ -11,7 +11,7 @@ from lodgelens.functions import geo
 from lodgelens.functions.numbers import clamp
 from lodgelens.operators import grid
 from lodgelens.operators.joins import lookup_join
-from lodgelens.sources.scratch import materialize
+from lodgelens.runtime.scratch import materialize
 
 
 class PolygonIndex:

@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 
 from lodgelens.operators.joins import equi_join, lookup_join, tiled_join
 from lodgelens.operators.ranking import top_k
-from lodgelens.operators.sizing import fits_broadcast, use_all_cores
-from lodgelens.sources.scratch import materialize
+from lodgelens.runtime.scratch import materialize
+from lodgelens.runtime.sizing import fits_broadcast, use_all_cores
 
 # A user with more items than this is busy. The value changes the work and never the result.
 BUSY_ABOVE = 64

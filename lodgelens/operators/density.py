@@ -14,7 +14,7 @@ from lodgelens.operators import cubes
 from lodgelens.operators.graph import connected_components
 from lodgelens.operators.joins import lookup_join
 from lodgelens.operators.proximity import AS_CENTRE, POSITION, has_position, radius_join
-from lodgelens.sources.scratch import materialize
+from lodgelens.runtime.scratch import materialize
 
 
 def density_clusters(points: DataFrame, radius_km: float, min_points: int) -> DataFrame:

@@ -5,7 +5,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lodgelens.operators.sizing import MERGE_GROUPS
+from lodgelens.runtime.sizing import MERGE_GROUPS
 
 # A frequent-items sketch that tracks n values miscounts by at most this many nths of all rows.
 _ERROR_FACTOR = 3.5

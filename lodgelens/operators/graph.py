@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lodgelens.operators.joins import lookup_join
-from lodgelens.operators.sizing import broadcast_if_small
-from lodgelens.sources.scratch import materialize
+from lodgelens.runtime.scratch import materialize
+from lodgelens.runtime.sizing import broadcast_if_small
 
 # A task merges at most this many edges at a time, which bounds its memory.
 EDGES_PER_CHUNK = 1_000_000

@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
-from lodgelens.operators.sizing import fits_broadcast, shuffle_partitions
-from lodgelens.sources.scratch import materialize
+from lodgelens.runtime.scratch import materialize
+from lodgelens.runtime.sizing import fits_broadcast, shuffle_partitions
 
 # Hot keys are cut into pieces of a quarter of the mean task, which hash evenly over the tasks.
 _PIECES_PER_TASK = 4

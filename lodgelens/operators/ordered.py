@@ -14,8 +14,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from lodgelens.operators.joins import equi_join
-from lodgelens.operators.sizing import shuffle_partitions
-from lodgelens.sources.scratch import materialize
+from lodgelens.runtime.scratch import materialize
+from lodgelens.runtime.sizing import shuffle_partitions
 
 
 @dataclass(frozen=True)
@@ -40,14 +40,14 @@ class OrderedGroups:
 
     @classmethod
     def in_file_order(cls, scan: DataFrame) -> Self:
-        """The rows of a file scan, grouped by their ``file``. Its splits serve as the slices."""
+        """The rows of a scan, by ``file`` and place ``in_file``. Its splits are the slices."""
         sliced = scan.select(
             "*",
             F.col("_metadata.file_path").alias("file"),
             F.col("_metadata.file_block_start").alias("_slice"),
             F.monotonically_increasing_id().alias("_place"),
         )
-        return cls(sliced, ("file",))
+        return cls(sliced.withColumn("in_file", F.struct("_slice", "_place")), ("file",))
 
     @property
     def rows(self) -> DataFrame:

@@ -10,8 +10,8 @@ from lodgelens.operators import grid
 from lodgelens.operators.joins import equi_join, lookup_join, tiled_join
 from lodgelens.operators.ordered import with_surroundings
 from lodgelens.operators.ranking import top_k
-from lodgelens.operators.sizing import fits_broadcast, use_all_cores
-from lodgelens.sources.scratch import materialize
+from lodgelens.runtime.scratch import materialize
+from lodgelens.runtime.sizing import fits_broadcast, use_all_cores
 
 POSITION = ("latitude", "longitude")
 CENTRE = ("centre_lat", "centre_lon")

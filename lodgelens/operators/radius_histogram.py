@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from lodgelens.operators import cubes
 from lodgelens.operators.joins import lookup_join, tiled_join
 from lodgelens.operators.proximity import CENTRE, POSITION, radius_join
-from lodgelens.sources.scratch import materialize
+from lodgelens.runtime.scratch import materialize
 
 # A cube is a crowd if it has more points than this, and several for each different value.
 CROWDED_ABOVE = 500

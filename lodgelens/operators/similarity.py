@@ -15,8 +15,8 @@ from lodgelens.operators import item_sets
 from lodgelens.operators.joins import lookup_join
 from lodgelens.operators.ordered import with_surroundings
 from lodgelens.operators.ranking import top_k
-from lodgelens.operators.sizing import use_all_cores
-from lodgelens.sources.scratch import materialize
+from lodgelens.runtime.scratch import materialize
+from lodgelens.runtime.sizing import use_all_cores
 
 
 def similar_sets(

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from lodgelens.operators.joins import lookup_join
 from lodgelens.operators.ranking import rank_all
 from lodgelens.operators.tfidf import Vocabulary
-from lodgelens.sources.scratch import materialize
+from lodgelens.runtime.scratch import materialize
 
 # For ``cosine_at_most``, terms fall into bands of similar frequency, each four times the last.
 _BANDS = 8

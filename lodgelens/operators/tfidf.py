@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from lodgelens.functions.text import tokenize
 from lodgelens.operators.joins import lookup_join
 from lodgelens.operators.ranking import top_k
-from lodgelens.sources.scratch import materialize
+from lodgelens.runtime.scratch import materialize
 
 
 def token_rows(documents: DataFrame, text: str) -> DataFrame:

@@ -11,7 +11,7 @@ from lodgelens.jobs.alternatives import recommend
 from lodgelens.operators.proximity import POSITION
 from lodgelens.plans.occupancy import PEAK_NIGHT
 from lodgelens.plans.staging import ALL_COLUMNS, stage_delivery
-from lodgelens.sources.scratch import scratch_path
+from lodgelens.runtime.scratch import scratch_path
 from lodgelens.sources.tables import Tables
 
 # The usual request: up to ten percent dearer, within ten kilometres, ten results.

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from lodgelens.analyses import guests, keywords
 from lodgelens.operators.ranking import top_k
 from lodgelens.plans.staging import ALL_COLUMNS, stage_delivery
+from lodgelens.runtime.scratch import scratch_path
 from lodgelens.sources import geojson, tsv
-from lodgelens.sources.scratch import scratch_path
 from lodgelens.sources.tables import Delivery, Tables
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lodgelens.analyses import guests
 from lodgelens.jobs import reports
 from lodgelens.plans.staging import stage_delivery
-from lodgelens.sources.scratch import scratch_path
+from lodgelens.runtime.scratch import scratch_path
 from lodgelens.sources.stored import StoredTable
 from lodgelens.sources.tables import Tables
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from lodgelens.analyses import keywords
 from lodgelens.jobs import keywords as keyword_jobs
 from lodgelens.plans.staging import ALL_COLUMNS, stage_delivery
-from lodgelens.sources.scratch import scratch_path
+from lodgelens.runtime.scratch import scratch_path
 from lodgelens.sources.tables import Tables
 from lodgelens.sources.tsv import read_tsv, write_tsv
 

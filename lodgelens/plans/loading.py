@@ -10,8 +10,8 @@ from lodgelens.analyses.listings import INPUT_COLUMNS
 from lodgelens.jobs import loading
 from lodgelens.jobs.listing_store import ListingStore, StoredVocabulary
 from lodgelens.plans.staging import ALL_COLUMNS, stage_delivery
+from lodgelens.runtime.scratch import scratch_path
 from lodgelens.sources.documents import write_files
-from lodgelens.sources.scratch import scratch_path
 from lodgelens.sources.tables import Tables
 
 

@@ -9,7 +9,7 @@ from lodgelens.operators.containment import PolygonIndex
 from lodgelens.operators.joins import lookup_join
 from lodgelens.operators.proximity import POSITION
 from lodgelens.plans.staging import stage_delivery
-from lodgelens.sources.scratch import scratch_path
+from lodgelens.runtime.scratch import scratch_path
 from lodgelens.sources.tables import Tables
 
 

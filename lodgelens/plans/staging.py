@@ -4,8 +4,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import functions as F
 
+from lodgelens.runtime.scratch import scratch_path
 from lodgelens.sources.documents import write_files
-from lodgelens.sources.scratch import scratch_path
 from lodgelens.sources.tables import Tables
 from lodgelens.sources.tsv import write_tsv
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lodgelens.sources.scratch import scratch_path
+from lodgelens.runtime.scratch import scratch_path
 from lodgelens.sources.tables import Tables
 from lodgelens.streaming.calendar import MonthlyHostIncome
 from lodgelens.streaming.replay import replay_files, replay_rows

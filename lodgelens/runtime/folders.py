@@ -22,6 +22,11 @@ class Folder:
     def exists(self) -> bool:
         return self._file_system.exists(self._path)
 
+    def require_unused(self) -> "Folder":
+        if self.exists():
+            raise FileExistsError(f"{self} already exists")
+        return self
+
     def names(self) -> list[str]:
         """Names of the entries in the folder; none if it does not exist."""
         if not self.exists():
@@ -34,8 +39,7 @@ class Folder:
 
     def publish_as(self, target: "Folder") -> None:
         """Rename the folder, so that readers of ``target`` see all of it or nothing."""
-        if target.exists():
-            raise FileExistsError(f"{target} already exists")
+        target.require_unused()
         self._file_system.mkdirs(target._path.getParent())
         if not self._file_system.rename(self._path, target._path):
             raise OSError(f"could not rename {self} to {target}")

@@ -8,7 +8,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lodgelens.sources.folders import Folder
+from lodgelens.runtime.folders import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 

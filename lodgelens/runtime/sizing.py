@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame
 # Task sketches are merged in this many groups first, so that no one task has to merge them all.
 MERGE_GROUPS = 256
 
-# Spark's default for the least that it hands to one scan task.
+# Spark's default for the least that it hands to one scan task, and the least that is worth a task
+# when the work on each row is heavy.
 _SMALLEST_SPLIT_BYTES = 4 * 2**20
+_SMALLEST_TASK_BYTES = 16 * 2**10
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
@@ -35,9 +37,10 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
 
 def use_all_cores(rows: DataFrame, *keys: str) -> DataFrame:
     """Ahead of heavy work on each row, spread an input whose files would leave most cores idle."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    few_splits = input_bytes(rows) < cores / 2 * _SMALLEST_SPLIT_BYTES
-    return rows.repartition(cores, *keys) if few_splits else rows
+    cores, size = rows.sparkSession.sparkContext.defaultParallelism, input_bytes(rows)
+    n_tasks = min(cores, size // _SMALLEST_TASK_BYTES)
+    n_splits = size // _SMALLEST_SPLIT_BYTES + 1
+    return rows.repartition(n_tasks, *keys) if n_tasks >= 2 * n_splits else rows
 
 
 def input_bytes(rows: DataFrame) -> int:

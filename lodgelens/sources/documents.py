@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lodgelens.sources.folders import Folder
+from lodgelens.runtime.folders import Folder
 
 BYTES_PER_BATCH = 64 * 2**30
 
@@ -48,10 +48,8 @@ def write_files(documents: DataFrame, path: str) -> None:
     ``file_name`` is percent-encoded where it would leave the folder or hide the file. An optional
     ``folder`` column names a subfolder. A retried task writes the same files again.
     """
-    root = Folder(documents.sparkSession, path)
-    if root.exists():
-        raise FileExistsError(f"{root} already exists")
-    scheme, _, location = str(root.create()).partition(":")
+    root = Folder(documents.sparkSession, path).require_unused().create()
+    scheme, _, location = str(root).partition(":")
 
     # Nested functions travel by value, so executors need not have this package installed.
     def safe_name(name: str) -> str:

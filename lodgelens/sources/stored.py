@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lodgelens.sources.folders import Folder
+from lodgelens.runtime.folders import Folder
 
 Fold = Callable[[DataFrame], DataFrame]
 

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodgelens.functions import parsing
-from lodgelens.operators.sizing import use_all_cores
+from lodgelens.runtime.folders import Folder
+from lodgelens.runtime.sizing import use_all_cores
 from lodgelens.sources import geojson
-from lodgelens.sources.folders import Folder
 from lodgelens.sources.tsv import read_tsv
 
 ID_COLUMNS = ("id", "host_id", "listing_id", "reviewer_id")

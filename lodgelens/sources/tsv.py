@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lodgelens.operators.ordered import OrderedGroups
-from lodgelens.operators.sizing import input_bytes
+from lodgelens.runtime.sizing import input_bytes
 
 # The format as patterns. Possessive quantifiers keep matching linear and off the stack.
 QUOTED_FIELD = r'"(?:[^"]++|"")*+"'
@@ -90,11 +90,10 @@ def _read_in_splits(spark: SparkSession, path: str, schema: StructType) -> DataF
     starts_record = (F.col("quotes_so_far") - quotes) % 2 == 0
     lines = (
         OrderedGroups.in_file_order(spark.read.text(path, lineSep="\n"))
-        .with_running_total("line_no", F.lit(1))
         .with_running_total("quotes_so_far", quotes)
         .with_running_total("record_no", starts_record.cast("int"))
     )
-    joined = F.array_join(F.sort_array(F.collect_list(F.struct("line_no", "value")))["value"], "\n")
+    joined = F.array_join(F.sort_array(F.collect_list(F.struct("in_file", "value")))["value"], "\n")
     records = lines.rows.groupBy("file", "record_no").agg(
         F.regexp_replace(joined, r"\r\z", "").alias("text")
     )

@@ -7,7 +7,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from lodgelens.sources.scratch import materialize, scratch_scope
+from lodgelens.runtime.scratch import materialize, scratch_scope
 
 # No row is ever too late here, so the keys seen so far cannot expire and must live off the heap.
 _STATE_SETTINGS = {

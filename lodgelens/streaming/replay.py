@@ -9,8 +9,8 @@ import uuid
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lodgelens.runtime.folders import Folder
 from lodgelens.sources.documents import watch_files, watch_folder, write_files
-from lodgelens.sources.folders import Folder
 from lodgelens.streaming.job import StreamingJob
 
 DELIVERIES = 3

@@ -7,7 +7,7 @@ from lodgelens.analyses.neighbourhoods import index_neighbourhoods, place
 from lodgelens.jobs.listing_store import ListingStore, StoredCityReport
 from lodgelens.operators.joins import lookup_join
 from lodgelens.operators.proximity import POSITION
-from lodgelens.sources.scratch import materialize
+from lodgelens.runtime.scratch import materialize
 from lodgelens.sources.stored import StoredTable
 from lodgelens.sources.tables import typed_listings
 from lodgelens.streaming.job import StreamingJob

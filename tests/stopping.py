@@ -5,7 +5,7 @@ from contextlib import contextmanager
 from itertools import count
 from unittest.mock import patch
 
-from lodgelens.sources.folders import Folder
+from lodgelens.runtime.folders import Folder
 
 
 class Stopped(Exception):

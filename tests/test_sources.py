@@ -10,7 +10,8 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
-from lodgelens.sources import documents, geojson, scratch, tsv
+from lodgelens.runtime import scratch
+from lodgelens.sources import documents, geojson, tsv
 from lodgelens.sources.stored import StoredTable, summed_by
 from tests.comparison import assert_same_rows, frame
 

@@ -174,7 +174,7 @@ def test_an_unknown_listing_has_no_alternatives(spark, folder, tmp_path):
 )
 def test_existing_output_is_never_overwritten(spark, folder, tmp_path, arguments):
     (tmp_path / "earlier").write_text("kept")
-    with pytest.raises(Exception, match="already exists"):
+    with pytest.raises(SystemExit, match="already exists"):
         cli.main([arguments[0], folder, *arguments[1:], "-o", str(tmp_path)])
     assert [path.read_text() for path in tmp_path.iterdir()] == ["kept"]
 
