@@ -9,9 +9,11 @@ from lodgelens.analyses.alternatives.rules import Rules
 from lodgelens.analyses.calendar import OPEN
 from lodgelens.analyses.sql import analyst_views, run_sql
 from lodgelens.jobs import alternatives, keywords, loading, neighbourhoods, reports
+from lodgelens.jobs.listing_store import ListingStore, StoredVocabulary
 from lodgelens.plans.catalog import all_queries
 from lodgelens.session import build_session
-from lodgelens.sources.tables import Delivery
+from lodgelens.sources.tables import Delivery, Tables, typed_listings
+from lodgelens.streaming.catalog import STREAMING_JOBS
 
 Command = Callable[[SparkSession, Namespace], DataFrame]
 
@@ -76,6 +78,14 @@ def build_parser() -> ArgumentParser:
     )
     command("load-reviews", _load_reviews, "typed_reviews")
 
+    merge = command("merge-updates", _merge_updates, "store")
+    merge.add_argument("updates", help="a Parquet table of later scrapes")
+
+    stream = command("stream", _stream, "streams")
+    stream.add_argument("name", choices=STREAMING_JOBS)
+    stream.add_argument("inbox", help="the folder in which new files land")
+    stream.add_argument("--every", metavar="INTERVAL", help="keep running, e.g. '5 minutes'")
+
     sql = command("sql", _sql)
     sql.add_argument("statement")
     sql.add_argument("-p", "--parameter", nargs=2, action="append", metavar=("NAME", "VALUE"))
@@ -130,6 +140,23 @@ def _load_reviews(spark: SparkSession, args: Namespace) -> DataFrame:
     return loading.load_review_files(spark, f"{args.input}/review_files", args.output)
 
 
+def _merge_updates(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Merge later scrapes into the stored listings and their vocabulary. Safe to rerun."""
+    store = ListingStore(spark, f"{args.output}/listings")
+    store.initialise(Tables(spark, args.input).listings)
+    store.merge(typed_listings(spark.read.parquet(args.updates)))
+    StoredVocabulary(spark, f"{args.output}/vocabulary", store).catch_up()
+    return store.current()
+
+
+def _stream(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Let a streaming job work through what has landed in a folder since its last run."""
+    job = STREAMING_JOBS[args.name](Tables(spark, args.input), f"{args.output}/{args.name}")
+    trigger = {"processingTime": args.every} if args.every else {"availableNow": True}
+    job.start(job.watch(args.inbox), **trigger).awaitTermination()
+    return job.result()
+
+
 def _sql(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run SQL with :named parameters over the delivered tables."""
     delivery = Delivery(spark, args.input)

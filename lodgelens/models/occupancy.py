@@ -60,7 +60,7 @@ def forecast_occupancy(
         regression = LinearRegression(weightCol="observed_late", regParam=0.001, solver="normal")
         model = regression.fit(rehearsal.withColumn("label", _booked_share("late")))
         forecasts = model.transform(forecasts).withColumn("share", F.col("prediction"))
-    forecast = clamp(F.col("share"), 0, 1)
+    forecast = F.round(clamp(F.col("share"), 0, 1), 4)
     actual = _booked_share("ahead")
     return forecasts.select("id", actual.alias("actual"), forecast.alias("forecast"))
 

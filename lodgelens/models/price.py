@@ -62,8 +62,9 @@ def predict_prices(listings: DataFrame) -> DataFrame:
     regression = LinearRegression(labelCol="log_price", regParam=0.002, solver="normal")
     model = regression.fit(vectors.where(F.col("log_price").isNotNull()))
 
-    predicted = F.exp(clamp(F.col("prediction"), 0, _LARGEST_LOG_PRICE)).alias("predicted_price")
-    return model.transform(vectors).select("id", "held_out", "price", predicted)
+    predicted = F.exp(clamp(F.col("prediction"), 0, _LARGEST_LOG_PRICE))
+    to_the_cent = F.round(predicted, 2).alias("predicted_price")
+    return model.transform(vectors).select("id", "held_out", "price", to_the_cent)
 
 
 def _measures() -> dict[str, Column]:

@@ -21,14 +21,14 @@ def stream_guest_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's top three guests, kept current as reviews arrive."""
     tables = Tables(spark, data_dir)
     job = GuestLeaderboard(spark, scratch_path(spark, "leaderboard"), tables.listings)
-    return replay_rows(job, tables.reviews.select("id", "listing_id", "reviewer_id"))
+    return replay_rows(job, tables.reviews)
 
 
 def stream_monthly_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's bookings and spending by month, kept current as reviews arrive."""
     tables = Tables(spark, data_dir)
     job = MonthlyBookings(spark, scratch_path(spark, "monthly-bookings"), tables.listings)
-    return replay_rows(job, tables.reviews.select("id", "listing_id", "date"))
+    return replay_rows(job, tables.reviews)
 
 
 def stream_host_income(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +42,7 @@ def stream_city_market(spark: SparkSession, data_dir: str) -> DataFrame:
     """The city report, kept current as listings are added, changed and removed."""
     tables = Tables(spark, data_dir)
     job = CityMarket(spark, scratch_path(spark, "city-market"), tables.listings)
-    return replay_rows(job, tables.scraped("listing_updates").select(*job.INPUT_COLUMNS))
+    return replay_rows(job, tables.scraped("listing_updates"))
 
 
 def stream_neighbourhood_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,7 +50,7 @@ def stream_neighbourhood_assignment(spark: SparkSession, data_dir: str) -> DataF
     tables = Tables(spark, data_dir)
     folder = scratch_path(spark, "assignments")
     job = NeighbourhoodAssignment(spark, folder, tables.listings, tables.polygons)
-    return replay_rows(job, tables.scraped("listing_updates").select(*job.INPUT_COLUMNS))
+    return replay_rows(job, tables.scraped("listing_updates"))
 
 
 def stream_alternatives(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,4 +65,4 @@ def stream_request_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests for alternatives per city over a sliding day, kept current as they arrive."""
     tables = Tables(spark, data_dir)
     job = RequestDemand(spark, scratch_path(spark, "request-demand"), tables.listings)
-    return replay_rows(job, tables.requests.select(*job.INPUT_COLUMNS))
+    return replay_rows(job, tables.requests)

@@ -12,6 +12,7 @@ from lodgelens.streaming.job import StreamingJob
 class MonthlyHostIncome(StreamingJob):
     """Every host's booked nights and income by month. Repeated rows count, as in the report."""
 
+    input_schema = "listing_id long, date string, available string"
     stateful = False
 
     def __init__(self, spark: SparkSession, folder: str, listings: DataFrame):

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from lodgelens.runtime.scratch import materialize, scratch_scope
+from lodgelens.sources.documents import watch_folder
 
 # No row is ever too late here, so the keys seen so far cannot expire and must live off the heap.
 _STATE_SETTINGS = {
@@ -18,8 +19,11 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
-# By default Spark starts one task per new file just to look up its size.
-_LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+# One task per core suits these better than Spark's 200 state stores, and one task per new file.
+_PER_CORE_SETTINGS = (
+    "spark.sql.shuffle.partitions",
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism",
+)
 
 
 class StreamingJob(ABC):
@@ -30,7 +34,8 @@ class StreamingJob(ABC):
     job on the same folder and start it again.
     """
 
-    # Whether ``prepare`` uses Spark's state.
+    # The columns that arriving rows must have, and whether ``prepare`` uses Spark's state.
+    input_schema: str
     stateful = True
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -49,12 +54,16 @@ class StreamingJob(ABC):
     def result(self) -> DataFrame:
         """What the stored tables say now."""
 
+    def watch(self, inbox: str) -> DataFrame:
+        """The Parquet files that land under ``inbox``, as a stream for this job."""
+        return watch_folder(self.spark, inbox, "parquet", self.input_schema)
+
     def start(self, stream: DataFrame, **trigger: str | bool) -> StreamingQuery:
         """Start the query. ``trigger`` is as for ``DataStreamWriter.trigger``."""
         writer = self.prepare(stream).writeStream.foreachBatch(self._on_batch)
         writer = writer.option("checkpointLocation", f"{self.folder}/checkpoint")
         cores = self.spark.sparkContext.defaultParallelism
-        with _settings(self.spark, {**_STATE_SETTINGS, _LISTING_TASKS_SETTING: str(cores)}):
+        with _settings(self.spark, _STATE_SETTINGS | dict.fromkeys(_PER_CORE_SETTINGS, str(cores))):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, stream: DataFrame) -> None:

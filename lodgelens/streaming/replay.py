@@ -6,11 +6,12 @@ after it, so every delivery but the first is a restart from the checkpoint.
 
 import uuid
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lodgelens.runtime.folders import Folder
-from lodgelens.sources.documents import watch_files, watch_folder, write_files
+from lodgelens.sources.documents import write_files
 from lodgelens.streaming.job import StreamingJob
 
 DELIVERIES = 3
@@ -18,29 +19,31 @@ DELIVERIES = 3
 
 def replay_rows(job: StreamingJob, rows: DataFrame, deliveries: int = DELIVERIES) -> DataFrame:
     """Deliver all ``rows`` to the job as Parquet files, and return its result."""
-    outbox, inbox = _boxes(job)
-    rows.withColumn("folder", _dealt(deliveries)).write.partitionBy("folder").parquet(str(outbox))
-    return _deliver(job, outbox, inbox, watch_folder(job.spark, str(inbox), "parquet", rows.schema))
+    outbox = _new_outbox(job)
+    _dealt(job, rows, deliveries).write.partitionBy("folder").parquet(str(outbox))
+    return _deliver(job, outbox)
 
 
 def replay_files(job: StreamingJob, files: DataFrame, deliveries: int = DELIVERIES) -> DataFrame:
     """Deliver each ``content`` to the job as a file called ``file_name``, and return its result."""
-    outbox, inbox = _boxes(job)
-    write_files(files.withColumn("folder", _dealt(deliveries)), str(outbox))
-    return _deliver(job, outbox, inbox, watch_files(job.spark, str(inbox)))
+    outbox = _new_outbox(job)
+    write_files(_dealt(job, files, deliveries), str(outbox))
+    return _deliver(job, outbox)
 
 
-def _dealt(deliveries: int) -> Column:
-    """Rows are dealt out in turn, so that repeats and late rows cross deliveries."""
-    return F.pmod(F.monotonically_increasing_id(), deliveries)
+def _dealt(job: StreamingJob, rows: DataFrame, deliveries: int) -> DataFrame:
+    """Give each row a ``folder`` in turn, so that repeats and late rows cross deliveries."""
+    needed = rows.to(StructType.fromDDL(job.input_schema))
+    return needed.withColumn("folder", F.pmod(F.monotonically_increasing_id(), deliveries))
 
 
-def _boxes(job: StreamingJob) -> tuple[Folder, Folder]:
-    folder = Folder(job.spark, job.folder)
-    return folder / f"_outbox-{uuid.uuid4().hex}", (folder / "inbox").create()
+def _new_outbox(job: StreamingJob) -> Folder:
+    return Folder(job.spark, f"{job.folder}/_outbox-{uuid.uuid4().hex}")
 
 
-def _deliver(job: StreamingJob, outbox: Folder, inbox: Folder, stream: DataFrame) -> DataFrame:
+def _deliver(job: StreamingJob, outbox: Folder) -> DataFrame:
+    inbox = Folder(job.spark, f"{job.folder}/inbox").create()
+    stream = job.watch(str(inbox))
     for name in sorted(name for name in outbox.names() if not name.startswith(("_", "."))):
         (outbox / name).publish_as(inbox / f"delivery-{uuid.uuid4().hex}")
         job.catch_up(stream)

@@ -16,6 +16,10 @@ class AlternativesService(StreamingJob):
     The status is ``ok``, ``none`` when nothing was found, or ``unknown_listing``.
     """
 
+    input_schema = (
+        "request_id long, listing_id long, date string, price_pct int, max_km int, top_n int"
+    )
+
     def __init__(self, spark: SparkSession, folder: str, listings: DataFrame, calendar: DataFrame):
         super().__init__(spark, folder)
         self._known = listings.select(F.col("id").alias("listing_id"), F.lit(True).alias("known"))
@@ -49,7 +53,7 @@ class AlternativesService(StreamingJob):
 class RequestDemand(StreamingJob):
     """Requests per city over a sliding window. Late rows correct the windows already stored."""
 
-    INPUT_COLUMNS = ("request_id", "requested_at", "listing_id", "price_pct")
+    input_schema = "request_id long, requested_at timestamp, listing_id long, price_pct int"
 
     def __init__(
         self,
@@ -70,7 +74,7 @@ class RequestDemand(StreamingJob):
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.select(*self.INPUT_COLUMNS).dropDuplicates(["request_id"])
+        return stream.dropDuplicates(["request_id"])
 
     def absorb(self, rows: DataFrame, batch: int) -> None:
         added = (

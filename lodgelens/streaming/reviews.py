@@ -9,18 +9,24 @@ from lodgelens.functions.pricing import STAY_NIGHTS
 from lodgelens.jobs.loading import ReviewStore
 from lodgelens.operators.joins import equi_join
 from lodgelens.operators.ranking import top_k
+from lodgelens.sources.documents import watch_files
 from lodgelens.sources.review_files import validate_records
 from lodgelens.sources.stored import StoredTable, summed_by
 from lodgelens.streaming.job import StreamingJob
 
 
 class ReviewFileLoader(StreamingJob):
-    """Loads files from ``sources.documents.watch_files`` into a ``store``, each record once."""
+    """Loads raw review files into a ``store`` as they land, each record once."""
+
+    input_schema = "file_name string, content string"
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.store = ReviewStore(spark, folder)
 
+    def watch(self, inbox: str) -> DataFrame:
+        return watch_files(self.spark, inbox)
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         # The state holds a digest of each record instead of its text.
         digest = F.unhex(F.sha2(F.to_json(F.struct("*")), 256))
@@ -45,6 +51,8 @@ class ReviewFileLoader(StreamingJob):
 class GuestLeaderboard(StreamingJob):
     """Each city's ``k`` guests with most nights."""
 
+    input_schema = "id long, listing_id long, reviewer_id long"
+
     def __init__(self, spark: SparkSession, folder: str, listings: DataFrame, k: int = 3):
         super().__init__(spark, folder)
         self._listings = listings
@@ -86,6 +94,8 @@ class GuestLeaderboard(StreamingJob):
 class MonthlyBookings(StreamingJob):
     """Each city's bookings and guest spending by month of stay. Late rows correct past months."""
 
+    input_schema = "id long, listing_id long, date string"
+
     def __init__(self, spark: SparkSession, folder: str, listings: DataFrame):
         super().__init__(spark, folder)
         self._listings = listings

@@ -16,7 +16,10 @@ from lodgelens.streaming.job import StreamingJob
 class CityMarket(StreamingJob):
     """The city report, starting from ``listings``, as they are added, changed and removed."""
 
-    INPUT_COLUMNS = ("update_id", "id", "scraped_at", "removed", *StoredCityReport.VALUES)
+    input_schema = (
+        "update_id long, id long, scraped_at timestamp, removed boolean, "
+        "city string, price string, reviews_per_month string"
+    )
     stateful = False
 
     def __init__(self, spark: SparkSession, folder: str, listings: DataFrame):
@@ -27,7 +30,7 @@ class CityMarket(StreamingJob):
         self._report.catch_up()
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return typed_listings(stream.select(*self.INPUT_COLUMNS))
+        return typed_listings(stream)
 
     def absorb(self, rows: DataFrame, batch: int) -> None:
         # A merge ignores what it has seen, so this job needs neither state nor the batch number.
@@ -41,7 +44,7 @@ class CityMarket(StreamingJob):
 class NeighbourhoodAssignment(StreamingJob):
     """The neighbourhood of each scrape, and whether the listing ``moved`` since ``listings``."""
 
-    INPUT_COLUMNS = ("update_id", "id", "removed", *POSITION)
+    input_schema = "update_id long, id long, removed boolean, latitude string, longitude string"
 
     def __init__(self, spark: SparkSession, folder: str, listings: DataFrame, polygons: DataFrame):
         super().__init__(spark, folder)
@@ -55,7 +58,7 @@ class NeighbourhoodAssignment(StreamingJob):
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        listed = stream.select(*self.INPUT_COLUMNS).where(~F.col("removed"))
+        listed = stream.where(~F.col("removed")).select("update_id", "id", *POSITION)
         return typed_listings(listed).dropDuplicates(["update_id"])
 
     def absorb(self, rows: DataFrame, batch: int) -> None:

@@ -4,12 +4,13 @@ from datetime import UTC, date, datetime
 
 import pytest
 
+from lodgelens import cli
 from lodgelens.jobs import loading
 from lodgelens.jobs.listing_store import ListingStore, StoredVocabulary
 from lodgelens.sources.documents import write_files
 from lodgelens.sources.tables import Tables
 from tests import brute_force
-from tests.comparison import assert_same_rows, frame
+from tests.comparison import assert_same_rows, fetch, frame
 from tests.stopping import Stopped, stopped_at_publication
 
 UPDATE_SCHEMA = "update_id long, id long, scraped_at timestamp, removed boolean, description string"
@@ -85,6 +86,14 @@ def test_a_stopped_merge_leaves_the_table_readable(spark, store):
     assert_same_rows(store.current().select("id"), [(2,), (3,)])
 
 
+def test_merging_from_the_command_line(spark, awkward_dir, tmp_path):
+    scrapes, saved = f"{awkward_dir}/listing_updates.parquet", f"{tmp_path}/saved"
+    cli.main(["merge-updates", awkward_dir, scrapes, "-o", f"{tmp_path}/store", "--save", saved])
+    expected = fetch(awkward_dir, "SELECT id, price, lat, description FROM current_homes")
+    stored = spark.read.parquet(saved).select("id", "price", "latitude", "description")
+    assert_same_rows(stored, expected)
+
+
 def test_a_store_needs_a_first_scrape(spark, tmp_path):
     with pytest.raises(ValueError, match="initialise"):
         ListingStore(spark, str(tmp_path), ["description"]).merge(updates(spark))

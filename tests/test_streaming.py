@@ -2,19 +2,17 @@
 
 from collections import defaultdict
 from datetime import date
-from uuid import uuid4
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from lodgelens import cli
 from lodgelens.plans.definitions import sql_definition
 from lodgelens.plans.streams import stream_review_files
-from lodgelens.sources.documents import watch_files, watch_folder, write_files
+from lodgelens.sources.documents import write_files
 from lodgelens.sources.tables import Tables
-from lodgelens.streaming.calendar import MonthlyHostIncome
-from lodgelens.streaming.requests import AlternativesService, RequestDemand
-from lodgelens.streaming.reviews import GuestLeaderboard, MonthlyBookings, ReviewFileLoader
-from lodgelens.streaming.updates import CityMarket, NeighbourhoodAssignment
+from lodgelens.streaming.catalog import STREAMING_JOBS
+from lodgelens.streaming.reviews import GuestLeaderboard, MonthlyBookings
 from tests import brute_force
 from tests.comparison import assert_matches_sql, assert_same_rows, frame
 from tests.stopping import stopped_at_publication
@@ -22,64 +20,61 @@ from tests.stopping import stopped_at_publication
 REVIEW_SCHEMA = "id long, listing_id long, reviewer_id long, date string"
 
 
-def stop_and_resume(build_job, stream, deliver, rows, publication):
+def stop_and_resume(name, tables, folder, rows, write, publication):
     """Stop the job inside its first batch, deliver the other rows, and run a new job object."""
+    inbox = f"{folder}/inbox"
     first, second = rows.randomSplit([0.5, 0.5], seed=1)
-    deliver(first)
-    job = build_job()
+
+    write(first, f"{inbox}/first")
+    job = STREAMING_JOBS[name](tables, str(folder))
     fails = pytest.raises(StreamingQueryException, match="Stopped")
     with stopped_at_publication(publication), fails:
-        job.catch_up(stream)
-    deliver(second)
-    job = build_job()
-    job.catch_up(stream)
+        job.catch_up(job.watch(inbox))
+
+    write(second, f"{inbox}/second")
+    job = STREAMING_JOBS[name](tables, str(folder))
+    job.catch_up(job.watch(inbox))
     return job
 
 
+def write_parquet(rows, path):
+    rows.write.parquet(path)
+
+
 @pytest.mark.parametrize(
-    ("query", "job_class", "streamed", "static", "publication"),
+    ("name", "streamed", "publication"),
     [
-        ("stream_guest_leaderboard", GuestLeaderboard, "reviews", [], 2),
-        ("stream_monthly_bookings", MonthlyBookings, "reviews", [], 1),
-        ("stream_host_income", MonthlyHostIncome, "calendar_days", [], 1),
-        ("stream_city_market", CityMarket, "listing_updates", [], 2),
-        (
-            "stream_neighbourhood_assignment",
-            NeighbourhoodAssignment,
-            "listing_updates",
-            ["polygons"],
-            1,
-        ),
-        ("stream_alternatives", AlternativesService, "alternative_requests", ["calendar"], 1),
-        ("stream_request_demand", RequestDemand, "alternative_requests", [], 1),
+        ("guest_leaderboard", "reviews", 2),
+        ("monthly_bookings", "reviews", 1),
+        ("host_income", "calendar_days", 1),
+        ("city_market", "listing_updates", 2),
+        ("neighbourhood_assignment", "listing_updates", 1),
+        ("alternatives", "alternative_requests", 1),
+        ("request_demand", "alternative_requests", 1),
     ],
 )
 def test_resuming_loses_and_repeats_nothing(
-    spark, awkward_dir, tmp_path, query, job_class, streamed, static, publication
+    spark, awkward_dir, tmp_path, name, streamed, publication
 ):
-    tables, inbox = Tables(spark, awkward_dir), tmp_path / "inbox"
-    inbox.mkdir()
-    rows, others = tables.scraped(streamed), [getattr(tables, name) for name in static]
-    job = stop_and_resume(
-        lambda: job_class(spark, str(tmp_path), tables.listings, *others),
-        watch_folder(spark, str(inbox), "parquet", rows.schema),
-        lambda part: part.write.mode("append").parquet(str(inbox)),
-        rows,
-        publication,
-    )
-    assert_matches_sql(job.result(), awkward_dir, sql_definition(query))
+    tables = Tables(spark, awkward_dir)
+    rows = tables.scraped(streamed)
+    job = stop_and_resume(name, tables, tmp_path, rows, write_parquet, publication)
+    assert_matches_sql(job.result(), awkward_dir, sql_definition(f"stream_{name}"))
+
+
+def test_a_stream_run_twice_from_the_command_line(spark, awkward_dir, tmp_path):
+    inbox, output = str(tmp_path / "inbox"), str(tmp_path / "out")
+    write_parquet(Tables(spark, awkward_dir).calendar, inbox)
+    for saved in (f"{tmp_path}/first", f"{tmp_path}/second"):
+        cli.main(["stream", awkward_dir, "host_income", inbox, "-o", output, "--save", saved])
+        result = spark.read.parquet(saved)
+        assert_matches_sql(result, awkward_dir, sql_definition("stream_host_income"))
 
 
 def test_file_loader_stopped_between_quarantine_and_table(spark, awkward_dir, tmp_path):
-    files, inbox = Tables(spark, awkward_dir).scraped("review_files"), tmp_path / "inbox"
-    inbox.mkdir()
-    job = stop_and_resume(
-        lambda: ReviewFileLoader(spark, str(tmp_path)),
-        watch_files(spark, str(inbox)),
-        lambda part: write_files(part, str(inbox / uuid4().hex)),
-        files,
-        publication=2,
-    )
+    tables = Tables(spark, awkward_dir)
+    files = tables.scraped("review_files")
+    job = stop_and_resume("review_files", tables, tmp_path, files, write_files, publication=2)
     valid, n_invalid = brute_force.review_records(row.content for row in files.collect())
     assert_same_rows(job.store.reviews.read(), valid)
     assert job.store.quarantine.read().count() == n_invalid
@@ -103,7 +98,7 @@ def test_a_running_leaderboard_is_current_after_each_batch(spark, tmp_path):
     job = GuestLeaderboard(spark, str(tmp_path), listings, k=1)
     # Guest 8 drops off the board, and must come back with the earlier booking remembered.
     steps = [([(1, 8)], (8, 3)), ([(1, 8), (2, 9), (3, 9)], (9, 6)), ([(4, 8), (3, 9)], (8, 6))]
-    query = job.start(watch_folder(spark, str(inbox), "parquet", REVIEW_SCHEMA))
+    query = job.start(job.watch(str(inbox)))
     try:
         for arrivals, leader in steps:
             reviews = [(review, 1, guest, None) for review, guest in arrivals]
