@@ -72,6 +72,7 @@ def comparable_price_gap(listings: DataFrame, radius_km: float = 1) -> DataFrame
     offers = priced.groupBy(*site, "price").agg(F.min("id").alias("id"), F.count("*").alias("n"))
     # A site has no more offers than there are whole-dollar prices.
     offers = materialize(offers.withColumn("centre", F.min("id").over(Window.partitionBy(*site))))
+    sites = offers.groupBy("centre", *site).agg(F.collect_list("price").alias("own_prices"))
     centres = offers.where(F.col("id") == F.col("centre")).select("centre", *site)
     centres = centres.withColumnsRenamed(AS_CENTRE)
     histogram = radius_histogram(centres, offers.drop("centre"), ["room_type"], "price", radius_km)
@@ -97,7 +98,9 @@ def comparable_price_gap(listings: DataFrame, radius_km: float = 1) -> DataFrame
             n_cheaper.alias("n_cheaper"),
             F.when(n_comparables > 0, median).alias("median_price"),
         )
-        .join(offers.drop("id", "n"), ["centre", "price"])
+        .join(sites, "centre")
+        .where(F.array_contains("own_prices", F.col("price")))
+        .drop("own_prices")
     )
     return lookup_join(priced, materialize(gaps), [*site, "price"]).select(
         "id",

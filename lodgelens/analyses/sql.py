@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 
 from lodgelens.analyses import hosts
 from lodgelens.analyses.calendar import nights_per_listing
-from lodgelens.analyses.listings import with_listing
 
 
 def analyst_views(
@@ -18,8 +17,9 @@ def analyst_views(
     if calendar is not None:
         views |= {"calendar": calendar, "nights_per_listing": nights_per_listing(calendar)}
     if reviews is not None:
-        bookings = with_listing(reviews, listings, "host_id", "city", "price")
-        views |= {"reviews": reviews, "bookings": bookings}
+        # A plain join costs nothing unless a statement uses it; adaptive execution splits its skew.
+        details = listings.selectExpr("id AS listing_id", "host_id", "city", "price")
+        views |= {"reviews": reviews, "bookings": reviews.join(details, "listing_id")}
     return views
 
 

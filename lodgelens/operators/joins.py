@@ -47,15 +47,22 @@ def lookup_join(
 ) -> DataFrame:
     """Inner or left join of ``facts``, where a key may be hot, to a few ``lookup`` rows per key.
 
-    When ``lookup`` is too large to broadcast, the keys of ``facts`` are read a second time to
-    count them. Materialize facts that are costly to compute.
+    When both sides are too large to broadcast, the keys of ``facts`` are read a second time to
+    count them. Pass only the columns needed, and materialize facts that are costly to compute.
     """
     if fits_broadcast(lookup):
         return equi_join(facts, F.broadcast(lookup), keys, how, condition, nulls_match)
+    if fits_broadcast(facts):
+        # A few facts, such as one batch of a stream, need only their own part of the lookup.
+        wanted = F.broadcast(facts.select(*keys).distinct())
+        needed = equi_join(lookup, wanted, keys, "left_semi", nulls_match=nulls_match)
+        return equi_join(facts, needed.hint("merge"), keys, how, condition, nulls_match)
+
     loads = facts.groupBy(*keys).agg(F.count("*").alias("_rows"))
     hot = materialize(_oversized(loads, ["_rows"]).select(*keys, "_pieces"))
     # The partition number parts even identical rows, and is the same when a task is retried.
-    piece = F.pmod(F.spark_partition_id(), "_pieces")
+    turn = F.hash(*_scalar_columns(facts)).cast("long") + F.spark_partition_id()
+    piece = F.pmod(turn, "_pieces")
     scattered = _with_splits(facts, hot, keys).withColumn("_piece", piece)
     copied = _with_splits(lookup, hot, keys).withColumn("_piece", _each_below(F.col("_pieces")))
     copied = copied.drop("_pieces").hint("merge")
@@ -98,10 +105,9 @@ def tiled_join(
     task = F.pmod(key_hash + tile_no, n_tasks).cast("int")
 
     def tiled(rows: DataFrame, own: str, other: str) -> DataFrame:
-        scalars = [field.name for field in rows.schema if isinstance(field.dataType, AtomicType)]
         return (
             _with_splits(rows, bands, keys)
-            .withColumn(f"{own}_band", F.pmod(F.xxhash64(*scalars), f"{own}_bands"))
+            .withColumn(f"{own}_band", F.pmod(F.xxhash64(*_scalar_columns(rows)), f"{own}_bands"))
             .withColumn(f"{other}_band", _each_below(F.col(f"{other}_bands")))
             .select(*rows.columns, tile_no.alias("_tile"), task.alias("_task"))
             .repartitionById(n_tasks, "_task")
@@ -134,5 +140,9 @@ def _with_splits(rows: DataFrame, splits: DataFrame, keys: Sequence[str]) -> Dat
     return equi_join(rows, F.broadcast(splits), keys, "left", nulls_match=True).fillna(1, counts)
 
 
+def _scalar_columns(rows: DataFrame) -> list[str]:
+    return [field.name for field in rows.schema if isinstance(field.dataType, AtomicType)]
+
+
 def _each_below(count: Column) -> Column:
     return F.explode(F.sequence(F.lit(0).cast("long"), count - 1))

@@ -11,9 +11,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lodgelens.operators.joins import lookup_join
 from lodgelens.operators.ranking import rank_all
-from lodgelens.operators.tfidf import Vocabulary
+from lodgelens.operators.tfidf import Vocabulary, join_terms
 from lodgelens.runtime.scratch import materialize
 
 # For ``cosine_at_most``, terms fall into bands of similar frequency, each four times the last.
@@ -58,7 +57,7 @@ def vectors(counts: DataFrame, key: str, vocabulary: Vocabulary) -> DataFrame:
     terms = rank_all(vocabulary.terms, [], ["df", "term"], "term_no").withColumn("band", band)
     entry = F.struct("term_no", "band", (F.col("occurrences") / F.col("df")).alias("weight"))
     return (
-        lookup_join(counts, materialize(terms), ["term"])
+        join_terms(counts, materialize(terms))
         .groupBy(key)
         .agg(F.sort_array(F.collect_list(entry)).alias("entries"))
         .select(key, to_vector("entries").alias("vector"))

@@ -13,9 +13,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lodgelens.functions.text import tokenize
-from lodgelens.operators.joins import lookup_join
 from lodgelens.operators.ranking import top_k
 from lodgelens.runtime.scratch import materialize
+from lodgelens.runtime.sizing import fits_broadcast
+
+# Of a vocabulary too large to broadcast, at most this many terms of this length still are.
+COMMON_TERMS = 100_000
+_LONGEST_COMMON_TERM = 40
 
 
 def token_rows(documents: DataFrame, text: str) -> DataFrame:
@@ -75,10 +79,6 @@ class Vocabulary:
         """The number of documents, as a scalar subquery."""
         return self.frequencies.where(F.col("term") == "").agg(F.sum("df")).scalar()
 
-    def with_df(self, counts: DataFrame) -> DataFrame:
-        """Attach ``df`` to rows that have a ``term``, dropping those of the empty token."""
-        return lookup_join(counts.where(F.col("term") != ""), self.terms, ["term"])
-
     def score(self) -> Column:
         """The TF-IDF score of a row with ``occurrences``, ``n_distinct`` and ``df``."""
         # One division of two exact products, so that equal ratios give equal scores.
@@ -86,6 +86,20 @@ class Vocabulary:
         return numerator / (F.col("n_distinct").cast("double") * F.col("df"))
 
 
+def join_terms(counts: DataFrame, terms: DataFrame, n_common: int = COMMON_TERMS) -> DataFrame:
+    """Join rows that have a ``term`` to ``terms``, a materialized table with their ``df``.
+
+    A few common terms make up nearly all rows, and include the hot keys. They are broadcast, so
+    that only the rows of rare terms are shuffled.
+    """
+    if fits_broadcast(terms):
+        return counts.join(F.broadcast(terms), "term")
+    short = terms.where(F.length("term") <= _LONGEST_COMMON_TERM)
+    common = F.broadcast(materialize(short.orderBy(F.desc("df"), "term").limit(n_common)))
+    rare = counts.join(common, "term", "left_anti").join(terms.hint("merge"), "term")
+    return counts.join(common, "term").unionByName(rare)
+
+
 def count_documents(documents: DataFrame, text: str, weight: Column) -> DataFrame:
     """The ``term`` and ``df`` table of a ``Vocabulary``. A ``weight`` of -1 retracts a document."""
     terms = F.array_union(tokenize(F.col(text)), F.array(F.lit("")))
@@ -130,5 +144,6 @@ def _best_terms(
     counts: DataFrame, keys: Sequence[str], vocabulary: Vocabulary, k: int
 ) -> DataFrame:
     # Within one document only this ratio varies.
-    weighted = vocabulary.with_df(counts).withColumn("_ratio", F.col("occurrences") / F.col("df"))
+    ratio = F.col("occurrences") / F.col("df")
+    weighted = join_terms(counts, vocabulary.terms).withColumn("_ratio", ratio)
     return top_k(weighted, keys, [F.desc("_ratio"), "term"], k)

@@ -35,6 +35,13 @@ def test_lookup_join_spreads_a_hot_key_of_identical_rows(spark_in_slices, hot_ke
     assert busiest_task_share(joined) < 0.3
 
 
+def test_a_few_facts_are_looked_up_in_a_large_table(spark):
+    facts = frame(spark, [(7,), (7,), (-1,), (None,)], "key long")
+    lookup = spark.range(2_000_000).selectExpr("id AS key", "-id AS value")
+    expected = [(7, -7), (7, -7), (-1, None), (None, None)]
+    assert_same_rows(lookup_join(facts, lookup, ["key"], "left"), expected)
+
+
 def test_tiled_join_spreads_the_pairs_of_one_key(spark_in_slices):
     def side(name: str, n_hot: int):
         key = F.when(F.col("id") < n_hot, 0).otherwise(F.col("id"))
@@ -102,6 +109,14 @@ def test_packed_overlap_is_exact_beyond_64_items(spark):
     assert_same_rows(pairs.select("a", "b", overlap).dropna(), expected)
 
 
+def test_common_and_rare_terms_are_each_joined_once(spark_at_scale):
+    words = ["a" * 100, *(f"w{number}" for number in range(30))]
+    terms = frame(spark_at_scale, [(word, 5) for word in words], "term string, df long")
+    counts = frame(spark_at_scale, enumerate([*words, *words, "", None]), "id int, term string")
+    joined = tfidf.join_terms(counts, terms, n_common=7).select("id", "term", "df")
+    assert_same_rows(joined, [(number, word, 5) for number, word in enumerate(2 * words)])
+
+
 def test_cosine_never_exceeds_its_bound(spark):
     random = Random(4)
     texts = [" ".join(f"w{random.random() ** 4 * 300:.0f}" for _ in range(n)) for n in range(1, 60)]
