@@ -50,8 +50,7 @@ def listing_keywords(
 ) -> DataFrame:
     """id, rank, term and score of the best terms of one listing, or of each."""
     chosen = listings if listing_id is None else listings.where(F.col("id") == listing_id)
-    counts = tfidf.term_counts(described(chosen), "description")
-    return tfidf.keywords(counts, "id", listing_vocabulary(listings), k)
+    return tfidf.keywords(described(chosen), "id", "description", listing_vocabulary(listings), k)
 
 
 def neighbourhood_documents(listings: DataFrame, mapping: DataFrame) -> DataFrame:
@@ -140,8 +139,8 @@ def search(listings: DataFrame, terms: Sequence[str]) -> DataFrame:
 
 def description_vectors(listings: DataFrame) -> DataFrame:
     """``id`` and TF-IDF ``vector`` of each description with a term, for ``text_vectors.cosine``."""
-    counts = tfidf.term_counts(described(listings), "description")
-    return text_vectors.vectors(counts, "id", listing_vocabulary(listings))
+    vocabulary = listing_vocabulary(listings)
+    return text_vectors.vectors(described(listings), "id", "description", vocabulary)
 
 
 def _mapped_descriptions(listings: DataFrame, mapping: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lodgelens.operators.ranking import rank_all
-from lodgelens.operators.tfidf import Vocabulary, join_terms
+from lodgelens.operators.tfidf import Vocabulary, document_terms
 from lodgelens.runtime.scratch import materialize
 
 # For ``cosine_at_most``, terms fall into bands of similar frequency, each four times the last.
@@ -30,16 +30,16 @@ _FIELDS = {
 }
 
 
-def vectors(counts: DataFrame, key: str, vocabulary: Vocabulary) -> DataFrame:
-    """Each document's key and ``vector`` of length one, from ``tfidf.term_counts``.
+def vectors(documents: DataFrame, key: str, text: str, vocabulary: Vocabulary) -> DataFrame:
+    """Each document's key and ``vector`` of length one.
 
     Weights are proportional to the TF-IDF scores. Only vectors from one call can be compared.
     """
 
     @F.arrow_udf(", ".join(map(" ".join, _FIELDS.items())))
-    def to_vector(documents: pa.Array) -> pa.Array:
-        n, row = len(documents), documents.value_parent_indices().to_numpy()
-        term, band, weight = (field.to_numpy() for field in documents.flatten().flatten())
+    def to_vector(lists: pa.Array) -> pa.Array:
+        n, row = len(lists), lists.value_parent_indices().to_numpy()
+        term, band, weight = (field.to_numpy() for field in lists.flatten().flatten())
         weight = weight / np.sqrt(np.bincount(row, weight**2))[row]
 
         ends = np.cumsum(np.bincount(row + 1, minlength=n + 1)) * _ENTRY.itemsize
@@ -57,7 +57,7 @@ def vectors(counts: DataFrame, key: str, vocabulary: Vocabulary) -> DataFrame:
     terms = rank_all(vocabulary.terms, [], ["df", "term"], "term_no").withColumn("band", band)
     entry = F.struct("term_no", "band", (F.col("occurrences") / F.col("df")).alias("weight"))
     return (
-        join_terms(counts, materialize(terms))
+        document_terms(documents, key, text, materialize(terms))
         .groupBy(key)
         .agg(F.sort_array(F.collect_list(entry)).alias("entries"))
         .select(key, to_vector("entries").alias("vector"))

@@ -7,15 +7,13 @@ Tokens are expanded with ``explode_outer``, and made non-null before they are in
 Spark infers a filter on them, and tokenizes every text a second time to apply it.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lodgelens.functions.text import tokenize
 from lodgelens.operators.ranking import top_k
 from lodgelens.runtime.scratch import materialize
-from lodgelens.runtime.sizing import fits_broadcast
+from lodgelens.runtime.sizing import fits_broadcast, shuffle_partitions
 
 # Of a vocabulary too large to broadcast, at most this many terms of this length still are.
 COMMON_TERMS = 100_000
@@ -130,20 +128,28 @@ class Bags:
 
     def keywords(self, vocabulary: Vocabulary, k: int) -> DataFrame:
         """Each bag's ``k`` best terms: its key, rank, term and score."""
-        best = _best_terms(self._counts, [self.key], vocabulary, k).join(self._sizes, self.key)
-        return best.select(self.key, "rank", "term", vocabulary.score().alias("score"))
+        best = _best_terms(join_terms(self._counts, vocabulary.terms), self.key, k)
+        sized = best.join(self._sizes, self.key)
+        return sized.select(self.key, "rank", "term", vocabulary.score().alias("score"))
 
 
-def keywords(counts: DataFrame, key: str, vocabulary: Vocabulary, k: int) -> DataFrame:
-    """Each document's ``k`` best terms, from ``term_counts``: its key, rank, term and score."""
-    best = _best_terms(counts, [key], vocabulary, k)
-    return best.select(key, "rank", "term", vocabulary.score().alias("score"))
+def document_terms(documents: DataFrame, key: str, text: str, terms: DataFrame) -> DataFrame:
+    """``term_counts`` after ``join_terms``, for a caller that goes on to group them by ``key``."""
+    if fits_broadcast(terms):
+        # Texts are far cheaper to move than their term rows, which then stay where they are.
+        documents = documents.repartition(shuffle_partitions(documents), key)
+    return join_terms(term_counts(documents, text), terms)
 
 
-def _best_terms(
-    counts: DataFrame, keys: Sequence[str], vocabulary: Vocabulary, k: int
+def keywords(
+    documents: DataFrame, key: str, text: str, vocabulary: Vocabulary, k: int
 ) -> DataFrame:
+    """Each document's ``k`` best terms: its key, rank, term and score."""
+    best = _best_terms(document_terms(documents, key, text, vocabulary.terms), key, k)
+    return best.select(key, "rank", "term", vocabulary.score().alias("score"))
+
+
+def _best_terms(counts: DataFrame, key: str, k: int) -> DataFrame:
     # Within one document only this ratio varies.
-    ratio = F.col("occurrences") / F.col("df")
-    weighted = join_terms(counts, vocabulary.terms).withColumn("_ratio", ratio)
-    return top_k(weighted, keys, [F.desc("_ratio"), "term"], k)
+    weighted = counts.withColumn("_ratio", F.col("occurrences") / F.col("df"))
+    return top_k(weighted, [key], [F.desc("_ratio"), "term"], k)

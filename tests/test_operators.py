@@ -122,7 +122,7 @@ def test_cosine_never_exceeds_its_bound(spark):
     texts = [" ".join(f"w{random.random() ** 4 * 300:.0f}" for _ in range(n)) for n in range(1, 60)]
     documents = frame(spark, list(enumerate(texts)), "id int, text string")
     vocabulary = tfidf.Vocabulary.of_texts(documents, "text")
-    vectors = text_vectors.vectors(tfidf.term_counts(documents, "text"), "id", vocabulary)
+    vectors = text_vectors.vectors(documents, "id", "text", vocabulary)
     both = F.col("first"), F.col("second")
     pairs = vectors.toDF("a", "first").crossJoin(vectors.toDF("b", "second"))
     scores = pairs.select("a", "b", text_vectors.cosine(*both), text_vectors.cosine_at_most(*both))

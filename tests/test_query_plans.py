@@ -46,6 +46,12 @@ def test_term_counts_are_not_shuffled(spark, data_dir):
     assert "hashpartitioning" not in plan(keywords.term_frequency(spark, data_dir))
 
 
+def test_keywords_shuffle_the_texts_once_and_never_their_terms(spark, data_dir):
+    tree = plan(keywords.top_terms(spark, data_dir)).split("\n\n")[0]
+    assert tree.count("- Exchange") == 1
+    assert tree.index("Generate") < tree.index("- Exchange")
+
+
 def test_texts_and_dates_are_parsed_once(spark, data_dir):
     assert plan(keywords.term_frequency(spark, data_dir)).count("regexp_replace") == 1
     assert plan(occupancy.daily_occupancy(spark, data_dir)).count("RLIKE(date") == 1
