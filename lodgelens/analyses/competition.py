@@ -72,37 +72,12 @@ def comparable_price_gap(listings: DataFrame, radius_km: float = 1) -> DataFrame
     offers = priced.groupBy(*site, "price").agg(F.min("id").alias("id"), F.count("*").alias("n"))
     # A site has no more offers than there are whole-dollar prices.
     offers = materialize(offers.withColumn("centre", F.min("id").over(Window.partitionBy(*site))))
-    sites = offers.groupBy("centre", *site).agg(F.collect_list("price").alias("own_prices"))
     centres = offers.where(F.col("id") == F.col("centre")).select("centre", *site)
     centres = centres.withColumnsRenamed(AS_CENTRE)
     histogram = radius_histogram(centres, offers.drop("centre"), ["room_type"], "price", radius_km)
 
-    # One histogram serves all listings at a centre, though each must leave itself out: from its
-    # own place onwards, the others' prices stand one place further up.
-    n_comparables, n_cheaper = F.col("n_total") - 1, F.col("n_through") - F.col("n")
-
-    def price_at(place: Column) -> Column:
-        reached = F.when(F.col("n_through") >= place, F.col("price"))
-        return F.min(reached).over(Window.partitionBy("centre"))
-
-    def other_price_at(place: Column) -> Column:
-        return F.when(place <= n_cheaper, price_at(place)).otherwise(price_at(place + 1))
-
-    median = sum(other_price_at(place) / 2 for place in histograms.middle_places(n_comparables))
-    gaps = (
-        histograms.accumulate(histogram, ["centre"], "price", "n")
-        .select(
-            "centre",
-            "price",
-            n_comparables.alias("n_comparables"),
-            n_cheaper.alias("n_cheaper"),
-            F.when(n_comparables > 0, median).alias("median_price"),
-        )
-        .join(sites, "centre")
-        .where(F.array_contains("own_prices", F.col("price")))
-        .drop("own_prices")
-    )
-    return lookup_join(priced, materialize(gaps), [*site, "price"]).select(
+    gaps = materialize(_against_the_others(offers.drop("id", "n"), histogram))
+    return lookup_join(priced, gaps, [*site, "price"]).select(
         "id",
         "price",
         "n_comparables",
@@ -116,3 +91,31 @@ def hotspots(listings: DataFrame, radius_km: float = 0.15, min_listings: int = 5
     """Dense clusters: each listing's ``kind`` (core, border or noise) and ``hotspot_id``."""
     clusters = density_clusters(listings, radius_km, min_listings)
     return clusters.withColumnRenamed("cluster", "hotspot_id")
+
+
+def _against_the_others(offers: DataFrame, histogram: DataFrame) -> DataFrame:
+    """Add n_comparables, n_cheaper and median_price to each ``centre`` and ``price`` offered there.
+
+    One histogram serves all listings at a centre, though each must leave itself out: from its own
+    place onwards, the others' prices stand one place further up.
+    """
+    at_centre = Window.partitionBy("centre")
+    below = at_centre.orderBy("price").rangeBetween(Window.unboundedPreceding, -1)
+    n_comparables = F.col("n_total") - 1
+
+    def price_at(place: Column) -> Column:
+        return histograms.value_at("price", place).over(at_centre)
+
+    def other_price_at(place: Column) -> Column:
+        return F.when(place <= F.col("n_cheaper"), price_at(place)).otherwise(price_at(place + 1))
+
+    median = sum(other_price_at(place) / 2 for place in histograms.middle_places(n_comparables))
+    # The offers take their places in the histogram as rows without weight.
+    together = offers.withColumn("n", F.lit(0)).unionByName(histogram, allowMissingColumns=True)
+    return (
+        histograms.accumulate(together, ["centre"], "price", "n")
+        .withColumn("n_cheaper", F.coalesce(F.sum("n").over(below), F.lit(0)))
+        .withColumn("median_price", F.when(n_comparables > 0, median))
+        .where(F.col("n") == 0)
+        .select(*offers.columns, n_comparables.alias("n_comparables"), "n_cheaper", "median_price")
+    )

@@ -107,6 +107,7 @@ def test_a_running_leaderboard_is_current_after_each_batch(spark, tmp_path):
             assert_same_rows(job.result(), [(None, 1, *leader)])
     finally:
         query.stop()
+    assert any(tmp_path.glob("checkpoint/state/**/*.changelog")), "state is not in RocksDB"
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
