@@ -15,9 +15,10 @@ from lodgelens.operators.joins import lookup_join, tiled_join
 from lodgelens.operators.proximity import CENTRE, POSITION, radius_join
 from lodgelens.runtime.scratch import materialize
 
-# A cube is a crowd if it has more points than this, and several for each different value.
-CROWDED_ABOVE = 500
-_POINTS_PER_VALUE = 4
+# A cube is a crowd if it has more points than this, and many for each different value. Below
+# that, pairing its points is cheaper than the extra steps.
+CROWDED_ABOVE = 2000
+_POINTS_PER_VALUE = 8
 _SHRINK = 4
 _SMALLEST_CUBE_KM = 1e-6
 
@@ -64,13 +65,12 @@ def radius_histogram(
         histograms = members.groupBy("crowd", value).agg(F.sum("n").alias("n"))
         covering = touched.where("covered").select("crowd", "centre")
         covered = tiled_join(covering, histograms, ["crowd"])
+        single = within(around, loose, on, radius_km).select("centre", value, "n")
+        here = single.union(covered.select("centre", value, "n"))
         cut = touched.where(~F.col("covered")).drop("covered")
-        return (
-            within(around, loose, on, radius_km)
-            .select("centre", value, "n")
-            .union(covered.select("centre", value, "n"))
-            .union(contributions(cut, members, ["crowd"], cube_km / _SHRINK))
-        )
+        if cut.isEmpty():
+            return here
+        return here.union(contributions(cut, members, ["crowd"], cube_km / _SHRINK))
 
     found = contributions(centres, points, keys, radius_km)
     return found.groupBy("centre", value).agg(F.sum("n").alias("n"))
