@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lodgelens.operators.joins import lookup_join
-from lodgelens.runtime.scratch import materialize
+from lodgelens.runtime.scratch import materialize, release
 from lodgelens.runtime.sizing import broadcast_if_small
 
 # A task merges at most this many edges at a time, which bounds its memory.
@@ -36,18 +36,22 @@ def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUN
     for seed in count():
         leaders = materialize(_leaders(remaining, seed, edges_per_chunk))
         passes.append(leaders)
-        contracted = _follow(_follow(remaining, "a", leaders), "b", leaders)
+        superseded = remaining
+        contracted = _follow(_follow(superseded, "a", leaders), "b", leaders)
         remaining = materialize(
             contracted.where(F.col("a") != F.col("b"))
             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
             .distinct()
         )
+        release(superseded)
         if remaining.isEmpty():
             break
+    release(remaining)
 
     final = passes.pop()
     for leaders in reversed(passes):
-        final = materialize(_follow(leaders, "leader", final))
+        superseded, final = final, materialize(_follow(leaders, "leader", final))
+        release(superseded, leaders)
     lowest = final.groupBy("leader").agg(F.min("node").alias("component"))
     return lookup_join(final, lowest, ["leader"]).select("node", "component")
 
@@ -79,7 +83,7 @@ def bipartite_pagerank(
     sender, receiver = (side, other) if iterations % 2 == 0 else (other, side)
 
     # Values are kept multiplied by the number of nodes until the end.
-    values = nodes[sender].withColumn("value", F.lit(1.0))
+    values = saved = nodes[sender].withColumn("value", F.lit(1.0))
     parts = F.explode(F.sequence(F.lit(0), n_parts - 1)).alias("part")
     share = (F.col("value") / F.col("degree")).alias("share")
     new_value = (1 - damping + damping * F.sum("share")).alias("value")
@@ -93,6 +97,8 @@ def bipartite_pagerank(
         )
         if step % _STEPS_BETWEEN_CHECKPOINTS == 0:
             values = materialize(values)
+            release(saved)
+            saved = values
         sender, receiver = receiver, sender
 
     n_nodes = nodes[side].union(nodes[other]).agg(F.count("*")).scalar()

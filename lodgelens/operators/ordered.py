@@ -88,6 +88,17 @@ class OrderedGroups:
             result=F.coalesce(F.lead(values).over(self._within_slice()), "_carry"),
         )
 
+    def with_latest(self, name: str, value: Column) -> Self:
+        """Add the last ``value`` that is not null, up to and including each row."""
+        earlier_slices = self._across_slices().rowsBetween(Window.unboundedPreceding, -1)
+        so_far = self._within_slice().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return self._with_carried(
+            name,
+            summary=F.max_by(value, F.when(value.isNotNull(), F.col("_place"))),
+            carry=F.last("_summary", ignorenulls=True).over(earlier_slices),
+            result=F.coalesce(F.last(value, ignorenulls=True).over(so_far), "_carry"),
+        )
+
     def _within_slice(self) -> WindowSpec:
         return Window.partitionBy(*self._keys, "_slice").orderBy("_place")
 

@@ -5,6 +5,8 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from pathlib import Path
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,13 +14,14 @@ from lodgelens.runtime.folders import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 class _OwnFolder(Folder):
-    """A new, uniquely named folder in the shared one: the only kind that is ever removed."""
+    """A folder under a new, unique name: the only kind that is ever removed."""
 
-    def __init__(self, spark: SparkSession):
-        super().__init__(spark, f"{shared_folder(spark)}/lodgelens-{uuid.uuid4().hex}")
-        self.create()
+    def __init__(self, spark: SparkSession, parent: Folder | str, purpose: str):
+        super().__init__(spark, f"{parent}/{purpose}-{uuid.uuid4().hex}")
 
     def remove(self) -> None:
         self._file_system.delete(self._path, True)
@@ -29,6 +32,7 @@ class _OwnFolder(Folder):
 
 _application_folders: dict[str, _OwnFolder] = {}
 _scope_folder: ContextVar[_OwnFolder | None] = ContextVar("scope_folder", default=None)
+_table_folders: WeakKeyDictionary[DataFrame, _OwnFolder] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -39,14 +43,12 @@ def shared_folder(spark: SparkSession) -> str:
         return configured
     if context.master.partition("[")[0] != "local":
         raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="lodgelens-"))
-    return context.getCheckpointDir()
+    return Path(tempfile.gettempdir()).as_uri()
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """An unused path. What is written there lasts until its ``scratch_scope`` or Spark ends."""
-    parent = _scope_folder.get() or _application_folder(spark)
-    return f"{parent}/{purpose}-{uuid.uuid4().hex[:12]}"
+    return str(_scratch_folder(spark, purpose))
 
 
 @contextmanager
@@ -55,8 +57,8 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
     DataFrames built inside the block cannot be read after it.
     """
-    folder = _OwnFolder(spark)
-    token = _scope_folder.set(folder)
+    folder = _OwnFolder(spark, shared_folder(spark), "lodgelens")
+    token = _scope_folder.set(folder.create())
     try:
         yield
     finally:
@@ -68,17 +70,47 @@ def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFram
     """Compute ``rows`` once into a scratch Parquet table and return a scan of that table.
 
     Like a checkpoint this cuts the lineage. Unlike one it has a measured size, which is what
-    decides on broadcasts, and later scans prune its columns.
+    decides on broadcasts, and later scans prune its columns. The shuffle files that it took to
+    compute the table are freed at once, since nothing can need them again.
     """
-    path = scratch_path(rows.sparkSession, "table")
-    rows.write.parquet(path)
-    return (reader or rows.sparkSession).read.schema(rows.schema).parquet(path)
+    spark = rows.sparkSession
+    folder = _scratch_folder(spark, "table")
+    with _setting(spark, _SHUFFLE_CLEANUP_SETTING, "true"):
+        rows.write.parquet(str(folder))
+    table = (reader or spark).read.schema(rows.schema).parquet(str(folder))
+    _table_folders[table] = folder
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Free tables that ``materialize`` returned, once nothing will read them any more.
+
+    Any other DataFrame is left alone.
+    """
+    for table in tables:
+        if (folder := _table_folders.pop(table, None)) is not None:
+            folder.remove()
+
+
+@contextmanager
+def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
+def _scratch_folder(spark: SparkSession, purpose: str) -> _OwnFolder:
+    return _OwnFolder(spark, _scope_folder.get() or _application_folder(spark), purpose)
 
 
 def _application_folder(spark: SparkSession) -> _OwnFolder:
     application = spark.sparkContext.applicationId
     if application not in _application_folders:
-        folder = _OwnFolder(spark)
+        folder = _OwnFolder(spark, shared_folder(spark), "lodgelens")
+        folder.create()
         folder.remove_at_exit()
         _application_folders[application] = folder
     return _application_folders[application]
