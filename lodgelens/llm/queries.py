@@ -9,12 +9,33 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lodgelens.llm.domains import DomainClassifier
+from lodgelens.llm.html_extraction import extract_main_text
+from lodgelens.llm.jaccard_join import JaccardJoin
+from lodgelens.llm.language_id import TextModel, identify_languages
 from lodgelens.llm.line_dedup import drop_repeated_lines
+from lodgelens.llm.mixing import Mixture
 from lodgelens.llm.packing import pack_documents
+from lodgelens.llm.search import SearchIndex
 from lodgelens.llm.tokenization import Vocabulary
 from lodgelens.llm.toxicity import ToxicityModel
 from lodgelens.runtime.sizing import use_all_cores
 
+# The share of the training tokens that each language is to have.
+LANGUAGE_WEIGHTS = {"en": 0.52, "de": 0.18, "fr": 0.18, "es": 0.12}
+
+
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article on each page, without its host's template and other furniture."""
+    extracted = extract_main_text(read_table(spark, data_dir, "pages"))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of each page, with a text model learned from the documents."""
+    model = TextModel.fit(read_table(spark, data_dir, "documents"))
+    return identify_languages(read_table(spark, data_dir, "pages"), model).drop("posteriors")
+
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many lines each document has and loses to earlier ones, and a digest of the rest."""
@@ -43,6 +64,27 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best documents by BM25 for the whole text of each whose id is divisible by 20."""
+    documents = read_table(spark, data_dir, "documents")
+    asked = documents.where(F.col("doc_id") % 20 == 0)
+    return SearchIndex.build(documents).search(asked.select(F.col("doc_id").alias("query_id"), "text"))
+
+
+def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies: three-word shingles, with a similarity of 0.9."""
+    documents = read_table(spark, data_dir, "documents")
+    return JaccardJoin(documents, width=3, threshold=0.9).components()
+
+
+def mixing_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often to use each document, for as many tokens as now but in the ``LANGUAGE_WEIGHTS``."""
+    documents = read_table(spark, data_dir, "documents")
+    mixture = Mixture.fit(documents, domain_classifier(spark, data_dir), LANGUAGE_WEIGHTS)
+    shares = [F.col("posteriors")[domain].alias(f"p_{domain}") for domain in mixture.domains]
+    return mixture.plan().select("doc_id", "n_tokens", *shares, "rate", "copies")
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
@@ -52,6 +94,14 @@ def toxicity_model(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
     return ToxicityModel.fit(documents, labels.where(~_is_held_out()))
 
 
+def domain_classifier(spark: SparkSession, data_dir: str) -> DomainClassifier:
+    """A classifier whose domains are languages, learned from the documents that ``labels`` covers."""
+    documents = read_table(spark, data_dir, "documents")
+    domains = documents.select("doc_id", F.col("lang").alias("domain"))
+    labelled = domains.join(read_table(spark, data_dir, "labels"), "doc_id", "left_semi")
+    return DomainClassifier.fit(documents, labelled)
+
+
 def packing_plan(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Pack with the word-level vocabulary, and give each piece's place and a checksum of its ids."""
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")

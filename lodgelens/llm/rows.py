@@ -47,7 +47,8 @@ def unwrap(wrapped: DataFrame, **results: Column) -> DataFrame:
     """The columns of the struct ``doc``, then ``results``, which replace any of the same name."""
     fields = wrapped.schema["doc"].dataType.names
     own = [F.col("doc")[name].alias(name) for name in fields if name.lower() not in results]
-    return wrapped.select(*own, *(column.alias(name) for name, column in results.items()))
+    computed = wrapped.select("doc", *(column.alias(name) for name, column in results.items()))
+    return computed.select(*own, *results)
 
 
 def uniform(*values: Column | str) -> Column:

@@ -24,11 +24,11 @@ from lodgelens.llm.char_ngrams import PART_BYTES, distinct_ngrams
 from lodgelens.llm.rows import labelled_texts, or_empty
 from lodgelens.runtime.scratch import materialize, release
 
-ORDERS = (3, 4, 5, 6, 7)
+ORDERS = (4, 5, 6, 7, 8)
 BUCKET_BITS = 22
 
-# The G statistic that an n-gram unrelated to the label exceeds once in a thousand.
-_LEAST_EVIDENCE = 10.83
+# The G statistic that an n-gram unrelated to the label exceeds once in ten thousand.
+_LEAST_EVIDENCE = 15.14
 
 # The fit makes many quick passes over its examples, which few tasks do fastest.
 _EXAMPLES_PER_TASK = 10_000
@@ -49,13 +49,14 @@ class ToxicityModel:
         labels: DataFrame,
         max_examples: int = 50_000,
         max_features: int = 8192,
-        penalty: float = 1.0,
+        penalty: float = 2.0,
     ) -> Self:
         """Learn from the ``text`` of the ``docs`` whose ``doc_id`` has a 0 or 1 in ``labels.toxic``.
 
         At most ``max_examples`` labelled ids are used, chosen by hash. Of the n-grams that differ
         significantly between the classes, the ``max_features`` clearest are kept. ``penalty`` is
-        the elastic-net strength, in units of one example's loss.
+        the ridge strength, in units of one example's loss. A toxic example weighs the square root
+        of the number of clean ones to each toxic one.
 
         Null labels are skipped, and an id labelled both ways is toxic. Without examples of both
         classes, or without a telling n-gram, every text scores the smoothed share of toxic ones.
@@ -68,13 +69,14 @@ class ToxicityModel:
 
         buckets, ratios = _log_count_ratios(examples, n_clean, n_toxic, max_features)
         if len(buckets):
+            weight = F.when(F.col("label") == 1, (n_clean / n_toxic) ** 0.5).otherwise(1.0)
+            features = _features(examples, buckets, ratios, n_clean + n_toxic)
             regression = LogisticRegression(
                 regParam=penalty / (n_clean + n_toxic),
-                elasticNetParam=0.5,
+                weightCol="weight",
                 standardization=False,
-                maxIter=50,
-                tol=1e-4,
-            ).fit(_features(examples, buckets, ratios, n_clean + n_toxic))
+                maxIter=60,
+            ).fit(features.withColumn("weight", weight))
             model = cls(buckets, regression.coefficients.toArray() * ratios, regression.intercept)
         else:
             model = cls(buckets, ratios, float(np.log((n_toxic + 0.5) / (n_clean + 1))))
