@@ -57,12 +57,16 @@ _DESCRIPTION = re.compile(r"\S*\b(?:category|has|no|tag|with)[-_]\S*")
 
 @dataclass(slots=True, eq=False)
 class Element:
-    """A block element. Its ``token`` is a hash of its path: the tags and classes down to it."""
+    """A block element. Its ``token`` is a hash of its path: the tags and labels down to it.
+
+    A label is the element's first class, or else its id.
+    """
 
     name: str
     token: int
     holder: "Element | None"
     is_furniture: bool
+    has_label: bool = False
 
 
 @dataclass(slots=True, eq=False)
@@ -132,7 +136,8 @@ class _Reader:
                 _, element, hides = self._stack[-1]
             # Whatever a page wraps around its main element is layout.
             is_furniture = name != "main" and (is_furniture or hides or element.is_furniture)
-            element = Element(name, _token(label, element), element, is_furniture)
+            token = _token(f"\n{name} {label}", element)
+            element = Element(name, token, element, is_furniture, bool(label))
             self.items.append(element)
         self._stack.append((name, element, name not in _BLOCKS and (hides or is_furniture)))
         self._n_open[name] += 1
@@ -147,16 +152,16 @@ class _Reader:
 
 
 def _describe(name: str, attributes: str) -> tuple[str, bool]:
-    """An element's step in a path, and whether its markup declares it furniture or hides it."""
+    """An element's label, and whether its markup declares it furniture or hides it."""
     if not attributes:
-        return f"\n{name}", name in _FURNITURE
+        return "", name in _FURNITURE
     found = {key: "".join(value) for key, *value in _ATTRIBUTE.findall(attributes.lower())}
     names = _DESCRIPTION.sub("", " ".join(found.get(key, "") for key in ("class", "id", "role")))
     is_hidden = "hidden" in found or "display:none" in found.get("style", "").replace(" ", "")
     is_named = not _FURNITURE_WORDS.isdisjoint(re.findall("[a-z]+", names))
-    # Further classes and long numbers often differ from page to page.
-    first_class = re.sub(r"\d{3,}|[-_]\d+", "", "".join(found.get("class", "").split()[:1]))
-    return f"\n{name} {first_class}".rstrip(), name in _FURNITURE or is_hidden or is_named
+    # Further classes and serial numbers often differ from page to page.
+    label = "".join(f"{found.get('class', '')} {found.get('id', '')}".split()[:1])
+    return re.sub(r"[-_]\d+|\d{5,}", "#", label), name in _FURNITURE or is_hidden or is_named
 
 
 def _token(content: str, holder: Element) -> int:

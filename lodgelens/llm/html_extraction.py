@@ -56,7 +56,7 @@ def deduce_templates(pages: DataFrame, min_pages: int = 4, min_share: float = 0.
 
     A class is frequent if it is on ``min_pages`` pages and on ``min_share`` of the host's. So a
     template has at most ``1 / min_share`` times the tokens of a mean page, however large the host.
-    A vector is held as a sum of hashes, which tasks add up apart: no host's pages are ever gathered.
+    A vector is held as a sum of hashes, which tasks add up apart: a host's pages never meet.
     """
     named = pages.where(host_of(F.col("url")) != "")
     rows = named.select(_host(), F.xxhash64("url", "html").alias("page"), or_empty("html"))

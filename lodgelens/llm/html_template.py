@@ -1,4 +1,4 @@
-"""One host's template, nested from its equivalence classes, and the main text of a page under it."""
+"""One host's template, nested from its equivalence classes, and a page's main text under it."""
 
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator, Mapping, Sequence
@@ -14,6 +14,9 @@ _MARKED_BONUS = 4
 _MOST_LINKED = 0.8
 _LEAST_VARIETY = 0.1
 
+# Without a label, these are part of the article whatever they hold.
+_PROSE = frozenset("h1 h2 h3 h4 h5 h6 p pre th".split())
+
 
 @dataclass(slots=True)
 class Node:
@@ -61,37 +64,25 @@ class Template:
         for node in nodes.values():
             if node.n_chars:
                 slots[_container(node, nodes)].append(node)
-        candidates = [e for e in page if isinstance(e, Element) and e.token in slots]
-        if not candidates:
+        main = _main_container(page, nodes, slots)
+        if main is None:
             return ""
-        marked = _inside(page, lambda element: element.name in ("article", "main"))
-
-        def weight(element: Element) -> float:
-            own = slots[element.token]
-            is_marked = element in marked or any(node.name == "h1" for node in own)
-            content = sum(node.content for node in own) / nodes[element.token].n_occurrences
-            return content * (_MARKED_BONUS if is_marked else 1)
 
-        main = max({element.token: element for element in candidates}.values(), key=weight)
-        n_chars = sum(node.n_chars for node in slots[main.token])
-        variety = sum(node.n_distinct_chars for node in slots[main.token]) / n_chars
+        n_chars = sum(node.n_chars for node in slots[main])
+        variety = sum(node.n_distinct_chars for node in slots[main]) / n_chars
         # Where most of the main text is the same everywhere, the host has only copies of one page.
-        has_content = 2 * sum(self._fixed_chars[n.token] for n in slots[main.token]) < n_chars
+        has_content = 2 * sum(self._fixed_chars[node.token] for node in slots[main]) < n_chars
         fixed = self._fixed_tokens(page) if has_content else set()
-        side_slots = {
-            node.token
-            for container, held in slots.items()
-            for node in held
-            if node.name not in ("p", "h1", "h2", "h3")
-            and node.n_linked > _MOST_LINKED * node.n_chars
-            or container != main.token
-            and node.n_distinct_chars < _LEAST_VARIETY * variety * node.n_chars
-        }
-        return "\n".join(
-            block.text
-            for block in _article_blocks(page, [e for e in candidates if e.token == main.token])
-            if block.token not in fixed and block.holder.token not in side_slots
-        )
+
+        def is_content(block: Block) -> bool:
+            holder, slot = block.holder, nodes[block.holder.token]
+            is_prose = holder.name in _PROSE and not holder.has_label
+            is_menu = slot.n_linked > _MOST_LINKED * slot.n_chars and block.n_linked
+            is_stock = slot.n_distinct_chars < _LEAST_VARIETY * variety * slot.n_chars
+            return block.token not in fixed and (is_prose or not (is_menu or is_stock))
+
+        rest = [item for item in page if isinstance(item, Element) or is_content(item)]
+        return "\n".join(block.text for block in _article_blocks(rest, _main_elements(rest, main)))
 
     def _fixed_tokens(self, page: Sequence[Element | Block]) -> set[int]:
         """The tokens of the classes that are ordered on this page: whole, once or repeatedly."""
@@ -135,6 +126,38 @@ def _container(slot: Node, nodes: Mapping[int, Node]) -> int:
     return next(token for token in above if nodes[token].name not in TEXT_LEVEL)
 
 
+def _main_container(
+    page: Sequence[Element | Block], nodes: Mapping[int, Node], slots: Mapping[int, list[Node]]
+) -> int | None:
+    """The token of the page's element whose slots hold the most content, on average."""
+    marked = _inside(page, lambda element: element.name in ("article", "main"))
+    present = {e.token: e for e in page if isinstance(e, Element) and e.token in slots}
+
+    def weight(token: int) -> float:
+        is_marked = present[token] in marked or any(node.name == "h1" for node in slots[token])
+        content = sum(node.content for node in slots[token]) / nodes[token].n_occurrences
+        return content * (_MARKED_BONUS if is_marked else 1)
+
+    return max(present, key=weight, default=None)
+
+
+def _main_elements(page: Sequence[Element | Block], token: int) -> list[Element]:
+    """The elements with that token. If it does not tell their roles apart, the fullest of them."""
+    elements = [item for item in page if isinstance(item, Element) and item.token == token]
+    name = elements[0].name
+    if len(elements) == 1 or name == "section" or (elements[0].has_label and name != "article"):
+        return elements
+    tops = _inside(page, lambda element: element.token == token)
+    content, headed = Counter(), set()
+    for block in page:
+        if isinstance(block, Block) and block.holder in tops and not block.holder.is_furniture:
+            if block.holder.name == "h1":
+                headed.add(tops[block.holder])
+            else:
+                content[tops[block.holder]] += len(block.text) - block.n_linked
+    return [max(elements, key=lambda e: content[e] * (_MARKED_BONUS**2 if e in headed else 1))]
+
+
 def _inside(
     page: Sequence[Element | Block], is_top: Callable[[Element], bool]
 ) -> dict[Element, Element]:

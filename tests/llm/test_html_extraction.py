@@ -39,14 +39,32 @@ def unmarked_page(random, lines):
 @pytest.mark.parametrize(
     ("html", "text"),
     [
-        ("<p> a \n\t<b>b</b>c &amp;lt; &#233;&#x1F33F; &nosuch; 1 < 2", "a bc &lt; é\U0001f33f &nosuch; 1 < 2"),
+        (
+            "<p> a \n\t<b>b</b>c &amp;lt; &#233;&#x1F33F; &nosuch; 1 < 2",
+            "a bc &lt; é\U0001f33f &nosuch; 1 < 2",
+        ),
         ("<P><b>a<br><p>b</i></P><ul><li>c<li>d</ul>", "a\nb\nc\nd"),
-        ('<title>t</title><script>"</p><p>x"</SCRIPT><p title="a>b">c<!-- <p>d --></p><style>e', "c"),
+        (
+            '<title>t</title><script>"</p><p>x"</SCRIPT><p title="a>b">c<!-- <p>d --></p><style>e',
+            "c",
+        ),
         ("<p>a<span class='x ad'>b</span><button>c</button><i hidden>d</i><svg/>e", "ae"),
-        ("<header><h1>Site</h1></header><article><header><h1>T</h1>by</header><p>a</article>", "T\na"),
-        ("<h1>T</h1><div><p>long text</p></div><div id=comments><p>much longer reply", "T\nlong text"),
-        ("<form><div class=has-sidebar><main><p>a</p><aside>bbb</aside></main>ccc</div></form>", "a"),
-        ("<article><p>a</p><section><p>long</p></section><table><tr><td>c<td>d</table>", "a\nlong\nc\nd"),
+        (
+            "<header><h1>Site</h1></header><article><header><h1>T</h1>by</header><p>a</article>",
+            "T\na",
+        ),
+        (
+            "<h1>T</h1><div><p>long text</p></div><div id=comments><p>much longer reply",
+            "T\nlong text",
+        ),
+        (
+            "<form><div class=has-sidebar><main><p>a</p><aside>bbb</aside></main>ccc</div></form>",
+            "a",
+        ),
+        (
+            "<article><p>a</p><section><p>long</p></section><table><tr><td>c<td>d</table>",
+            "a\nlong\nc\nd",
+        ),
         ("<div><div>a</div><div>b</div></div><nav>ccc</nav>", "a\nb"),
         ("<article><p><a href=x>all a link</a></p></article>", "all a link"),
         ("bare text", "bare text"),
@@ -57,10 +75,11 @@ def test_a_page_without_a_template(html, text):
     assert alone(html) == text
 
 
-PIECES = "< > </ <p> </p> <div> </div> <a> <li> <td> <nav> <main> <h1> <script> <!-- = \" & x".split()
+TAGS = "<p> </p> <div> </div> <a> <li> <td> <nav> <main> <h1> <script> <!--".split()
+PIECES = [*TAGS, *'<>/="&x \n', "&#0;", "&#xD800;"]
 
 
-@given(strategies.lists(strategies.sampled_from([*PIECES, " ", "\n", "&#0;", "&#xD800;"])).map("".join))
+@given(strategies.lists(strategies.sampled_from(PIECES)).map("".join))
 @settings(deadline=None, max_examples=500, database=None)
 def test_any_markup_gives_trimmed_lines(html):
     assert all(line and line == " ".join(line.split()) for line in alone(html).splitlines())
@@ -71,7 +90,7 @@ def test_a_deduced_template_leaves_just_the_article(spark_at_scale):
     articles = [[prose(random, 30) for _ in range(random.randint(0, 5))] for _ in range(60)]
     # A line that many articles share, and an article published many times, are still content.
     articles += [[prose(random, 30), "A much quoted line"] for _ in range(30)] + [articles[1]] * 40
-    rows = [("http://a.example/", unmarked_page(random, lines), "\n".join(lines)) for lines in articles]
+    rows = [("a.example", unmarked_page(random, lines), "\n".join(lines)) for lines in articles]
     pages = frame(spark_at_scale, rows, "url string, html string")
     assert_same_rows(extract_main_text(pages), rows)
     assert all(alone(html) != text for _, html, text in rows)
@@ -81,6 +100,24 @@ def test_a_deduced_template_leaves_just_the_article(spark_at_scale):
     assert_same_rows(extract_main_text(table, deduce_templates(pages)), later)
 
 
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<div>{menu}</div><div><h1>{title}</h1><p>{text}</div><div><p>{reply}</div><div>Legal",
+        "<table><tr><td>{menu}<td><h1>{title}</h1>{text}<td>{reply}<tr><td>Legal</table>",
+        "<div id=a><h1>Site</h1>{menu}</div><h1>{title}</h1><div id=b>{text}</div><div>{reply}",
+        "<article><h1>{title}</h1><p class=n>Offer {n}<p>{text}</article><article><p>{reply}",
+    ],
+)
+def test_layouts_whose_parts_look_alike(spark, layout):
+    random, rows = Random(2), []
+    for n in range(60):
+        title, text, menu = prose(random, 4), prose(random, 10 + n), f"<a>{prose(random, 30)}</a>"
+        html = layout.format(title=title, text=text, menu=menu, reply=prose(random, 20), n=n % 2)
+        rows.append(("a.example", html, f"{title}\n{text}"))
+    assert_same_rows(extract_main_text(frame(spark, rows, "url string, html string")), rows)
+
+
 def test_the_query_returns_each_whole_article(spark, data_dir):
     expected = []
     for page in queries.read_table(spark, data_dir, "pages").collect():
@@ -99,5 +136,6 @@ def test_odd_pages_and_empty_tables(spark):
     rows += [("copies.example", "<h1>T</h1><p>a<p>b", "T\na\nb")] * 6
     pages = frame(spark, rows, "url string, html string")
     pages = pages.selectExpr("*", "1 AS host", "2 AS classes", "3 AS text")
-    assert_same_rows(extract_main_text(pages), [(url, html, 1, 2, text) for url, html, text in rows])
+    expected = [(url, html, 1, 2, text) for url, html, text in rows]
+    assert_same_rows(extract_main_text(pages), expected)
     assert extract_main_text(pages.limit(0)).isEmpty()
