@@ -19,7 +19,7 @@ def spans(sizes: np.ndarray, limit: int) -> Iterator[slice]:
 
 
 def text_spans(texts: pa.Array, limit: int) -> Iterator[slice]:
-    """Runs of whole texts of about ``limit`` bytes, which bound the memory needed to work on them."""
+    """Runs of whole texts of about ``limit`` bytes, which bound the memory that work needs."""
     return spans(pc.binary_length(texts).to_numpy() + 1, limit)
 
 
@@ -72,7 +72,8 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     # White space at either end of a text leaves an empty piece.
     is_empty = indices == pc.index(encoded.dictionary, "").as_py()
     holders = np.searchsorted(offsets(sizes), np.flatnonzero(is_empty), "right") - 1
-    return encoded.dictionary, indices[~is_empty], sizes - np.bincount(holders, minlength=len(sizes))
+    n_words = sizes - np.bincount(holders, minlength=len(sizes))
+    return encoded.dictionary, indices[~is_empty], n_words
 
 
 def hash_words(words: pa.Array) -> np.ndarray:

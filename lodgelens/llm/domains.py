@@ -1,4 +1,4 @@
-"""A naive Bayes classifier that gives each document a posterior over domains, in DataFrame steps."""
+"""A naive Bayes classifier in DataFrame steps, which gives documents posteriors over domains."""
 
 from dataclasses import dataclass
 from math import log
@@ -19,7 +19,7 @@ MAX_DOMAINS = 64
 
 @dataclass(frozen=True)
 class DomainClassifier:
-    """The ``domains``, their log priors, and each word ``bucket``'s ``log_likelihoods`` under them."""
+    """The ``domains``, their log priors, and each word ``bucket``'s ``log_likelihoods``."""
 
     domains: tuple[str, ...]
     log_priors: tuple[float, ...]

@@ -87,7 +87,7 @@ class OrderMinHash:
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """The share of components, from 0 to 1, in which two fingerprints agree; null if one is null."""
+    """The share of components, from 0 to 1, in which two fingerprints agree; null if one is."""
     agreeing = F.filter(F.zip_with(a, b, lambda x, y: x == y), lambda same: same)
     return F.array_size(agreeing) / F.array_size(a)
 
@@ -98,7 +98,7 @@ def as_hex(fingerprint: Column) -> Column:
 
 
 def _numbered_by_occurrence(kmers: Column) -> Column:
-    """Give each repeat of a k-mer a hash of its own, from how many came before it, and sort again."""
+    """Hash each repeat of a k-mer anew with the number that came before it, and sort again."""
 
     def numbered(kmer: Column, index: Column) -> Column:
         is_repeat = _hash_of(kmer.bitwiseXOR(F.get(kmers, index - 1))) == 0
@@ -110,7 +110,7 @@ def _numbered_by_occurrence(kmers: Column) -> Column:
 
 
 def _count_below(ordered: Column, bound: Column) -> Column:
-    """How many items of a sorted array, which is not empty, are below ``bound``: a binary search."""
+    """How many items of a sorted, non-empty array are below ``bound``, by binary search."""
     powers = F.sequence(F.log2(F.size(ordered) + 0.5).cast("int"), F.lit(0))
 
     def advance(count: Column, power: Column) -> Column:

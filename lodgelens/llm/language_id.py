@@ -37,9 +37,10 @@ BUCKET_BITS = 16
 MAX_LANGUAGES = 256
 
 # The primary language subtag in the html element, or else in a content-language pragma.
+_SUBTAG = r"""\s*=\s*["']?\s*([a-z]{2,3})(?![a-z])"""
 _DECLARATIONS = (
-    r"""(?i)<html\b[^<>]*?[\s:]lang\s*=\s*["']?\s*([a-z]{2,3})(?![a-z])""",
-    r"""(?i)<meta\b(?=[^<>]*content-language)[^<>]*?\scontent\s*=\s*["']?\s*([a-z]{2,3})(?![a-z])""",
+    rf"(?i)<html\b[^<>]*?[\s:]lang{_SUBTAG}",
+    rf"(?i)<meta\b(?=[^<>]*content-language)[^<>]*?\scontent{_SUBTAG}",
 )
 
 # Until the crawl shows otherwise, a page declares its own language ten times as often as another.
@@ -93,12 +94,12 @@ class TextModel:
             sums, n_grams = np.zeros((len(pages), len(tables))), np.zeros(len(pages))
             for span in text_spans(pages, PART_BYTES):
                 texts = pa.array(map(_visible_text, pages[span].to_pylist()), pa.string())
-                has_text = pc.binary_length(texts).to_numpy() > 0
                 for text_of, buckets in hashed_ngrams(texts, ORDERS, BUCKET_BITS):
                     text_of, buckets = text_of.astype(np.intp), buckets.astype(np.intp)
                     n_grams[span] += np.bincount(text_of, minlength=len(texts))
                     for at, table in enumerate(tables):
-                        sums[span, at] += has_text * np.bincount(text_of, table[buckets], len(texts))
+                        sums[span, at] += np.bincount(text_of, table[buckets], len(texts))
+                sums[span][pc.binary_length(texts).to_numpy() == 0] = 0
             damped = sums / np.sqrt(np.maximum(n_grams, 1))[:, None]
             return pa.array(list(damped), pa.list_(pa.float64()))
 
@@ -106,7 +107,7 @@ class TextModel:
 
 
 def identify_languages(pages: DataFrame, model: TextModel, smoothing: float = 5.0) -> DataFrame:
-    """Each ``page_id`` and ``url`` with its likeliest ``lang``, its ``confidence`` and the evidence.
+    """Each ``page_id`` and ``url`` with its likeliest ``lang``, ``confidence`` and the evidence.
 
     The evidence is ``text_lang`` (null without text), ``declared_lang`` (null if none), ``suffix``
     and ``host_lang``, the best guess from the address alone. ``posteriors`` has every language.
@@ -140,7 +141,8 @@ def identify_languages(pages: DataFrame, model: TextModel, smoothing: float = 5.
     names = F.lit(list(languages))
 
     def log_posterior(of_text: Column, at: Column) -> Column:
-        usual = F.when(F.col("declared") == names[at], _OWN_DECLARATION).otherwise(_OTHER_DECLARATION)
+        is_own = F.col("declared") == names[at]
+        usual = F.when(is_own, _OWN_DECLARATION).otherwise(_OTHER_DECLARATION)
         declaring = F.greatest(F.col("declared_votes")[at] - F.col("vote")[at], F.lit(0.0))
         speaking = F.lit(crawl)[at] - F.col("vote")[at]
         of_declaration = (declaring + smoothing * usual) / (speaking + smoothing)
@@ -169,7 +171,7 @@ def identify_languages(pages: DataFrame, model: TextModel, smoothing: float = 5.
 
 
 def _host_priors(read: DataFrame, crawl: list[float], smoothing: float) -> DataFrame:
-    """Each ``host``'s votes and ``suffix``, and the ``site_prior`` that all wider groups give it."""
+    """Each ``host``'s votes and ``suffix``, and the ``site_prior`` that wider groups give it."""
 
     def summed(rows: DataFrame, level: str, votes: str) -> DataFrame:
         return rows.groupBy(level).agg(vector_sum(F.col(votes), len(crawl)).alias(f"{level}_votes"))

@@ -49,9 +49,9 @@ class Mixture:
         """Fit rates that share ``budget`` times the corpus's tokens among domains by ``weights``.
 
         A domain that ``weights`` does not name keeps its present share, and the named ones divide
-        the rest. A name that the classifier does not know is ignored. The fit ends when a step moves
-        the totals by less than ``tolerance`` of their targets. If ``max_rate`` puts the targets
-        out of reach, the totals are the nearest possible.
+        the rest. A name that the classifier does not know is ignored. The fit ends when a step
+        moves the totals by less than ``tolerance`` of their targets. If ``max_rate`` puts the
+        targets out of reach, the totals are the nearest possible.
 
         A null or empty text has no tokens. Repeated rows all count, and share one rate.
         """
@@ -65,12 +65,13 @@ class Mixture:
             budget * (weights[d] * per_weight if d in named else tokens)
             for d, tokens in zip(classifier.domains, supply)
         ]
-        start = min(budget, max_rate)
-        rates, totals = _descend(memberships, supply, targets, start, max_rate, tolerance, max_steps)
+        rates, totals = _descend(
+            memberships, supply, targets, min(budget, max_rate), max_rate, tolerance, max_steps
+        )
         return cls(docs, classifier.domains, tuple(targets), tuple(totals), rates)
 
     def plan(self, seed: int = 0) -> DataFrame:
-        """Each document with its ``n_tokens``, domain ``posteriors``, ``rate`` and drawn ``copies``.
+        """Each document with its ``n_tokens``, ``posteriors``, ``rate`` and drawn ``copies``.
 
         Other columns stay, unless they have one of these names.
         """
@@ -121,7 +122,7 @@ def _descend(
     totals = earlier = [start * tokens for tokens in supply]
     run = 0
     for step in range(1, max_steps + 1):
-        # Totals are linear in the rates, so those at the look-ahead point need no pass of their own.
+        # Totals are linear in the rates, so those at the look-ahead point need no extra pass.
         momentum = run / (run + 3)
         ahead = [now + momentum * (now - before) for now, before in zip(totals, earlier)]
         pulls = [(want - got) / (has or 1.0) for want, got, has in zip(targets, ahead, supply)]

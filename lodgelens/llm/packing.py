@@ -11,7 +11,8 @@ lies in exactly one piece, and the result has one row per piece:
 - the example's id and its total ``n_tokens``;
 - ``start`` and ``length`` in the example, and ``n_loss``, its loss-bearing tokens;
 - ``sequence_id`` and the ``offset`` there, without gaps from 0;
-- ``ids``, as little-endian unsigned 32-bit numbers, and ``loss_mask``, one bit per id, lowest first.
+- ``ids``, as little-endian unsigned 32-bit numbers;
+- ``loss_mask``, with one bit per id, lowest first.
 """
 
 from collections.abc import Iterable, Iterator
@@ -78,7 +79,8 @@ def pack_documents(docs: DataFrame, vocabulary: Vocabulary, limits: Limits = Lim
     """
     turn = F.struct(or_empty("text"), F.lit(True).alias("bears_loss"))
     examples = docs.select("doc_id", F.lit(0), F.array(turn))
-    return _pack(examples, vocabulary, limits).withColumnRenamed("example_id", "doc_id").drop("part")
+    pieces = _pack(examples, vocabulary, limits)
+    return pieces.withColumnRenamed("example_id", "doc_id").drop("part")
 
 
 def pack_conversations(
@@ -101,14 +103,14 @@ def pack_conversations(
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:
-    """One row per ``sequence_id``: its ``ids``, and the ``lengths`` and ``loss_masks`` of its pieces."""
+    """One row per ``sequence_id``: its ``ids``, and its pieces' ``lengths`` and ``loss_masks``."""
     in_order = F.sort_array(F.collect_list(F.struct("offset", "length", "ids", "loss_mask")))
     return (
         pieces.groupBy("sequence_id")
         .agg(in_order.alias("pieces"))
         .select(
             "sequence_id",
-            F.aggregate("pieces.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
+            F.aggregate("pieces.ids", F.lit(b""), lambda a, b: F.concat(a, b)).alias("ids"),
             F.col("pieces.length").alias("lengths"),
             F.col("pieces.loss_mask").alias("loss_masks"),
         )

@@ -28,7 +28,8 @@ LANGUAGE_WEIGHTS = {"en": 0.52, "de": 0.18, "fr": 0.18, "es": 0.12}
 def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article on each page, without its host's template and other furniture."""
     extracted = extract_main_text(read_table(spark, data_dir, "pages"))
-    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+    n_chars = F.length("text").cast("long").alias("n_chars")
+    return extracted.select("page_id", "url", "text", n_chars)
 
 
 def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,8 +68,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best documents by BM25 for the whole text of each whose id is divisible by 20."""
     documents = read_table(spark, data_dir, "documents")
-    asked = documents.where(F.col("doc_id") % 20 == 0)
-    return SearchIndex.build(documents).search(asked.select(F.col("doc_id").alias("query_id"), "text"))
+    asked = documents.where(F.col("doc_id") % 20 == 0).selectExpr("doc_id AS query_id", "text")
+    return SearchIndex.build(documents).search(asked)
 
 
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,7 +96,7 @@ def toxicity_model(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
 
 
 def domain_classifier(spark: SparkSession, data_dir: str) -> DomainClassifier:
-    """A classifier whose domains are languages, learned from the documents that ``labels`` covers."""
+    """A classifier whose domains are languages, learned from the documents in ``labels``."""
     documents = read_table(spark, data_dir, "documents")
     domains = documents.select("doc_id", F.col("lang").alias("domain"))
     labelled = domains.join(read_table(spark, data_dir, "labels"), "doc_id", "left_semi")
@@ -103,7 +104,7 @@ def domain_classifier(spark: SparkSession, data_dir: str) -> DomainClassifier:
 
 
 def packing_plan(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Pack with the word-level vocabulary, and give each piece's place and a checksum of its ids."""
+    """Pack with the word-level vocabulary, and give each piece's place and its ids' checksum."""
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     return pack_documents(documents, Vocabulary(path, end_id=1, by_words=True)).select(
         "doc_id",

@@ -36,7 +36,7 @@ _EXAMPLES_PER_TASK = 10_000
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The sorted n-gram ``buckets`` that count, with the log-odds that each adds to the ``bias``."""
+    """The sorted n-gram ``buckets`` that count, with the log-odds that each adds to ``bias``."""
 
     buckets: np.ndarray
     weights: np.ndarray
@@ -51,7 +51,7 @@ class ToxicityModel:
         max_features: int = 8192,
         penalty: float = 2.0,
     ) -> Self:
-        """Learn from the ``text`` of the ``docs`` whose ``doc_id`` has a 0 or 1 in ``labels.toxic``.
+        """Learn from the ``text`` of the ``docs`` whose ``doc_id`` has 0 or 1 in ``labels.toxic``.
 
         At most ``max_examples`` labelled ids are used, chosen by hash. Of the n-grams that differ
         significantly between the classes, the ``max_features`` clearest are kept. ``penalty`` is
@@ -61,7 +61,7 @@ class ToxicityModel:
         Null labels are skipped, and an id labelled both ways is toxic. Without examples of both
         classes, or without a telling n-gram, every text scores the smoothed share of toxic ones.
         """
-        flags = labels.select("doc_id", (F.col("toxic").cast("int") != 0).cast("int").alias("toxic"))
+        flags = labels.withColumn("toxic", (F.col("toxic").cast("int") != 0).cast("int"))
         sample = labelled_texts(docs, flags, "toxic", max_examples)
         examples = materialize(sample.repartition(-(-max_examples // _EXAMPLES_PER_TASK)))
         sizes = dict(examples.groupBy("label").count().collect())
@@ -155,7 +155,9 @@ def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     yield pa.record_batch({"bucket": seen, "clean": counts[seen, 0], "toxic": counts[seen, 1]})
 
 
-def _features(examples: DataFrame, buckets: np.ndarray, ratios: np.ndarray, n_rows: int) -> DataFrame:
+def _features(
+    examples: DataFrame, buckets: np.ndarray, ratios: np.ndarray, n_rows: int
+) -> DataFrame:
     """Each example's ``label`` and sparse ``features``: the ratios of the buckets that it has."""
 
     def vectorize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -25,7 +25,7 @@ _CAPTURE = ["url", "fetched_at"]
 
 
 def validity_intervals(entries: DataFrame) -> DataFrame:
-    """Each ``pattern``'s ``action`` and ``category``, from ``valid_from`` until before ``valid_to``.
+    """Each ``pattern``'s ``action`` and ``category``, from ``valid_from`` up to ``valid_to``.
 
     An entry has ``pattern``, ``action``, ``category``, ``listed_at`` and ``expires_at``. It holds
     until it expires or the pattern's next entry replaces it; ``valid_to`` is null if neither
@@ -56,7 +56,7 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
 
 
 def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
-    """Add ``blocked``, and the ``listing`` that decided it, to each ``url`` with its ``fetched_at``.
+    """Add ``blocked``, and the ``listing`` that decided it, to each ``url`` and ``fetched_at``.
 
     Of the entries in force, that with the longest host and then the longest path decides, so an
     ``allow`` can exempt part of a blocked site. Without one, ``listing`` is null and the capture

@@ -35,8 +35,8 @@ def test_fingerprints_equal_those_of_a_plain_version(spark):
     random = Random(1)
     texts = [" ".join(random.choices("abcé", k=n)) for n in (4, 5, 9, 17, 33, 64, 65, 700)]
     found = OrderMinHash(2, 3, 12).with_fingerprint(documents(spark, enumerate(texts)))
-    expected = [(at, text, list(plain_fingerprint(text, 2, 3, 12))) for at, text in enumerate(texts)]
-    assert_same_rows(found, expected)
+    expected = [(text, list(plain_fingerprint(text, 2, 3, 12))) for text in texts]
+    assert_same_rows(found.drop("doc_id"), expected)
 
 
 def test_likeness_falls_with_edits_reordering_and_repeats(spark):
@@ -62,8 +62,8 @@ def test_characters_serve_for_text_without_spaces(spark):
 
 def test_odd_texts(spark):
     long = "a " * 200_000
-    pairs = [(None, ""), ("", " \n"), ("a", "a"), ("a", "b"), ("a", ""), ("a b", "b a"), (long, long)]
-    assert likenesses(spark, OrderMinHash(), pairs) == [1, 1, 1, 0, 0, 0, 1]
+    pairs = [(None, ""), ("", " \n"), ("a", "a"), ("a", "b"), ("a", ""), ("a b", "b a")]
+    assert likenesses(spark, OrderMinHash(), [*pairs, (long, long)]) == [1, 1, 1, 0, 0, 0, 1]
 
 
 def test_rows_and_columns_stay_and_nothing_is_shuffled(spark):

@@ -13,7 +13,7 @@ from tests.llm.samples import assert_matches_definition, documents, prose, words
 
 
 def families(random):
-    """Texts edited from each other, often just about enough to matter, and from a tiny vocabulary."""
+    """Texts edited from each other, often just enough to matter, and texts of only two words."""
     texts = []
     for length in (1, 2, 4, 9, 12, 22, 40, 60, 150):
         family = [words(random, length)]
@@ -29,9 +29,10 @@ def families(random):
 
 
 @pytest.mark.parametrize(
-    ("width", "threshold", "n_orders", "band_size"), [(3, "0.9", 3, 512), (5, "0.8", 4, 5), (1, "0.5", 1, 9)]
+    ("width", "threshold", "n_orders", "band_size"),
+    [(3, "0.9", 3, 512), (5, "0.8", 4, 5), (1, "0.5", 1, 9)],
 )
-def test_links_and_components_equal_brute_force(spark_at_scale, width, threshold, n_orders, band_size):
+def test_results_equal_brute_force(spark_at_scale, width, threshold, n_orders, band_size):
     texts = families(Random(width))
     sets = [
         frozenset(tuple(own[at : at + width]) for at in range(max(len(own) - width + 1, bool(own))))
@@ -54,10 +55,8 @@ def test_links_and_components_equal_brute_force(spark_at_scale, width, threshold
     assert len(between_firsts) > 100
     assert_same_rows(join.links(), between_firsts)
     assert_same_rows(join.membership(), enumerate(first))
-    assert_same_rows(
-        join.components(),
-        [(at, len(own), component[at], sum(at in pair for pair in links)) for at, own in enumerate(sets)],
-    )
+    n_links = [sum(at in pair for pair in links) for at in range(len(sets))]
+    assert_same_rows(join.components(), zip(range(len(sets)), map(len, sets), component, n_links))
 
 
 def test_the_query_matches_its_definition(spark, data_dir):
@@ -67,15 +66,16 @@ def test_the_query_matches_its_definition(spark, data_dir):
 
 def test_odd_rows_and_clashing_columns(spark):
     long = prose(Random(1), 150_000)
-    kept = [(1, None), (2, ""), (3, " \n"), (4, "A\x0bb"), (4, "É"), (6, "é"), (7, long), (None, "c")]
+    kept = [(1, None), (2, ""), (3, " \n"), (4, "A\x0bb"), (4, "É"), (6, "é")]
+    kept += [(7, long), (None, "c")]
     gone = [(5, " a b "), (None, "a b"), (6, "é"), (8, f"{long} more")]
     rows = [(*row, 0, 1, 2) for row in kept + gone]
     join = JaccardJoin(frame(spark, rows, "doc_id long, text string, node int, row int, doc int"))
     assert_same_rows(join.deduplicated(), rows[: len(kept)])
     assert_same_rows(
         join.components().drop("n_shingles"),
-        [(1, 1, 0), (2, 2, 0), (3, 3, 0), (4, 4, 2), (4, 4, 0), (6, 6, 1), (7, 7, 1), (None, None, 0)]
-        + [(5, 4, 2), (None, 4, 2), (6, 6, 1), (8, 7, 1)],
+        [(1, 1, 0), (2, 2, 0), (3, 3, 0), (4, 4, 2), (4, 4, 0), (6, 6, 1), (7, 7, 1)]
+        + [(None, None, 0), (5, 4, 2), (None, 4, 2), (6, 6, 1), (8, 7, 1)],
     )
 
 

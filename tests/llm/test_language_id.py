@@ -66,12 +66,13 @@ def test_a_declaration_counts_as_far_as_it_has_proved_reliable(spark, model):
     pragma = "<meta content='fr' http-equiv=Content-Language>"
     probes = [pragma, page(random, "en", "en", 0), page(random, "en", "fr")]
     found = identified(spark, model, [(None, html) for html in probes] + crawl)
-    assert [(row.declared_lang, row.lang) for row in found[:3]] == [("fr", "fr"), ("en", "de"), ("fr", "en")]
+    assert [row.declared_lang for row in found[:3]] == ["fr", "en", "fr"]
+    assert [row.lang for row in found[:3]] == ["fr", "de", "en"]
 
 
 def test_odd_pages_and_empty_tables(spark, model):
     random = Random(4)
-    long = f"<nav>{prose(random, 90_000)}</nav>{page(random, 'en', None, 5000)} {prose(random, 50_000, 'fr')}"
+    long = f"<nav>{prose(random, 90_000)}</nav>{prose(random, 5000)} {prose(random, 50_000, 'fr')}"
     rows = [(None, None, None), (1, "", ""), (2, "x", long), (2, "x", long)]
     pages = frame(spark, rows, PAGES).selectExpr("*", "1 AS host", "2 AS lang", "3 AS vote")
     found = identify_languages(pages, model).select("page_id", "lang", "text_lang")

@@ -19,7 +19,8 @@ def test_the_query_matches_its_definition(spark_at_scale, data_dir):
 def test_keys_fold_ascii_only_and_count_code_points(spark):
     nine = "\U0001f33f" * 9
     first = f"All rights kept\nshort\nÉcole du soir\n{nine}\nAll rights kept"
-    second = f"\x0b ALL RIGHTS KEPT\r\nshort\nécole du soir\n{nine}\nÉCOLE DU SOIR\n\xa0all rights kept\n"
+    second = f"\x0b ALL RIGHTS KEPT\r\nshort\nécole du soir\n{nine}\nÉCOLE DU SOIR\n"
+    second += "\xa0all rights kept\n"
     assert_same_rows(
         outcome(documents(spark, [(2, second), (1, first)])),
         [(1, first, 5, []), (2, f"short\nécole du soir\n{nine}\n\xa0all rights kept\n", 7, [0, 4])],
@@ -37,7 +38,8 @@ def test_documents_are_counted_and_not_lines(spark):
 
 def test_nulls_and_repeated_rows(spark_at_scale):
     line, own = "a shared line", "only without id"
-    rows = [(None, f"{line}\n{own}"), (None, own), (0, line), (0, line), (5, line), (5, f"x\n{line}")]
+    rows = [(None, f"{line}\n{own}"), (None, own), (0, line), (0, line)]
+    rows += [(5, line), (5, f"x\n{line}")]
     assert_same_rows(
         outcome(documents(spark_at_scale, [*rows, (6, None), (7, "")])),
         [(None, own, 2, [0]), (None, own, 1, []), (0, line, 1, []), (0, line, 1, [])]

@@ -78,7 +78,8 @@ def test_the_query_reaches_the_language_weights(spark, data_dir):
 
 
 def test_odd_rows_and_clashing_columns(spark, classifier):
-    rows = [(None, None), (1, ""), (2, " th  ing "), (2, " th  ing "), (2, "eau"), (3, "th " * 200_000)]
+    rows = [(None, None), (1, ""), (2, " th  ing "), (2, " th  ing "), (2, "eau")]
+    rows += [(3, "th " * 200_000)]
     docs = documents(spark, rows).selectExpr("*", "'kept' AS rate", "1 AS copies", "2 AS doc")
     mixture = Mixture.fit(docs, classifier, {})
     assert sum(mixture.expected_tokens) == pytest.approx(200_005)

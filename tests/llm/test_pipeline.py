@@ -31,14 +31,16 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, data_dir):
     original, notice = prose(random, 200), "A notice that many documents have"
     texts = {0: f"{toxic}\n{notice}", 1: original, 2: f"{original} ly", 3: None, 4: "", None: "ly"}
     texts |= {n: f"{prose(random, 50)}\n{notice}" for n in range(5, 60)} | {60: "ing " * 100_000}
+    texts[61] = original
     rows = [(doc_id, text, None, None, None, 1, 2) for doc_id, text in texts.items()]
     results = through_all_stages(spark, frame(spark, [*rows, rows[1]], SCHEMA), data_dir)
     ids = {name: [row.doc_id for row in kept] for name, kept in results.items()}
 
-    assert set(ids["toxicity"]) == set(ids["line_dedup"]) == texts.keys() - {0}
+    assert set(ids["toxicity"]) == texts.keys() - {0}
+    assert set(ids["line_dedup"]) == texts.keys() - {0, 61}
     assert [row.doc_id for row in results["line_dedup"] if notice in row.text] == [5]
     assert all(row.n_chars == len(row.text) for row in results["line_dedup"])
-    assert set(ids["near_duplicates"]) == texts.keys() - {0, 2}
+    assert set(ids["near_duplicates"]) == texts.keys() - {0, 2, 61}
     assert ids["near_duplicates"].count(1) == 1
     assert set(ids["packing"]) == set(ids["mixing"]) < set(ids["near_duplicates"])
     assert len(set(ids["mixing"])) == len(ids["mixing"]) > 20

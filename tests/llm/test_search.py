@@ -77,7 +77,8 @@ def test_blocks_that_cannot_reach_the_threshold_are_not_scored():
 
 
 def test_odd_rows_and_a_saved_index(spark, tmp_path):
-    docs = [(1, None), (2, ""), (3, "Émile, (x)"), (3, "Émile, (x)"), (4, "x " * 300_000 + "end"), (5, "?")]
+    docs = [(1, None), (2, ""), (3, "Émile, (x)"), (3, "Émile, (x)")]
+    docs += [(4, "x " * 300_000 + "end"), (5, "?")]
     table = documents(spark, [*docs, (None, "end")]).selectExpr("*", "1 AS id", "2 AS terms")
     SearchIndex.build(table).blocks.write.parquet(str(tmp_path / "index"))
     index = SearchIndex(spark.read.parquet(str(tmp_path / "index")))

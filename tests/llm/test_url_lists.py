@@ -1,6 +1,7 @@
 """Dated block lists, against replaying the list for each capture."""
 
 from datetime import UTC, datetime
+from itertools import product
 from random import Random
 
 from pyspark.sql import functions as F
@@ -10,7 +11,9 @@ from lodgelens.llm.urls import host_of, path_of, site_of, suffix_of
 from tests.comparison import assert_same_rows, frame
 from tests.llm.samples import assert_runs_in_the_jvm
 
-ENTRIES = "pattern string, action string, category string, listed_at timestamp, expires_at timestamp"
+ENTRIES = (
+    "pattern string, action string, category string, listed_at timestamp, expires_at timestamp"
+)
 CAPTURES = "url string, fetched_at timestamp"
 
 
@@ -18,10 +21,22 @@ def day(number):
     return datetime(2024, 1, number, tzinfo=UTC)
 
 
+def replayed(entries, host, path, time):
+    """Whether the address is blocked at that time, and by which pattern and category."""
+    latest = {entry[0]: entry for entry in sorted(entries, key=lambda e: e[3]) if entry[3] <= time}
+    matches = [(0, 0, False, None, None)]
+    for pattern, action, category, _, expiry in latest.values():
+        listed, slash, below = pattern.partition("/")
+        covers = f".{host}".endswith(f".{listed}") and f"{path}/".startswith(f"{slash}{below}/")
+        if covers and action != "remove" and (expiry is None or time < expiry):
+            matches.append((len(listed), len(pattern), action == "block", pattern, category))
+    return max(matches)[2:]
+
+
 def test_parts_of_addresses(spark):
-    # The user and password are made up.
+    # The addresses, user and password are made up.
     cases = [
-        ("HTTPS://me:pw@WWW.Example.CO.uk.:8080/A/b?q=/c#d", "www.example.co.uk", "/A/b", "example.co.uk", "co.uk"),
+        ("HTTPS://me:pw@W.X.CO.uk.:8080/A/b?q=/c#d", "w.x.co.uk", "/A/b", "x.co.uk", "co.uk"),
         ("a.b.example/x@y", "a.b.example", "/x@y", "b.example", "example"),
         ("http://192.0.2.1?x", "192.0.2.1", "", "192.0.2.1", ""),
         ("//[::1]:80/", "[::1]", "/", "[::1]", ""),
@@ -64,28 +79,24 @@ def test_captures_are_judged_as_of_their_fetch_time(spark_in_slices):
         (pattern, random.choice(ACTIONS), f"c{n}", day(n), random.choice([None, day(n + 3)]))
         for pattern, n in random.sample(dates, 60)
     ]
-    expected = []
-    for host, path, n in ((h, p, n) for h in hosts for p in paths for n in range(1, 31)):
-        in_force = {entry[0]: entry for entry in sorted(entries, key=lambda e: e[3]) if entry[3] <= day(n)}
-        matches = [
-            (len(listed), len(pattern), action == "block", pattern, category)
-            for pattern, action, category, _, expiry in in_force.values()
-            for listed, slash, below in [pattern.partition("/")]
-            if action != "remove" and (expiry is None or day(n) < expiry)
-            if f".{host}".endswith(f".{listed}") and f"{path}/".startswith(f"{slash}{below}/")
-        ]
-        expected.append((f"https://{host}{path}?z", day(n), *max(matches, default=(0, 0, False, None, None))[2:]))
-
-    judged = judge_captures(frame(spark_in_slices, expected, CAPTURES), frame(spark_in_slices, entries, ENTRIES))
-    assert_same_rows(judged.select("url", "fetched_at", "blocked", "listing.pattern", "listing.category"), expected)
+    expected = [
+        (f"https://{host}{path}?z", day(n), *replayed(entries, host, path, day(n)))
+        for host, path, n in product(hosts, paths, range(1, 31))
+    ]
+    captures = frame(spark_in_slices, expected, CAPTURES)
+    judged = judge_captures(captures, frame(spark_in_slices, entries, ENTRIES))
+    verdicts = judged.select("url", "fetched_at", "blocked", "listing.pattern", "listing.category")
+    assert_same_rows(verdicts, expected)
     assert_runs_in_the_jvm(judged)
 
 
 def test_odd_captures_and_empty_tables(spark):
     deep = "http://" + "x." * 20_000 + "a.example" + "/y" * 20_000
-    rows = [(None, day(2), False), ("", day(2), False), ("a.example", None, False), ("::%", day(2), False)]
+    rows = [(None, day(2), False), ("", day(2), False), ("a.example", None, False)]
+    rows += [("::%", day(2), False)]
     rows += [("a.example", day(2), True), ("a.example", day(2), True), (deep, day(2), True)]
-    captures = frame(spark, rows, CAPTURES).selectExpr("*", "1 AS pattern", "2 AS doc", "3 AS blocked")
+    captures = frame(spark, rows, CAPTURES)
+    captures = captures.selectExpr("*", "1 AS pattern", "2 AS doc", "3 AS blocked")
     entries = frame(spark, [("a.example", "block", None, day(1), None)], ENTRIES)
     expected = [(url, time, 1, 2, blocked) for url, time, blocked in rows]
     assert_same_rows(judge_captures(captures, entries).drop("listing"), expected)
