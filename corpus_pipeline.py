@@ -32,13 +32,14 @@ def reject_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave each shared line in its first document only, and count ``n_chars`` anew.
 
-    Every document stays, also one that loses all its lines. A null text becomes empty.
+    A document that this leaves blank was a copy of others, and goes. A null text becomes empty.
     """
     cleaned = drop_repeated_lines(docs.select(F.struct("*").alias("row"), "doc_id", "text"))
     row = F.col("row").withField("text", F.col("kept_text"))
     if "n_chars" in docs.columns:
         row = row.withField("n_chars", F.length("kept_text").cast("long"))
-    return cleaned.select(row.alias("row")).select("row.*")
+    has_rest = (F.size("dropped_lines") == 0) | F.col("kept_text").rlike(r"\S")
+    return cleaned.where(has_rest).select(row.alias("row")).select("row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,7 +58,7 @@ def mix_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every token of every row in a sequence of 2048. An empty text is its end token alone."""
+    """Place every token of every row in a sequence of 2048. An empty text is just the end token."""
     return queries.packing_plan(docs)
 
 
