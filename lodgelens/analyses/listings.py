@@ -10,7 +10,6 @@ from lodgelens.operators.joins import lookup_join
 from lodgelens.sources.tables import LISTING_PARSERS, typed_listings
 
 UNCHANGED_COLUMNS = ("id", "host_id", "name", "city", "room_type")
-INPUT_COLUMNS = (*UNCHANGED_COLUMNS, *LISTING_PARSERS, "amenities", "description")
 
 
 def clean_listings(scraped: DataFrame) -> DataFrame:

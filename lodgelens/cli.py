@@ -2,6 +2,8 @@
 
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from datetime import date
+from decimal import Decimal, InvalidOperation
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,7 +14,7 @@ from lodgelens.jobs import alternatives, keywords, loading, neighbourhoods, repo
 from lodgelens.jobs.listing_store import ListingStore, StoredVocabulary
 from lodgelens.plans.catalog import all_queries
 from lodgelens.session import build_session
-from lodgelens.sources.tables import Delivery, Tables, typed_listings
+from lodgelens.sources.tables import Delivery, Dialect, Tables, typed_listings
 from lodgelens.streaming.catalog import STREAMING_JOBS
 
 Command = Callable[[SparkSession, Namespace], DataFrame]
@@ -24,6 +26,9 @@ REPORTS = {
     "guests": reports.guest_report,
 }
 
+# How a SQL parameter is read, by the type that follows its name and a colon.
+PARAMETER_TYPES = {"text": str, "int": int, "number": Decimal, "date": date.fromisoformat}
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command, and show or save the rows that it returns."""
@@ -44,7 +49,9 @@ def build_parser() -> ArgumentParser:
     parser = ArgumentParser(prog="lodgelens", description="Short-term rental analytics on Spark.")
     commands = parser.add_subparsers(dest="command", required=True)
 
-    def command(name: str, run: Command, output: str | None = None) -> ArgumentParser:
+    def command(
+        name: str, run: Command, output: str | None = None, delivered: bool = True
+    ) -> ArgumentParser:
         sub = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         sub.set_defaults(run=run, default_output=output)
         sub.add_argument("input", help="the folder that holds the input tables or files")
@@ -52,6 +59,15 @@ def build_parser() -> ArgumentParser:
             sub.add_argument("-o", "--output", help=f"where to write (default: input/{output})")
         sub.add_argument("--show", type=int, default=100, metavar="N", help="rows to print")
         sub.add_argument("--save", metavar="PATH", help="save all rows as Parquet instead")
+        if delivered:
+            sub.add_argument("--escape", default=Dialect.escape, help="what marks an inner quote")
+            sub.add_argument(
+                "--single-line",
+                nargs="*",
+                default=Dialect.single_line,
+                metavar="TABLE",
+                help="the tables without line breaks in their values (default: calendar_days)",
+            )
         return sub
 
     command("report", _report).add_argument("name", choices=REPORTS)
@@ -76,27 +92,47 @@ def build_parser() -> ArgumentParser:
     command("load-calendar", _load_calendar, "typed_calendar").add_argument(
         "--delivery", type=int, default=0, help="a new number for each new delivery"
     )
-    command("load-reviews", _load_reviews, "typed_reviews")
+    command("load-reviews", _load_reviews, "typed_reviews", delivered=False)
 
-    merge = command("merge-updates", _merge_updates, "store")
+    merge = command("merge-updates", _merge_updates, "store", delivered=False)
     merge.add_argument("updates", help="a Parquet table of later scrapes")
 
-    stream = command("stream", _stream, "streams")
+    stream = command("stream", _stream, "streams", delivered=False)
     stream.add_argument("name", choices=STREAMING_JOBS)
     stream.add_argument("inbox", help="the folder in which new files land")
     stream.add_argument("--every", metavar="INTERVAL", help="keep running, e.g. '5 minutes'")
 
     sql = command("sql", _sql)
     sql.add_argument("statement")
-    sql.add_argument("-p", "--parameter", nargs=2, action="append", metavar=("NAME", "VALUE"))
+    sql.add_argument(
+        "-p",
+        "--parameter",
+        nargs=2,
+        action="append",
+        metavar=("NAME[:TYPE]", "VALUE"),
+        help=f"a value for :NAME; the types are {', '.join(PARAMETER_TYPES)} (default: text)",
+    )
 
-    command("query", _query).add_argument("name", choices=all_queries(), metavar="name")
+    query = command("query", _query, delivered=False)
+    query.add_argument("name", choices=all_queries(), metavar="name")
     return parser
 
 
+def _dialect(args: Namespace) -> Dialect:
+    return Dialect(args.escape, tuple(args.single_line))
+
+
+def _parameter(declaration: str, text: str) -> tuple[str, object]:
+    name, _, kind = declaration.partition(":")
+    try:
+        return name, PARAMETER_TYPES[kind or "text"](text)
+    except (KeyError, ValueError, InvalidOperation) as error:
+        raise SystemExit(f"lodgelens: cannot read {text!r} as {declaration}") from error
+
+
 def _report(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run one of the standing reports."""
-    report = REPORTS[args.name](spark, args.input)
+    report = REPORTS[args.name](spark, args.input, _dialect(args))
     return report.orderBy(report.columns[:3])
 
 
@@ -108,7 +144,7 @@ def _keywords(spark: SparkSession, args: Namespace) -> DataFrame:
         job, subject = keywords.for_neighbourhood, args.neighbourhood
     else:
         job, subject = keywords.among_neighbourhoods, args.among_neighbourhoods
-    return job(spark, args.input, subject, args.output).orderBy("rank")
+    return job(spark, args.input, subject, args.output, _dialect(args)).orderBy("rank")
 
 
 def _alternatives(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -117,22 +153,23 @@ def _alternatives(spark: SparkSession, args: Namespace) -> DataFrame:
         flag=args.flag, whole_multiples=args.whole_multiples, include_anchor=args.include_anchor
     )
     request = (args.listing_id, args.date, args.percent, args.km, args.count)
-    return alternatives.recommend(spark, args.input, *request, args.output, rules).orderBy("rank")
+    found = alternatives.recommend(spark, args.input, *request, args.output, rules, _dialect(args))
+    return found.orderBy("rank")
 
 
 def _neighbourhoods(spark: SparkSession, args: Namespace) -> DataFrame:
     """Write the neighbourhood map that follows from the drawn boundaries."""
-    return neighbourhoods.write_map(spark, args.input, args.output)
+    return neighbourhoods.write_map(spark, args.input, args.output, _dialect(args))
 
 
 def _load_listings(spark: SparkSession, args: Namespace) -> DataFrame:
     """Load the listings file into a typed table."""
-    return loading.load_listings(spark, args.input, args.output)
+    return loading.load_listings(spark, args.input, args.output, _dialect(args))
 
 
 def _load_calendar(spark: SparkSession, args: Namespace) -> DataFrame:
     """Load the calendar file into a table stored by date. Safe to rerun."""
-    return loading.load_calendar(spark, args.input, args.output, args.delivery)
+    return loading.load_calendar(spark, args.input, args.output, args.delivery, _dialect(args))
 
 
 def _load_reviews(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -159,13 +196,14 @@ def _stream(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _sql(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run SQL with :named parameters over the delivered tables."""
-    delivery = Delivery(spark, args.input)
+    delivery = Delivery(spark, args.input, _dialect(args))
     views = analyst_views(
         delivery.listings,
         delivery.calendar if delivery.has("calendar_days") else None,
         delivery.reviews if delivery.has("reviews") else None,
     )
-    return run_sql(views, args.statement, dict(args.parameter or []))
+    parameters = dict(_parameter(*given) for given in args.parameter or [])
+    return run_sql(views, args.statement, parameters)
 
 
 def _query(spark: SparkSession, args: Namespace) -> DataFrame:

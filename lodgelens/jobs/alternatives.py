@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lodgelens.analyses.alternatives.rules import Rules
 from lodgelens.analyses.alternatives.single import alternative_listings
+from lodgelens.operators.proximity import POSITION
 from lodgelens.runtime.folders import Folder
 from lodgelens.runtime.scratch import materialize
-from lodgelens.sources.tables import Delivery
+from lodgelens.sources.tables import Delivery, Dialect
 from lodgelens.sources.tsv import write_ranking
 
 
@@ -20,17 +21,16 @@ def recommend(
     n: int,
     output: str,
     rules: Rules = Rules(),
+    dialect: Dialect = Dialect(),
 ) -> DataFrame:
     """Write one listing's ``n`` best alternatives as one file with a header, and return them.
 
     An unknown listing gives no rows. An ``output`` that exists is an error.
     """
     Folder(spark, output).require_unused()
-    delivery = Delivery(spark, input_folder)
-    ranking = materialize(
-        alternative_listings(
-            delivery.listings, delivery.calendar, listing_id, date, price_pct, max_km, n, rules
-        )
-    )
+    delivery = Delivery(spark, input_folder, dialect)
+    listings = delivery.listings_with("name", "room_type", "price", "amenities", *POSITION)
+    request = (listing_id, date, price_pct, max_km, n)
+    ranking = materialize(alternative_listings(listings, delivery.calendar, *request, rules))
     write_ranking(ranking, output)
     return ranking

@@ -9,37 +9,44 @@ from pyspark.sql import DataFrame, SparkSession
 from lodgelens.analyses import keywords
 from lodgelens.runtime.folders import Folder
 from lodgelens.runtime.scratch import materialize
-from lodgelens.sources.tables import Delivery
+from lodgelens.sources.tables import Delivery, Dialect
 from lodgelens.sources.tsv import write_ranking_lines
 
 
-def for_listing(spark: SparkSession, input_folder: str, listing_id: int, output: str) -> DataFrame:
+def for_listing(
+    spark: SparkSession,
+    input_folder: str,
+    listing_id: int,
+    output: str,
+    dialect: Dialect = Dialect(),
+) -> DataFrame:
     """The terms that set one listing apart from all listings."""
-    delivery = _opened(spark, input_folder, output)
-    return _written(keywords.listing_keywords(delivery.listings, listing_id), output)
+    listings = _descriptions(Delivery(spark, input_folder, dialect), output)
+    return _written(keywords.listing_keywords(listings, listing_id), output)
 
 
-def for_neighbourhood(spark: SparkSession, input_folder: str, name: str, output: str) -> DataFrame:
+def for_neighbourhood(
+    spark: SparkSession, input_folder: str, name: str, output: str, dialect: Dialect = Dialect()
+) -> DataFrame:
     """The terms that set one neighbourhood apart from all listings."""
-    delivery = _opened(spark, input_folder, output)
-    ranking = keywords.neighbourhood_keywords(delivery.listings, delivery.neighbourhood_map, name)
-    return _written(ranking, output)
+    delivery = Delivery(spark, input_folder, dialect)
+    tables = _descriptions(delivery, output), delivery.neighbourhood_map
+    return _written(keywords.neighbourhood_keywords(*tables, name), output)
 
 
 def among_neighbourhoods(
-    spark: SparkSession, input_folder: str, name: str, output: str
+    spark: SparkSession, input_folder: str, name: str, output: str, dialect: Dialect = Dialect()
 ) -> DataFrame:
     """The terms that set one neighbourhood apart from the other neighbourhoods."""
-    delivery = _opened(spark, input_folder, output)
-    mapping = delivery.neighbourhood_map
-    ranking = keywords.neighbourhood_corpus_keywords(delivery.listings, mapping, name)
-    return _written(ranking, output)
+    delivery = Delivery(spark, input_folder, dialect)
+    tables = _descriptions(delivery, output), delivery.neighbourhood_map
+    return _written(keywords.neighbourhood_corpus_keywords(*tables, name), output)
 
 
-def _opened(spark: SparkSession, input_folder: str, output: str) -> Delivery:
+def _descriptions(delivery: Delivery, output: str) -> DataFrame:
     """The input, once it is clear that the work will have somewhere to go."""
-    Folder(spark, output).require_unused()
-    return Delivery(spark, input_folder)
+    Folder(delivery.spark, output).require_unused()
+    return delivery.listings_with("description")
 
 
 def _written(ranking: DataFrame, output: str) -> DataFrame:

@@ -10,21 +10,28 @@ from lodgelens.runtime.sizing import use_all_cores
 from lodgelens.sources import review_files
 from lodgelens.sources.documents import read_files
 from lodgelens.sources.stored import StoredTable
-from lodgelens.sources.tables import Delivery
+from lodgelens.sources.tables import Delivery, Dialect
 
 CALENDAR_SCHEMA = "listing_id long, available string, date date"
 CALENDAR_QUARANTINE_SCHEMA = "listing_id long, available string, date_text string, reason string"
 
 
-def load_listings(spark: SparkSession, input_folder: str, output: str) -> DataFrame:
+def load_listings(
+    spark: SparkSession, input_folder: str, output: str, dialect: Dialect = Dialect()
+) -> DataFrame:
     """Write the typed listings table and return its rows. Fails if ``output`` exists."""
-    cleaned = clean_listings(use_all_cores(Delivery(spark, input_folder).scraped("listings")))
+    scraped = Delivery(spark, input_folder, dialect).scraped("listings")
+    cleaned = clean_listings(use_all_cores(scraped))
     cleaned.write.parquet(output)
     return spark.read.schema(cleaned.schema).parquet(output)
 
 
 def load_calendar(
-    spark: SparkSession, input_folder: str, output: str, delivery_no: int = 0
+    spark: SparkSession,
+    input_folder: str,
+    output: str,
+    delivery_no: int = 0,
+    dialect: Dialect = Dialect(),
 ) -> DataFrame:
     """Store a delivery's valid rows by date under ``output/days``, the rest in ``quarantine``.
 
@@ -38,7 +45,7 @@ def load_calendar(
     reason = F.when(F.col("day").isNull(), "unreadable date").when(~known_flag, "unknown flag")
     rejected = F.col("reason").isNotNull()
     validated = (
-        Delivery(spark, input_folder)
+        Delivery(spark, input_folder, dialect)
         .calendar.withColumn("day", parse_day(F.col("date")))
         .withColumn("reason", reason)
         .select(

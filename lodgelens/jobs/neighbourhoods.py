@@ -3,20 +3,24 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lodgelens.analyses.neighbourhoods import assign_neighbourhoods
+from lodgelens.operators.proximity import POSITION
 from lodgelens.runtime.folders import Folder
 from lodgelens.runtime.scratch import materialize
-from lodgelens.sources.tables import Delivery
+from lodgelens.sources.tables import Delivery, Dialect
 from lodgelens.sources.tsv import write_tsv
 
 
-def write_map(spark: SparkSession, input_folder: str, output: str) -> DataFrame:
+def write_map(
+    spark: SparkSession, input_folder: str, output: str, dialect: Dialect = Dialect()
+) -> DataFrame:
     """Write every listing's id and neighbourhood in the form that the keyword jobs read.
 
     Unreadable boundary files are passed over. The returned rows also have ``n_matches``, which
     shows where neighbourhoods overlap.
     """
     Folder(spark, output).require_unused()
-    delivery = Delivery(spark, input_folder)
-    assigned = materialize(assign_neighbourhoods(delivery.listings, delivery.polygons))
+    delivery = Delivery(spark, input_folder, dialect)
+    listings = delivery.listings_with(*POSITION)
+    assigned = materialize(assign_neighbourhoods(listings, delivery.polygons))
     write_tsv(assigned.select("id", "neighbourhood"), output)
     return assigned

@@ -5,27 +5,32 @@ from pyspark.sql import functions as F
 
 from lodgelens.analyses import guests, hosts, market, profile
 from lodgelens.functions.parsing import parse_currency
-from lodgelens.sources.tables import Delivery
+from lodgelens.runtime.scratch import materialize
+from lodgelens.sources.tables import Delivery, Dialect
 
 
-def profile_report(spark: SparkSession, input_folder: str) -> DataFrame:
+def profile_report(
+    spark: SparkSession, input_folder: str, dialect: Dialect = Dialect()
+) -> DataFrame:
     """The number of distinct values in each listings column, and the cities covered."""
-    listings = Delivery(spark, input_folder).text("listings")
+    listings = Delivery(spark, input_folder, dialect).text("listings")
     return profile.listings_profile(listings.withColumn("price", parse_currency(F.col("price"))))
 
 
-def city_report(spark: SparkSession, input_folder: str) -> DataFrame:
+def city_report(spark: SparkSession, input_folder: str, dialect: Dialect = Dialect()) -> DataFrame:
     """Each city's mean prices, review rate, and estimated yearly nights and spending."""
-    return market.city_market_report(Delivery(spark, input_folder).listings)
+    return market.city_market_report(Delivery(spark, input_folder, dialect).listings)
 
 
-def host_report(spark: SparkSession, input_folder: str) -> DataFrame:
+def host_report(spark: SparkSession, input_folder: str, dialect: Dialect = Dialect()) -> DataFrame:
     """Portfolio statistics, and each city's three highest-earning hosts."""
-    delivery = Delivery(spark, input_folder)
-    return hosts.host_report(delivery.listings, delivery.calendar)
+    delivery = Delivery(spark, input_folder, dialect)
+    listings = delivery.listings_with("host_id", "host_name", "city", "price")
+    return hosts.host_report(listings, delivery.calendar)
 
 
-def guest_report(spark: SparkSession, input_folder: str) -> DataFrame:
+def guest_report(spark: SparkSession, input_folder: str, dialect: Dialect = Dialect()) -> DataFrame:
     """Each city's three most frequent guests, and the guest who spent most overall."""
-    delivery = Delivery(spark, input_folder)
-    return guests.guest_report(delivery.reviews, delivery.listings)
+    delivery = Delivery(spark, input_folder, dialect)
+    reviews = materialize(delivery.reviews.select("listing_id", "reviewer_id", "reviewer_name"))
+    return guests.guest_report(reviews, delivery.listings_with("city", "price"))

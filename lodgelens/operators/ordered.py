@@ -38,17 +38,6 @@ class OrderedGroups:
         # Slice borders are drawn anew on every evaluation, so they have to be written down.
         return cls(materialize(sliced), tuple(keys))
 
-    @classmethod
-    def in_file_order(cls, scan: DataFrame) -> Self:
-        """The rows of a scan, by ``file`` and place ``in_file``. Its splits are the slices."""
-        sliced = scan.select(
-            "*",
-            F.col("_metadata.file_path").alias("file"),
-            F.col("_metadata.file_block_start").alias("_slice"),
-            F.monotonically_increasing_id().alias("_place"),
-        )
-        return cls(sliced.withColumn("in_file", F.struct("_slice", "_place")), ("file",))
-
     @property
     def rows(self) -> DataFrame:
         return self._sliced.drop("_slice", "_place")

@@ -8,9 +8,8 @@ from lodgelens.analyses.alternatives.recommender import COMMON_AMENITIES, Likene
 from lodgelens.analyses.alternatives.rules import Rules
 from lodgelens.functions.pricing import STAY_NIGHTS
 from lodgelens.jobs.alternatives import recommend
-from lodgelens.operators.proximity import POSITION
 from lodgelens.plans.occupancy import PEAK_NIGHT
-from lodgelens.plans.staging import ALL_COLUMNS, stage_delivery
+from lodgelens.plans.staging import stage_delivery
 from lodgelens.runtime.scratch import scratch_path
 from lodgelens.sources.tables import Tables
 
@@ -23,13 +22,10 @@ N_RESULTS = 10
 def alternative_listings_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The recommender application, run on the listing with the lowest id for the peak night."""
     tables = Tables(spark, data_dir)
-    folder = stage_delivery(
-        tables,
-        listings=["id", "name", "room_type", "price", "amenities", *POSITION],
-        calendar_days=ALL_COLUMNS,
-    )
-    anchor, output = _first_listing(tables), scratch_path(spark, "alternatives")
-    return recommend(spark, folder, anchor, PEAK_NIGHT, PRICE_PCT, MAX_KM, N_RESULTS, output)
+    staged = stage_delivery(tables, "listings", "calendar_days")
+    request = (_first_listing(tables), PEAK_NIGHT, PRICE_PCT, MAX_KM, N_RESULTS)
+    output = scratch_path(spark, "alternatives")
+    return recommend(spark, staged.folder, *request, output, dialect=staged.dialect)
 
 
 def alternative_listings(spark: SparkSession, data_dir: str) -> DataFrame:

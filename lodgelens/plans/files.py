@@ -5,21 +5,20 @@ from pyspark.sql import functions as F
 
 from lodgelens.analyses import guests, keywords
 from lodgelens.operators.ranking import top_k
-from lodgelens.plans.staging import ALL_COLUMNS, stage_delivery
+from lodgelens.plans.staging import stage_delivery
 from lodgelens.runtime.scratch import scratch_path
 from lodgelens.sources import geojson, tsv
-from lodgelens.sources.tables import Delivery, Tables
+from lodgelens.sources.tables import Tables
 
 
 def tsv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """All columns of the listings, as read from tab-separated files."""
-    folder = stage_delivery(Tables(spark, data_dir), listings=ALL_COLUMNS)
-    return Delivery(spark, folder).text("listings")
+    return stage_delivery(Tables(spark, data_dir), "listings").text("listings")
 
 
 def geojson_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every feature of the readable boundary files, whatever its geometry."""
-    delivery = Delivery(spark, stage_delivery(Tables(spark, data_dir), boundaries=True))
+    delivery = stage_delivery(Tables(spark, data_dir), "boundary_files")
     return geojson.features(delivery.scraped("boundary_files")).drop("coordinates")
 
 

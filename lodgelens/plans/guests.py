@@ -12,12 +12,8 @@ from lodgelens.sources.tables import Tables
 
 def guest_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """From the listings and reviews files: each city's top three guests, and the top spender."""
-    folder = stage_delivery(
-        Tables(spark, data_dir),
-        listings=["id", "city", "price"],
-        reviews=["listing_id", "reviewer_id", "reviewer_name"],
-    )
-    return reports.guest_report(spark, folder)
+    staged = stage_delivery(Tables(spark, data_dir), "listings", "reviews")
+    return reports.guest_report(spark, staged.folder, staged.dialect)
 
 
 def review_bookings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,18 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lodgelens.analyses import guests, hosts, labels
 from lodgelens.jobs import reports
-from lodgelens.plans.staging import ALL_COLUMNS, stage_delivery
+from lodgelens.plans.staging import stage_delivery
 from lodgelens.sources.tables import Tables, blanks_as_null
 
 
 def host_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """From the listings and calendar files: portfolio statistics and each city's top three."""
-    folder = stage_delivery(
-        Tables(spark, data_dir),
-        listings=["id", "host_id", "host_name", "city", "price"],
-        calendar_days=ALL_COLUMNS,
-    )
-    return reports.host_report(spark, folder)
+    staged = stage_delivery(Tables(spark, data_dir), "listings", "calendar_days")
+    return reports.host_report(spark, staged.folder, staged.dialect)
 
 
 def listings_per_host(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from lodgelens.analyses import keywords
 from lodgelens.jobs import keywords as keyword_jobs
-from lodgelens.plans.staging import ALL_COLUMNS, stage_delivery
+from lodgelens.plans.staging import stage_delivery
 from lodgelens.runtime.scratch import scratch_path
 from lodgelens.sources.tables import Tables
 from lodgelens.sources.tsv import read_tsv, write_tsv
@@ -16,7 +16,7 @@ SEARCH_TERMS = ("quiet", "garden", "wi-fi")
 def listing_keywords_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keyword application, run on the listing with the longest description."""
     tables = Tables(spark, data_dir)
-    folder = stage_delivery(tables, listings=["id", "description"])
+    folder = stage_delivery(tables, "listings").folder
     output = scratch_path(spark, "keywords")
     return keyword_jobs.for_listing(spark, folder, _longest_described(tables), output)
 
@@ -125,7 +125,7 @@ def neighbourhood_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _stage_with_map(tables: Tables) -> str:
-    return stage_delivery(tables, listings=["id", "description"], neighbourhood_map=ALL_COLUMNS)
+    return stage_delivery(tables, "listings", "neighbourhood_map").folder
 
 
 def _longest_described(tables: Tables) -> int:

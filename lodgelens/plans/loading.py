@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodgelens.analyses.history import price_history
-from lodgelens.analyses.listings import INPUT_COLUMNS
 from lodgelens.jobs import loading
 from lodgelens.jobs.listing_store import ListingStore, StoredVocabulary
-from lodgelens.plans.staging import ALL_COLUMNS, stage_delivery
+from lodgelens.plans.staging import stage_delivery
 from lodgelens.runtime.scratch import scratch_path
 from lodgelens.sources.documents import write_files
 from lodgelens.sources.tables import Tables
@@ -17,14 +16,16 @@ from lodgelens.sources.tables import Tables
 
 def clean_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listings file, loaded into a typed table with unreadable values counted."""
-    folder = stage_delivery(Tables(spark, data_dir), listings=INPUT_COLUMNS)
-    return loading.load_listings(spark, folder, scratch_path(spark, "listings"))
+    staged = stage_delivery(Tables(spark, data_dir), "listings")
+    output = scratch_path(spark, "listings")
+    return loading.load_listings(spark, staged.folder, output, staged.dialect)
 
 
 def load_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """The calendar file, loaded into a table stored by date; counts of what was written."""
-    folder = stage_delivery(Tables(spark, data_dir), calendar_days=ALL_COLUMNS)
-    return loading.load_calendar(spark, folder, scratch_path(spark, "calendar"))
+    staged = stage_delivery(Tables(spark, data_dir), "calendar_days")
+    output = scratch_path(spark, "calendar")
+    return loading.load_calendar(spark, staged.folder, output, dialect=staged.dialect)
 
 
 def load_review_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,8 +15,8 @@ from lodgelens.sources.tables import Tables
 
 def assign_neighbourhoods(spark: SparkSession, data_dir: str) -> DataFrame:
     """From the listings file and GeoJSON files: every listing's neighbourhood, written as a map."""
-    folder = stage_delivery(Tables(spark, data_dir), boundaries=True, listings=["id", *POSITION])
-    return write_map(spark, folder, scratch_path(spark, "neighbourhood-map"))
+    staged = stage_delivery(Tables(spark, data_dir), "listings", "boundary_files")
+    return write_map(spark, staged.folder, scratch_path(spark, "neighbourhood-map"), staged.dialect)
 
 
 def boundary_polygons(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lodgelens.analyses import profile
 from lodgelens.functions.parsing import parse_currency
 from lodgelens.jobs import reports
-from lodgelens.plans.staging import ALL_COLUMNS, stage_delivery
+from lodgelens.plans.staging import stage_delivery
 from lodgelens.sources.tables import Tables
 
 # Each table's intended key, and its column of listing ids.
@@ -21,8 +21,8 @@ AUDITED_TABLES = {
 
 def listings_profile_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """From the listings file: the number of distinct values per column, and the cities."""
-    folder = stage_delivery(Tables(spark, data_dir), listings=ALL_COLUMNS)
-    return reports.profile_report(spark, folder)
+    staged = stage_delivery(Tables(spark, data_dir), "listings")
+    return reports.profile_report(spark, staged.folder, staged.dialect)
 
 
 def column_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,29 +1,30 @@
 """Exporting Parquet tables as a delivery of text files, for the jobs that read those."""
 
-from collections.abc import Sequence
-
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from lodgelens.runtime.scratch import scratch_path
 from lodgelens.sources.documents import write_files
-from lodgelens.sources.tables import Tables
+from lodgelens.sources.tables import Delivery, Dialect, Tables
 from lodgelens.sources.tsv import write_tsv
 
-ALL_COLUMNS = ("*",)
-
 
-def stage_delivery(tables: Tables, boundaries: bool = False, **columns: Sequence[str]) -> str:
-    """Write a new scratch folder that ``Delivery`` can read, and return its path.
+def stage_delivery(tables: Tables, *names: str) -> Delivery:
+    """Write all rows and columns of the named tables to a new scratch folder.
 
-    Each keyword names a table and the columns to export; all of its rows are written.
+    A table that is usually single-line is declared so only if none of its values has a line break.
     """
-    folder = scratch_path(tables.spark, "delivery")
-    for name, wanted in columns.items():
-        write_tsv(tables.scraped(name).select(*wanted), f"{folder}/{name}")
-    if boundaries:
-        documents = tables.scraped("boundary_files").select(
-            F.concat("city", F.lit(".geojson")).alias("file_name"),
-            F.col("geojson").alias("content"),
-        )
-        write_files(documents, f"{folder}/boundary_files")
-    return folder
+    folder, single_line = scratch_path(tables.spark, "delivery"), []
+    for name in names:
+        rows, path = tables.scraped(name), f"{folder}/{name}"
+        if name == "boundary_files":
+            file_name = F.concat("city", F.lit(".geojson")).alias("file_name")
+            write_files(rows.select(file_name, F.col("geojson").alias("content")), path)
+        elif name in Dialect().single_line:
+            written = Observation()
+            breaks = F.count_if(F.concat_ws("", *rows.columns).rlike("[\r\n]"))
+            write_tsv(rows.observe(written, breaks.alias("breaks")), path)
+            single_line += [] if written.get["breaks"] else [name]
+        else:
+            write_tsv(rows, path)
+    return Delivery(tables.spark, folder, Dialect(single_line=tuple(single_line)))

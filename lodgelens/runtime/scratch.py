@@ -1,6 +1,7 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -8,6 +9,7 @@ from contextvars import ContextVar
 from pathlib import Path
 from weakref import WeakKeyDictionary
 
+from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
 from lodgelens.runtime.folders import Folder
@@ -33,6 +35,12 @@ class _OwnFolder(Folder):
 _application_folders: dict[str, _OwnFolder] = {}
 _scope_folder: ContextVar[_OwnFolder | None] = ContextVar("scope_folder", default=None)
 _table_folders: WeakKeyDictionary[DataFrame, _OwnFolder] = WeakKeyDictionary()
+_settings_lock = threading.Lock()
+
+
+def is_local(context: SparkContext) -> bool:
+    """Whether all of Spark runs in one process."""
+    return context.master.partition("[")[0] == "local"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -41,7 +49,7 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if configured:
         return configured
-    if context.master.partition("[")[0] != "local":
+    if not is_local(context):
         raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
     return Path(tempfile.gettempdir()).as_uri()
 
@@ -75,7 +83,7 @@ def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFram
     """
     spark = rows.sparkSession
     folder = _scratch_folder(spark, "table")
-    with _setting(spark, _SHUFFLE_CLEANUP_SETTING, "true"):
+    with _freeing_shuffles(spark):
         rows.write.parquet(str(folder))
     table = (reader or spark).read.schema(rows.schema).parquet(str(folder))
     _table_folders[table] = folder
@@ -93,13 +101,17 @@ def release(*tables: DataFrame) -> None:
 
 
 @contextmanager
-def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    before = spark.conf.get(name)
-    spark.conf.set(name, value)
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    # Of several threads, only the one that switched the setting on switches it off again.
+    with _settings_lock:
+        was_off = spark.conf.get(_SHUFFLE_CLEANUP_SETTING) == "false"
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
     try:
         yield
     finally:
-        spark.conf.set(name, before)
+        if was_off:
+            with _settings_lock:
+                spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "false")
 
 
 def _scratch_folder(spark: SparkSession, purpose: str) -> _OwnFolder:

@@ -43,6 +43,16 @@ def use_all_cores(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(n_tasks, *keys) if n_tasks >= 2 * n_splits else rows
 
 
+def may_split_files(scan: DataFrame, path: str) -> bool:
+    """False only if Spark is sure to hand each file under ``path`` to a single task."""
+    settings = scan.sparkSession._jsparkSession.sessionState().conf()
+    smallest_split = min(settings.filesMaxPartitionBytes(), settings.filesOpenCostInBytes())
+    if input_bytes(scan) <= smallest_split:
+        return False
+    files = scan.sparkSession.read.format("binaryFile").load(path)
+    return not files.where(files["length"] > smallest_split).isEmpty()
+
+
 def input_bytes(rows: DataFrame) -> int:
     """The size of the largest table that ``rows`` is computed from."""
     inputs = rows._jdf.queryExecution().analyzed().collectLeaves()

@@ -3,8 +3,11 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lodgelens.runtime.sizing import input_bytes, shuffle_partitions
 from lodgelens.sources.documents import read_files
 
+_BYTES_PER_TASK = 2**15
+
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _ENVELOPE = "documents array<struct<features: array<string>>>, complete boolean"
 # The depth of ``coordinates`` depends on the type, so they stay text until that is known.
@@ -26,7 +29,8 @@ def features(documents: DataFrame) -> DataFrame:
     """One row per feature: city, feature_no, neighbourhood, geometry_type and coordinates text.
 
     A document that is not valid JSON from start to end has no features. Each feature is parsed
-    separately, so a misshapen one does not take the others with it.
+    separately, so a misshapen one does not take the others with it, and the features of one large
+    document are shared among tasks.
     """
     # ``from_json`` stops after the first value and keeps what it read before an error. A marker
     # placed behind the document is reached only if the document is one whole JSON value.
@@ -34,9 +38,11 @@ def features(documents: DataFrame) -> DataFrame:
     whole = F.col("envelope.complete") & (F.array_size("envelope.documents") == 1)
     listed = F.when(whole, F.col("envelope.documents")[0]["features"])
     feature = F.from_json("text", _FEATURE, _STRICT_JSON)
+    n_tasks = min(shuffle_partitions(documents), input_bytes(documents) // _BYTES_PER_TASK + 1)
     return (
         documents.select("city", F.from_json(wrapped, _ENVELOPE, _STRICT_JSON).alias("envelope"))
         .select("city", F.posexplode(listed).alias("feature_no", "text"))
+        .repartition(n_tasks, "city", "feature_no")
         # Expanding the struct as a generator keeps filters from parsing each feature again.
         .select("city", "feature_no", F.inline(F.array(feature)))
         .select(

@@ -1,5 +1,6 @@
 """The rental tables, from a folder of Parquet tables or of delivered text files."""
 
+from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 
 from lodgelens.functions import parsing
 from lodgelens.runtime.folders import Folder
-from lodgelens.runtime.sizing import use_all_cores
+from lodgelens.runtime.scratch import materialize
 from lodgelens.sources import geojson
 from lodgelens.sources.tsv import read_tsv
 
@@ -85,12 +86,31 @@ class Tables:
     @cached_property
     def polygons(self) -> DataFrame:
         """One row per drawn polygon; see ``geojson.polygons``."""
-        return geojson.polygons(use_all_cores(self.scraped("boundary_files")))
+        return geojson.polygons(self.scraped("boundary_files"))
+
+
+@dataclass(frozen=True)
+class Dialect:
+    """How a delivery's text is written; see ``read_tsv``.
+
+    ``single_line`` names the tables in which no value has a line break. They are read fastest.
+    """
+
+    escape: str = '"'
+    single_line: tuple[str, ...] = ("calendar_days",)
 
 
 class Delivery(Tables):
     """A folder with one file or folder per table: GeoJSON for boundaries, else tab-separated."""
 
+    def __init__(self, spark: SparkSession, folder: str, dialect: Dialect = Dialect()):
+        super().__init__(spark, folder)
+        self.dialect = dialect
+
+    def listings_with(self, *columns: str) -> DataFrame:
+        """``id`` and ``columns`` of the listings, parsed once for a job that reads them often."""
+        return materialize(self.listings.select("id", *columns))
+
     def scraped(self, name: str) -> DataFrame:
         if name == "boundary_files":
             return geojson.read_documents(self.spark, self._path(name))
@@ -100,7 +120,8 @@ class Delivery(Tables):
 
     def text(self, name: str) -> DataFrame:
         """A tab-separated table with every column, ids too, as text."""
-        return read_tsv(self.spark, self._path(name))
+        multi_line = name not in self.dialect.single_line
+        return read_tsv(self.spark, self._path(name), multi_line, self.dialect.escape)
 
     def has(self, name: str) -> bool:
         return self._entry(name) is not None

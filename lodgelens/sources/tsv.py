@@ -4,58 +4,68 @@ Fields that hold tabs, line breaks or quotes are quoted, with inner quotes doubl
 are ordinary characters, nothing is trimmed, and an empty field is null.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from lodgelens.operators.ordered import OrderedGroups
-from lodgelens.runtime.sizing import input_bytes
+from lodgelens.sources.records import read_records
 
 # The format as patterns. Possessive quantifiers keep matching linear and off the stack.
 QUOTED_FIELD = r'"(?:[^"]++|"")*+"'
 FIELD = rf"(?>{QUOTED_FIELD}(?=\t|\r?\n|\z)|(?:[^\t\r\n]++|\r(?!\n))*+)"
 RECORD = rf"{FIELD}(?:\t{FIELD})*+"
 
-_DIALECT = {"sep": "\t", "quote": '"', "escape": '"', "charToEscapeQuoteEscaping": '"'}
-
-# Spark's CSV reader gives a file that may have quoted line breaks to a single task. Written files
-# are therefore kept moderate, and files beyond this size are read another way.
 ROWS_PER_FILE = 500_000
-LARGEST_FILE_PER_TASK = 2 * 2**30
 
 
 def read_tsv(
-    spark: SparkSession,
-    path: str,
-    multi_line: bool = True,
-    largest_file: int = LARGEST_FILE_PER_TASK,
+    spark: SparkSession, path: str, multi_line: bool = True, escape: str = '"'
 ) -> DataFrame:
     """Read a file or a folder of files, every column as text under its header name.
 
-    A file whose header differs from the others fails the read instead of shifting columns. Pass
-    ``multi_line=False`` if no field holds a line break, which is fastest at any file size.
-    """
-
-    def read(line_end: str | None) -> DataFrame:
-        reader = spark.read.options(**_DIALECT)
-        return reader.csv(
-            path, header=True, enforceSchema=False, multiLine=multi_line, lineSep=line_end
-        )
+    Lines end in LF or CRLF, and blank ones are skipped. Short records are filled with nulls, and
+    long ones are cut. A quote that does not begin its field is text. ``escape`` is the character
+    that marks a quote within quotes; pass a backslash for files written with Spark's defaults. A
+    file whose header differs from the others fails the read instead of shifting columns.
 
-    # Naming the line end keeps Spark from rewriting the line breaks inside quoted fields.
-    rows = read("\n")
-    if any(name.endswith("\r") for name in rows.columns):
-        rows = read(None)
-    if multi_line and input_bytes(rows) > largest_file:
-        files = spark.read.format("binaryFile").load(path)
-        if not files.where(F.col("length") > largest_file).isEmpty():
-            return _read_in_splits(spark, path, rows.schema)
-    return rows
+    Files of any size are shared among tasks. Pass ``multi_line=False`` if no field holds a line
+    break, which takes a single scan.
+    """
+    if len(escape) != 1 or not escape.isascii():
+        raise ValueError("the escape must be one ASCII character")
+    options = _options(escape)
+    by_line = spark.read.options(**options).csv(path, header=True, enforceSchema=False)
+    if not multi_line or not by_line.columns:
+        return by_line
+    names = by_line.columns
+
+    # An empty field is put in front, as the parser would drop a byte order mark at its first start.
+    slots = [f"field_{at}" for at in range(len(names))]
+    schema = ", ".join(f"{slot} string" for slot in ("front", *slots))
+    parsed = F.from_csv(F.concat(F.lit("\t"), "text"), F.lit(schema), {**options, "lineSep": "\n"})
+
+    def is_expected(name: Column, at: Column) -> Column:
+        # Spark numbers the names that are empty or repeated.
+        return F.lit(names)[at].isin(name, F.concat(F.coalesce(name, F.lit("_c")), at))
+
+    header_agrees = F.forall(F.transform(F.array(*slots), is_expected), lambda agrees: agrees)
+    complaint = F.raise_error(F.lit(f"the files in {path} do not all have the same header"))
+    record = F.col("record")
+    length = F.length(record) - F.endswith(record.cast("string"), F.lit("\r")).cast("int")
+    return (
+        read_records(spark, path, escape)
+        .select("is_first", F.substring(record, 1, length).cast("string").alias("text"))
+        .where(F.col("is_first") | (F.col("text") != ""))
+        # Expanding the struct as a generator keeps filters from parsing each record again.
+        .select("is_first", F.inline(F.array(parsed)))
+        .where(F.when(~F.col("is_first"), True).when(header_agrees, False).otherwise(complaint))
+        .select(*slots)
+        .toDF(*names)
+    )
 
 
 def write_tsv(rows: DataFrame, path: str, rows_per_file: int = ROWS_PER_FILE) -> None:
     """Write a folder of files, each with a header. Fails if ``path`` exists."""
-    rows.write.options(**_DIALECT, maxRecordsPerFile=rows_per_file).csv(
+    rows.write.options(**_options('"'), maxRecordsPerFile=rows_per_file).csv(
         path,
         mode="errorifexists",
         header=True,
@@ -80,28 +90,5 @@ def _in_rank_order(ranking: DataFrame) -> DataFrame:
     return ranking.repartition(1).sortWithinPartitions("rank")
 
 
-def _read_in_splits(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read lines, which any number of tasks can share, and piece the records together from them.
-
-    A line starts a record if an even number of quotes precede it in its file. That holds as long
-    as fields with quotes are quoted; a record that shows otherwise fails the read.
-    """
-    quotes = F.regexp_count("value", F.lit('"'))
-    starts_record = (F.col("quotes_so_far") - quotes) % 2 == 0
-    lines = (
-        OrderedGroups.in_file_order(spark.read.text(path, lineSep="\n"))
-        .with_running_total("quotes_so_far", quotes)
-        .with_running_total("record_no", starts_record.cast("int"))
-    )
-    joined = F.array_join(F.sort_array(F.collect_list(F.struct("in_file", "value")))["value"], "\n")
-    records = lines.rows.groupBy("file", "record_no").agg(
-        F.regexp_replace(joined, r"\r\z", "").alias("text")
-    )
-
-    parsed = F.from_csv("text", F.lit(schema.toDDL()), {**_DIALECT, "lineSep": "\n"})
-    is_header = F.col("record_no") == 1
-    header = F.struct(*(F.lit(name).alias(name) for name in schema.names))
-    sound = F.when(is_header, parsed == header).otherwise(F.col("text").rlike(rf"^{RECORD}\z"))
-    complaint = F.format_string("unexpected header or quotes: %s, record %d", "file", "record_no")
-    is_data = F.when(sound, ~is_header & (F.col("text") != "")).otherwise(F.raise_error(complaint))
-    return records.where(is_data).select(F.inline(F.array(parsed)))
+def _options(escape: str) -> dict[str, str]:
+    return {"sep": "\t", "quote": '"', "escape": escape, "charToEscapeQuoteEscaping": escape}

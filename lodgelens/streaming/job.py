@@ -4,10 +4,11 @@ from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
+from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from lodgelens.runtime.scratch import materialize, scratch_scope
+from lodgelens.runtime.scratch import is_local, materialize, scratch_scope
 from lodgelens.sources.documents import watch_folder
 
 # No row is ever too late here, so the keys seen so far cannot expire and must live off the heap.
@@ -19,7 +20,8 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
-# One task per core suits these better than Spark's 200 state stores, and one task per new file.
+# On one machine, one task per core suits these better than Spark's defaults. A cluster keeps its
+# own: its cores come and go, while a checkpoint fixes the number of state stores for good.
 _PER_CORE_SETTINGS = (
     "spark.sql.shuffle.partitions",
     "spark.sql.sources.parallelPartitionDiscovery.parallelism",
@@ -62,8 +64,7 @@ class StreamingJob(ABC):
         """Start the query. ``trigger`` is as for ``DataStreamWriter.trigger``."""
         writer = self.prepare(stream).writeStream.foreachBatch(self._on_batch)
         writer = writer.option("checkpointLocation", f"{self.folder}/checkpoint")
-        cores = self.spark.sparkContext.defaultParallelism
-        with _settings(self.spark, _STATE_SETTINGS | dict.fromkeys(_PER_CORE_SETTINGS, str(cores))):
+        with _settings(self.spark, default_settings(self.spark.sparkContext)):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, stream: DataFrame) -> None:
@@ -78,6 +79,13 @@ class StreamingJob(ABC):
             self.absorb(rows, batch)
 
 
+def default_settings(context: SparkContext) -> dict[str, str]:
+    """The settings that streaming jobs start with, where the session has not chosen its own."""
+    if not is_local(context):
+        return _STATE_SETTINGS
+    return _STATE_SETTINGS | dict.fromkeys(_PER_CORE_SETTINGS, str(context.defaultParallelism))
+
+
 @contextmanager
 def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply, for the block only, those ``settings`` that the session has not chosen itself."""

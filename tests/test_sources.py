@@ -10,19 +10,29 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
+from lodgelens.analyses.calendar import nights_per_listing
+from lodgelens.plans.staging import stage_delivery
 from lodgelens.runtime import scratch
 from lodgelens.sources import documents, geojson, tsv
 from lodgelens.sources.stored import StoredTable, summed_by
+from lodgelens.sources.tables import Tables
+from lodgelens.streaming.job import default_settings
 from tests.comparison import assert_same_rows, frame
+from tests.measuring import rows_moved
+
+
+def in_splits_of(spark, n_bytes):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", n_bytes)
+    session.conf.set("spark.sql.files.maxPartitionNum", 8)
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    return session
 
 
 @pytest.fixture(params=["file by file", "split by split"])
 def read_tsv(request, spark):
-    if request.param == "file by file":
-        return partial(tsv.read_tsv, spark)
-    session = spark.newSession()
-    session.conf.set("spark.sql.files.maxPartitionBytes", "1500")
-    return partial(tsv.read_tsv, session, largest_file=1)
+    whole = request.param == "file by file"
+    return partial(tsv.read_tsv, spark if whole else in_splits_of(spark, 150))
 
 
 def test_any_text_survives_tab_separated_files(spark, read_tsv, tmp_path):
@@ -54,10 +64,55 @@ def test_a_file_with_other_columns_is_not_read_by_position(read_tsv, tmp_path):
         read_tsv(str(tmp_path)).collect()
 
 
-def test_stray_quotes_in_a_split_file_do_not_merge_records(spark, tmp_path):
-    (tmp_path / "a.tsv").write_text('id\tname\n1\t5" screen\n2\tBo\n3\t7" screen\n')
-    with pytest.raises(Exception, match="record 2"):
-        tsv.read_tsv(spark, str(tmp_path), largest_file=1).collect()
+@pytest.mark.parametrize("split_bytes", [1, 11, 2**27])
+@pytest.mark.parametrize("escape", ['"', "\\"])
+def test_untidy_files_read_the_same_at_any_split_size(spark, tmp_path, escape, split_bytes):
+    # Deliberately untidy, made-up records.
+    records = {
+        '1\t5" screen\tx': ("1", '5" screen', "x"),
+        '2\t"a\r\nb"\t"\n\n"': ("2", "a\r\nb", "\n\n"),
+        "3": ("3", None, None),
+        '4\t7" screen\t\ttoo\t"lo\nng"': ("4", '7" screen', None),
+        f'"5"\t"{escape}"\n\t{escape}"é\n"\t': ("5", '"\n\t"é\n', None),
+        '6\t"' + "many\n" * 20 + '"': ("6", "many\n" * 20, None),
+        '7\t"never\nclosed': ("7", "never\nclosed", None),
+    }
+    (tmp_path / "a.tsv").write_bytes("\r\n".join(["\ufeffid\tname\tnote", "", *records]).encode())
+    rows = tsv.read_tsv(in_splits_of(spark, split_bytes), str(tmp_path), escape=escape)
+    assert rows.columns == ["id", "name", "note"]
+    assert_same_rows(rows, records.values())
+
+
+def test_only_records_that_cross_a_split_are_shuffled(spark, tmp_path):
+    (tmp_path / "a.tsv").write_text("id\tname\n" + '1\t"a\nb\nc"\n' * 20_000)
+    with rows_moved(spark) as moved:
+        rows = tsv.read_tsv(in_splits_of(spark, 19_997), str(tmp_path)).collect()
+    assert rows == [("1", "a\nb\nc")] * 20_000
+    assert 0 < moved["shuffled"] < 40
+
+
+def test_whole_tables_are_staged_and_the_calendar_takes_one_scan(spark, data_dir):
+    tables = Tables(spark, data_dir)
+    staged = stage_delivery(tables, "listings", "reviews", "calendar_days")
+    for name in ("listings", "reviews", "calendar_days"):
+        assert staged.text(name).columns == tables.scraped(name).columns
+    plan = nights_per_listing(staged.calendar)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == plan.count("Exchange") == 1
+
+
+def test_a_calendar_with_line_breaks_is_not_declared_single_line(spark, tmp_path):
+    rows = [(1, "2017\n01", "t")]
+    schema = "listing_id long, date string, available string"
+    frame(spark, rows, schema).write.parquet(str(tmp_path / "calendar_days.parquet"))
+    assert_same_rows(stage_delivery(Tables(spark, str(tmp_path)), "calendar_days").calendar, rows)
+
+
+def test_the_features_of_one_document_are_shared_among_tasks(spark, tmp_path):
+    feature = {"geometry": {"type": "Polygon", "coordinates": [[[0, 0], [1, 0], [0, 1]]]}}
+    (tmp_path / "A.geojson").write_text(json.dumps({"features": [feature] * 4000}))
+    polygons = geojson.polygons(geojson.read_documents(spark, str(tmp_path)))
+    sizes = [row[1] for row in polygons.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 4000 and max(sizes) < 1000
 
 
 def test_documents_are_written_unchanged_and_inside_their_folder(spark, tmp_path):
@@ -138,3 +193,18 @@ def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         scratch.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_only_scratch_tables_can_be_released(spark, tmp_path):
+    spark.range(3).write.parquet(str(tmp_path / "input"))
+    given = spark.read.parquet(str(tmp_path / "input"))
+    own, kept = scratch.materialize(given), scratch.materialize(given)
+    file = Path(urlparse(own.inputFiles()[0]).path)
+    scratch.release(own, given, kept.select("id"))
+    assert not file.exists()
+    assert given.count() == kept.count() == 3
+
+
+def test_state_partitions_on_a_cluster_do_not_follow_its_first_executors():
+    starting = SimpleNamespace(master="yarn", defaultParallelism=2)
+    assert "spark.sql.shuffle.partitions" not in default_settings(starting)

@@ -213,3 +213,15 @@ def test_command_line_prints_or_saves(spark, folder, data_dir, tmp_path, capsys)
 def test_a_missing_table_is_named(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="listings"):
         reports.city_report(spark, str(tmp_path))
+
+
+def test_sql_parameters_have_types_and_files_a_dialect(spark, tmp_path):
+    listings = 'id|host_id|price|name\n1|1|$110|"a \\"b\\" c"\n2|1|$111|x\n3|1|$5|y\n'
+    folder, saved = deliver(tmp_path, {"listings": listings}), str(tmp_path / "out")
+    statement = "SELECT name FROM listings WHERE price < :p ORDER BY id LIMIT :n"
+    parameters = ["-p", "p:number", "110.5", "-p", "n:int", "1"]
+    dialect = ["--escape", "\\", "--single-line", "listings"]
+    cli.main(["sql", folder, statement, *parameters, *dialect, "--save", saved])
+    assert_same_rows(spark.read.parquet(saved), [('a "b" c',)])
+    with pytest.raises(SystemExit, match="n:int"):
+        cli.main(["sql", folder, statement, "-p", "n:int", "many"])
