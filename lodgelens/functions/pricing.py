@@ -1,5 +1,8 @@
 """Arithmetic on prices and demand."""
 
+from decimal import Decimal
+from fractions import Fraction
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,6 +15,10 @@ STAY_NIGHTS = 3
 
 _LARGEST_LONG = 2**63 - 1
 
+_RATE_UNITS = 10**15
+# From this rate on, one listing's yearly nights are beyond a long.
+_OVERFLOWING_RATE = 1e18
+
 
 def round_half_up(value: Column) -> Column:
     """The nearest whole number, with halves going towards positive infinity."""
@@ -25,6 +32,29 @@ def nights_per_year(
     return F.coalesce(reviews_per_month, F.lit(0.0)) / review_share * 12 * stay_nights
 
 
+def rate_units(reviews_per_month: Column) -> Column:
+    """A review rate to fifteen decimals as a whole number, so that sums are exact; 0 if unknown."""
+    rate = clamp(F.coalesce(reviews_per_month, F.lit(0.0)), -_OVERFLOWING_RATE, _OVERFLOWING_RATE)
+    exact = rate.cast("decimal(34,15)")
+    # Multiplied as one number, the product would have more digits than a decimal holds.
+    whole = exact.cast("decimal(19,0)")
+    rest = ((exact - whole).cast("decimal(16,15)") * _RATE_UNITS).cast("decimal(16,0)")
+    return (whole * _RATE_UNITS + rest).cast("decimal(38,0)")
+
+
+def whole_nights_per_year(total_units: Column) -> Column:
+    """``nights_per_year`` of a sum of ``rate_units``, rounded exactly, with halves going upward.
+
+    A result beyond the range of a long is the nearest long.
+    """
+    factor = 12 / Fraction(str(REVIEW_SHARE)) / _RATE_UNITS
+    limit = Decimal(int(_OVERFLOWING_RATE) * _RATE_UNITS)
+    halves = clamp(total_units, limit.copy_negate(), limit) * (2 * factor.numerator)
+    above, divisor = halves + factor.denominator, 2 * factor.denominator
+    nights = (above - F.pmod(above, divisor)) / divisor
+    return clamp(nights, -_LARGEST_LONG - 1, _LARGEST_LONG).cast("long")
+
+
 def highest_affordable_price(anchor_price: Column, margin_pct: Column) -> Column:
     """The highest whole price strictly below ``anchor_price`` plus a percentage; -1 for none.
 

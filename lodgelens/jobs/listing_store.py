@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodgelens.analyses.keywords import described
-from lodgelens.functions.pricing import nights_per_year, round_half_up
+from lodgelens.functions.pricing import rate_units, round_half_up, whole_nights_per_year
 from lodgelens.operators import tfidf
 from lodgelens.operators.ranking import top_k
 from lodgelens.runtime.scratch import materialize
@@ -60,7 +60,7 @@ class ListingStore:
             raise ValueError("initialise the store before merging updates into it")
         incoming = materialize(_deciding(updates.select(*self._table.schema.names)))
         version = F.struct(F.col("scraped_at").cast("timestamp"), "update_id")
-        stored = self._table.read().join(incoming, "id", "left_semi")
+        stored = self._table.read(keys=incoming.select("id"))
         newer = incoming.join(stored.select("id", version.alias("stored")), "id", "left").where(
             F.col("stored").isNull() | (version > F.col("stored"))
         )
@@ -85,7 +85,7 @@ class ListingStore:
         written = self._table.latest(through=batch)
         if batch == 0:
             return signed(written, 1)
-        replaced = self._table.read(through=batch - 1).join(written, "id", "left_semi")
+        replaced = self._table.read(through=batch - 1, keys=written.select("id"))
         both = signed(written, 1).union(signed(replaced, -1))
         return summed_by("id", *values)(both).where(F.col("sign") != 0)
 
@@ -124,7 +124,7 @@ class StoredCityReport:
     # Decimal sums stay exact however often values are added and taken away again.
     _SCHEMA = (
         "city string, n_listings long, n_priced long, price_sum decimal(38,0), "
-        "rate_sum decimal(38,12), avg_price long, nights_per_year long"
+        "rate_units decimal(38,0), avg_price long, nights_per_year long"
     )
     VALUES = ("city", "price", "reviews_per_month")
 
@@ -138,7 +138,7 @@ class StoredCityReport:
         mean_price = F.try_divide(F.col("price_sum").cast("double"), "n_priced")
         figures = {
             "avg_price": round_half_up(mean_price),
-            "nights_per_year": round_half_up(nights_per_year(F.col("rate_sum").cast("double"))),
+            "nights_per_year": whole_nights_per_year(F.col("rate_units")),
         }
         for batch in _unapplied(self._listings, self._table):
             change = self._listings.changes(batch, *self.VALUES).select(
@@ -146,7 +146,7 @@ class StoredCityReport:
                 sign,
                 sign * F.col("price").isNotNull().cast("int"),
                 sign * F.col("price"),
-                (sign * F.col("reviews_per_month")).try_cast("decimal(28,12)"),
+                rate_units(sign * F.col("reviews_per_month")),
             )
             totals = summed_by("city")(self._table.latest().drop(*figures).union(change))
             self._table.commit(batch, totals.where(F.col("n_listings") > 0).withColumns(figures))

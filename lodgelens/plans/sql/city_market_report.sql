@@ -8,7 +8,7 @@ rooms AS (
 cities AS (
     SELECT city, floor(avg(price) + 0.5)::BIGINT AS city_avg_price,
            avg(rate) AS avg_reviews_per_month,
-           floor(sum(yearly_nights) + 0.5)::BIGINT AS nights_per_year,
+           floor(floor(240 * sum(exact_rate) + 7) / 14)::BIGINT AS nights_per_year,
            sum(yearly_nights * price) AS spend_per_year
     FROM blanked GROUP BY ALL
 )

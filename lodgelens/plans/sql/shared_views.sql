@@ -13,6 +13,9 @@ numeric_scrapes AS (
            try_cast(replace(regexp_extract(price, '^\$([0-9][0-9,]*)', 1), ',', '') AS BIGINT)
                AS price,
            try_cast(regexp_extract(reviews_per_month, '^-?[0-9]+(\.[0-9]+)?$') AS DOUBLE) AS rate,
+           coalesce(try_cast(
+               regexp_extract(reviews_per_month, '^-?[0-9]+(\.[0-9]+)?$') AS DECIMAL(30, 15)
+           ), 0) AS exact_rate,
            try_cast(regexp_extract(latitude, '^-?[0-9]+(\.[0-9]+)?$') AS DOUBLE) AS any_lat,
            try_cast(regexp_extract(longitude, '^-?[0-9]+(\.[0-9]+)?$') AS DOUBLE) AS any_lon
     FROM scrapes

@@ -1,3 +1,3 @@
 SELECT city, count(*) AS n_listings, floor(avg(price) + 0.5)::BIGINT AS avg_price,
-       floor(sum(yearly_nights) + 0.5)::BIGINT AS nights_per_year
+       floor(floor(240 * sum(exact_rate) + 7) / 14)::BIGINT AS nights_per_year
 FROM current_homes GROUP BY city

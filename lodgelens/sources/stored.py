@@ -13,7 +13,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from lodgelens.operators.joins import equi_join
 from lodgelens.runtime.folders import Folder
+from lodgelens.runtime.sizing import broadcast_if_small
 
 Fold = Callable[[DataFrame], DataFrame]
 
@@ -50,16 +52,20 @@ class StoredTable:
         if self._fold and (batch + 1) % self._snapshot_every == 0:
             _publish_once(self.read(through=batch), self._snapshots(), batch)
 
-    def read(self, through: int | None = None) -> DataFrame:
-        """The table's rows, now or as they were after the batch ``through``."""
+    def read(self, through: int | None = None, keys: DataFrame | None = None) -> DataFrame:
+        """The table's rows, now or as they were after the batch ``through``.
+
+        With ``keys``, a table of some of the fold's key columns, only their rows are folded.
+        """
+        snapshot = _batch_numbers(self._snapshots(), through)[-1:] if self._fold else []
         batches = _batch_numbers(self._folder, through)
-        if not self._fold:
-            return self._scan(self._folder, batches)
-        snapshot = _batch_numbers(self._snapshots(), through)[-1:]
-        if not snapshot:
-            return self._fold(self._scan(self._folder, batches))
-        changes = self._scan(self._folder, [batch for batch in batches if batch > snapshot[0]])
-        return self._fold(self._scan(self._snapshots(), snapshot).union(changes))
+        rows = self._scan(self._folder, [n for n in batches if not snapshot or n > snapshot[0]])
+        if snapshot:
+            rows = self._scan(self._snapshots(), snapshot).union(rows)
+        if keys is not None:
+            wanted = broadcast_if_small(keys)
+            rows = equi_join(rows, wanted, keys.columns, "left_semi", nulls_match=True)
+        return self._fold(rows) if self._fold else rows
 
     def latest(self, through: int | None = None) -> DataFrame:
         """The rows of the last batch alone, or of the last one up to ``through``."""

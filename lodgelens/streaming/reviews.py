@@ -7,7 +7,6 @@ from lodgelens.analyses.listings import with_listing
 from lodgelens.functions.parsing import parse_day, parse_month
 from lodgelens.functions.pricing import STAY_NIGHTS
 from lodgelens.jobs.loading import ReviewStore
-from lodgelens.operators.joins import equi_join
 from lodgelens.operators.ranking import top_k
 from lodgelens.sources.documents import watch_files
 from lodgelens.sources.review_files import validate_records
@@ -77,9 +76,8 @@ class GuestLeaderboard(StreamingJob):
 
         # Nights only grow, so the new leaders are among the old ones and this batch's guests.
         arrivals = self._nights.latest(through=batch).select(*guest)
-        totals = self._nights.read(through=batch)
         contenders = (
-            equi_join(totals, arrivals, guest, "left_semi", nulls_match=True)
+            self._nights.read(through=batch, keys=arrivals)
             .union(self._board.latest(through=batch - 1).drop("rank"))
             .groupBy(*guest)
             .agg(F.max("nights").alias("nights"))

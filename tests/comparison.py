@@ -56,13 +56,17 @@ def frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFra
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
-def assert_matches_sql(result: DataFrame, data_dir: str, statement: str) -> None:
+def assert_matches_sql(
+    result: DataFrame, data_dir: str, statement: str, may_be_empty: bool = False
+) -> None:
     """Same column names, column types and rows."""
     with connect(data_dir) as connection:
         expected = connection.sql(statement)
         types = [_spark_type(str(duck_type)) for duck_type in expected.types]
         assert result.dtypes == list(zip(expected.columns, types))
-        assert_same_rows(result, expected.fetchall())
+        rows = expected.fetchall()
+    assert rows or may_be_empty
+    assert_same_rows(result, rows)
 
 
 def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: Iterable[Sequence]) -> None:

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from lodgelens.functions import geo, parsing, pricing, text
-from tests.comparison import frame
+from tests.comparison import assert_same_rows, frame
 
 # Each example is a whole table, so a few go a long way.
 few_tables = settings(max_examples=5, deadline=None, derandomize=True, database=None)
@@ -158,3 +158,10 @@ def test_area_subtracts_holes_and_shrinks_with_latitude(spark):
     cases = [([SQUARE, HOLE], 0.0), ([SQUARE[::-1], HOLE], 60.0)]
     areas = evaluate(spark, geo.polygon_area_km2, [RINGS, "double"], cases)
     assert areas == pytest.approx([12 * 111.226**2, 6 * 111.226**2])
+
+
+def test_yearly_nights_of_any_readable_rate_are_rounded_exactly(spark):
+    cases = [(0.2625, 5), (0.262499999999999, 4), (-0.2625, -4), (-0.27, -5), (None, 0)]
+    cases += [(7e16, 12 * 10**17), (1e300, 2**63 - 1), (-1e300, -(2**63))]
+    nights = pricing.whole_nights_per_year(pricing.rate_units(F.col("rate")))
+    assert_same_rows(frame(spark, cases, "rate double").select("rate", nights), cases)

@@ -11,6 +11,7 @@ from lodgelens.sources.documents import write_files
 from lodgelens.sources.tables import Tables
 from tests import brute_force
 from tests.comparison import assert_same_rows, fetch, frame
+from tests.measuring import rows_moved
 from tests.stopping import Stopped, stopped_at_publication
 
 UPDATE_SCHEMA = "update_id long, id long, scraped_at timestamp, removed boolean, description string"
@@ -114,3 +115,12 @@ def test_vocabulary_recounts_only_changed_descriptions(spark, store, tmp_path):
         vocabulary.catch_up()
         assert_same_rows(vocabulary.since(0), expected)
     assert {row.id for row in store.changes(1, "description").collect()} == {1, 2}
+
+
+def test_merging_one_update_shuffles_only_that_listing(spark, tmp_path):
+    listings = ListingStore(spark, str(tmp_path), ["description"])
+    listings.initialise(spark.range(20_000).selectExpr("id", "'old' AS description"))
+    with rows_moved(spark) as moved:
+        listings.merge(updates(spark, (1, 7, 1, "new")))
+        assert_same_rows(listings.changes(1, "description"), [(7, "old", -1), (7, "new", 1)])
+    assert moved["shuffled"] < 10
