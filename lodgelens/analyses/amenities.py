@@ -3,15 +3,14 @@
 import math
 from fractions import Fraction
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lodgelens.functions.text import amenity_set
+from lodgelens.operators.frequent_sets import frequent_item_sets
 from lodgelens.operators.joins import lookup_join
 from lodgelens.operators.similarity import similar_sets
 from lodgelens.runtime.scratch import materialize
-from lodgelens.runtime.sizing import shuffle_partitions
 
 # Every listing is given this empty amenity, so that totals fall out of the same aggregation.
 _EVERY_LISTING = ""
@@ -77,18 +76,13 @@ def price_premium(listings: DataFrame) -> DataFrame:
 
 def frequent_sets(listings: DataFrame, min_support: Fraction = Fraction(1, 20)) -> DataFrame:
     """Every set of amenities that at least ``min_support`` of the listings have in full."""
-    baskets = materialize(equipped(listings))
+    baskets = materialize(equipped(listings).toDF("items"))
     n_listings = max(baskets.count(), 1)
-    # Spark rounds support times count up. Half a listing less keeps that safe from rounding error.
-    support = (math.ceil(min_support * n_listings) - 0.5) / n_listings
-    miner = FPGrowth(
-        itemsCol="amenities", minSupport=support, numPartitions=shuffle_partitions(baskets)
-    )
-    return miner.fit(baskets).freqItemsets.select(
-        F.array_join(F.sort_array("items"), ",").alias("amenity_set"),
+    return frequent_item_sets(baskets, math.ceil(min_support * n_listings)).select(
+        F.array_join("items", ",").alias("amenity_set"),
         F.size("items").alias("n_amenities"),
-        F.col("freq").alias("n_listings"),
-        (F.col("freq") / n_listings).alias("support"),
+        F.col("count").alias("n_listings"),
+        (F.col("count") / n_listings).alias("support"),
     )
 
 

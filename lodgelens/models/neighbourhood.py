@@ -18,7 +18,6 @@ CELL_WEIGHTS = {0.005: 100_000, 0.01: 100_000, 0.02: 30_000, 0.08: 1_000}
 
 # A cell with few votes counts for less, as if this many more had abstained.
 _ABSTENTIONS = 2
-_NAMES_PER_CELL = 3
 
 
 def predict_neighbourhoods(listings: DataFrame, mapping: DataFrame) -> DataFrame:
@@ -38,9 +37,7 @@ def predict_neighbourhoods(listings: DataFrame, mapping: DataFrame) -> DataFrame
     # Whole numbers add up the same in any order, which makes predictions repeatable.
     support = F.ceil(F.col("weight") * F.col("count") / F.col("turnout"))
     model = materialize(
-        top_k(votes, ["cell"], [F.desc("count"), "predicted"], _NAMES_PER_CELL)
-        .join(turnout, "cell")
-        .select("cell", "predicted", support.alias("support"))
+        votes.join(turnout, "cell").select("cell", "predicted", support.alias("support"))
     )
 
     totals = (

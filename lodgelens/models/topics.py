@@ -1,25 +1,21 @@
-"""Themes in listing descriptions, by latent Dirichlet allocation."""
+"""Themes in listing descriptions, by latent Dirichlet allocation.
+
+Every term of every description counts. Terms are hashed into a fixed number of buckets, which keeps
+the model's size the same for any vocabulary, and weigh the less the more descriptions use them.
+"""
 
 from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import IDF, HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lodgelens.analyses.keywords import described, listing_vocabulary
 from lodgelens.functions.text import tokenize
+from lodgelens.operators.ranking import top_k
 from lodgelens.runtime.scratch import materialize
 
-RESULT_SCHEMA = (
-    "neighbourhood string, topic int, terms array<string>, n_listings long, weight double"
-)
-
-# Themes are made of the commonest words, leaving out those that most descriptions use.
-_THEME_WORDS = 5_000
-_MAX_DOCUMENT_SHARE = 0.25
-_MIN_DOCUMENT_SHARE = 0.002
-
-_PASSES = 3
+N_BUCKETS = 2**15
 
 
 def neighbourhood_topics(
@@ -27,56 +23,62 @@ def neighbourhood_topics(
     mapping: DataFrame,
     n_topics: int = 8,
     n_terms: int = 10,
-    iterations: int = 16,
+    iterations: int = 20,
     seed: int = 7,
 ) -> DataFrame:
-    """One row per neighbourhood and ``topic``, with the topic's leading ``terms``.
+    """One row per described neighbourhood and ``topic``, with the topic's leading ``terms``.
 
-    Topics are learned from all descriptions. ``weight`` is the topic's mean share in the
-    neighbourhood's ``n_listings`` that use a theme word, so a neighbourhood's weights sum to 1.
+    ``weight`` is the topic's mean share in the neighbourhood's ``n_listings`` with a description,
+    so a neighbourhood's weights sum to 1. A description without terms has equal shares.
     """
-    words = _theme_words(listings)
-    if not words:
-        return listings.sparkSession.createDataFrame([], RESULT_SCHEMA)
-    counter = CountVectorizerModel.from_vocabulary(words, inputCol="tokens", outputCol="features")
-    tokenized = described(listings).withColumn("tokens", tokenize(F.col("description")))
-    documents = materialize(counter.transform(tokenized).select("id", "features"))
+    # HashingTF and the SQL function ``hash`` agree on numbers, though not on text.
+    words = F.array_remove(tokenize(F.col("description")), "")
+    tokens = F.transform(words, lambda word: F.xxhash64(word))
+    hashing = HashingTF(numFeatures=N_BUCKETS, inputCol="tokens", outputCol="counts")
+    counted = hashing.transform(described(listings).withColumn("tokens", tokens))
+    counted = materialize(counted.select("id", "counts"))
+    # One empty document more leaves some weight even to a term that all descriptions use.
+    blank = counted.sparkSession.range(1).withColumn("tokens", F.array().cast("array<long>"))
+    with_blank = counted.union(hashing.transform(blank).select("id", "counts"))
+    weighting = IDF(inputCol="counts", outputCol="features").fit(with_blank)
 
-    # Online variational Bayes, in mini-batches that add up to a few passes over the documents.
+    # Variational Bayes, in steps that each take as many documents as there are.
     model = LDA(
         k=n_topics,
         maxIter=iterations,
-        subsamplingRate=min(_PASSES / iterations, 1.0),
+        subsamplingRate=1.0,
         learningOffset=0.01,
         learningDecay=0.2,
         optimizeDocConcentration=False,
         seed=seed,
-    ).fit(documents)
+    ).fit(weighting.transform(with_blank))
 
-    spelling = F.split(F.lit(" ".join(words)), " ")
-    terms = model.describeTopics(n_terms).select(
-        "topic", F.transform("termIndices", lambda at: spelling[at]).alias("terms")
-    )
     declared = mapping.select("id", "neighbourhood").where(F.col("neighbourhood") != "").distinct()
+    share = F.when(F.col("share") > 0, F.col("share")).otherwise(1 / n_topics)
     weights = (
-        model.transform(documents.join(declared, "id"))
+        model.transform(weighting.transform(counted.join(declared, "id")))
         .select(
             "neighbourhood",
             F.posexplode_outer(vector_to_array("topicDistribution")).alias("topic", "share"),
         )
-        .where(F.col("share") > 0)
         .groupBy("neighbourhood", "topic")
-        .agg(F.count("*").alias("n_listings"), F.avg("share").alias("weight"))
+        .agg(F.count("*").alias("n_listings"), F.avg(share).alias("weight"))
     )
+    terms = _leading_terms(model.describeTopics(n_terms), listings)
     return weights.join(F.broadcast(terms), "topic").select(
         "neighbourhood", "topic", "terms", "n_listings", "weight"
     )
 
 
-def _theme_words(listings: DataFrame) -> list[str]:
-    vocabulary = listing_vocabulary(listings)
-    share = F.col("df") / vocabulary.n_documents
-    telling = vocabulary.terms.where(
-        share.between(_MIN_DOCUMENT_SHARE, _MAX_DOCUMENT_SHARE) & F.col("term").rlike("[a-z]{3}")
+def _leading_terms(topics: DataFrame, listings: DataFrame) -> DataFrame:
+    """Each ``topic``'s leading buckets, named by the commonest of the ``terms`` in each."""
+    bucket = F.pmod(F.hash(F.xxhash64("term")), N_BUCKETS)
+    vocabulary = listing_vocabulary(listings).terms.withColumn("bucket", bucket)
+    names = top_k(vocabulary, ["bucket"], [F.desc("df"), "term"], 1)
+    in_order = F.sort_array(F.collect_list(F.struct("place", "term")))["term"]
+    return (
+        topics.select("topic", F.posexplode("termIndices").alias("place", "bucket"))
+        .join(names, "bucket", "left")
+        .groupBy("topic")
+        .agg(F.array_compact(in_order).alias("terms"))
     )
-    return [row.term for row in telling.orderBy(F.desc("df"), "term").head(_THEME_WORDS)]

@@ -1,32 +1,26 @@
 """For each item, the items that share most users with it, exactly.
 
-Pairing all the items of a user is quadratic, and one busy user can make that endless. Items must
-share two users to be related, and only the best ``k`` are wanted, which allows two exact savings.
-Order each item's users from busiest to least busy, and look at the last user that two related
-items share:
-
-* That user is not the first of either item, as they share another one before it. So a busy user
-  makes no pairs for the items where it comes first. The busiest makes none at all.
-* Among that user's items, those that have the same users before it are equally good partners, up
-  to their ids. So only the ``k + 1`` lowest of each such class are offered as partners.
-
-Every pair that belongs in the result is still found, through its last shared user. The users that
-were passed over are then checked for just the pairs found.
+Pairing all the items of a user is quadratic, so only users with few items are paired, which takes a
+bounded number of rows per use. An item's best partners are among the pairs found that way, or else
+among its best by busy users alone. Those are searched without storing or shuffling any pair:
+
+* The light users set a bar for each item, its ``k``-th best count so far. A partner that reaches
+  it must share one of the item's least busy users, so the busiest lead to no pairs.
+* Items with the same busy users are equally good partners, so only the lowest ids are offered.
+* The pairs that reach the bar are cut to ``k`` per item in the task that forms them.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lodgelens.operators.joins import equi_join, lookup_join, tiled_join
+from lodgelens.operators.joins import lookup_join, tiled_join
 from lodgelens.operators.ranking import top_k
-from lodgelens.runtime.scratch import materialize
-from lodgelens.runtime.sizing import fits_broadcast, use_all_cores
+from lodgelens.runtime.scratch import materialize, release
 
 # A user with more items than this is busy. The value changes the work and never the result.
 BUSY_ABOVE = 64
 
-# How many of an item's busiest users the savings are tried on; later ones pair as usual.
-_LEADING_USERS = 16
+_LEAST_SHARED = 2
 
 
 def related_items(uses: DataFrame, k: int, busy_above: int = BUSY_ABOVE) -> DataFrame:
@@ -37,62 +31,62 @@ def related_items(uses: DataFrame, k: int, busy_above: int = BUSY_ABOVE) -> Data
     uses = materialize(uses.select("user", "item").distinct())
     reach = uses.groupBy("user").agg(F.count("*").alias("n_items")).where(F.col("n_items") > 1)
     shareable = lookup_join(uses, materialize(reach), ["user"])
-    busy = materialize(shareable.where(F.col("n_items") > busy_above))
-    passed_over = materialize(_passed_over(busy, k))
-
-    roles = shareable.join(passed_over, ["user", "item"], "left")
-    seeking = roles.where(~F.col("first").eqNullSafe(True)).select("user", "item")
-    offered = materialize(
-        roles.where(F.col("first").isNull()).select("user", F.col("item").alias("other"))
-    )
-    different = F.col("item") != F.col("other")
-    if fits_broadcast(offered):
-        seeking = use_all_cores(materialize(seeking))
-        pairs = equi_join(seeking, F.broadcast(offered), ["user"], condition=different)
-    else:
-        pairs = tiled_join(materialize(seeking), offered, ["user"], different)
-    found = materialize(pairs.groupBy("item", "other").agg(F.count("*").alias("shared")))
+    is_busy = F.col("n_items") > busy_above
+    least_busy_first = F.sort_array(F.collect_list(F.struct("n_items", "user")))["user"]
+    busy = materialize(shareable.where(is_busy).groupBy("item").agg(least_busy_first.alias("own")))
 
+    with_light = materialize(_best(_pairs_with_a_light_user(shareable.where(~is_busy), busy), k))
+    # A pair from both sources has its whole count in the first.
     related = (
-        found.union(_shared_but_passed_over(found, passed_over, busy))
+        with_light.union(_best(_pairs_by_busy_users(busy, with_light, k), k))
         .groupBy("item", "other")
-        .agg(F.sum("shared").alias("shared"))
-        .where(F.col("shared") >= 2)
+        .agg(F.max("shared").alias("shared"))
     )
     audiences = uses.groupBy("item").count()
-    best = top_k(related, ["item"], [F.desc("shared"), "other"], k)
-    best = materialize(best.join(audiences.toDF("item", "n_own"), "item"))
+    best = materialize(_best(related, k).join(audiences.toDF("item", "n_own"), "item"))
+    release(busy, with_light)
     either = F.col("n_own") + F.col("n_other") - F.col("shared")
     return lookup_join(best, audiences.toDF("other", "n_other"), ["other"]).select(
         "item", "rank", "other", "shared", (F.col("shared") / either).alias("jaccard")
     )
 
 
-def _passed_over(busy: DataFrame, k: int) -> DataFrame:
-    """The uses that are not offered as partners. Those marked ``first`` seek none either."""
-    leading = top_k(busy, ["item"], [F.desc("n_items"), "user"], _LEADING_USERS, rank="place")
-    before = Window.partitionBy("item").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
-    leading = leading.withColumn("users_before", F.collect_list("user").over(before))
-    kept = top_k(leading.where(F.col("place") > 1), ["user", "users_before"], ["item"], k + 1)
-    return leading.join(kept, ["user", "item"], "left_anti").select(
-        "user", "item", (F.col("place") == 1).alias("first")
-    )
-
-
-def _shared_but_passed_over(found: DataFrame, passed_over: DataFrame, busy: DataFrame) -> DataFrame:
-    """One row for each found pair and each user that it shares but was not paired through."""
+def _best(pairs: DataFrame, k: int) -> DataFrame:
+    return top_k(pairs, ["item"], [F.desc("shared"), "other"], k)
 
-    def listed(uses: DataFrame, end: str) -> DataFrame:
-        return uses.groupBy(F.col("item").alias(end)).agg(F.collect_list("user").alias(f"of_{end}"))
 
-    pairs = lookup_join(found, listed(passed_over.where("first"), "item"), ["item"], "left")
-    pairs = lookup_join(pairs, listed(passed_over, "other"), ["other"], "left")
-    of_item, of_other = (F.coalesce(name, F.array()) for name in ("of_item", "of_other"))
-    # Each such user is known to have one end of the pair; the question is about the other end.
-    unknown_end = F.when(F.array_contains(of_item, F.col("user")), F.col("other"))
-    return (
-        pairs.withColumn("user", F.explode(F.array_union(of_item, of_other)))
-        .withColumn("end", unknown_end.otherwise(F.col("item")))
-        .join(busy.select("user", F.col("item").alias("end")), ["user", "end"], "left_semi")
-        .select("item", "other", F.lit(1).alias("shared"))
+def _pairs_with_a_light_user(light: DataFrame, busy: DataFrame) -> DataFrame:
+    """The related pairs that some light user has, with all their ``shared`` users."""
+    counted = materialize(
+        light.groupBy("user")
+        .agg(F.collect_list("item").alias("items"))
+        .withColumn("item", F.explode("items"))
+        .withColumn("other", F.explode(F.array_remove("items", F.col("item"))))
+        .groupBy("item", "other")
+        .count()
     )
+    both = lookup_join(counted, busy, ["item"], "left")
+    both = lookup_join(both, busy.toDF("other", "others"), ["other"], "left")
+    n_busy = F.coalesce(F.array_size(F.array_intersect("own", "others")), F.lit(0))
+    pairs = both.select("item", "other", (F.col("count") + n_busy).alias("shared"))
+    return pairs.where(F.col("shared") >= _LEAST_SHARED)
+
+
+def _pairs_by_busy_users(busy: DataFrame, best_so_far: DataFrame, k: int) -> DataFrame:
+    """The pairs whose busy users alone, counted in ``shared``, reach the item's bar."""
+
+    def by_user(items: DataFrame, users: str) -> DataFrame:
+        n_leading = (F.size(users) - F.col("bar") + 1).cast("int")
+        leading = F.slice(users, 1, F.greatest(n_leading, F.lit(0)))
+        return materialize(items.withColumn("user", F.explode(leading)))
+
+    bars = best_so_far.where(F.col("rank") == k).select("item", F.col("shared").alias("bar"))
+    seeking = by_user(busy.join(bars, "item", "left").fillna({"bar": _LEAST_SHARED}), "own")
+    lowest = top_k(busy, ["own"], ["item"], k + 1).select("item", "own", F.lit(_LEAST_SHARED))
+    offered = by_user(lowest.toDF("other", "others", "bar"), "others").drop("bar")
+
+    common = F.array_intersect("own", "others")
+    # A pair is formed through its least busy common user only.
+    wanted = (F.size(common) >= F.col("bar")) & (F.get(common, 0) == F.col("user"))
+    pairs = tiled_join(seeking, offered, ["user"], (F.col("item") != F.col("other")) & wanted)
+    return pairs.select("item", "other", F.size(common).cast("long").alias("shared"))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from lodgelens.operators.ordered import OrderedGroups
 
 _EARLY_CUT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
+_LARGEST_RANK = 2**31 - 1
 
 
 def top_k(
@@ -21,19 +22,15 @@ def top_k(
 
     Every task cuts its own rows to ``k`` per group before they are brought together.
     """
-
-    def cut(candidates: DataFrame, *group: Column | str) -> DataFrame:
-        place = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
-        return candidates.withColumn(rank, place).where(F.col(rank) <= k)
-
     if not keys:
         first_k = rows.orderBy(*order).limit(max(k, 0)).coalesce(1).sortWithinPartitions(*order)
         return first_k.withColumn(rank, (F.monotonically_increasing_id() + 1).cast("int"))
-    if k > int(rows.sparkSession.conf.get(_EARLY_CUT_SETTING)):
-        # Spark makes the early cut by itself only up to that setting.
-        rows = cut(rows.withColumn("_task", F.spark_partition_id()), *keys, "_task")
-        rows = rows.drop("_task", rank)
-    return cut(rows, *keys)
+    # Spark makes the early cut only up to this setting. Raising it changes no query's result.
+    settings, k = rows.sparkSession.conf, min(k, _LARGEST_RANK)
+    if k > int(settings.get(_EARLY_CUT_SETTING)):
+        settings.set(_EARLY_CUT_SETTING, k)
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn(rank, place).where(F.col(rank) <= k)
 
 
 def rank_all(

@@ -149,18 +149,20 @@ def test_segments_are_tight_and_distances_true(spark, either_dir):
     assert (found.distance**2).mean() <= 1.6
 
 
-def test_topics_recover_planted_themes(spark):
+@pytest.mark.parametrize("n_themes", [2, 3, 4])
+def test_topics_recover_planted_themes(spark, n_themes):
     themes = {
         "Shore": "surf sand waves tide",
         "Woods": "pine moss trail owls",
         "Centre": "bars metro shops neon",
         "Farm": "goats barn hay orchard",
     }
-    places = [(number, list(themes)[number % 4]) for number in range(400)]
+    themes = dict(list(themes.items())[:n_themes])
+    places = [(number, list(themes)[number % n_themes]) for number in range(100 * n_themes)]
     texts = [(number, f"the {themes[name]} and {themes[name]}") for number, name in places]
     topics = neighbourhood_topics(
         frame(spark, [*texts, (400, None), (401, "!")], "id long, description string"),
-        frame(spark, [*places, (401, "Farm")], "id long, neighbourhood string"),
+        frame(spark, [*places, (401, "Silent")], "id long, neighbourhood string"),
         n_topics=12,
         n_terms=2,
     ).collect()
@@ -169,6 +171,7 @@ def test_topics_recover_planted_themes(spark):
         assert sum(row.weight for row in own) == pytest.approx(1)
         leading = max(own, key=lambda row: row.weight)
         assert leading.terms[0] in words.split() and leading.n_listings == 100
+    assert [row.weight for row in topics if row.neighbourhood == "Silent"] == [1 / 12] * 12
 
 
 def test_every_described_neighbourhood_gets_all_topics(spark, data_dir):
@@ -177,3 +180,17 @@ def test_every_described_neighbourhood_gets_all_topics(spark, data_dir):
     assert len(topics) == 8 * len(names)
     assert np.allclose(topics.groupby("neighbourhood").weight.sum(), 1)
     assert topics.terms.map(tuple).nunique() == 8
+
+
+def test_a_name_that_leads_in_no_cell_can_win_the_vote(spark):
+    # The listing asked about is in two cells of each size. Each has three other names that beat it.
+    south, north = (0.0026, 0.0001), (0.0074, 0.0074)
+    voters = [(name, *south) for name in "AAABBBCCCZZ"] + [(name, *north) for name in "DDDEEEFFFZZ"]
+    rows = [(at, False, lat, lon) for at, (_, lat, lon) in enumerate(voters)]
+    schema = "id long, held_out boolean, latitude double, longitude double"
+    names = [(at, voter[0]) for at, voter in enumerate(voters)]
+    predicted = predict_neighbourhoods(
+        frame(spark, [*rows, (99, True, 0.004, 0.004)], schema),
+        frame(spark, names, "id long, neighbourhood string"),
+    )
+    assert predicted.where("id = 99").first().predicted == "Z"

@@ -1,21 +1,24 @@
 """The general operators against brute force, on rows with hot keys, copies and nulls."""
 
 from collections import Counter, defaultdict
-from itertools import accumulate, groupby
+from itertools import accumulate, combinations, groupby
 from random import Random
 
 import pytest
 from pyspark.sql import functions as F
 
 from lodgelens.operators import item_sets, text_vectors, tfidf
+from lodgelens.operators.best_sums import best_sums
 from lodgelens.operators.cooccurrence import related_items
 from lodgelens.operators.frequent import frequent_values
+from lodgelens.operators.frequent_sets import frequent_item_sets
 from lodgelens.operators.graph import bipartite_pagerank, connected_components
 from lodgelens.operators.joins import lookup_join, tiled_join
 from lodgelens.operators.ordered import OrderedGroups
 from lodgelens.operators.ranking import rank_all, top_k
 from tests import brute_force
 from tests.comparison import assert_same_rows, frame
+from tests.measuring import rows_moved
 
 
 def busiest_task_share(rows) -> float:
@@ -191,3 +194,48 @@ def test_users_who_have_every_item_do_not_make_all_pairs(spark):
     related = related_items(uses, 2)
     assert_same_rows(related.groupBy("shared", "jaccard").count(), [(3, 1.0, 200_000)])
     assert related.agg(F.max("other")).first()[0] == 2
+
+
+def test_the_pairs_of_twenty_busy_users_are_neither_stored_nor_shuffled(spark):
+    def moved_for(n_items: int) -> int:
+        uses = spark.range(20 * n_items).selectExpr("id % 20 AS user", "id div 20 AS item")
+        with rows_moved(spark) as moved:
+            assert related_items(uses.where("pmod(hash(user, item), 10) < 3"), 10).count() > n_items
+        return moved.total()
+
+    assert moved_for(3000) < 3.6 * moved_for(1000)
+
+
+def test_best_sums_count_what_lies_deep_in_every_list(spark_at_scale):
+    random = Random(8)
+    scores = {(a, b): random.randint(1, 10**9) for a in range(12) for b in range(20 * a) if a != b}
+    held = {user: random.sample(range(12), random.randint(1, 5)) for user in range(40)}
+    expected = []
+    for user, items in held.items():
+        totals = Counter({b: sum(scores.get((a, b), 0) for a in items) for b in range(240)})
+        best = [(b, total) for b, total in totals.most_common() if total and b not in items][:3]
+        expected += [(user, *entry, rank) for rank, entry in enumerate(best, 1)]
+    holdings = [(user, item) for user, items in held.items() for item in items]
+    lists = [(*pair, score) for pair, score in scores.items()]
+    found = best_sums(
+        frame(spark_at_scale, holdings, "user long, item long"),
+        frame(spark_at_scale, lists, "item long, other long, score long"),
+        n=3,
+        page=4,
+    )
+    assert_same_rows(found, expected)
+
+
+def test_frequent_item_sets_equal_counting_every_subset(spark_at_scale):
+    random = Random(9)
+    baskets = [sorted(random.sample("abcdefgh", random.randint(0, 5))) for _ in range(300)]
+    counts = Counter(part for own in baskets for n in range(1, 6) for part in combinations(own, n))
+    found = frequent_item_sets(frame(spark_at_scale, zip(baskets), "items array<string>"), 12)
+    assert_same_rows(found, [(list(items), n) for items, n in counts.items() if n >= 12])
+
+
+def test_a_deep_cut_is_made_before_the_shuffle(spark):
+    rows = spark.newSession().range(0, 100_000, numPartitions=4).withColumn("key", F.col("id") % 2)
+    with rows_moved(spark) as moved:
+        assert len(top_k(rows, ["key"], ["id"], 1500).collect()) == 3000
+    assert moved["shuffled"] == 4 * 3000
