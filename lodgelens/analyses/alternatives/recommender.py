@@ -13,7 +13,7 @@ from lodgelens.analyses.keywords import description_vectors
 from lodgelens.operators import item_sets, text_vectors
 from lodgelens.operators.best_nearby import BestNearby
 from lodgelens.operators.joins import lookup_join
-from lodgelens.operators.proximity import POSITION
+from lodgelens.operators.proximity import POSITION, Bundling
 from lodgelens.operators.ranking import top_k
 from lodgelens.runtime.scratch import materialize
 
@@ -23,12 +23,15 @@ class Likeness:
     """How to rank candidates.
 
     ``with_profile`` adds a ``profile`` column to the listings. ``compare`` scores two profiles,
-    never below zero, and ``at_most`` is a cheap upper bound on that score.
+    never below zero, and ``at_most`` is a cheap upper bound on that score. ``envelope`` aggregates
+    profiles to one whose bound covers them all, and similar profiles are near in ``sort_field``.
     """
 
     with_profile: Callable[[DataFrame], DataFrame]
     compare: Callable[[Column, Column], Column]
     at_most: Callable[[Column, Column], Column]
+    envelope: Callable[[Column], Column]
+    sort_field: str
 
 
 def _with_amenity_profile(listings: DataFrame) -> DataFrame:
@@ -40,9 +43,15 @@ def _with_description_profile(listings: DataFrame) -> DataFrame:
     return listings.join(profiles.hint("merge"), "id", "left")
 
 
-COMMON_AMENITIES = Likeness(_with_amenity_profile, item_sets.overlap, item_sets.overlap)
+COMMON_AMENITIES = Likeness(
+    _with_amenity_profile, item_sets.overlap, item_sets.overlap, item_sets.union, "bits"
+)
 SIMILAR_DESCRIPTION = Likeness(
-    _with_description_profile, text_vectors.cosine, text_vectors.cosine_at_most
+    _with_description_profile,
+    text_vectors.cosine,
+    text_vectors.cosine_at_most,
+    text_vectors.envelope,
+    "norm_0",
 )
 
 
@@ -85,12 +94,19 @@ class Recommender:
         )
         searches = top_k(asked, ["search"], [F.desc("depth")], 1).select("search", "depth", *terms)
         profiles = F.col("anchor_profile"), F.col("profile")
+        best_case = {
+            "id": F.min("id"),
+            "price": F.min("price"),
+            "open_nights": F.bit_or("open_nights"),
+            "profile": self._likeness.envelope(F.col("profile")),
+        }
         best = self._offers.find(
             materialize(searches),
             condition=criteria.open_and_affordable(),
             score=self._likeness.compare(*profiles),
             at_most=self._likeness.at_most(*profiles),
             details=["price"],
+            bundling=Bundling([f"profile.{self._likeness.sort_field}", "id"], best_case),
         )
         admitted = self._rules.admits(F.col("id"), F.col("listing_id"))
         wanted = admitted & (F.col("place") <= F.col("depth"))

@@ -16,7 +16,7 @@ from lodgelens.operators.frequent import frequent_values
 from lodgelens.operators.ranking import rank_all
 from lodgelens.operators.tfidf import Bags, Vocabulary
 from lodgelens.runtime.scratch import materialize
-from lodgelens.runtime.sizing import broadcast_if_small, use_all_cores
+from lodgelens.runtime.sizing import broadcast_if_small, fits_broadcast, use_all_cores
 
 N_KEYWORDS = 100
 
@@ -27,9 +27,9 @@ def described(listings: DataFrame, *columns: str) -> DataFrame:
     return use_all_cores(documents)
 
 
-def listing_vocabulary(listings: DataFrame) -> Vocabulary:
-    """The vocabulary in which each described listing is one document."""
-    return Vocabulary.of_texts(described(listings), "description")
+def listing_vocabulary(listings: DataFrame, subject: DataFrame | None = None) -> Vocabulary:
+    """The vocabulary in which each described listing is one document; see ``of_texts``."""
+    return Vocabulary.of_texts(described(listings), "description", subject)
 
 
 def term_frequency(listings: DataFrame) -> DataFrame:
@@ -49,8 +49,11 @@ def listing_keywords(
     listings: DataFrame, listing_id: int | None = None, k: int = N_KEYWORDS
 ) -> DataFrame:
     """id, rank, term and score of the best terms of one listing, or of each."""
-    chosen = listings if listing_id is None else listings.where(F.col("id") == listing_id)
-    return tfidf.keywords(described(chosen), "id", "description", listing_vocabulary(listings), k)
+    if listing_id is None:
+        texts, subject = described(listings), None
+    else:
+        texts = subject = described(listings.where(F.col("id") == listing_id))
+    return tfidf.keywords(texts, "id", "description", listing_vocabulary(listings, subject), k)
 
 
 def neighbourhood_documents(listings: DataFrame, mapping: DataFrame) -> DataFrame:
@@ -69,9 +72,12 @@ def neighbourhood_keywords(
     listings: DataFrame, mapping: DataFrame, name: str | None = None, k: int = N_KEYWORDS
 ) -> DataFrame:
     """The best terms of one neighbourhood, or of each, against all described listings."""
-    if name is not None:
-        mapping = mapping.where(F.col("neighbourhood") == name)
-    return _neighbourhood_bags(listings, mapping).keywords(listing_vocabulary(listings), k)
+    if name is None:
+        texts, subject = _mapped_descriptions(listings, mapping), None
+    else:
+        own = mapping.where(F.col("neighbourhood") == name)
+        texts = subject = materialize(_mapped_descriptions(listings, own))
+    return _neighbourhood_bags(texts).keywords(listing_vocabulary(listings, subject), k)
 
 
 def drawn_neighbourhood_keywords(
@@ -87,7 +93,7 @@ def neighbourhood_corpus_keywords(
     listings: DataFrame, mapping: DataFrame, name: str | None = None, k: int = N_KEYWORDS
 ) -> DataFrame:
     """The best terms of one neighbourhood, or of each, with neighbourhoods as the documents."""
-    bags = _neighbourhood_bags(listings, mapping)
+    bags = _neighbourhood_bags(_mapped_descriptions(listings, mapping))
     keywords = bags.keywords(bags.vocabulary(), k)
     return keywords if name is None else keywords.where(F.col("neighbourhood") == name)
 
@@ -147,9 +153,11 @@ def _mapped_descriptions(listings: DataFrame, mapping: DataFrame) -> DataFrame:
     """Descriptions by ``neighbourhood``, with the number of ``times`` the map puts them there."""
     named = mapping.where(F.col("neighbourhood") != "")
     placed = named.groupBy("id", "neighbourhood").agg(F.count("*").alias("times"))
+    if not fits_broadcast(placed):
+        # The estimate is blind to filters, so only the measured size may rule a broadcast out.
+        placed = materialize(placed)
     return described(listings).join(broadcast_if_small(placed), "id").drop("id")
 
 
-def _neighbourhood_bags(listings: DataFrame, mapping: DataFrame) -> Bags:
-    texts = _mapped_descriptions(listings, mapping)
+def _neighbourhood_bags(texts: DataFrame) -> Bags:
     return Bags(texts, "neighbourhood", "description", weight=F.col("times"))

@@ -4,11 +4,13 @@ In a crowded area, scoring and sorting everything within reach of every centre w
 There the points are dealt into waves, each a fixed factor larger than the one before. What a
 centre has found so far sets a bar, and the join lets a point of a later wave through only if it
 could beat that bar. About ``depth`` times the factor get through per wave, whatever the crowd.
+A later wave's points are bundled, so that one test turns most of them away unseen.
 Elsewhere all points are in the first wave, and this is a single join.
 """
 
 import math
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,15 +18,18 @@ from pyspark.sql import functions as F
 from lodgelens.functions.numbers import clamp
 from lodgelens.operators import grid
 from lodgelens.operators.joins import lookup_join
-from lodgelens.operators.proximity import radius_join
+from lodgelens.operators.proximity import Bundling, radius_join
 from lodgelens.operators.ranking import top_k
-from lodgelens.runtime.scratch import materialize
+from lodgelens.runtime.scratch import materialize, release
 
 # An area is crowded when a grid cell of some seven kilometres has more points than this.
 CROWDED_ABOVE = 2048
 _AREA_LEVEL = -2
 _WAVE_GROWTH = 8
 
+# Searches are cut in classes by depth: up to this depth, and from there on by factors of four.
+_SHALLOW = 64
+
 
 class BestNearby:
     """Materialized points with an ``id``, prepared for searches among those with equal ``keys``."""
@@ -53,34 +58,43 @@ class BestNearby:
         score: Column,
         at_most: Column,
         details: Sequence[str] = (),
+        bundling: Bundling | None = None,
     ) -> DataFrame:
         """search, place, id, score, distance and ``details`` of each search's best points.
 
         Searches are materialized centres for ``radius_join``, with a unique ``search`` and the
         ``depth`` wanted. Points that meet ``condition`` are placed by ``score``, which must not be
-        negative, with nulls last and ties by id. ``at_most`` must never be below ``score``.
+        negative, with nulls last and ties by id. ``at_most`` must never be below ``score``. A
+        ``bundling`` must give the best case of ``id`` and of all that the two read from a point.
         """
-        deepest = searches.agg(F.max("depth")).first()[0] or 0
+        depth_class = F.ceil(F.log(4.0, F.greatest(F.col("depth") / _SHALLOW, F.lit(1.0))))
+        deepest = searches.groupBy(depth_class).max("depth").collect()
+        depths = sorted(depth for _, depth in deepest) or [0]
+        classes = [F.col("depth").between(low + 1, high) for low, high in zip([0, *depths], depths)]
         loses_a_tie = F.when(F.col("id") > F.col("_bar_id"), 1).otherwise(0)
         could_enter = _merit(at_most) >= F.col("_bar") + loses_a_tie
 
-        def scored(centres: DataFrame, points: DataFrame, test: Column) -> DataFrame:
-            pairs = radius_join(centres, points, self._keys, test)
+        def scored(pairs: DataFrame) -> DataFrame:
             kept = pairs.select("search", "depth", "id", score.alias("score"), "distance", *details)
             return kept.withColumn("_merit", _merit(F.col("score")))
 
         def cut(candidates: DataFrame) -> DataFrame:
-            placed = top_k(candidates, ["search"], [F.desc("_merit"), "id"], deepest, rank="place")
-            return materialize(placed.where(F.col("place") <= F.col("depth")))
+            # A class's filter reaches the searches, so each pair is still formed only once.
+            placed = (
+                top_k(candidates.where(own), ["search"], [F.desc("_merit"), "id"], depth, "place")
+                for own, depth in zip(classes, depths)
+            )
+            return materialize(reduce(DataFrame.union, placed).where("place <= depth"))
 
-        best = cut(scored(searches, self._waves[0], condition))
+        best = cut(scored(radius_join(searches, self._waves[0], self._keys, condition)))
         for wave in self._waves[1:]:
             last = best.where(F.col("place") == F.col("depth")).select("search", "_merit", "id")
             barred = searches.join(last.toDF("search", "_bar", "_bar_id"), "search", "left")
             # A search that is still short of its depth takes anything, even a null score.
             barred = materialize(barred.fillna({"_bar": -2}))
-            entrants = scored(barred, wave, condition & could_enter)
-            best = cut(entrants.union(best.drop("place")))
+            entrants = radius_join(barred, wave, self._keys, condition & could_enter, bundling)
+            superseded, best = best, cut(scored(entrants).union(best.drop("place")))
+            release(superseded, barred)
         return best.drop("depth", "_merit")
 
 

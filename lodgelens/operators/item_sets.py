@@ -54,3 +54,9 @@ def jaccard(first: Column, second: Column) -> Column:
     """Shared items over the items of either list; null for two empty lists."""
     shared = overlap(first, second)
     return F.try_divide(shared, size(first) + size(second) - shared)
+
+
+def union(packed: Column) -> Column:
+    """An aggregate: the packed list of all the items of a bounded group of lists."""
+    rest = F.array_distinct(F.flatten(F.collect_list(packed["rest"])))
+    return F.struct(F.bit_or(packed["bits"]).alias("bits"), rest.alias("rest"))

@@ -1,6 +1,7 @@
 """Joins by great-circle distance. Points have a ``latitude`` and a ``longitude``."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from lodgelens.functions import geo
 from lodgelens.operators import grid
 from lodgelens.operators.joins import equi_join, lookup_join, tiled_join
 from lodgelens.operators.ordered import with_surroundings
-from lodgelens.operators.ranking import top_k
+from lodgelens.operators.ranking import rank_all, top_k
 from lodgelens.runtime.scratch import materialize
 from lodgelens.runtime.sizing import fits_broadcast, use_all_cores
 
@@ -25,6 +26,20 @@ _RADIUS_MARGIN_KM = 1e-6
 # More and smaller cells fit a circle better, at the price of more copies of its centre.
 _CELLS_ACROSS = 3
 
+_LARGEST_BUNDLE = 256
+
+
+@dataclass(frozen=True)
+class Bundling:
+    """How a join may rule out many points of a crowded cell with one test.
+
+    A cell's points are bundled in this ``order``. ``best_case`` aggregates each column that the
+    join's condition reads, such that the condition holds for a bundle if it does for any member.
+    """
+
+    order: Sequence[Column | str]
+    best_case: Mapping[str, Column]
+
 
 def has_position() -> Column:
     return F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
@@ -35,13 +50,15 @@ def radius_join(
     points: DataFrame,
     keys: Sequence[str] = (),
     condition: Column | None = None,
+    bundling: Bundling | None = None,
 ) -> DataFrame:
     """Pair each centre with the points within its radius, inclusive, and add their ``distance``.
 
     Centres have ``centre_lat``, ``centre_lon`` and ``radius_km``. A pair must also agree on
     ``keys`` and meet ``condition``. Only points in the grid cells around a centre are looked at,
     and pairs stream out of the join, so aggregate or cut them before they are shuffled. Both
-    inputs are read more than once and should be materialized.
+    inputs are read more than once and should be materialized. With ``bundling``, the points of
+    a bundle are looked at only by the centres for which its best case meets the condition.
     """
     circles = grid.with_level(_bounding_boxes(centres), _CELLS_ACROSS)
     levels = grid.levels_in_use(circles)
@@ -70,13 +87,20 @@ def radius_join(
     test = within if condition is None else condition & within
 
     cell = [*keys, *grid.CELL]
-    if broadcast:
-        pairs = equi_join(left, F.broadcast(right), cell, condition=test)
+    if not broadcast and fits_broadcast(centres.select(*keys, *CENTRE), (_CELLS_ACROSS + 1) ** 2):
+        # Few centres leave most points out of reach, and those need not be shuffled.
+        right = right.join(F.broadcast(left.select(*cell).distinct()), cell, "left_semi")
+
+    def joined(offered: DataFrame, on: Column) -> DataFrame:
+        if broadcast:
+            return equi_join(left, F.broadcast(offered), cell, condition=on)
+        return tiled_join(left, offered, cell, on)
+
+    if bundling is None:
+        pairs = joined(right, test)
     else:
-        if fits_broadcast(centres.select(*keys, *CENTRE), copies=(_CELLS_ACROSS + 1) ** 2):
-            # Few centres leave most points out of reach, and those need not be shuffled.
-            right = right.join(F.broadcast(left.select(*cell).distinct()), cell, "left_semi")
-        pairs = tiled_join(left, right, cell, test)
+        opened = joined(_bundles(right, cell, bundling), condition)
+        pairs = opened.select(*left.columns, F.inline("_members")).where(test)
     helpers = ("_x0", "_y0", "_z0", "_x1", "_y1", "_z1", "_surely_in", "_maybe_in", *grid.CELL)
     return pairs.withColumn("distance", distance).drop(*helpers)
 
@@ -119,6 +143,19 @@ def nearest_neighbours(points: DataFrame, keys: Sequence[str], k: int, max_km: f
     )
 
 
+def _bundles(points: DataFrame, cell: Sequence[str], bundling: Bundling) -> DataFrame:
+    """Each cell's ``_members`` in bundles, with their best case.
+
+    Bundles grow along the order, so that their number and size both go with the root of the cell's.
+    """
+    place = F.col("_in_cell")
+    number = F.floor(F.sqrt(place) * 4 + place / _LARGEST_BUNDLE).alias("_bundle")
+    members = F.collect_list(F.struct(*points.drop(*cell).columns)).alias("_members")
+    best_case = [value.alias(name) for name, value in bundling.best_case.items()]
+    ranked = rank_all(points, cell, bundling.order, "_in_cell")
+    return materialize(ranked.groupBy(*cell, number).agg(members, *best_case))
+
+
 def _with_sufficient_radius(
     points: DataFrame, keys: Sequence[str], k: int, max_km: float
 ) -> DataFrame:

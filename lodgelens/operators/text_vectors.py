@@ -108,3 +108,10 @@ def cosine_at_most(first: Column, second: Column) -> Column:
         return F.when(may_share, first[norm] * second[norm]).otherwise(0.0)
 
     return sum(map(most, range(_BANDS))) * (1 + 1e-9)
+
+
+def envelope(vector: Column) -> Column:
+    """An aggregate that ``cosine_at_most`` rates no lower than any vector of the group."""
+    bounds = [(F.bit_or, "mask"), (F.max, "norm")]
+    names = [(combine, f"{kind}_{band}") for combine, kind in bounds for band in range(_BANDS)]
+    return F.struct(*(combine(vector[name]).alias(name) for combine, name in names))

@@ -63,9 +63,19 @@ class Vocabulary:
         self.frequencies = materialize(frequencies)
 
     @classmethod
-    def of_texts(cls, documents: DataFrame, text: str) -> "Vocabulary":
-        """The vocabulary of a table in which each row is a document."""
-        return cls(count_documents(documents, text, weight=F.lit(1)))
+    def of_texts(
+        cls, documents: DataFrame, text: str, subject: DataFrame | None = None
+    ) -> "Vocabulary":
+        """The vocabulary of a table in which each row is a document.
+
+        With a ``subject``, only the terms of its texts are counted, though in all documents.
+        """
+        if subject is None:
+            return cls(count_documents(documents, text, weight=F.lit(1)))
+        wanted = materialize(count_documents(subject, text, weight=F.lit(1)).select("term"))
+        # Too many terms to broadcast are better counted along with the rest than joined first.
+        only = F.broadcast(wanted) if fits_broadcast(wanted) else None
+        return cls(count_documents(documents, text, F.lit(1), only))
 
     @property
     def terms(self) -> DataFrame:
@@ -98,14 +108,15 @@ def join_terms(counts: DataFrame, terms: DataFrame, n_common: int = COMMON_TERMS
     return counts.join(common, "term").unionByName(rare)
 
 
-def count_documents(documents: DataFrame, text: str, weight: Column) -> DataFrame:
+def count_documents(
+    documents: DataFrame, text: str, weight: Column, only: DataFrame | None = None
+) -> DataFrame:
     """The ``term`` and ``df`` table of a ``Vocabulary``. A ``weight`` of -1 retracts a document."""
     terms = F.array_union(tokenize(F.col(text)), F.array(F.lit("")))
-    return (
-        documents.select(F.explode_outer(terms).alias("term"), weight.alias("df"))
-        .groupBy("term")
-        .agg(F.sum("df").alias("df"))
-    )
+    rows = documents.select(F.explode_outer(terms).alias("term"), weight.alias("df"))
+    if only is not None:
+        rows = rows.join(only, "term", "left_semi")
+    return rows.groupBy("term").agg(F.sum("df").alias("df"))
 
 
 class Bags:

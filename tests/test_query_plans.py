@@ -5,10 +5,15 @@ import re
 from contextlib import redirect_stdout
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from lodgelens.analyses.alternatives.recommender import Recommender
+from lodgelens.analyses.keywords import listing_keywords, neighbourhood_keywords
 from lodgelens.plans import alternatives, guests, hosts, keywords, occupancy
 from lodgelens.plans.catalog import all_queries
 from lodgelens.plans.definitions import defined_queries
+from lodgelens.sources.tables import Tables
+from tests.measuring import rows_moved
 
 
 def plan(rows: DataFrame) -> str:
@@ -60,3 +65,34 @@ def test_texts_and_dates_are_parsed_once(spark, data_dir):
 def test_listings_are_broadcast_only_while_they_fit(spark, spark_at_scale, data_dir):
     assert "SortMergeJoin" not in plan(guests.guest_nights(spark, data_dir))
     assert "SortMergeJoin" in plan(guests.guest_nights(spark_at_scale, data_dir))
+
+
+def test_keywords_of_one_subject_move_only_its_own_texts_and_terms(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "64k")
+    ids = session.range(2_500_000).where("id < 30000")
+    listings = ids.selectExpr("id", "concat('common own', id) AS description")
+    mapping = ids.selectExpr("id", "string(id div 3) AS neighbourhood")
+    with rows_moved(spark) as moved:
+        of_listing = listing_keywords(listings, 7).select("term", "score").collect()
+        of_three = neighbourhood_keywords(listings, mapping, "0").select("term", "score").collect()
+    assert dict(of_listing) == {"own7": 15_000, "common": 0.5}
+    assert dict(of_three) == {"own0": 7500, "own1": 7500, "own2": 7500, "common": 0.75}
+    assert moved.total() < 200
+
+
+def test_one_deep_request_does_not_deepen_the_others(spark, data_dir):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    tables = Tables(session, data_dir)
+    recommender = Recommender(tables.listings, tables.calendar)
+    first = tables.requests.agg(F.min("request_id")).first()[0]
+
+    def shuffled(top_n: int) -> int:
+        depth = F.when(F.col("request_id") == first, top_n).otherwise(1)
+        wide = {"top_n": depth, "max_km": F.lit(20_000), "price_pct": F.lit(900)}
+        with rows_moved(spark) as moved:
+            recommender.answer(tables.requests.withColumns(wide)).count()
+        return moved["shuffled"]
+
+    assert shuffled(5000) < 1.6 * shuffled(1)

@@ -2,19 +2,22 @@
 
 import math
 from collections import Counter
+from functools import partial
 from itertools import product
 from random import Random
 
 import pytest
 from pyspark.sql import functions as F
 
+from lodgelens.analyses.alternatives import recommender
 from lodgelens.analyses.competition import comparable_price_gap
 from lodgelens.functions.geo import point_in_polygon
 from lodgelens.operators.best_nearby import BestNearby
 from lodgelens.operators.containment import PolygonIndex
 from lodgelens.operators.density import density_clusters
-from lodgelens.operators.proximity import CENTRE, nearest_neighbours, radius_join
+from lodgelens.operators.proximity import CENTRE, Bundling, nearest_neighbours, radius_join
 from lodgelens.operators.radius_histogram import radius_histogram
+from lodgelens.sources.tables import Tables
 from tests import brute_force
 from tests.brute_force import distance_km
 from tests.comparison import assert_same_rows, frame
@@ -141,6 +144,40 @@ def test_waves_find_the_same_best_points(either_plan):
     assert_same_rows(best.select("search", "place", "id"), expected)
 
 
+@pytest.mark.parametrize(
+    "likeness", [recommender.COMMON_AMENITIES, recommender.SIMILAR_DESCRIPTION]
+)
+def test_bundles_change_no_recommendation(spark, data_dir, likeness, monkeypatch):
+    tables = Tables(spark, data_dir)
+
+    def answers():
+        prepared = recommender.Recommender(tables.listings, tables.calendar, likeness=likeness)
+        return prepared.answer(tables.requests).collect()
+
+    expected = answers()
+    monkeypatch.setattr(recommender, "BestNearby", partial(BestNearby, crowded_above=16))
+    assert_same_rows(answers(), expected)
+
+
+def test_bundles_keep_the_pairs_of_a_crowd_from_growing_with_its_square(spark):
+    def n_tests(n: int) -> int:
+        tests = spark.sparkContext.accumulator(0)
+
+        @F.arrow_udf("boolean")
+        def counted(passes):
+            tests.add(len(passes))
+            return passes
+
+        points = spark.range(n).selectExpr("id", "id * 1e-9 AS latitude", "1d AS longitude")
+        centres = points.toDF("bar", *CENTRE).withColumn("radius_km", F.lit(1))
+        condition = counted(F.col("id") <= F.col("bar") % 3)
+        bundling = Bundling(["id"], {"id": F.min("id")})
+        assert radius_join(centres, points, [], condition, bundling).count() == 2 * n
+        return tests.value
+
+    assert n_tests(1800) < 3 * n_tests(900) < 900**2 / 2
+
+
 def test_polygon_index_agrees_with_testing_every_polygon(either_plan):
     random, shapes = Random(6), []
     for number in range(40):
