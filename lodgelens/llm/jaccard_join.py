@@ -5,7 +5,7 @@ order lets many dissimilar pairs through, but few pass under several (Rong, Lu,
 Tung, "Efficient and Scalable Processing of String Similarity Join", 2013). The steps are:
 
 1. Documents with equal sets become one *node*, so copies are never paired with each other.
-2. In hash order, a lengthened prefix must hold enough tokens that are in other rows' prefixes.
+2. In hash order, a lengthened prefix must hold enough tokens that are in other nodes' prefixes.
    This takes one count, and sets most nodes aside.
 3. In order of rarity among the rest, nodes meet in the buckets of their prefix tokens. Crowded
    buckets are cut into tiles of bounded size, which together cover all their pairs.
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from lodgelens.llm.arrays import in_parts, to_lists
 from lodgelens.llm.jaccard_tiles import linked_rows, lowest_connected
-from lodgelens.llm.rows import ROW_KEY, as_build_side, or_empty, row_key, with_facts
+from lodgelens.llm.rows import ROW_KEY, as_build_side, or_empty, probably_among, row_key, with_facts
 from lodgelens.llm.shingles import shingle_sets
 from lodgelens.operators.graph import connected_components
 from lodgelens.operators.joins import lookup_join
@@ -193,18 +193,18 @@ def _members(sketches: DataFrame) -> DataFrame:
 
 def _screen(sketches: DataFrame, members: DataFrame) -> DataFrame:
     """The nodes that pass the prefix filter in hash order."""
-    lacking = (
+    held = (
         sketches.select("row", F.explode("prefix").alias("token"))
         .groupBy("token")
-        .agg(F.count("*").alias("n_rows"), F.min("row").alias("row"))
-        .where(F.col("n_rows") == 1)
-        .groupBy("row")
-        .agg(F.count("*").alias("lacks"))
+        .agg(F.count("*").alias("copies"), F.min("row").alias("row"))
+        .groupBy("row", "copies")
+        .agg(F.count("*").alias("n_tokens"))
     )
+    # A token is in no other node's prefix if just as many rows have it as its set has copies.
+    alone = members.join(held, ["row", "copies"]).where(F.col("n_tokens") > F.col("may_lack"))
     return (
         members.where((F.col("row") == F.col("node")) & (F.col("size") > 0))
-        .join(lacking, "row", "left")
-        .where(F.coalesce("lacks", F.lit(0)) <= F.col("may_lack"))
+        .join(alone.select("node"), "node", "left_anti")
         .select(*ROW_KEY, "node", "first_id", "copies", "size")
     )
 
@@ -219,9 +219,9 @@ def _full_sets(docs: DataFrame, nodes: DataFrame, width: int) -> DataFrame:
             yield part.drop_columns("text").append_column("tokens", tokens)
 
     return (
-        docs.select(*row_key(), or_empty("text"))
+        probably_among(docs.select(*row_key(), or_empty("text")), nodes)
+        .dropDuplicates(ROW_KEY)
         .join(as_build_side(nodes), ROW_KEY)
-        .dropDuplicates(["node"])
         .select("node", "first_id", "copies", "size", "text")
         .mapInArrow(shingle, "node long, first_id long, copies long, size long, tokens array<long>")
     )

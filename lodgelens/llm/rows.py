@@ -7,6 +7,7 @@ documents by ``ROW_KEY``. Rows with the same id and text have the same key and g
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lodgelens.functions.numbers import single_bit
 from lodgelens.runtime.sizing import fits_broadcast
 
 ROW_KEY = ["row_id", "row_hash"]
@@ -14,6 +15,9 @@ ROW_KEY = ["row_id", "row_hash"]
 # Space, tab, line feed, vertical tab, form feed and carriage return.
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 
+# The words of the bitmap in ``probably_among``, which bound its broadcast at 16 MiB.
+_BITMAP_WORDS = 2**20
+
 
 def or_empty(name: str) -> Column:
     """A text column with null read as the empty text."""
@@ -34,6 +38,18 @@ def as_build_side(facts: DataFrame) -> DataFrame:
     return facts.hint("broadcast" if fits_broadcast(facts) else "shuffle_hash")
 
 
+def probably_among(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The ``rows`` whose ``row_hash`` is in ``wanted``, and a few more, found without a shuffle.
+
+    The test is a bitmap of fixed size. The fuller that gets, the more other rows it lets through.
+    """
+    word = F.shiftright("row_hash", 6).bitwiseAND(_BITMAP_WORDS - 1).alias("word")
+    bit = single_bit(F.col("row_hash").bitwiseAND(63))
+    bitmap = wanted.groupBy(word).agg(F.bit_or(bit).alias("bits"))
+    marked = rows.select("*", word).join(F.broadcast(bitmap), "word")
+    return marked.where(F.col("bits").bitwiseAND(bit) != 0).select(*rows.columns)
+
+
 def with_facts(docs: DataFrame, facts: DataFrame) -> DataFrame:
     """Each row of ``docs`` as the struct ``doc``, beside its row of ``facts`` or nulls.
 
