@@ -22,6 +22,7 @@ from lodgelens.llm.html_blocks import Element, parse
 from lodgelens.llm.html_template import Node, Template
 from lodgelens.llm.rows import or_empty, unwrap
 from lodgelens.llm.urls import host_of
+from lodgelens.llm.workers import in_small_batches
 from lodgelens.operators.joins import lookup_join
 from lodgelens.runtime.scratch import materialize, release
 from lodgelens.runtime.sizing import use_all_cores
@@ -46,7 +47,7 @@ def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> D
     if templates is None:
         templates = deduce_templates(pages)
     wrapped = use_all_cores(pages.select(F.struct("*").alias("doc"), _host()))
-    matched = lookup_join(wrapped, templates, ["host"], "left")
+    matched = in_small_batches(lookup_join(wrapped, templates, ["host"], "left"))
     extract = F.arrow_udf(_main_texts, "string")
     return unwrap(matched, text=extract(or_empty("doc.html"), "host", "classes"))
 
@@ -61,7 +62,7 @@ def deduce_templates(pages: DataFrame, min_pages: int = 4, min_share: float = 0.
     named = pages.where(host_of(F.col("url")) != "")
     rows = named.select(_host(), F.xxhash64("url", "html").alias("page"), or_empty("html"))
     tokens = materialize(
-        use_all_cores(rows.withColumnRenamed("html", "text"))
+        in_small_batches(use_all_cores(rows.withColumnRenamed("html", "text")))
         .mapInArrow(_occurrences, from_arrow_schema(_OCCURRENCES))
         .groupBy("host", "token", "holder", "name")
         .agg(

@@ -26,6 +26,7 @@ from lodgelens.llm.arrays import in_parts, to_lists
 from lodgelens.llm.jaccard_tiles import linked_rows, lowest_connected
 from lodgelens.llm.rows import ROW_KEY, as_build_side, or_empty, probably_among, row_key, with_facts
 from lodgelens.llm.shingles import shingle_sets
+from lodgelens.llm.workers import in_small_batches
 from lodgelens.operators.graph import connected_components
 from lodgelens.operators.joins import lookup_join
 from lodgelens.runtime.scratch import materialize, release
@@ -175,7 +176,8 @@ def _sketches(docs: DataFrame, width: int, threshold: Fraction) -> DataFrame:
         "prefix array<long>"
     )
     texts = use_all_cores(docs.select(F.col("doc_id").cast("long"), *row_key(), or_empty("text")))
-    return texts.mapInArrow(sketch, schema).withColumn("row", F.monotonically_increasing_id())
+    sketches = in_small_batches(texts).mapInArrow(sketch, schema)
+    return sketches.withColumn("row", F.monotonically_increasing_id())
 
 
 def _members(sketches: DataFrame) -> DataFrame:
@@ -273,7 +275,8 @@ def _tiles(candidates: DataFrame, band_size: int) -> GroupedData:
         lookup_join(entries, buckets, ["bucket"])
         .withColumn("band", F.pmod(F.xxhash64("node"), "n_bands"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_bands") - 1)))
-        .withColumns({"low_band": F.least("band", "other"), "high_band": F.greatest("band", "other")})
+        .withColumn("low_band", F.least("band", "other"))
+        .withColumn("high_band", F.greatest("band", "other"))
         # A fixed number of tasks, as a tile's work is far greater than its bytes suggest.
         .repartition(shuffle_partitions(candidates), *tile)
         .groupBy(*tile)
@@ -294,7 +297,7 @@ def _tile_links(tile: pa.Table, threshold: Fraction, n_orders: int) -> pa.Table:
 
 
 def _tile_forest(tile: pa.Table, threshold: Fraction, n_orders: int) -> pa.Table:
-    """Each linked node ``a``, a node ``b`` that it is connected to, and its rows' ``n_links`` here."""
+    """Each linked node ``a``, a node ``b`` that it is connected to, and its ``n_links`` here."""
     a, b, _ = linked_rows(tile, threshold, n_orders)
     nodes, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
     n_links = np.zeros(len(tile), np.int64)

@@ -25,6 +25,7 @@ from lodgelens.llm.html_blocks import Block, parse
 from lodgelens.llm.probability import normalized, softmax, vector_sum
 from lodgelens.llm.rows import labelled_texts, or_empty
 from lodgelens.llm.urls import host_of, site_of, suffix_of
+from lodgelens.llm.workers import in_small_batches
 from lodgelens.operators.joins import lookup_join
 from lodgelens.runtime.scratch import materialize, release
 from lodgelens.runtime.sizing import use_all_cores
@@ -61,7 +62,7 @@ class TextModel:
         Null languages are skipped. Without any example, the only language is ``UNDETERMINED``.
         """
         counts = materialize(
-            use_all_cores(labelled_texts(docs, docs, "lang", max_examples))
+            in_small_batches(use_all_cores(labelled_texts(docs, docs, "lang", max_examples)))
             .mapInArrow(_count_ngrams, "lang string, bucket long, n long")
             .groupBy("lang", "bucket")
             .agg(F.sum("n").alias("n"))
@@ -121,7 +122,7 @@ def identify_languages(pages: DataFrame, model: TextModel, smoothing: float = 5.
     languages, html = model.languages, or_empty("html")
     declared = [F.nullif(F.regexp_extract(html, p, 1), F.lit("")) for p in _DECLARATIONS]
     read = materialize(
-        use_all_cores(pages.select("page_id", "url", "html"))
+        in_small_batches(use_all_cores(pages.select("page_id", "url", "html")))
         .select(
             "page_id",
             "url",

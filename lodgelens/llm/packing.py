@@ -30,11 +30,12 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from lodgelens.llm.arrays import offsets, spans
 from lodgelens.llm.rows import or_empty
 from lodgelens.llm.tokenization import Vocabulary
-from lodgelens.llm.workers import once_per_worker
+from lodgelens.llm.workers import in_small_batches, once_per_worker
 
 # The heuristic chooses among about so many pieces, and texts are tokenized so many bytes at a time.
 POOL_SIZE = 2048
 _PART_BYTES = 4 * 2**20
+_PIECES_PER_BATCH = 512
 
 # A conversation is gathered so many turn numbers at a time, which bounds the size of a row.
 TURNS_PER_EXAMPLE = 1024
@@ -150,7 +151,7 @@ def _pack(examples: DataFrame, vocabulary: Vocabulary, limits: Limits) -> DataFr
             for piece in sequence:
                 rows.append((*piece, sequence_id, offset))
                 offset += piece.length
-            if len(rows) >= POOL_SIZE:
+            if len(rows) >= _PIECES_PER_BATCH:
                 yield pa.record_batch(list(zip(*rows)), schema=_PIECES)
                 rows = []
         if rows:
@@ -158,7 +159,8 @@ def _pack(examples: DataFrame, vocabulary: Vocabulary, limits: Limits) -> DataFr
 
     # Sorted, a task that is run again packs the same sequences, in whatever order its rows arrive.
     return (
-        examples.toDF("example_id", "part", "turns")
+        in_small_batches(examples)
+        .toDF("example_id", "part", "turns")
         .sortWithinPartitions("example_id", "part", F.xxhash64("turns"))
         .mapInArrow(pack_partition, from_arrow_schema(_PIECES))
     )

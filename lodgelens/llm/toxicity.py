@@ -22,6 +22,7 @@ from pyspark.sql.types import StructType
 from lodgelens.llm.arrays import in_parts, text_spans, to_lists
 from lodgelens.llm.char_ngrams import PART_BYTES, distinct_ngrams
 from lodgelens.llm.rows import labelled_texts, or_empty
+from lodgelens.llm.workers import in_small_batches
 from lodgelens.runtime.scratch import materialize, release
 
 ORDERS = (4, 5, 6, 7, 8)
@@ -101,7 +102,7 @@ class ToxicityModel:
                     np.add.at(log_odds[span], text_of, weights[np.searchsorted(buckets, found)])
                 yield pa.array(0.5 + 0.5 * np.tanh(log_odds / 2))
 
-        return docs.withColumn("toxicity", probability(or_empty("text")))
+        return in_small_batches(docs).withColumn("toxicity", probability(or_empty("text")))
 
     def reject(self, docs: DataFrame, threshold: float = 0.5) -> DataFrame:
         """The rows of ``docs``, unchanged, that score below ``threshold``."""
@@ -116,7 +117,8 @@ def _log_count_ratios(
     if not (n_clean and n_toxic):
         return np.empty(0, np.int64), np.empty(0)
     totals = (
-        examples.mapInArrow(_count_ngrams, "bucket long, clean int, toxic int")
+        in_small_batches(examples)
+        .mapInArrow(_count_ngrams, "bucket long, clean int, toxic int")
         .groupBy("bucket")
         .agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
     )

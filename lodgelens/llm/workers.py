@@ -1,13 +1,26 @@
-"""Handing one object of bounded size to every Python worker."""
+"""How data reaches the Python workers."""
 
 from collections.abc import Callable
 from typing import TypeVar
 
 from pyspark import cloudpickle
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def in_small_batches(rows: DataFrame) -> DataFrame:
+    """Have the session send rows to Python 4 MiB at a time, unless it has chosen a size itself.
+
+    Whole texts fill Spark's default of 64 MiB, and each task holds several copies of a batch
+    outside the heap. The setting changes no result.
+    """
+    if rows.sparkSession.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        rows.sparkSession.conf.set(_BATCH_BYTES_SETTING, "4m")
+    return rows
+
 
 def once_per_worker(spark: SparkSession, value: T) -> Callable[[], T]:
     """A function for tasks that returns their worker's own copy of ``value``.
