@@ -57,16 +57,14 @@ _DESCRIPTION = re.compile(r"\S*\b(?:category|has|no|tag|with)[-_]\S*")
 
 @dataclass(slots=True, eq=False)
 class Element:
-    """A block element. Its ``token`` is a hash of its path: the tags and labels down to it.
-
-    A label is the element's first class, or else its id.
-    """
+    """A block element. Its ``label`` is its first class or its id, and its ``token`` its path."""
 
     name: str
-    token: int
+    label: str
     holder: "Element | None"
     is_furniture: bool
-    has_label: bool = False
+    has_headline: bool = False
+    token: int = 0
 
 
 @dataclass(slots=True, eq=False)
@@ -74,9 +72,10 @@ class Block:
     """Text between two block borders. Its ``token`` is a hash of the text and its holder's path."""
 
     text: str
-    token: int
     holder: Element
     n_linked: int
+    is_headline: bool = False
+    token: int = 0
 
 
 def parse(html: str) -> list[Element | Block]:
@@ -84,7 +83,7 @@ def parse(html: str) -> list[Element | Block]:
 
     Character references are decoded, and white space in a block becomes single spaces.
     """
-    reader, at = _Reader(), 0
+    reader, title, at = _Reader(), "", 0
     while tag := _MARKUP.search(html, at):
         reader.add_text(html[at : tag.start()])
         at = tag.end()
@@ -92,7 +91,10 @@ def parse(html: str) -> list[Element | Block]:
         name = name.lower()
         if name in _OPAQUE and not is_end:
             if not attributes.endswith("/"):
-                at = _OPAQUE[name].search(html, at).end()
+                end = _OPAQUE[name].search(html, at)
+                if name == "title" and not title:
+                    title = " ".join(_decoded(html[at : end.start()]).split())
+                at = end.end()
         elif name in ("br", "hr"):
             reader.end_block()
         elif is_end:
@@ -101,12 +103,14 @@ def parse(html: str) -> list[Element | Block]:
             reader.open(name, attributes)
     reader.add_text(html[at:])
     reader.end_block()
+    _mark_headline(reader.items, title)
+    _assign_tokens(reader.items)
     return reader.items
 
 
 class _Reader:
     def __init__(self) -> None:
-        root = Element("body", 0, None, False)
+        root = Element("body", "", None, False)
         self.items: list[Element | Block] = [root]
         # For each open tag: its name, its block element, and whether it hides inline text.
         self._stack = [("", root, False)]
@@ -116,14 +120,12 @@ class _Reader:
 
     def add_text(self, raw: str) -> None:
         if raw and not self._stack[-1][2]:
-            self._pieces.append(unescape(_LONG_NUMBER.sub(r"&#\1", raw)) if "&" in raw else raw)
+            self._pieces.append(_decoded(raw))
             self._n_linked += len(self._pieces[-1]) if self._n_open["a"] else 0
 
     def end_block(self) -> None:
         if self._pieces and (text := " ".join("".join(self._pieces).split())):
-            holder = self._stack[-1][1]
-            n_linked = min(self._n_linked, len(text))
-            self.items.append(Block(text, _token(text, holder), holder, n_linked))
+            self.items.append(Block(text, self._stack[-1][1], min(self._n_linked, len(text))))
         self._pieces, self._n_linked = [], 0
 
     def open(self, name: str, attributes: str) -> None:
@@ -134,10 +136,7 @@ class _Reader:
             while element.name == "p" or element.name in _ENDS.get(name, ()):
                 self.close(element.name)
                 _, element, hides = self._stack[-1]
-            # Whatever a page wraps around its main element is layout.
-            is_furniture = name != "main" and (is_furniture or hides or element.is_furniture)
-            token = _token(f"\n{name} {label}", element)
-            element = Element(name, token, element, is_furniture, bool(label))
+            element = Element(name, label, element, is_furniture or hides)
             self.items.append(element)
         self._stack.append((name, element, name not in _BLOCKS and (hides or is_furniture)))
         self._n_open[name] += 1
@@ -164,5 +163,54 @@ def _describe(name: str, attributes: str) -> tuple[str, bool]:
     return re.sub(r"[-_]\d+|\d{5,}", "#", label), name in _FURNITURE or is_hidden or is_named
 
 
-def _token(content: str, holder: Element) -> int:
-    return xxhash.xxh3_64_intdigest(content.encode(), holder.token) >> 1
+def _decoded(raw: str) -> str:
+    return unescape(_LONG_NUMBER.sub(r"&#\1", raw)) if "&" in raw else raw
+
+
+def _mark_headline(page: list[Element | Block], title: str) -> None:
+    """Mark the block that heads the article, if any does, and the elements around it."""
+    declared = set()
+    for item in page:
+        if isinstance(item, Element) and (item.is_furniture or item.holder in declared):
+            if item.name not in ("article", "main") and item.holder.name != "article":
+                declared.add(item)
+
+    def likelihood(block: Block) -> tuple[int, int]:
+        name, is_own = block.holder.name, block.holder not in declared
+        is_title = 2 * len(block.text) >= len(title) and block.text in title
+        if name in ("h1", "h2") and is_title:
+            return 4 if is_own else 2, len(block.text)
+        return 3 if is_own and name == "h1" else int(is_own and is_title), len(block.text)
+
+    blocks = [item for item in page if isinstance(item, Block)]
+    headline = max(blocks, key=likelihood, default=None)
+    if headline is None or not likelihood(headline)[0]:
+        return
+    headline.is_headline, element = True, headline.holder
+    while element:
+        element.has_headline, element = True, element.holder
+
+
+def _assign_tokens(page: list[Element | Block]) -> None:
+    """Hash each item's path, and pass furniture on to the elements inside it.
+
+    Layout elements without a label take their role from their place: before the headline, around it
+    or after it.
+    """
+    n_chars: Counter[Element | None] = Counter()
+    for item in reversed(page):
+        is_text = isinstance(item, Block) and not item.is_headline
+        n_chars[item.holder] += len(item.text) - item.n_linked if is_text else n_chars[item]
+
+    place = "before"
+    for item in page[1:]:
+        if isinstance(item, Block):
+            step, place = item.text, "after" if item.is_headline else place
+        else:
+            role = "" if item.name in TEXT_LEVEL else "around" if item.has_headline else place
+            step = f"\n{item.name} {item.label or role}"
+            # What holds the headline and most of the text is layout, whatever it is called.
+            is_wrapper = item.has_headline and 2 * n_chars[item] > n_chars[page[0]]
+            is_declared = item.is_furniture or item.holder.is_furniture
+            item.is_furniture = is_declared and not is_wrapper and item.name != "main"
+        item.token = xxhash.xxh3_64_intdigest(step.encode(), item.holder.token) >> 1

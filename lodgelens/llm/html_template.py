@@ -17,6 +17,8 @@ _LEAST_VARIETY = 0.1
 # Without a label, these are part of the article whatever they hold.
 _PROSE = frozenset("h1 h2 h3 h4 h5 h6 p pre th".split())
 
+Page = Sequence[Element | Block]
+
 
 @dataclass(slots=True)
 class Node:
@@ -57,34 +59,33 @@ class Template:
                     self._fixed_chars[node.holder] += node.n_chars
         self._class_of = {token: at for at, order in enumerate(self._orders) for token in order}
 
-    def main_text(self, page: Sequence[Element | Block]) -> str:
-        """What fills the slots of the page's main element, one block to a line."""
+    def main_text(self, page: Page) -> str:
+        """What fills the slots of the page's article, one block to a line."""
         nodes = _own_nodes(page) | self._elements
-        slots = defaultdict(list)
-        for node in nodes.values():
-            if node.n_chars:
-                slots[_container(node, nodes)].append(node)
-        main = _main_container(page, nodes, slots)
+        containers = _containers(nodes)
+        main = _main_container(page, nodes, containers)
         if main is None:
             return ""
 
-        n_chars = sum(node.n_chars for node in slots[main])
-        variety = sum(node.n_distinct_chars for node in slots[main]) / n_chars
+        slots = [nodes[token] for token, container in containers.items() if container == main]
+        n_chars = sum(slot.n_chars for slot in slots)
+        variety = sum(slot.n_distinct_chars for slot in slots) / n_chars
         # Where most of the main text is the same everywhere, the host has only copies of one page.
-        has_content = 2 * sum(self._fixed_chars[node.token] for node in slots[main]) < n_chars
+        has_content = 2 * sum(self._fixed_chars[slot.token] for slot in slots) < n_chars
         fixed = self._fixed_tokens(page) if has_content else set()
 
         def is_content(block: Block) -> bool:
             holder, slot = block.holder, nodes[block.holder.token]
-            is_prose = holder.name in _PROSE and not holder.has_label
+            is_prose = block.is_headline or (holder.name in _PROSE and not holder.label)
             is_menu = slot.n_linked > _MOST_LINKED * slot.n_chars and block.n_linked
             is_stock = slot.n_distinct_chars < _LEAST_VARIETY * variety * slot.n_chars
             return block.token not in fixed and (is_prose or not (is_menu or is_stock))
 
         rest = [item for item in page if isinstance(item, Element) or is_content(item)]
-        return "\n".join(block.text for block in _article_blocks(rest, _main_elements(rest, main)))
+        article = _article_blocks(rest, main, {slot.token for slot in slots})
+        return "\n".join(block.text for block in article)
 
-    def _fixed_tokens(self, page: Sequence[Element | Block]) -> set[int]:
+    def _fixed_tokens(self, page: Page) -> set[int]:
         """The tokens of the classes that are ordered on this page: whole, once or repeatedly."""
         found = defaultdict(list)
         for item in page:
@@ -98,7 +99,7 @@ class Template:
         return {token for tokens in ordered for token in tokens}
 
 
-def _own_nodes(page: Sequence[Element | Block]) -> dict[int, Node]:
+def _own_nodes(page: Page) -> dict[int, Node]:
     """The page's elements with its own figures, which stand in where the template has none."""
     nodes = {}
     for item in page:
@@ -119,48 +120,37 @@ def _upwards(token: int | None, nodes: Mapping[int, Node]) -> Iterator[int]:
         token = nodes[token].holder
 
 
-def _container(slot: Node, nodes: Mapping[int, Node]) -> int:
-    """The layout element that a slot's text belongs to. One that repeats acts as a paragraph."""
-    repeats = slot.holder is not None and slot.n_occurrences > nodes[slot.holder].n_occurrences
-    above = _upwards(slot.holder if repeats else slot.token, nodes)
-    return next(token for token in above if nodes[token].name not in TEXT_LEVEL)
+def _containers(nodes: Mapping[int, Node]) -> dict[int, int]:
+    """For the token of each element with text, that of the layout element that it belongs to.
+
+    A layout element that repeats acts as a paragraph of its holder.
+    """
+    containers = {}
+    for slot in nodes.values():
+        if slot.n_chars:
+            repeats = slot.n_occurrences > nodes.get(slot.holder, slot).n_occurrences
+            above = _upwards(slot.holder if repeats else slot.token, nodes)
+            containers[slot.token] = next(t for t in above if nodes[t].name not in TEXT_LEVEL)
+    return containers
 
 
 def _main_container(
-    page: Sequence[Element | Block], nodes: Mapping[int, Node], slots: Mapping[int, list[Node]]
+    page: Page, nodes: Mapping[int, Node], containers: Mapping[int, int]
 ) -> int | None:
     """The token of the page's element whose slots hold the most content, on average."""
+    content = Counter()
+    for token, container in containers.items():
+        content[container] += nodes[token].content / nodes[container].n_occurrences
     marked = _inside(page, lambda element: element.name in ("article", "main"))
-    present = {e.token: e for e in page if isinstance(e, Element) and e.token in slots}
-
-    def weight(token: int) -> float:
-        is_marked = present[token] in marked or any(node.name == "h1" for node in slots[token])
-        content = sum(node.content for node in slots[token]) / nodes[token].n_occurrences
-        return content * (_MARKED_BONUS if is_marked else 1)
-
-    return max(present, key=weight, default=None)
-
-
-def _main_elements(page: Sequence[Element | Block], token: int) -> list[Element]:
-    """The elements with that token. If it does not tell their roles apart, the fullest of them."""
-    elements = [item for item in page if isinstance(item, Element) and item.token == token]
-    name = elements[0].name
-    if len(elements) == 1 or name == "section" or (elements[0].has_label and name != "article"):
-        return elements
-    tops = _inside(page, lambda element: element.token == token)
-    content, headed = Counter(), set()
-    for block in page:
-        if isinstance(block, Block) and block.holder in tops and not block.holder.is_furniture:
-            if block.holder.name == "h1":
-                headed.add(tops[block.holder])
-            else:
-                content[tops[block.holder]] += len(block.text) - block.n_linked
-    return [max(elements, key=lambda e: content[e] * (_MARKED_BONUS**2 if e in headed else 1))]
-
-
-def _inside(
-    page: Sequence[Element | Block], is_top: Callable[[Element], bool]
-) -> dict[Element, Element]:
+    weights = {
+        item.token: content[item.token] * _MARKED_BONUS ** (item in marked or item.has_headline)
+        for item in page
+        if isinstance(item, Element) and item.token in content
+    }
+    return max(weights, key=weights.get, default=None)
+
+
+def _inside(page: Page, is_top: Callable[[Element], bool]) -> dict[Element, Element]:
     """The elements at or below one that ``is_top``, each with the nearest such element."""
     tops = {}
     for item in page:
@@ -169,19 +159,32 @@ def _inside(
     return tops
 
 
-def _article_blocks(page: Sequence[Element | Block], mains: Sequence[Element]) -> list[Block]:
-    """The blocks of the main elements, or of the articles around them, and their headline."""
-    articles = _inside(page, lambda element: element.name == "article")
-    tops = {articles.get(element, element) for element in mains}
+def _article_blocks(page: Page, main: int, slots: set[int]) -> list[Block]:
+    """The blocks from the headline to the last of the main slots, within the article's element.
+
+    That is the nearest element around the main one that is an article or has the headline. What
+    follows there in layout elements of its own, as comments do, is not part of the text.
+    """
+    frames = _inside(page, lambda e: e.name == "article" or (e.has_headline and bool(e.holder)))
+    mains = [item for item in page if isinstance(item, Element) and item.token == main]
+    tops = {frames.get(element, element) for element in mains}
     region = _inside(page, tops.__contains__)
-    blocks = [item for item in page if isinstance(item, Block)]
-    kept = [block for block in blocks if block.holder in region and not block.holder.is_furniture]
-    if not kept or any(block.holder.name == "h1" for block in kept):
-        return kept
-    # The headline may stand just before the text, or in the article's own header.
-    headlines = [
-        block
-        for block in blocks[: blocks.index(kept[0])]
-        if block.holder.name == "h1" and (block.holder in region or not block.holder.is_furniture)
-    ]
-    return headlines[-1:] + kept
+    boxes = _inside(page, lambda e: e in tops or e.token == main or e.name == "div")
+
+    end = max(
+        at
+        for at, item in enumerate(page)
+        if (item.holder.token in slots if isinstance(item, Block) else item.token == main)
+    )
+    blocks = []
+    for at, block in enumerate(page):
+        if not isinstance(block, Block):
+            continue
+        holder = block.holder
+        if block.is_headline and (at <= end or holder in region):
+            blocks = [*(earlier for earlier in blocks if earlier.holder.token in slots), block]
+        elif holder in region and not holder.is_furniture:
+            is_own = holder.token in slots or boxes[holder] in tops or boxes[holder].token == main
+            if at <= end or is_own or holder.name == "pre":
+                blocks.append(block)
+    return blocks

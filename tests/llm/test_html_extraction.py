@@ -107,6 +107,9 @@ def test_a_deduced_template_leaves_just_the_article(spark_at_scale):
         "<table><tr><td>{menu}<td><h1>{title}</h1>{text}<td>{reply}<tr><td>Legal</table>",
         "<div id=a><h1>Site</h1>{menu}</div><h1>{title}</h1><div id=b>{text}</div><div>{reply}",
         "<article><h1>{title}</h1><p class=n>Offer {n}<p>{text}</article><article><p>{reply}",
+        "<title>{title} - Site</title><div><p>{reply}</div><div><h2>{title}</h2><p>{text}</div>",
+        "<form><div class=sidebar-left>{menu}<div><h1>{title}</h1><p>{text}</div></div></form>",
+        "<div><h1>{title}</h1><div class=t>{text}</div><div class=r><div><p>{reply}</div></div>",
     ],
 )
 def test_layouts_whose_parts_look_alike(spark, layout):
