@@ -11,6 +11,9 @@ Tung, "Efficient and Scalable Processing of String Similarity Join", 2013). The
    buckets are cut into tiles of bounded size, which together cover all their pairs.
 4. In a tile, a pair must share a prefix token in order of rarity and in further orders. Only then
    is its overlap counted.
+
+Nodes that differ only in tokens of their own, like one page with many serial numbers, are *twins*.
+They have the same links, so only one of them is compared when components are wanted.
 """
 
 from collections.abc import Callable, Iterator
@@ -59,16 +62,16 @@ class JaccardJoin:
         if not 0 < threshold <= 1 or min(width, n_orders, band_size) < 1:
             raise ValueError("the threshold must be in (0, 1], and the other settings at least 1")
         exact = Fraction(threshold).limit_denominator(10**6)
-        self._docs, self._threshold, self._n_orders = docs, exact, n_orders
+        self._docs, self._threshold = docs, exact
+        self._n_orders, self._band_size = n_orders, band_size
 
         sketches = materialize(_sketches(docs, width, exact))
         self._members = materialize(_members(sketches))
         screened = materialize(_screen(sketches, self._members))
         release(sketches)
         sets = materialize(_full_sets(docs, screened, width))
-        candidates = materialize(_in_rarity_order(sets, exact))
+        self._candidates = materialize(_in_rarity_order(sets, exact))
         release(screened, sets)
-        self._tiles = _tiles(candidates, band_size)
 
     def membership(self) -> DataFrame:
         """Each ``doc_id`` with its ``representative_id``: the lowest id that has the same set."""
@@ -76,7 +79,7 @@ class JaccardJoin:
 
     def links(self) -> DataFrame:
         """Each link between two representatives once: ``id_a``, ``id_b`` and their ``jaccard``."""
-        return self._in_tiles(_tile_links, "id_a long, id_b long, jaccard double")
+        return self._in_tiles(self._candidates, _tile_links, "id_a long, id_b long, jaccard double")
 
     def components(self) -> DataFrame:
         """Each row's ``doc_id``, ``n_shingles``, ``component_id`` and ``n_links`` to other rows.
@@ -102,24 +105,42 @@ class JaccardJoin:
             result = result.unionByName(rows.where(F.col("n_rows") > 1).dropDuplicates(ROW_KEY))
         return result.select("doc.*")
 
-    def _in_tiles(self, work: Callable[..., pa.Table], schema: str) -> DataFrame:
+    def _in_tiles(self, nodes: DataFrame, work: Callable[..., pa.Table], schema: str) -> DataFrame:
         threshold, n_orders = self._threshold, self._n_orders
 
         def on_tile(tile: pa.Table) -> pa.Table:
             return work(tile, threshold, n_orders)
 
-        return self._tiles.applyInArrow(on_tile, schema)
+        return _tiles(nodes, self._band_size).applyInArrow(on_tile, schema)
 
-    def _grouped(self) -> DataFrame:
-        """The members, with their ``n_links`` and the ``head``, or first row, of their component.
+    def _forest(self) -> DataFrame:
+        """Edges from ``a`` to ``b`` that connect what links do, and parts of ``a``'s ``n_links``.
 
         Tiles pass on a spanning forest and counts, so a crowd's pairs never leave their task.
         """
-        forest = materialize(self._in_tiles(_tile_forest, "a long, b long, n_links long"))
+        twins = materialize(_twins(self._candidates, self._threshold))
+        leads = F.col("node") == F.coalesce("leader", "node")
+        leaders = (
+            self._candidates.join(as_build_side(twins), "node", "left")
+            .where(leads)
+            .withColumn("copies", F.coalesce("all_copies", "copies"))
+        )
+        forest = materialize(self._in_tiles(leaders, _tile_forest, "a long, b long, n_links long"))
+        outward = forest.groupBy(F.col("a").alias("leader")).agg(F.sum("n_links").alias("outward"))
+        n_links = F.col("inward") + F.when(leads, 0).otherwise(F.col("outward"))
+        return forest.union(
+            lookup_join(twins, outward, ["leader"], "left")
+            .fillna({"outward": 0})
+            .where(F.col("inward") + F.col("outward") > 0)
+            .select("node", "leader", n_links)
+        )
+
+    def _grouped(self) -> DataFrame:
+        """The members, with ``n_links`` and the ``head``, or first row, of their component."""
+        forest = self._forest()
         degrees = forest.groupBy(F.col("a").alias("node")).agg(F.sum("n_links").alias("n_links"))
         nodes = self._members.where(F.col("row") == F.col("node")).select("node", _rank())
         linked = materialize(connected_components(forest).join(degrees, "node").join(nodes, "node"))
-        release(forest)
 
         heads = linked.groupBy("component").agg(F.min("rank").alias("head"))
         headed = lookup_join(linked, heads, ["component"]).select("node", "head", "n_links")
@@ -242,13 +263,12 @@ def _in_rarity_order(sets: DataFrame, threshold: Fraction) -> DataFrame:
         .where(F.col("n_nodes") > 1)
     )
     rarest_first = F.sort_array(F.collect_list(F.struct("n_nodes", "bucket", "token")))
-    least_overlap = F.ceil(F.col("size") * threshold.numerator / threshold.denominator)
     return (
         lookup_join(postings, frequencies, ["token"])
         .groupBy("node")
         .agg(rarest_first.alias("ranked"))
         .join(sets.drop("tokens"), "node")
-        .withColumn("n_prefix", (F.size("ranked") - least_overlap + 1).cast("int"))
+        .withColumn("n_prefix", (F.size("ranked") - _least_overlap(threshold) + 1).cast("int"))
         .where(F.col("n_prefix") > 0)
         .withColumns(
             {
@@ -256,10 +276,35 @@ def _in_rarity_order(sets: DataFrame, threshold: Fraction) -> DataFrame:
                 "buckets": F.array_distinct(F.slice("ranked.bucket", 1, F.col("n_prefix"))),
             }
         )
+        .withColumn("kin", F.struct("size", *(F.xxhash64(F.lit(n), "shared") for n in range(2))))
         .drop("ranked")
     )
 
 
+def _twins(candidates: DataFrame, threshold: Fraction) -> DataFrame:
+    """Each ``node`` with twins: their ``leader`` and ``all_copies``, and its links ``inward``."""
+    overlap = F.col("n_prefix") + _least_overlap(threshold) - 1
+    union = 2 * F.col("size") - overlap
+    are_linked = overlap * threshold.denominator >= union * threshold.numerator
+    inward = F.when(are_linked, F.col("all_copies") - F.col("copies")).otherwise(0)
+    families = (
+        candidates.groupBy("kin")
+        .agg(
+            F.min("node").alias("leader"),
+            F.sum("copies").alias("all_copies"),
+            F.count("*").alias("n_nodes"),
+        )
+        .where(F.col("n_nodes") > 1)
+    )
+    nodes = candidates.select("node", "kin", "copies", "size", "n_prefix")
+    twins = lookup_join(nodes, materialize(families), ["kin"])
+    return twins.select("node", "leader", "all_copies", inward.alias("inward"))
+
+
+def _least_overlap(threshold: Fraction) -> Column:
+    return F.ceil(F.col("size") * threshold.numerator / threshold.denominator)
+
+
 def _tiles(candidates: DataFrame, band_size: int) -> GroupedData:
     """The nodes grouped by tile: a bucket is dealt into bands, and a tile is a pair of bands."""
     entries = candidates.withColumn("bucket", F.explode("buckets"))

@@ -79,11 +79,12 @@ def test_odd_rows_and_clashing_columns(spark):
     )
 
 
-def test_exact_copies_are_not_paired(spark):
-    # All pairs would be five billion.
-    docs = spark.range(100_000).selectExpr("id AS doc_id", "'one two three four five six' AS text")
+def test_copies_with_or_without_a_serial_number_are_not_paired(spark):
+    # All pairs would be twenty billion.
+    text = "concat('a b c d e f g h i j k l m n ', id * (id % 2)) AS text"
+    docs = spark.range(200_000).selectExpr("id AS doc_id", text)
     found = JaccardJoin(docs).components().groupBy("n_shingles", "component_id", "n_links").count()
-    assert_same_rows(found, [(2, 0, 99_999, 100_000)])
+    assert_same_rows(found, [(11, 0, 199_999, 200_000)])
 
 
 def test_an_empty_table(spark):
