@@ -9,7 +9,7 @@ that of the address suffix, and the suffix's towards the whole crawl.
 """
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import Self
 
@@ -82,8 +82,8 @@ class TextModel:
         smoothed = 0.99 * shares + 0.01 * shares.mean(axis=0) + 1e-9
         return cls(tuple(languages), np.log(smoothed).astype(np.float32))
 
-    def log_likelihoods(self, html: Column) -> Column:
-        """An array with a number for each language, from all of a page's text but its furniture.
+    def log_likelihoods(self, content: Column, is_html: Column) -> Column:
+        """An array with a number for each language, from all of a text, or of a page's own text.
 
         Overlapping n-grams are far from independent, so the sum is divided by the root of their
         number. A page without text has zeros.
@@ -91,10 +91,11 @@ class TextModel:
         tables = self.log_probabilities
 
         @F.arrow_udf("array<double>")
-        def score(pages: pa.Array) -> pa.Array:
+        def score(pages: pa.Array, marked_up: pa.Array) -> pa.Array:
             sums, n_grams = np.zeros((len(pages), len(tables))), np.zeros(len(pages))
             for span in text_spans(pages, PART_BYTES):
-                texts = pa.array(map(_visible_text, pages[span].to_pylist()), pa.string())
+                pairs = zip(pages[span].to_pylist(), marked_up[span].to_pylist())
+                texts = pa.array([_visible_text(page) if flag else page for page, flag in pairs])
                 for text_of, buckets in hashed_ngrams(texts, ORDERS, BUCKET_BITS):
                     text_of, buckets = text_of.astype(np.intp), buckets.astype(np.intp)
                     n_grams[span] += np.bincount(text_of, minlength=len(texts))
@@ -104,31 +105,37 @@ class TextModel:
             damped = sums / np.sqrt(np.maximum(n_grams, 1))[:, None]
             return pa.array(list(damped), pa.list_(pa.float64()))
 
-        return score(html)
+        return score(content, is_html)
 
 
-def identify_languages(pages: DataFrame, model: TextModel, smoothing: float = 5.0) -> DataFrame:
-    """Each ``page_id`` and ``url`` with its likeliest ``lang``, ``confidence`` and the evidence.
+def identify_languages(
+    pages: DataFrame, model: TextModel, keys: Sequence[str] = ("page_id",), smoothing: float = 5.0
+) -> DataFrame:
+    """The ``keys`` of each row with its likeliest ``lang``, ``confidence`` and the evidence.
+
+    Rows have a ``url`` and ``html``. Where that is null, a column ``text`` is read if there is one.
 
     The evidence is ``text_lang`` (null without text), ``declared_lang`` (null if none), ``suffix``
     and ``host_lang``, the best guess from the address alone. ``posteriors`` has every language.
     ``smoothing`` is how many pages the next wider group's prior is worth. A group's prior leaves
     out the narrower group, so no page is evidence for itself.
 
-    Null ``html`` is an empty page, which gets the prior of its address, and a null or unreadable
+    A row without any content gets the prior of its address, and a null or unreadable
     ``url`` has the prior of the whole crawl. Repeated rows all count and are all returned. Other
     columns are not read. Ties go to the first language in alphabetical order.
     """
     languages, html = model.languages, or_empty("html")
     declared = [F.nullif(F.regexp_extract(html, p, 1), F.lit("")) for p in _DECLARATIONS]
+    plain = or_empty("text") if "text" in pages.columns else F.lit("")
+    rows = pages.select(F.struct(*keys).alias("key"), "url", "html", plain.alias("plain"))
+    of_text = model.log_likelihoods(F.coalesce("html", "plain"), F.col("html").isNotNull())
     read = materialize(
-        in_small_batches(use_all_cores(pages.select("page_id", "url", "html")))
+        in_small_batches(use_all_cores(rows))
         .select(
-            "page_id",
-            "url",
+            "key",
             host_of(F.col("url")).alias("host"),
             F.lower(F.coalesce(*declared, F.lit(""))).alias("declared"),
-            model.log_likelihoods(html).alias("of_text"),
+            of_text.alias("of_text"),
         )
         .withColumn("vote", softmax(F.col("of_text")))
         .withColumn("has_text", F.exists("of_text", lambda value: value != 0))
@@ -158,8 +165,7 @@ def identify_languages(pages: DataFrame, model: TextModel, smoothing: float = 5.
         .withColumn("scores", F.transform("of_text", log_posterior))
         .withColumn("posteriors", softmax(F.col("scores")))
         .select(
-            "page_id",
-            "url",
+            "key.*",
             best("posteriors").alias("lang"),
             F.array_max("posteriors").alias("confidence"),
             F.when(F.col("has_text"), best("of_text")).alias("text_lang"),

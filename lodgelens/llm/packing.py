@@ -31,13 +31,14 @@ from lodgelens.llm.arrays import offsets, spans
 from lodgelens.llm.rows import or_empty
 from lodgelens.llm.tokenization import Vocabulary
 from lodgelens.llm.workers import in_small_batches, once_per_worker
+from lodgelens.operators.ranking import rank_all
 
 # The heuristic chooses among about so many pieces, and texts are tokenized so many bytes at a time.
 POOL_SIZE = 2048
 _PART_BYTES = 4 * 2**20
 _PIECES_PER_BATCH = 512
 
-# A conversation is gathered so many turn numbers at a time, which bounds the size of a row.
+# A conversation is gathered so many turns at a time, which bounds the size of a row.
 TURNS_PER_EXAMPLE = 1024
 
 _PIECES = pa.schema(
@@ -93,13 +94,16 @@ def pack_conversations(
     """Pack instruction data: each ``conv_id`` is an example, its ``text`` in order of ``turn``.
 
     Each turn is closed by the end id, and only those whose ``role`` is ``learned_role`` bear loss.
-    Every ``TURNS_PER_EXAMPLE`` turn numbers start a new ``part``, which is an example of its own.
+    Every ``TURNS_PER_EXAMPLE`` turns start a new ``part``, which is an example of its own.
     Null texts are empty, null roles bear no loss, and null ids or turn numbers are grouped like any
     other value. Turns with the same number are all kept, in order of their text.
     """
     bears_loss = F.col("role").eqNullSafe(learned_role).alias("bears_loss")
-    in_order = F.sort_array(F.collect_list(F.struct("turn", or_empty("text"), bears_loss)))
-    examples = turns.groupBy("conv_id", F.floor(F.col("turn") / TURNS_PER_EXAMPLE)).agg(in_order)
+    narrow = turns.select("conv_id", "turn", or_empty("text"), bears_loss)
+    numbered = rank_all(narrow, ["conv_id"], ["turn", "text", "bears_loss"], "place")
+    in_order = F.sort_array(F.collect_list(F.struct("place", "text", "bears_loss")))
+    part = F.floor((F.col("place") - 1) / TURNS_PER_EXAMPLE)
+    examples = numbered.groupBy("conv_id", part).agg(in_order)
     return _pack(examples, vocabulary, limits).withColumnRenamed("example_id", "conv_id")
 
 

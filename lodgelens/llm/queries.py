@@ -1,6 +1,6 @@
 """Ready-made corpus queries: functions of a session and a folder of Parquet tables.
 
-They read ``documents`` (doc_id, text, lang), ``labels`` (doc_id, quality, toxic) and ``pages``
+They read ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id, toxic) and ``pages``
 (page_id, url, html), and apply one operator each to the whole table.
 """
 
@@ -32,10 +32,14 @@ def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return extracted.select("page_id", "url", "text", n_chars)
 
 
-def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The language of each page, with a text model learned from the documents."""
-    model = TextModel.fit(read_table(spark, data_dir, "documents"))
-    return identify_languages(read_table(spark, data_dir, "pages"), model).drop("posteriors")
+def corpus_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of each page, and of each document, whose source stands in for a host."""
+    documents = read_table(spark, data_dir, "documents")
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url", "html")
+    plain = documents.selectExpr("doc_id", "source AS url", "text")
+    rows = pages.unionByName(plain, allowMissingColumns=True)
+    found = identify_languages(rows, TextModel.fit(documents), keys=["page_id", "doc_id"])
+    return found.drop("posteriors")
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:

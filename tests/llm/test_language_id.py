@@ -31,10 +31,21 @@ def page(random, lang, declared=None, n_words=60):
 
 
 def test_the_query_finds_the_language_from_the_text_alone_too(spark, data_dir):
-    found = queries.page_languages(spark, data_dir).toPandas()
-    truth = found.url.str.extract(r"/([a-z]{2})/")[0]
-    assert len(found) == queries.read_table(spark, data_dir, "pages").count()
-    assert (found.lang == truth).mean() >= (found.text_lang == truth).mean() >= 0.97
+    found = queries.corpus_languages(spark, data_dir).toPandas()
+    pages = queries.read_table(spark, data_dir, "pages").select("page_id", "url").toPandas()
+    assert len(found) == len(pages) + queries.read_table(spark, data_dir, "documents").count()
+    judged = pages.merge(found, on="page_id")
+    truth = judged.url.str.extract(r"/([a-z]{2})/")[0]
+    assert (judged.lang == truth).mean() >= (judged.text_lang == truth).mean() >= 0.97
+
+
+def test_held_out_documents_are_identified(spark, data_dir):
+    docs = queries.read_table(spark, data_dir, "documents")
+    held_out = docs.where("doc_id % 2 = 1").selectExpr(
+        "lang AS truth", "text", "source AS url", "string(NULL) AS html"
+    )
+    found = identify_languages(held_out, TextModel.fit(docs.where("doc_id % 2 = 0")), ["truth"])
+    assert found.selectExpr("avg(int(lang = truth))").first()[0] >= 0.97
 
 
 def test_priors_fall_back_from_host_to_site_to_suffix_to_crawl(spark, model):

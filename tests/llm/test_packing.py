@@ -106,6 +106,12 @@ def test_conversations_keep_all_three_limits_and_their_loss_masks(spark):
     assert found == expected
 
 
+def test_an_endless_conversation_is_packed_in_parts(spark):
+    turns = spark.range(2500).selectExpr("1 AS conv_id", "0 AS turn", "'' AS role", "'' AS text")
+    pieces = pack_conversations(turns, Vocabulary(WORD_BPE, 1)).collect()
+    assert {piece.part: piece.n_tokens for piece in pieces} == {0: 1024, 1: 1024, 2: 452}
+
+
 def test_assembled_sequences_decode_to_the_texts(spark):
     random = Random(2)
     texts = [f" {prose(random, random.randint(0, 9), 'fr')}\n" for _ in range(2 * POOL_SIZE + 9)]
