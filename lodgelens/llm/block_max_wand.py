@@ -1,14 +1,14 @@
 """Block-max WAND over one shard, for a block of queries at once.
 
 Every query has a threshold, the score of its k-th best document so far, which rises as the shard
-is read (Ding and Suel, "Faster Top-k Document Retrieval Using Block-Max Indexes", 2011). All posting
-lists are cut at the same documents, so their cursors move a block at a time, as array operations:
+is read (Ding and Suel, "Faster Top-k Document Retrieval Using Block-Max Indexes", 2011). All lists
+are cut at the same documents, so their cursors move a block at a time, as array operations:
 
 1. A query skips the block, without reading a posting, unless the block maxima of its terms add up
    to its threshold.
 2. The short lists are read. A document is a pivot if what they give it, with the block maxima of
    the long lists, reaches the threshold.
-3. The long lists are read only for the queries and documents of pivots, which completes their scores.
+3. The long lists are read only for the queries and documents of pivots, to complete their scores.
 
 Scores are whole numbers of ``SCORE_UNIT``. Their sums are exact in any order, so a document has the
 same score in any shard and ties are true ties.
@@ -25,7 +25,7 @@ SCORE_UNIT = 2.0**-30
 
 # A list is long if it touches this share of all pairs of a query and a document. Long lists are
 # applied together, as one matrix product, which from here on is faster than posting by posting.
-_LONG_LIST_SHARE = 1 / 400
+_LONG_LIST_SHARE = 1 / 640
 _LONG_LISTS_AT_ONCE = 1024
 _PRODUCTS_AT_ONCE = 2**16
 
@@ -57,14 +57,14 @@ class _Lists:
         self._block = block
 
     def read(self, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """For each posting of the ``chosen`` lists: which of those it is in, its member and count."""
+        """For each posting of the ``chosen`` lists: which one it is in, its member and count."""
         places = arrays.ranges(self._starts[chosen], self.sizes[chosen])
         members = self._block.members[places].astype(np.intp)
         return arrays.owners(self.sizes[chosen]), members, self._block.counts[places]
 
 
 class TopDocuments:
-    """The ``k`` best documents so far for each of a block of queries, whose terms have that ``idf``."""
+    """The ``k`` best documents so far for each query of a block, whose terms have that ``idf``."""
 
     def __init__(self, queries: PostingBlock, idf: np.ndarray, bm25: Bm25, k: int):
         self._queries, self._idf, self._bm25, self._k = queries, idf, bm25, k
@@ -108,23 +108,27 @@ class TopDocuments:
         _add_postings(scores, asking, holders.sizes[short], *impacts(short)[1:])
         is_pivot = scores >= (thresholds - long_bound)[live, None]
         rows, docs = np.flatnonzero(is_pivot.any(axis=1)), np.flatnonzero(is_pivot.any(axis=0))
-        live, scores = live[rows], scores.take(rows, axis=0).take(docs, axis=1)
+        if (len(rows), len(docs)) != scores.shape:
+            live, scores = live[rows], scores.take(rows, axis=0).take(docs, axis=1)
         self.n_fully_scored += scores.size
 
         for start in range(0, len(long) if len(live) else 0, _LONG_LISTS_AT_ONCE):
             lists = long[start : start + _LONG_LISTS_AT_ONCE]
             asking = _restricted(askers.read(lists), live, len(thresholds))
             holding = _restricted(impacts(lists), docs, len(block.ids))
-            scores += _dense(asking, len(lists), len(live)).T @ _dense(holding, len(lists), len(docs))
+            weights = _dense(asking, len(lists), len(live))
+            scores += weights.T @ _dense(holding, len(lists), len(docs))
         self._offer(live, block.ids[docs], scores, thresholds[live])
 
-    def _offer(self, live: np.ndarray, ids: np.ndarray, scores: np.ndarray, bar: np.ndarray) -> None:
+    def _offer(
+        self, live: np.ndarray, ids: np.ndarray, scores: np.ndarray, bar: np.ndarray
+    ) -> None:
         """Merge the scores that reach the bar into the best, by score and then by lower id."""
         k = self._k
-        crowded = np.flatnonzero(np.count_nonzero(scores >= bar[:, None], axis=1) > k)
-        if len(crowded):
-            bar[crowded] = np.partition(scores[crowded], -k, axis=1)[:, -k]
-        rows, docs = np.divmod(np.flatnonzero(scores >= bar[:, None]), max(len(ids), 1))
+        reaches = scores >= bar[:, None]
+        if np.count_nonzero(reaches) > 4 * k * len(live):
+            reaches &= scores >= np.partition(scores, -k, axis=1)[:, -k, None]
+        rows, docs = np.divmod(np.flatnonzero(reaches), max(len(ids), 1))
         changed = live[rows[arrays.run_starts(rows)]]
         queries = np.concatenate([np.repeat(changed, k), live[rows]])
         all_scores = np.concatenate([self._scores[changed].ravel(), scores[rows, docs]])

@@ -10,20 +10,20 @@ import pyarrow.compute as pc
 
 from lodgelens.llm import arrays
 
-# Documents are put in order among about so many bytes of text, and tokenized in smaller parts.
-_WINDOW_BYTES = 32 * 2**20
-_PART_BYTES = 2**21
+# Documents are put in order among about so many postings, and tokenized so many bytes at a time.
+_WINDOW_POSTINGS = 3 * 2**20
+_PART_BYTES = 2**20
 
 # A block is closed early if its documents have more than so many postings each.
 _POSTINGS_PER_DOCUMENT = 512
 
 # Arrays that only tasks read are stored as bytes, which Spark passes on without decoding them.
-_PACKED = {"lengths": "<u4", "max_count": "<u4", "min_gap": "<u4", "members": "<u2", "counts": "<u4"}
+_PACKED = dict(lengths="<u4", max_count="<u4", min_gap="<u4", members="<u2", counts="<u4")
 
 BLOCK_SCHEMA = pa.schema(
-    [("ids", pa.list_(pa.int64())), ("terms", pa.list_(pa.int64())), ("sizes", pa.list_(pa.int32()))]
+    [("ids", pa.list_(pa.int64())), ("terms", pa.list_(pa.int64()))]
+    + [("sizes", pa.list_(pa.int32())), ("n_words", pa.int64())]
     + [(name, pa.binary()) for name in _PACKED]
-    + [("n_words", pa.int64())]
 )
 
 
@@ -67,10 +67,8 @@ def invert(batches: Iterator[pa.RecordBatch], block_size: int) -> Iterator[Posti
     Documents are ordered by their most repeated term and then by length. That keeps languages and
     lengths apart, which lowers the block maxima.
     """
-    for window in arrays.in_parts(batches, _WINDOW_BYTES):
-        parts = [_term_counts(part["text"]) for part in arrays.in_parts([window], _PART_BYTES)]
-        terms, counts, n_terms, lengths, main_terms = map(np.concatenate, zip(*parts))
-        starts, ids = arrays.offsets(n_terms), window["id"].to_numpy()
+    for ids, terms, counts, n_terms, lengths, main_terms in _windows(batches):
+        starts = arrays.offsets(n_terms)
         _, kinds, kind_sizes = np.unique(main_terms, return_inverse=True, return_counts=True)
         order = np.lexsort((-lengths, kinds, -kind_sizes[kinds]))
         loads = np.maximum(n_terms[order], _POSTINGS_PER_DOCUMENT)
@@ -81,6 +79,19 @@ def invert(batches: Iterator[pa.RecordBatch], block_size: int) -> Iterator[Posti
             yield _block(ids[docs], lengths[docs], terms[postings], members, counts[postings])
 
 
+def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
+    """The ids and ``_term_counts`` of consecutive runs of documents."""
+    parts = []
+    for part in arrays.in_parts(batches, _PART_BYTES):
+        parts.append((part["id"].to_numpy().copy(), *_term_counts(part["text"])))
+        if sum(len(terms) for _, terms, *_ in parts) >= _WINDOW_POSTINGS:
+            window, parts = [np.concatenate(column) for column in zip(*parts)], []
+            yield window
+    if parts:
+        window, parts = [np.concatenate(column) for column in zip(*parts)], []
+        yield window
+
+
 def _block(
     ids: np.ndarray, lengths: np.ndarray, terms: np.ndarray, members: np.ndarray, counts: np.ndarray
 ) -> PostingBlock:
@@ -102,7 +113,7 @@ def _block(
 def _term_counts(texts: pa.Array) -> tuple[np.ndarray, ...]:
     """Hashed terms with their counts, text by text; each text's terms, length and main term.
 
-    A term is a word between ASCII white space, lower-cased and without ASCII punctuation at its ends.
+    A term is a word between white space, lower-cased and without ASCII punctuation at its ends.
     """
     words, indices, n_words = arrays.split_words(texts)
     encoded = pc.ascii_trim(pc.utf8_lower(words), string.punctuation).dictionary_encode()

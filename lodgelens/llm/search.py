@@ -6,18 +6,20 @@ does not depend on how the corpus is sharded.
 """
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import reduce
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from lodgelens.llm.block_max_wand import Bm25, TopDocuments
 from lodgelens.llm.postings import BLOCK_SCHEMA, PostingBlock, invert
 from lodgelens.llm.rows import or_empty
+from lodgelens.llm.workers import in_small_batches
 from lodgelens.operators.ranking import top_k
 from lodgelens.runtime.scratch import materialize, release
 from lodgelens.runtime.sizing import input_bytes, use_all_cores
@@ -27,20 +29,23 @@ _QUERY_BLOCK_SIZE = 1024
 # Long shards prune best and send least to the merge, but a lost one has to be searched again.
 _SHARD_BYTES = 2**30
 
+_SCAN_ROWS_SETTING = "spark.sql.parquet.columnarReaderBatchSize"
+
 
 class SearchIndex:
     """An index over a table of ``blocks``, which can be saved as Parquet and passed in again."""
 
     def __init__(self, blocks: DataFrame):
-        self.blocks = blocks
-        n_documents, n_words = blocks.agg(F.sum(F.size("ids")), F.sum("n_words")).first()
+        self.blocks = in_small_batches(blocks)
+        with _scanning_few_rows(blocks.sparkSession):
+            n_documents, n_words = blocks.agg(F.sum(F.size("ids")), F.sum("n_words")).first()
+            self.frequencies = materialize(
+                blocks.select(F.inline(F.arrays_zip("terms", "sizes")))
+                .groupBy(F.col("terms").alias("term"))
+                .agg(F.sum("sizes").alias("frequency"))
+            )
         self.n_documents = n_documents or 0
         self.mean_length = n_words / n_documents if n_words else 1.0
-        self.frequencies = materialize(
-            blocks.select(F.inline(F.arrays_zip("terms", "sizes")))
-            .groupBy(F.col("terms").alias("term"))
-            .agg(F.sum("sizes").alias("frequency"))
-        )
 
     @classmethod
     def build(cls, docs: DataFrame, block_size: int = 1024) -> Self:
@@ -52,7 +57,7 @@ class SearchIndex:
         if not 1 <= block_size <= 2**16:
             raise ValueError("block_size must be from 1 to 65536")
         rows = docs.select(F.col("doc_id").cast("long").alias("id"), or_empty("text")).dropna()
-        return cls(materialize(_inverted(use_all_cores(rows), block_size)))
+        return cls(_inverted(use_all_cores(rows), block_size))
 
     def search(
         self,
@@ -62,7 +67,7 @@ class SearchIndex:
         b: float = 0.75,
         batch_bytes: int = 24 * 2**20,
     ) -> DataFrame:
-        """The ``k`` best ``doc_id`` for the ``text`` of each ``query_id``, with ``score`` and ``rank``.
+        """The ``k`` best ``doc_id``, with ``score`` and ``rank``, for each ``query_id``'s ``text``.
 
         Every word of a query counts, as often as it occurs. Only documents that share a term are
         found, so a null or empty query finds none. Ties go to the lower id. Queries without an id
@@ -79,9 +84,9 @@ class SearchIndex:
             .groupBy("id")
             .agg(F.max("text").alias("text"))
         )
-        n_batches = (texts.agg(F.sum(F.octet_length("text") + 16)).first()[0] or 0) // batch_bytes + 1
+        n_bytes = texts.agg(F.sum(F.octet_length("text") + 16)).first()[0] or 0
+        n_batches = n_bytes // batch_bytes + 1
         asked = _inverted(texts.repartition(n_batches), _QUERY_BLOCK_SIZE)
-        asked = materialize(asked.withColumn("batch", F.spark_partition_id()))
         terms = asked.select("batch", F.explode("terms").alias("term")).distinct()
         known = materialize(terms.join(self.frequencies, "term"))
 
@@ -114,13 +119,28 @@ class SearchIndex:
         found = self.blocks.coalesce(n_shards).mapInArrow(
             search_shard, "query_id long, doc_id long, score double"
         )
-        merged = materialize(top_k(found, ["query_id"], [F.desc("score"), "doc_id"], k))
+        with _scanning_few_rows(found.sparkSession):
+            merged = materialize(top_k(found, ["query_id"], [F.desc("score"), "doc_id"], k))
         batch.destroy()
         return merged
 
 
 def _inverted(rows: DataFrame, block_size: int) -> DataFrame:
+    """The blocks of rows of ``id`` and ``text``. Those of one partition are a ``batch``."""
+
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (block.as_row() for block in invert(batches, block_size))
 
-    return rows.mapInArrow(index, from_arrow_schema(BLOCK_SCHEMA))
+    blocks = in_small_batches(rows).mapInArrow(index, from_arrow_schema(BLOCK_SCHEMA))
+    return materialize(blocks.withColumn("batch", F.spark_partition_id()))
+
+
+@contextmanager
+def _scanning_few_rows(spark: SparkSession) -> Iterator[None]:
+    """A block is one row of some megabytes, and Spark usually decodes thousands of rows at once."""
+    before = spark.conf.get(_SCAN_ROWS_SETTING)
+    spark.conf.set(_SCAN_ROWS_SETTING, 4)
+    try:
+        yield
+    finally:
+        spark.conf.set(_SCAN_ROWS_SETTING, before)
