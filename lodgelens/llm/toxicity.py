@@ -27,6 +27,7 @@ from lodgelens.runtime.scratch import materialize, release
 
 ORDERS = (4, 5, 6, 7, 8)
 BUCKET_BITS = 22
+_BUCKETS_PER_ROW = 2**16
 
 # The G statistic that an n-gram unrelated to the label exceeds once in ten thousand.
 _LEAST_EVIDENCE = 15.14
@@ -118,9 +119,9 @@ def _log_count_ratios(
         return np.empty(0, np.int64), np.empty(0)
     totals = (
         in_small_batches(examples)
-        .mapInArrow(_count_ngrams, "bucket long, clean int, toxic int")
-        .groupBy("bucket")
-        .agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
+        .mapInArrow(_count_ngrams, "first_bucket long, counts binary")
+        .groupBy("first_bucket")
+        .applyInArrow(_add_counts, "bucket long, clean long, toxic long")
     )
     clean, toxic = F.col("clean"), F.col("toxic")
     # One imagined text is shared out between the classes by their sizes.
@@ -153,8 +154,19 @@ def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     for part in in_parts(batches, PART_BYTES):
         text_of, buckets = distinct_ngrams(part["text"], ORDERS, BUCKET_BITS)
         np.add.at(counts.ravel(), 2 * buckets + part["label"].to_numpy()[text_of], np.int32(1))
-    seen = np.flatnonzero(counts[:, 0] | counts[:, 1])
-    yield pa.record_batch({"bucket": seen, "clean": counts[seen, 0], "toxic": counts[seen, 1]})
+    for first in range(0, len(counts), _BUCKETS_PER_ROW):
+        packed = counts[first : first + _BUCKETS_PER_ROW].tobytes()
+        yield pa.record_batch({"first_bucket": [first], "counts": [packed]})
+
+
+def _add_counts(rows: pa.Table) -> pa.Table:
+    """The totals of the buckets that occur, from all tasks' counts of one run of buckets."""
+    counts = np.zeros((_BUCKETS_PER_ROW, 2), np.int64)
+    for packed in rows["counts"]:
+        counts += np.frombuffer(packed.as_buffer(), np.int32).reshape(counts.shape)
+    seen = np.flatnonzero(counts.any(axis=1))
+    buckets = rows["first_bucket"][0].as_py() + seen
+    return pa.table({"bucket": buckets, "clean": counts[seen, 0], "toxic": counts[seen, 1]})
 
 
 def _features(
