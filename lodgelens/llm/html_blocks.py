@@ -175,18 +175,20 @@ def _mark_headline(page: list[Element | Block], title: str) -> None:
             if item.name not in ("article", "main") and item.holder.name != "article":
                 declared.add(item)
 
-    def likelihood(block: Block) -> tuple[int, int]:
-        name, is_own = block.holder.name, block.holder not in declared
-        is_title = 2 * len(block.text) >= len(title) and block.text in title
-        if name in ("h1", "h2") and is_title:
-            return 4 if is_own else 2, len(block.text)
-        return 3 if is_own and name == "h1" else int(is_own and is_title), len(block.text)
-
     blocks = [item for item in page if isinstance(item, Block)]
-    headline = max(blocks, key=likelihood, default=None)
-    if headline is None or not likelihood(headline)[0]:
+    titles = [b for b in blocks if 2 * len(b.text) >= len(title) and b.text in title]
+    headings = [block for block in titles if block.holder.name in ("h1", "h2")]
+    tops = [block for block in blocks if block.holder.name == "h1"]
+
+    def own(candidates: list[Block]) -> list[Block]:
+        return [block for block in candidates if block.holder not in declared]
+
+    sure = own(headings) or own(tops) or headings or own(titles)
+    if not (sure or tops):
         return
-    headline.is_headline, element = True, headline.holder
+    # A mere h1 in furniture may be the site's name. It only shows which elements could be wrappers.
+    headline = max(sure or tops, key=lambda block: len(block.text))
+    headline.is_headline, element = bool(sure), headline.holder
     while element:
         element.has_headline, element = True, element.holder
 

@@ -27,7 +27,8 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, data_dir):
     labelled = queries.read_table(spark, data_dir, "documents").join(
         queries.read_table(spark, data_dir, "labels"), "doc_id"
     )
-    toxic = labelled.where("toxic = 1 AND lang = 'en'").orderBy("n_chars").tail(1)[0].text
+    toxic_prose = labelled.where("toxic = 1 AND quality = 1 AND lang = 'en'")
+    toxic = toxic_prose.orderBy("n_chars").tail(1)[0].text
     original, notice = prose(random, 200), "A notice that many documents have"
     texts = {0: f"{toxic}\n{notice}", 1: original, 2: f"{original} ly", 3: None, 4: "", None: "ly"}
     texts |= {n: f"{prose(random, 50)}\n{notice}" for n in range(5, 60)} | {60: "ing " * 100_000}
