@@ -4,6 +4,7 @@ from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from lodgelens.runtime.scratch import scratch_path
+from lodgelens.runtime.sizing import use_all_cores
 from lodgelens.sources.documents import write_files
 from lodgelens.sources.tables import Delivery, Dialect, Tables
 from lodgelens.sources.tsv import write_tsv
@@ -16,7 +17,7 @@ def stage_delivery(tables: Tables, *names: str) -> Delivery:
     """
     folder, single_line = scratch_path(tables.spark, "delivery"), []
     for name in names:
-        rows, path = tables.scraped(name), f"{folder}/{name}"
+        rows, path = use_all_cores(tables.scraped(name)), f"{folder}/{name}"
         if name == "boundary_files":
             file_name = F.concat("city", F.lit(".geojson")).alias("file_name")
             write_files(rows.select(file_name, F.col("geojson").alias("content")), path)
