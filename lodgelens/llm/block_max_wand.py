@@ -6,9 +6,10 @@ are cut at the same documents, so their cursors move a block at a time, as array
 
 1. A query skips the block, without reading a posting, unless the block maxima of its terms add up
    to its threshold.
-2. The short lists are read. A document is a pivot if what they give it, with the block maxima of
-   the long lists, reaches the threshold.
-3. The long lists are read only for the queries and documents of pivots, to complete their scores.
+2. The short lists are read. A document is passed over unless what they give it, with the block
+   maxima of the long lists, reaches the threshold.
+3. For the rest, the long lists tighten that bound in single precision. The documents that still
+   reach the threshold are the pivots, and only they are scored in full.
 
 Scores are whole numbers of ``SCORE_UNIT``. Their sums are exact in any order, so a document has the
 same score in any shard and ties are true ties.
@@ -25,9 +26,17 @@ SCORE_UNIT = 2.0**-30
 
 # A list is long if it touches this share of all pairs of a query and a document. Long lists are
 # applied together, as one matrix product, which from here on is faster than posting by posting.
-_LONG_LIST_SHARE = 1 / 640
-_LONG_LISTS_AT_ONCE = 1024
-_PRODUCTS_AT_ONCE = 2**16
+_LONG_LIST_SHARE = 1 / 1000
+_MOST_LONG_LISTS = 1536
+
+# Far more than the relative error of a single-precision sum over that many lists.
+_SLACK = 2.0**-10
+
+_PRODUCTS_AT_ONCE = 2**15
+_PIVOTS_AT_ONCE = 64
+
+# For each posting of some lists: the number of its list, its member, and a value.
+Postings = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -56,8 +65,8 @@ class _Lists:
         self._starts = arrays.offsets(block.sizes)[terms]
         self._block = block
 
-    def read(self, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """For each posting of the ``chosen`` lists: which one it is in, its member and count."""
+    def read(self, chosen: np.ndarray) -> Postings:
+        """The postings of the ``chosen`` lists, with their counts."""
         places = arrays.ranges(self._starts[chosen], self.sizes[chosen])
         members = self._block.members[places].astype(np.intp)
         return arrays.owners(self.sizes[chosen]), members, self._block.counts[places]
@@ -87,52 +96,48 @@ class TopDocuments:
         maxima = self._bm25.impact(idf, block.max_count[held], block.min_gap[held])
         thresholds = np.maximum(self._scores[:, -1], 1)
 
-        def bound(lists: np.ndarray) -> np.ndarray:
-            at, queries, repeats = askers.read(lists)
+        def bound(lists: np.ndarray, asking: Postings) -> np.ndarray:
+            at, queries, repeats = asking
             return np.bincount(queries, maxima[lists][at] * repeats, len(thresholds))
 
-        def impacts(lists: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        def impacts(lists: np.ndarray) -> Postings:
             at, docs, counts = holders.read(lists)
             return at, docs, self._bm25.impact(idf[lists][at], counts, block.lengths[docs] / counts)
 
-        n_pairs = len(thresholds) * len(block.ids)
-        is_long = (askers.sizes * holders.sizes >= _LONG_LIST_SHARE * n_pairs) & (holders.sizes > 2)
-        short, long = np.flatnonzero(~is_long), np.flatnonzero(is_long)
-        long_bound = bound(long)
-        live = np.flatnonzero(bound(short) + long_bound >= thresholds)
+        short, long = _by_length(askers.sizes, holders.sizes, len(thresholds) * len(block.ids))
+        asking_short, asking_long = askers.read(short), askers.read(long)
+        long_bound = bound(long, asking_long)
+        live = np.flatnonzero(bound(short, asking_short) + long_bound >= thresholds)
         if not len(live):
             return
 
-        scores = np.zeros((len(live), len(block.ids)))
-        asking = _restricted(askers.read(short), live, len(thresholds))
-        _add_postings(scores, asking, holders.sizes[short], *impacts(short)[1:])
-        is_pivot = scores >= (thresholds - long_bound)[live, None]
-        rows, docs = np.flatnonzero(is_pivot.any(axis=1)), np.flatnonzero(is_pivot.any(axis=0))
-        if (len(rows), len(docs)) != scores.shape:
-            live, scores = live[rows], scores.take(rows, axis=0).take(docs, axis=1)
-        self.n_fully_scored += scores.size
-
-        for start in range(0, len(long) if len(live) else 0, _LONG_LISTS_AT_ONCE):
-            lists = long[start : start + _LONG_LISTS_AT_ONCE]
-            asking = _restricted(askers.read(lists), live, len(thresholds))
-            holding = _restricted(impacts(lists), docs, len(block.ids))
-            weights = _dense(asking, len(lists), len(live))
-            scores += weights.T @ _dense(holding, len(lists), len(docs))
-        self._offer(live, block.ids[docs], scores, thresholds[live])
-
-    def _offer(
-        self, live: np.ndarray, ids: np.ndarray, scores: np.ndarray, bar: np.ndarray
-    ) -> None:
-        """Merge the scores that reach the bar into the best, by score and then by lower id."""
+        partial = np.zeros((len(live), len(block.ids)))
+        asking = _restricted(asking_short, live, len(thresholds))
+        _add_postings(partial, asking, holders.sizes[short], *impacts(short)[1:])
+        may_reach = partial >= (thresholds - long_bound)[live, None]
+        rows, docs = np.flatnonzero(may_reach.any(axis=1)), np.flatnonzero(may_reach.any(axis=0))
+        if not len(rows):
+            return
+        if (len(rows), len(docs)) != partial.shape:
+            live, partial = live[rows], partial.take(rows, axis=0).take(docs, axis=1)
+
+        repeats = _dense(_restricted(asking_long, live, len(thresholds)), len(live), len(long))
+        gains = _dense(_restricted(impacts(long), docs, len(block.ids)), len(docs), len(long))
+        rows, columns = _pivots(partial, repeats, gains, thresholds[live], self._k)
+        scores = partial[rows, columns]
+        for start in range(0, len(rows), _PIVOTS_AT_ONCE):
+            some = slice(start, start + _PIVOTS_AT_ONCE)
+            scores[some] += np.vecdot(repeats[rows[some]], gains[columns[some]])
+        self.n_fully_scored += len(scores)
+        self._offer(live[rows], block.ids[docs[columns]], scores)
+
+    def _offer(self, queries: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> None:
+        """Merge hits, in order of their ``queries``, into the best: by score, then by lower id."""
         k = self._k
-        reaches = scores >= bar[:, None]
-        if np.count_nonzero(reaches) > 4 * k * len(live):
-            reaches &= scores >= np.partition(scores, -k, axis=1)[:, -k, None]
-        rows, docs = np.divmod(np.flatnonzero(reaches), max(len(ids), 1))
-        changed = live[rows[arrays.run_starts(rows)]]
-        queries = np.concatenate([np.repeat(changed, k), live[rows]])
-        all_scores = np.concatenate([self._scores[changed].ravel(), scores[rows, docs]])
-        all_ids = np.concatenate([self._ids[changed].ravel(), ids[docs]])
+        changed = queries[arrays.run_starts(queries)]
+        queries = np.concatenate([np.repeat(changed, k), queries])
+        all_scores = np.concatenate([self._scores[changed].ravel(), scores])
+        all_ids = np.concatenate([self._ids[changed].ravel(), ids])
         order = np.lexsort((all_ids, -all_scores, queries))
         best = order[np.flatnonzero(arrays.run_starts(queries[order]))[:, None] + np.arange(k)]
         self._scores[changed], self._ids[changed] = all_scores[best], all_ids[best]
@@ -145,9 +150,28 @@ def _matches(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return in_a, in_b[in_a]
 
 
-def _restricted(
-    postings: tuple[np.ndarray, ...], kept: np.ndarray, n_members: int
-) -> tuple[np.ndarray, ...]:
+def _by_length(n_askers: np.ndarray, n_holders: np.ndarray, n_pairs: int) -> tuple[np.ndarray, ...]:
+    """The numbers of the short lists and of the long ones. The choice changes only the work."""
+    products = np.where(n_holders > 2, n_askers * n_holders, 0)
+    long = np.flatnonzero(products >= _LONG_LIST_SHARE * n_pairs)
+    long = np.sort(long[np.argsort(products[long])[-_MOST_LONG_LISTS:]])
+    return np.delete(np.arange(len(products)), long), long
+
+
+def _pivots(
+    partial: np.ndarray, repeats: np.ndarray, impacts: np.ndarray, thresholds: np.ndarray, k: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The rows and columns of the ``partial`` scores that the long lists may lift into the best."""
+    estimates = repeats.astype(np.float32) @ impacts.astype(np.float32).T
+    estimates += partial
+    reaches = estimates >= (thresholds * (1 - _SLACK)).astype(np.float32)[:, None]
+    if np.count_nonzero(reaches) > 2 * k * len(thresholds):
+        # While thresholds are low, the block's own k-th best is a better one.
+        reaches &= estimates >= np.partition(estimates, -k, axis=1)[:, -k, None] * (1 - _SLACK)
+    return np.divmod(np.flatnonzero(reaches), partial.shape[1])
+
+
+def _restricted(postings: Postings, kept: np.ndarray, n_members: int) -> Postings:
     """The postings of the ``kept`` members, which are numbered anew in that order."""
     if len(kept) == n_members:
         return postings
@@ -158,16 +182,16 @@ def _restricted(
     return lists[found], numbers[members[found]], values[found]
 
 
-def _dense(postings: tuple[np.ndarray, ...], n_lists: int, n_members: int) -> np.ndarray:
+def _dense(postings: Postings, n_members: int, n_lists: int) -> np.ndarray:
     lists, members, values = postings
-    matrix = np.zeros((n_lists, n_members))
-    matrix.ravel()[lists * n_members + members] = values
+    matrix = np.zeros((n_members, n_lists))
+    matrix.ravel()[members * n_lists + lists] = values
     return matrix
 
 
 def _add_postings(
     scores: np.ndarray,
-    asking: tuple[np.ndarray, ...],
+    asking: Postings,
     sizes: np.ndarray,
     docs: np.ndarray,
     impacts: np.ndarray,
