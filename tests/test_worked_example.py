@@ -216,7 +216,8 @@ def test_a_missing_table_is_named(spark, tmp_path):
 
 
 def test_sql_parameters_have_types_and_files_a_dialect(spark, tmp_path):
-    listings = 'id|host_id|price|name|host_name|city\n1|1|$110|"a \\"b\\" c"\n2|1|$111|x\n3|1|$5|y\n'
+    listings = "id|host_id|price|name|host_name|city\n"
+    listings += '1|1|$110|"a \\"b\\" c"\n2|1|$111|x\n3|1|$5|y\n'
     folder, saved = deliver(tmp_path, {"listings": listings}), str(tmp_path / "out")
     statement = "SELECT name FROM listings WHERE price < :p ORDER BY id LIMIT :n"
     parameters = ["-p", "p:number", "110.5", "-p", "n:int", "1"]
