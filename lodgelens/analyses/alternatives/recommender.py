@@ -17,6 +17,9 @@ from lodgelens.operators.proximity import POSITION, Bundling
 from lodgelens.operators.ranking import top_k
 from lodgelens.runtime.scratch import materialize
 
+# What decides a request's candidates and their order.
+SEARCH_TERMS = (*criteria.CRITERIA, "anchor_profile")
+
 
 @dataclass(frozen=True)
 class Likeness:
@@ -77,22 +80,19 @@ class Recommender:
         offers = self._listings.drop("name").join(criteria.open_nights(calendar, rules), "id")
         self._offers = BestNearby(materialize(offers), criteria.MARKET)
 
-    def answer(self, requests: DataFrame) -> DataFrame:
-        """request_id, rank, id, likeness, distance and price of each request's alternatives.
-
-        Requests that would have the same candidates in the same order share one search, even if
-        their anchors are different listings. It goes one place deeper than any of them asks, so
-        that each can leave out its own anchor afterwards.
-        """
-        terms = [*criteria.CRITERIA, "anchor_profile"]
-        asked = materialize(
+    def with_search(self, requests: DataFrame) -> DataFrame:
+        """Each distinct request with a usable anchor, its ``SEARCH_TERMS`` and their ``search``."""
+        return (
             criteria.with_criteria(requests, self._listings, self._rules, "profile")
             .withColumnRenamed("profile", "anchor_profile")
-            .where(F.col("top_n") > 0)
-            .withColumn("search", criteria.digest(terms))
-            .withColumn("depth", F.col("top_n").cast("long") + 1)
+            .withColumn("search", criteria.digest(SEARCH_TERMS))
         )
-        searches = top_k(asked, ["search"], [F.desc("depth")], 1).select("search", "depth", *terms)
+
+    def best(self, searches: DataFrame) -> DataFrame:
+        """search, place, id, score, distance and price of the best candidates, anchors included.
+
+        ``searches`` is materialized, with the ``SEARCH_TERMS`` and ``depth`` of each ``search``.
+        """
         profiles = F.col("anchor_profile"), F.col("profile")
         best_case = {
             "id": F.min("id"),
@@ -100,14 +100,29 @@ class Recommender:
             "open_nights": F.bit_or("open_nights"),
             "profile": self._likeness.envelope(F.col("profile")),
         }
-        best = self._offers.find(
-            materialize(searches),
+        return self._offers.find(
+            searches,
             condition=criteria.open_and_affordable(),
             score=self._likeness.compare(*profiles),
             at_most=self._likeness.at_most(*profiles),
             details=["price"],
             bundling=Bundling([f"profile.{self._likeness.sort_field}", "id"], best_case),
         )
+
+    def answer(self, requests: DataFrame) -> DataFrame:
+        """request_id, rank, id, likeness, distance and price of each request's alternatives.
+
+        Requests that would have the same candidates in the same order share one search, even if
+        their anchors are different listings. It goes one place deeper than any of them asks, so
+        that each can leave out its own anchor afterwards.
+        """
+        asked = materialize(
+            self.with_search(requests)
+            .where(F.col("top_n") > 0)
+            .withColumn("depth", F.col("top_n").cast("long") + 1)
+        )
+        deepest = top_k(asked, ["search"], [F.desc("depth")], 1)
+        best = self.best(materialize(deepest.select("search", "depth", *SEARCH_TERMS)))
         admitted = self._rules.admits(F.col("id"), F.col("listing_id"))
         wanted = admitted & (F.col("place") <= F.col("depth"))
         asked = asked.select("search", "request_id", "listing_id", "depth")

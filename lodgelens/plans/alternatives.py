@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodgelens.analyses.alternatives import criteria, funnel, recommender, single
+from lodgelens.analyses.alternatives import allocation, criteria, funnel, recommender, single
 from lodgelens.analyses.alternatives.recommender import COMMON_AMENITIES, Likeness, Recommender
 from lodgelens.analyses.alternatives.rules import Rules
 from lodgelens.functions.pricing import STAY_NIGHTS
@@ -95,6 +95,12 @@ def alternative_candidate_counts(spark: SparkSession, data_dir: str) -> DataFram
     return funnel.candidate_counts(tables.listings, tables.calendar, tables.requests)
 
 
+def allocate_alternatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All requests rebooked first come, first served, with no listing given twice for a night."""
+    tables = Tables(spark, data_dir)
+    return allocation.allocate(_recommender(tables, Rules()), tables.requests)
+
+
 def _recommender(
     tables: Tables, rules: Rules, likeness: Likeness = COMMON_AMENITIES
 ) -> Recommender:
