@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from lodgelens.functions.geo import polygon_area_km2
 from lodgelens.functions.pricing import round_half_up
 from lodgelens.operators import grid
+from lodgelens.operators.adjacency import touching_regions
 from lodgelens.operators.containment import PolygonIndex, edges_within
 from lodgelens.operators.proximity import POSITION, has_position
 from lodgelens.runtime.scratch import materialize
@@ -105,6 +106,11 @@ def density(listings: DataFrame, polygons: DataFrame) -> DataFrame:
     return counted.withColumn("listings_per_km2", per_km2)
 
 
+def adjacency(polygons: DataFrame) -> DataFrame:
+    """Each two neighbourhoods, of any cities, that touch or overlap, and the area both claim."""
+    return touching_regions(_named(polygons, "city"), ["city", "neighbourhood"])
+
+
 def _named(polygons: DataFrame, *labels: str) -> DataFrame:
     named = polygons.where(F.col("neighbourhood").isNotNull())
     return named.select(*labels, "neighbourhood", "rings", *grid.BOX)

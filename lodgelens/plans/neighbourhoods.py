@@ -79,3 +79,8 @@ def neighbourhood_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each drawn neighbourhood's area and listings per square kilometre."""
     tables = Tables(spark, data_dir)
     return neighbourhoods.density(tables.listings, tables.polygons)
+
+
+def neighbourhood_adjacency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which drawn neighbourhoods border each other, across cities too, and the area both claim."""
+    return neighbourhoods.adjacency(Tables(spark, data_dir).polygons)
