@@ -8,6 +8,35 @@ from pyspark.sql import DataFrame
 from lodgelens.analyses import hosts
 from lodgelens.analyses.calendar import nights_per_listing
 
+# Each city's :results cheapest listings under the nightly :budget that are open for :nights in a
+# row between :first_day and :last_day. The period is compared as text so that it reaches the scan,
+# and a listing's set of days is no larger than the period, however many rooms it has.
+FLEXIBLE_STAY = """
+    WITH open_days AS (
+        SELECT listing_id, sort_array(collect_set(try_cast(date AS DATE))) AS days
+        FROM calendar
+        WHERE available = 'f' AND date >= string(:first_day) AND date <= string(:last_day)
+          AND date = string(try_cast(date AS DATE))
+        GROUP BY listing_id
+    ),
+    stays AS (
+        SELECT listing_id, filter(
+            days, (night, n) -> datediff(get(days, n + :nights - 1), night) = :nights - 1
+        ) AS starts
+        FROM open_days
+    ),
+    ranked AS (
+        SELECT city, row_number() OVER (PARTITION BY city ORDER BY price, id) AS rank, listing_id,
+               array_min(starts) AS first_start, size(starts) AS n_starts,
+               price * :nights AS stay_price
+        FROM listings JOIN stays ON id = listing_id
+        WHERE price > 0 AND price < :budget AND size(starts) > 0
+    )
+    SELECT * FROM ranked WHERE rank <= :results
+"""
+
+SAVED_SEARCHES = {"flexible_stay": FLEXIBLE_STAY}
+
 
 def analyst_views(
     listings: DataFrame, calendar: DataFrame | None = None, reviews: DataFrame | None = None

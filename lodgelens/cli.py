@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lodgelens.analyses.alternatives.rules import Rules
 from lodgelens.analyses.calendar import OPEN
-from lodgelens.analyses.sql import analyst_views, run_sql
-from lodgelens.jobs import alternatives, keywords, loading, neighbourhoods, reports
+from lodgelens.analyses.sql import SAVED_SEARCHES, analyst_views, run_sql
+from lodgelens.jobs import alternatives, conversion, keywords, loading, neighbourhoods, reports
 from lodgelens.jobs.listing_store import ListingStore, StoredVocabulary
 from lodgelens.plans.catalog import all_queries
 from lodgelens.session import build_session
@@ -88,6 +88,7 @@ def build_parser() -> ArgumentParser:
     request.add_argument("--include-anchor", action="store_true", help="allow the listing itself")
 
     command("neighbourhoods", _neighbourhoods, "neighbourhood_map")
+    command("convert", _convert, "converted")
     command("load-listings", _load_listings, "typed_listings")
     command("load-calendar", _load_calendar, "typed_calendar").add_argument(
         "--delivery", type=int, default=0, help="a new number for each new delivery"
@@ -103,7 +104,8 @@ def build_parser() -> ArgumentParser:
     stream.add_argument("--every", metavar="INTERVAL", help="keep running, e.g. '5 minutes'")
 
     sql = command("sql", _sql)
-    sql.add_argument("statement")
+    sql.add_argument("statement", help=f"SQL text, or a saved search: {', '.join(SAVED_SEARCHES)}")
+    sql.add_argument("--parquet", action="store_true", help="the input holds Parquet tables")
     sql.add_argument(
         "-p",
         "--parameter",
@@ -162,6 +164,12 @@ def _neighbourhoods(spark: SparkSession, args: Namespace) -> DataFrame:
     return neighbourhoods.write_map(spark, args.input, args.output, _dialect(args))
 
 
+def _convert(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Store all four text tables unchanged, and report control totals. Safe to rerun."""
+    totals = conversion.convert_delivery(spark, args.input, args.output, _dialect(args))
+    return totals.orderBy("table_name", "column_name")
+
+
 def _load_listings(spark: SparkSession, args: Namespace) -> DataFrame:
     """Load the listings file into a typed table."""
     return loading.load_listings(spark, args.input, args.output, _dialect(args))
@@ -197,13 +205,14 @@ def _stream(spark: SparkSession, args: Namespace) -> DataFrame:
 def _sql(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run SQL with :named parameters over the delivered tables."""
     delivery = Delivery(spark, args.input, _dialect(args))
+    tables = Tables(spark, args.input) if args.parquet else delivery
     views = analyst_views(
-        delivery.listings,
-        delivery.calendar if delivery.has("calendar_days") else None,
-        delivery.reviews if delivery.has("reviews") else None,
+        tables.listings,
+        tables.calendar if tables.has("calendar_days") else None,
+        tables.reviews if tables.has("reviews") else None,
     )
     parameters = dict(_parameter(*given) for given in args.parameter or [])
-    return run_sql(views, args.statement, parameters)
+    return run_sql(views, SAVED_SEARCHES.get(args.statement, args.statement), parameters)
 
 
 def _query(spark: SparkSession, args: Namespace) -> DataFrame:

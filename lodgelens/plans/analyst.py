@@ -1,9 +1,12 @@
 """Examples of ad hoc SQL with bound parameters."""
 
+from datetime import date
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodgelens.analyses.sql import analyst_views, run_sql
+from lodgelens.analyses.sql import FLEXIBLE_STAY, analyst_views, run_sql
 from lodgelens.sources.tables import Tables
 
 INCOME_BY_ROOM_TYPE = """
@@ -44,3 +47,16 @@ def sql_views(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     views = analyst_views(tables.listings, tables.calendar)
     return run_sql(views, NIGHTS_WITH_LARGE_HOSTS, {"min_listings": 5})
+
+
+def flexible_stay_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each city's ten cheapest places under $110.50 for any five nights around the new year."""
+    tables = Tables(spark, data_dir)
+    parameters = {
+        "first_day": date(2016, 12, 19),
+        "last_day": date(2017, 1, 8),
+        "nights": 5,
+        "budget": Decimal("110.5"),
+        "results": 10,
+    }
+    return run_sql(analyst_views(tables.listings, tables.calendar), FLEXIBLE_STAY, parameters)

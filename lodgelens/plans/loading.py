@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodgelens.analyses.history import price_history
-from lodgelens.jobs import loading
+from lodgelens.analyses.restatement import restate_revenue
+from lodgelens.jobs import conversion, loading
 from lodgelens.jobs.listing_store import ListingStore, StoredVocabulary
-from lodgelens.plans.staging import stage_delivery
+from lodgelens.plans.staging import stage_delivery, stage_line_by_line
 from lodgelens.runtime.scratch import scratch_path
 from lodgelens.sources.documents import write_files
 from lodgelens.sources.tables import Tables
@@ -28,6 +29,13 @@ def load_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     return loading.load_calendar(spark, staged.folder, output, dialect=staged.dialect)
 
 
+def convert_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A whole delivery with backslash escapes, stored as tables; control totals of each column."""
+    staged = stage_line_by_line(Tables(spark, data_dir))
+    output = scratch_path(spark, "converted")
+    return conversion.convert_delivery(spark, staged.folder, output, staged.dialect)
+
+
 def load_review_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw review files, loaded into a typed table without repeats or malformed records."""
     folder = scratch_path(spark, "review-files")
@@ -64,6 +72,12 @@ def listing_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return price_history(tables.listings, tables.listing_updates)
 
 
+def revenue_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each city's monthly revenue at the prices in force each night, and why that differs."""
+    tables = Tables(spark, data_dir)
+    return restate_revenue(tables.listings, tables.calendar, tables.listing_updates)
+
+
 def _in_batches(updates: DataFrame) -> Iterator[DataFrame]:
     """All updates, as three batches in order of delivery."""
     for border in updates.approxQuantile("update_id", [1 / 3, 2 / 3], relativeError=0.01):

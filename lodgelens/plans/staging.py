@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from lodgelens.runtime.scratch import scratch_path
 from lodgelens.runtime.sizing import use_all_cores
 from lodgelens.sources.documents import write_files
-from lodgelens.sources.tables import Delivery, Dialect, Tables
+from lodgelens.sources.tables import BACKSLASH_DIALECT, TEXT_TABLES, Delivery, Dialect, Tables
 from lodgelens.sources.tsv import write_tsv
 
 
@@ -29,3 +29,17 @@ def stage_delivery(tables: Tables, *names: str) -> Delivery:
         else:
             write_tsv(rows, path)
     return Delivery(tables.spark, folder, Dialect(single_line=tuple(single_line)))
+
+
+def stage_line_by_line(tables: Tables) -> Delivery:
+    """Write all text tables, whole, to a new scratch folder in the ``BACKSLASH_DIALECT``.
+
+    That dialect cannot hold a line break, so each CR and each LF is written as a space.
+    """
+    folder = scratch_path(tables.spark, "delivery")
+    for name in TEXT_TABLES:
+        rows = use_all_cores(tables.scraped(name))
+        texts = (F.regexp_replace(rows[c].cast("string"), "[\r\n]", " ") for c in rows.columns)
+        lines = rows.select(*texts).toDF(*rows.columns)
+        write_tsv(lines, f"{folder}/{name}", escape=BACKSLASH_DIALECT.escape)
+    return Delivery(tables.spark, folder, BACKSLASH_DIALECT)

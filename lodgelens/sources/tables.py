@@ -12,6 +12,8 @@ from lodgelens.runtime.scratch import materialize
 from lodgelens.sources import geojson
 from lodgelens.sources.tsv import read_tsv
 
+TEXT_TABLES = ("listings", "calendar_days", "reviews", "neighbourhood_map")
+
 ID_COLUMNS = ("id", "host_id", "listing_id", "reviewer_id")
 
 LISTING_PARSERS = {
@@ -53,6 +55,9 @@ class Tables:
         """A table as it was scraped: ids are numbers, and other values are still text."""
         return self.spark.read.parquet(f"{self.folder}/{name}.parquet")
 
+    def has(self, name: str) -> bool:
+        return Folder(self.spark, f"{self.folder}/{name}.parquet").exists()
+
     @cached_property
     def listings(self) -> DataFrame:
         """One row per listing ``id``, with price, review rate and position parsed."""
@@ -100,6 +105,10 @@ class Dialect:
     single_line: tuple[str, ...] = ("calendar_days",)
 
 
+# Backslash escapes within quotes, and one record per line in every table.
+BACKSLASH_DIALECT = Dialect(escape="\\", single_line=TEXT_TABLES)
+
+
 class Delivery(Tables):
     """A folder with one file or folder per table: GeoJSON for boundaries, else tab-separated."""
 

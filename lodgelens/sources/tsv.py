@@ -63,9 +63,11 @@ def read_tsv(
     )
 
 
-def write_tsv(rows: DataFrame, path: str, rows_per_file: int = ROWS_PER_FILE) -> None:
+def write_tsv(
+    rows: DataFrame, path: str, rows_per_file: int = ROWS_PER_FILE, escape: str = '"'
+) -> None:
     """Write a folder of files, each with a header. Fails if ``path`` exists."""
-    rows.write.options(**_options('"'), maxRecordsPerFile=rows_per_file).csv(
+    rows.write.options(**_options(escape), maxRecordsPerFile=rows_per_file).csv(
         path,
         mode="errorifexists",
         header=True,

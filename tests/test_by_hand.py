@@ -7,6 +7,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from lodgelens import cli
 from lodgelens.plans.catalog import all_queries
 from tests.comparison import TABLES, assert_same_rows
 
@@ -239,3 +240,64 @@ def test_integrity_audit(check):
         calendar_days=calendar((1, "t", [1, 2]), (1, None, [1]), (9, "f", [1, 1])),
         reviews=["id listing_id comments", (5, 2, None), (5, 2, None), (5, 2, "")],
     )
+
+
+def test_revenue_is_restated_from_the_midnight_after_each_scrape(check):
+    def at(day, second=0):
+        return datetime(2017, 1, day, 0, 0, second, tzinfo=UTC)
+
+    check(
+        "revenue_restatement",
+        [
+            # Listing 1 costs 100, 120 for two rows, 120, nothing and 90; listing 2 gains one night.
+            ("A", date(2017, 1, 1), 600, 50, 40, 100, 590),
+            ("New", date(2017, 1, 1), 0, 0, 70, 0, 70),
+        ],
+        listings=["id city price", (1, "A", "$100.99"), (2, "A", "free"), (4, "B", None)],
+        calendar_days=calendar(
+            (1, "t", [1, 2, 2, 3, 4, 31, 32]),
+            (1, "f", [5]),
+            (2, "t", [1, 9]),
+            (3, "t", [1, 9]),
+            (4, "t", [1]),
+        ),
+        listing_updates=[
+            "update_id id scraped_at removed city price",
+            (2, 1, at(2), False, "Moved", "$120"),
+            (1, 1, at(2), False, "Moved", "$999"),
+            (3, 1, at(3, second=1), True, None, "$5"),
+            (4, 1, at(31), False, "A", "$90"),
+            (5, 2, at(5), False, "A", "$40"),
+            (6, 3, at(5), False, "New", "$70"),
+            (6, 3, at(5), False, "New", "$70"),
+        ],
+    )
+
+
+def test_a_flexible_stay_needs_five_open_days_within_the_period(check, spark, tmp_path):
+    expected = [
+        ("A", 1, 2, date(2017, 1, 4), 1, 250),
+        ("A", 2, 1, date(2017, 1, 1), 2, 550),
+        (None, 1, 6, date(2017, 1, 1), 1, 5),
+    ]
+    prices = {1: "$110.99", 2: "$50", 3: "$20", 4: "$111", 5: "$0.00"}
+    check(
+        "flexible_stay_search",
+        expected,
+        listings=["id city price", *((n, "A", p) for n, p in prices.items()), (6, None, "$1")],
+        calendar_days=calendar(
+            (1, "f", [1, 2, 3, 3, 4, 5, 6]),
+            (1, "t", [3]),
+            (2, "f", range(4, 12)),
+            (3, "f", [0, 1, 2, 2, 3, 4, 6, 7]),
+            *((listing, "f", range(1, 6)) for listing in (4, 5, 6)),
+        ),
+    )
+
+    parameters = (
+        "-p first_day:date 2016-12-19 -p last_day:date 2017-01-08 -p nights:int 5 "
+        "-p budget:number 110.5 -p results:int 1"
+    ).split()
+    out = str(tmp_path / "found")
+    cli.main(["sql", str(tmp_path), "flexible_stay", "--parquet", "--save", out, *parameters])
+    assert_same_rows(spark.read.parquet(out), [row for row in expected if row[1] == 1])

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lodgelens.analyses.alternatives.recommender import Recommender
 from lodgelens.analyses.keywords import listing_keywords, neighbourhood_keywords
-from lodgelens.plans import alternatives, guests, hosts, keywords, occupancy
+from lodgelens.plans import alternatives, analyst, guests, hosts, keywords, occupancy
 from lodgelens.plans.catalog import all_queries
 from lodgelens.plans.definitions import defined_queries
 from lodgelens.sources.tables import Tables
@@ -47,6 +47,11 @@ def test_the_date_and_the_anchor_reach_the_scans(spark, data_dir):
     assert "TakeOrderedAndProject" in text
 
 
+def test_a_saved_search_pushes_its_period_down_and_cuts_before_the_shuffle(spark, data_dir):
+    text = plan(analyst.flexible_stay_search(spark, data_dir))
+    assert "GreaterThanOrEqual(date,2016-12-19)" in text and "row_number(), 10, Partial" in text
+
+
 def test_term_counts_are_not_shuffled(spark, data_dir):
     assert "hashpartitioning" not in plan(keywords.term_frequency(spark, data_dir))
 
