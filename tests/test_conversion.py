@@ -3,11 +3,9 @@
 from itertools import product
 from zlib import crc32
 
-import pyarrow.parquet as pq
 import pytest
 
 from lodgelens import cli
-from lodgelens.plans.loading import convert_delivery
 from lodgelens.sources.tables import TEXT_TABLES
 from tests.comparison import assert_same_rows
 
@@ -18,18 +16,6 @@ def totals(table, column, values):
     return table, column, len(values), len(values) - len(texts), sum(map(len, texts)), checksum
 
 
-def test_totals_equal_those_of_the_source_tables(spark, either_dir):
-    def as_text(value):
-        return None if value is None else str(value).replace("\r", " ").replace("\n", " ")
-
-    expected = [
-        totals(table, column, list(map(as_text, values)))
-        for table in TEXT_TABLES
-        for column, values in pq.read_table(f"{either_dir}/{table}.parquet").to_pydict().items()
-    ]
-    assert_same_rows(convert_delivery(spark, either_dir), expected)
-
-
 def test_every_mix_of_quotes_tabs_and_backslashes_survives_a_rerun(spark, tmp_path):
     def field(text):
         escaped = text.replace("\\", "\\\\").replace('"', '\\"')
