@@ -1,9 +1,9 @@
 """The listings that a returning guest is likely to book next.
 
 This is item-to-item collaborative filtering. Two listings have an affinity if several guests went
-to both within a few stays of each other, so each stay makes a bounded number of pairs, however much
-its guest travels. A guest is offered the listings with the highest total affinity to all those
-visited. Where that gives too few, the most visited listings that are new to the guest follow.
+to both, however far apart those stays were. A guest is offered the listings with the highest total
+affinity to all those visited. Where that gives too few, the most visited listings that are new to
+the guest follow.
 """
 
 from datetime import date
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from lodgelens.analyses.listings import with_listing
 from lodgelens.functions.parsing import parse_day
 from lodgelens.operators.best_sums import best_sums
+from lodgelens.operators.cooccurrence import all_related_pairs
 from lodgelens.operators.joins import lookup_join
 from lodgelens.operators.ranking import rank_all, top_k
 from lodgelens.runtime.scratch import materialize
@@ -27,7 +28,6 @@ def recommend_next_stays(
     before: date,
     n: int = 10,
     min_listings: int = 3,
-    stays_apart: int = 8,
 ) -> DataFrame:
     """reviewer_id, rank and listing_id of ``n`` unvisited listings per guest.
 
@@ -35,14 +35,12 @@ def recommend_next_stays(
     """
     dated = reviews.select("reviewer_id", "listing_id", parse_day(F.col("date")).alias("day"))
     history = with_listing(dated.where(F.col("day") < before), listings).toDF("user", "item", "day")
-    first_stays = history.groupBy("user", "item").agg(F.min("day").alias("day"))
-    stays = materialize(rank_all(first_stays, ["user"], ["day", "item"], "stay").drop("day"))
-    visits = stays.drop("stay")
+    visits = materialize(history.select("user", "item").distinct())
     served = visits.groupBy("user").agg(F.count("*").alias("n_visited"))
     served = materialize(served.where(F.col("n_visited") >= min_listings))
 
     of_served = lookup_join(visits, served.select("user"), ["user"])
-    personal = materialize(best_sums(materialize(of_served), _affinities(stays, stays_apart), n))
+    personal = materialize(best_sums(materialize(of_served), _affinities(visits), n))
 
     short = served.join(personal.where(F.col("rank") == n), "user", "left_anti")
     candidates = (
@@ -55,18 +53,10 @@ def recommend_next_stays(
     return chosen.toDF("reviewer_id", "rank", "listing_id")
 
 
-def _affinities(stays: DataFrame, stays_apart: int) -> DataFrame:
-    """The ``score`` of an ``item`` for an ``other``: the share of their guests who link them."""
-    later = F.explode(F.sequence(F.col("stay") + 1, F.col("stay") + stays_apart))
-    others = stays.toDF("user", "other", "stay")
-    pairs = stays.withColumn("stay", later).join(others, ["user", "stay"])
-    linked = materialize(
-        pairs.groupBy(F.least("item", "other").alias("a"), F.greatest("item", "other").alias("b"))
-        .agg(F.count("*").alias("shared"))
-        .where(F.col("shared") > 1)
-    )
-    links = linked.union(linked.select("b", "a", "shared")).toDF("item", "other", "shared")
-    audiences = materialize(stays.groupBy("item").count())
+def _affinities(visits: DataFrame) -> DataFrame:
+    """The ``score`` of an ``item`` for an ``other``: the share of their guests who went to both."""
+    links = all_related_pairs(visits)
+    audiences = materialize(visits.groupBy("item").count())
     for end in ("item", "other"):
         links = lookup_join(links, audiences.toDF(end, f"n_{end}"), [end])
     # Whole numbers add up the same in any order, which makes the ranking repeatable.

@@ -29,13 +29,9 @@ def related_items(uses: DataFrame, k: int, busy_above: int = BUSY_ABOVE) -> Data
     An item's first ``k`` others with at least two shared users, by that number and then by id.
     """
     uses = materialize(uses.select("user", "item").distinct())
-    reach = uses.groupBy("user").agg(F.count("*").alias("n_items")).where(F.col("n_items") > 1)
-    shareable = lookup_join(uses, materialize(reach), ["user"])
-    is_busy = F.col("n_items") > busy_above
-    least_busy_first = F.sort_array(F.collect_list(F.struct("n_items", "user")))["user"]
-    busy = materialize(shareable.where(is_busy).groupBy("item").agg(least_busy_first.alias("own")))
+    light, busy = _light_and_busy(uses, busy_above)
 
-    with_light = materialize(_best(_pairs_with_a_light_user(shareable.where(~is_busy), busy), k))
+    with_light = materialize(_best(_pairs_with_a_light_user(light, busy), k))
     # A pair from both sources has its whole count in the first.
     related = (
         with_light.union(_best(_pairs_by_busy_users(busy, with_light, k), k))
@@ -51,6 +47,35 @@ def related_items(uses: DataFrame, k: int, busy_above: int = BUSY_ABOVE) -> Data
     )
 
 
+def all_related_pairs(uses: DataFrame, busy_above: int = BUSY_ABOVE) -> DataFrame:
+    """Every ``item`` and ``other`` with at least two ``shared`` users, in both directions.
+
+    ``uses`` are distinct pairs of ``user`` and ``item``. One busy user alone leads to no pairs, but
+    the result is quadratic in the items that two busy users have in common.
+    """
+    light, busy = _light_and_busy(uses, busy_above)
+    seeking = busy.withColumn("bar", F.lit(_LEAST_SHARED))
+    # A pair from both sources has its whole count in the first.
+    pairs = materialize(
+        _pairs_with_a_light_user(light, busy)
+        .union(_pairs_reaching_the_bar(seeking, busy))
+        .groupBy("item", "other")
+        .agg(F.max("shared").alias("shared"))
+    )
+    release(busy)
+    return pairs
+
+
+def _light_and_busy(uses: DataFrame, busy_above: int) -> tuple[DataFrame, DataFrame]:
+    """The uses of light users, and each item's ``own`` busy users, the least busy first."""
+    reach = uses.groupBy("user").agg(F.count("*").alias("n_items")).where(F.col("n_items") > 1)
+    shareable = lookup_join(uses, materialize(reach), ["user"])
+    is_busy = F.col("n_items") > busy_above
+    least_busy_first = F.sort_array(F.collect_list(F.struct("n_items", "user")))["user"]
+    busy = materialize(shareable.where(is_busy).groupBy("item").agg(least_busy_first.alias("own")))
+    return shareable.where(~is_busy), busy
+
+
 def _best(pairs: DataFrame, k: int) -> DataFrame:
     return top_k(pairs, ["item"], [F.desc("shared"), "other"], k)
 
@@ -74,16 +99,22 @@ def _pairs_with_a_light_user(light: DataFrame, busy: DataFrame) -> DataFrame:
 
 def _pairs_by_busy_users(busy: DataFrame, best_so_far: DataFrame, k: int) -> DataFrame:
     """The pairs whose busy users alone, counted in ``shared``, reach the item's bar."""
+    bars = best_so_far.where(F.col("rank") == k).select("item", F.col("shared").alias("bar"))
+    seeking = busy.join(bars, "item", "left").fillna({"bar": _LEAST_SHARED})
+    return _pairs_reaching_the_bar(seeking, top_k(busy, ["own"], ["item"], k + 1))
+
+
+def _pairs_reaching_the_bar(seeking: DataFrame, offered: DataFrame) -> DataFrame:
+    """Each ``seeking`` item with the ``offered`` ones that have ``bar`` of its ``own`` users."""
 
     def by_user(items: DataFrame, users: str) -> DataFrame:
         n_leading = (F.size(users) - F.col("bar") + 1).cast("int")
         leading = F.slice(users, 1, F.greatest(n_leading, F.lit(0)))
         return materialize(items.withColumn("user", F.explode(leading)))
 
-    bars = best_so_far.where(F.col("rank") == k).select("item", F.col("shared").alias("bar"))
-    seeking = by_user(busy.join(bars, "item", "left").fillna({"bar": _LEAST_SHARED}), "own")
-    lowest = top_k(busy, ["own"], ["item"], k + 1).select("item", "own", F.lit(_LEAST_SHARED))
-    offered = by_user(lowest.toDF("other", "others", "bar"), "others").drop("bar")
+    seeking = by_user(seeking, "own")
+    offered = offered.select("item", "own", F.lit(_LEAST_SHARED)).toDF("other", "others", "bar")
+    offered = by_user(offered, "others").drop("bar")
 
     common = F.array_intersect("own", "others")
     # A pair is formed through its least busy common user only.

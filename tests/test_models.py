@@ -2,6 +2,9 @@
 
 from collections import Counter, defaultdict
 from datetime import date
+from itertools import permutations
+from math import ceil
+from random import Random
 
 import numpy as np
 import pytest
@@ -99,6 +102,34 @@ def test_recommendations_beat_the_most_visited(spark, data_dir):
     assert hits >= 2 * chart_hits
 
 
+def test_recommendations_count_shared_guests_however_far_apart_their_stays(spark):
+    random = Random(1)
+    sizes = [70, 80, 90, *[12] * 20]
+    seen = {guest: set(random.sample(range(120), size)) for guest, size in enumerate(sizes)}
+    # Two guests link listings 200 and 299, each with twenty other stays between them.
+    seen |= {30: {200, *range(210, 230), 299}, 31: {200, *range(230, 250), 299}}
+    seen[32] = {200, 201, 202}
+    guests = defaultdict(set)
+    for guest, listings in seen.items():
+        for listing in listings:
+            guests[listing].add(guest)
+    totals = defaultdict(Counter)
+    for a, b in permutations(guests, 2):
+        if (shared := len(guests[a] & guests[b])) > 1:
+            for guest in guests[a]:
+                totals[guest][b] += ceil(shared / len(guests[a] | guests[b]) * 1e9)
+    expected = []
+    for guest, listings in seen.items():
+        best = sorted((-totals[guest][b], -len(guests[b]), b) for b in guests.keys() - listings)
+        expected += [(guest, rank, b) for rank, (_, _, b) in enumerate(best[:10], 1)]
+    assert (32, 1, 299) in expected
+
+    stays = [(guest, listing, "2016-01-01") for guest in seen for listing in seen[guest]]
+    reviews = frame(spark, stays + stays[::3], "reviewer_id long, listing_id long, date string")
+    chosen = recommend_next_stays(reviews, spark.range(300), before=date(2016, 10, 1))
+    assert_same_rows(chosen, expected)
+
+
 def test_a_guest_who_has_seen_nearly_everything_gets_the_rest(spark):
     stays = [(1, listing, "2016-01-01") for listing in range(40)]
     stays += [(2, listing, "2016-01-01") for listing in (0, 40)]
