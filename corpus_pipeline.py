@@ -19,9 +19,6 @@ from lodgelens.runtime.scratch import materialize, release
 from lodgelens.runtime.sizing import use_all_cores
 from lodgelens.session import build_session
 
-# The share of the deduplicated tokens to train on. It lets the mix be met without any repeats.
-TOKEN_BUDGET = 0.8
-
 
 def reject_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that are more likely clean than toxic. A null text counts as empty."""
@@ -51,10 +48,13 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw each row at most once, so that the languages get their target shares of the tokens."""
+    """Draw each row at most once, so that the languages get their target shares of the tokens.
+
+    As many tokens are drawn as the scarcest language allows. A target that is missed is logged.
+    """
     classifier = queries.domain_classifier(spark, sf_dir)
     weights = queries.LANGUAGE_WEIGHTS
-    return Mixture.fit(docs, classifier, weights, budget=TOKEN_BUDGET, max_rate=1.0).sample()
+    return Mixture.fit(docs, classifier, weights, budget=None, max_rate=1.0).sample()
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ The rates stay a column of the table. A step is one aggregation, of which only a
 comes back, and progress is saved to the shared folder every few steps.
 """
 
+import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -24,6 +25,14 @@ from lodgelens.runtime.scratch import materialize, release
 
 _STEPS_BETWEEN_SAVES = 8
 
+# A domain misses its target if it is off by more than this share of it, and by more than a token.
+_NEAR_ENOUGH = 0.01
+
+# A domain with less than this part of its share of the tokens counts as absent.
+_TRACE = 0.01
+
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Mixture:
@@ -41,7 +50,7 @@ class Mixture:
         docs: DataFrame,
         classifier: DomainClassifier,
         weights: Mapping[str, float],
-        budget: float = 1.0,
+        budget: float | None = 1.0,
         max_rate: float = 4.0,
         tolerance: float = 1e-4,
         max_steps: int = 200,
@@ -51,24 +60,49 @@ class Mixture:
         A domain that ``weights`` does not name keeps its present share, and the named ones divide
         the rest. A name that the classifier does not know is ignored. The fit ends when a step
         moves the totals by less than ``tolerance`` of their targets. If ``max_rate`` puts the
-        targets out of reach, the totals are the nearest possible.
+        targets out of reach, the totals are the nearest possible, and the ``misses`` are logged.
+
+        A ``budget`` of None is as much as the scarcest domain can supply without repeats: the least
+        ratio of supply to target, at most one. Posteriors give even an absent domain a trace of
+        tokens, so one with under a hundredth of its share is a miss and does not set the budget.
 
         A null or empty text has no tokens. Repeated rows all count, and share one rate.
         """
-        if budget <= 0 or max_rate <= 0 or any(weight < 0 for weight in weights.values()):
+        is_positive = max_rate > 0 and (budget is None or budget > 0)
+        if not is_positive or any(weight < 0 for weight in weights.values()):
             raise ValueError("budget and max_rate must be positive, and no weight negative")
         memberships = materialize(classifier.classify(docs))
         supply = _totals(memberships, len(classifier.domains), F.lit(1.0))
         named = {d: tokens for d, tokens in zip(classifier.domains, supply) if d in weights}
         per_weight = sum(named.values()) / (sum(weights[d] for d in named) or 1.0)
-        targets = [
-            budget * (weights[d] * per_weight if d in named else tokens)
+        shares = [
+            weights[d] * per_weight if d in named else tokens
             for d, tokens in zip(classifier.domains, supply)
         ]
+        if by_supply := budget is None:
+            ratios = [has / want for has, want in zip(supply, shares) if has >= _TRACE * want > 0]
+            budget = min(max_rate, 1.0) * min([1.0, *ratios])
+            _log.info("the scarcest domain allows a budget of %.3f", budget)
+        targets = [budget * tokens for tokens in shares]
+        # Chasing the trace of an absent domain would pull the others off their targets.
+        aims = list(map(min, targets, supply)) if by_supply else targets
         rates, totals = _descend(
-            memberships, supply, targets, min(budget, max_rate), max_rate, tolerance, max_steps
+            memberships, supply, aims, min(budget, max_rate), max_rate, tolerance, max_steps
         )
-        return cls(docs, classifier.domains, tuple(targets), tuple(totals), rates)
+        mixture = cls(docs, classifier.domains, tuple(targets), tuple(totals), rates)
+        for domain, (got, want) in mixture.misses.items():
+            _log.warning("%s misses its target: %.0f tokens expected of %.0f", domain, got, want)
+        return mixture
+
+    @property
+    def misses(self) -> dict[str, tuple[float, float]]:
+        """The expected and the target tokens of each domain whose target is not met."""
+        totals = zip(self.domains, self.expected_tokens, self.target_tokens)
+        return {
+            domain: (got, want)
+            for domain, got, want in totals
+            if abs(got - want) > max(_NEAR_ENOUGH * want, 1)
+        }
 
     def plan(self, seed: int = 0) -> DataFrame:
         """Each document with its ``n_tokens``, ``posteriors``, ``rate`` and drawn ``copies``.

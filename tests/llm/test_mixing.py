@@ -70,6 +70,26 @@ def test_targets_out_of_reach_get_the_least_squares_rates(classifier, corpus):
     assert ((targets - rates @ tokens) ** 2 / supply).sum() <= 1.002 * (lacking**2 / supply).sum()
 
 
+@pytest.mark.parametrize(
+    ("held", "kept"),
+    [((20, 40, 20), (20, 40, 20)), ((20, 55, 5), (5, 10, 5)), ((20, 60, 0), (20, 40, 0))],
+)
+def test_the_scarcest_domain_sets_the_budget(spark, classifier, caplog, held, kept):
+    random = Random(3)
+    texts = [prose(random, 400, lang) for lang, n in zip(LANGUAGES, held) for _ in range(n)]
+    docs, weights = documents(spark, enumerate(texts)), {"de": 1, "en": 2, "fr": 1}
+    mixture = Mixture.fit(docs, classifier, weights, budget=None, max_rate=1.0)
+    assert mixture.expected_tokens == pytest.approx([400 * n for n in kept], rel=1e-3, abs=1)
+    assert list(mixture.misses) == ["fr"] * (0 in held)
+    assert ("fr misses its target" in caplog.text) == (0 in held)
+
+
+def test_a_missed_target_is_reported(classifier, corpus, caplog):
+    mixture = Mixture.fit(corpus, classifier, {"de": 1, "en": 1, "fr": 8}, max_rate=1.0)
+    assert "fr misses its target" in caplog.text
+    assert mixture.misses["fr"] == (mixture.expected_tokens[2], pytest.approx(48_000))
+
+
 def test_the_query_reaches_the_language_weights(spark, data_dir):
     plan = queries.mixing_plan(spark, data_dir).toPandas()
     for lang, weight in queries.LANGUAGE_WEIGHTS.items():

@@ -47,6 +47,18 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, data_dir):
     assert len(set(ids["mixing"])) == len(ids["mixing"]) > 20
 
 
+def test_mixing_keeps_all_of_a_corpus_that_has_the_target_shares(spark, data_dir, monkeypatch):
+    docs = queries.read_table(spark, data_dir, "documents")
+    classifier = queries.domain_classifier(spark, data_dir)
+    rows = classifier.classify(docs).collect()
+    supply = {
+        lang: sum(row.n_rows * row.n_tokens * row.posteriors[at] for row in rows)
+        for at, lang in enumerate(classifier.domains)
+    }
+    monkeypatch.setattr(queries, "LANGUAGE_WEIGHTS", supply)
+    assert corpus_pipeline.mix_languages(spark, docs, data_dir).count() == docs.count()
+
+
 def test_an_empty_table_passes_every_stage(spark, data_dir):
     assert not any(through_all_stages(spark, frame(spark, [], SCHEMA), data_dir).values())
 
