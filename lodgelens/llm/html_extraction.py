@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from lodgelens.llm.arrays import in_parts
-from lodgelens.llm.html_blocks import Element, parse
+from lodgelens.llm.html_blocks import TEXT_LEVEL, Element, parse
 from lodgelens.llm.html_template import Node, Template
 from lodgelens.llm.rows import or_empty, unwrap
 from lodgelens.llm.urls import host_of
@@ -27,16 +27,21 @@ from lodgelens.operators.joins import lookup_join
 from lodgelens.runtime.scratch import materialize, release
 from lodgelens.runtime.sizing import use_all_cores
 
+# A template with more tokens is handed out by layout. This changes the work and never the result.
+LARGE_ABOVE = 1024
+
 _PART_BYTES = 2**22
 _CACHED_TEMPLATES = 1024
 
 _OCCURRENCES = pa.schema(
-    [("name", pa.string())]
+    [("name", pa.string()), ("anchor", pa.int64())]
     + [(name, pa.int64()) for name in "host page token holder position length n_linked n".split()]
 )
 
 
-def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> DataFrame:
+def extract_main_text(
+    pages: DataFrame, templates: DataFrame | None = None, large_above: int = LARGE_ABOVE
+) -> DataFrame:
     """Add ``text``, the article in the whole ``html``, one block to a line, to each page.
 
     Templates are deduced from the pages themselves unless earlier ones are given. A page whose
@@ -47,16 +52,18 @@ def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> D
     if templates is None:
         templates = deduce_templates(pages)
     wrapped = use_all_cores(pages.select(F.struct("*").alias("doc"), _host()))
-    matched = in_small_batches(lookup_join(wrapped, templates, ["host"], "left"))
+    matched = in_small_batches(_with_classes(wrapped, templates, large_above))
     extract = F.arrow_udf(_main_texts, "string")
-    return unwrap(matched, text=extract(or_empty("doc.html"), "host", "classes"))
+    return unwrap(matched, text=extract(or_empty("doc.html"), "template", "classes"))
+
 
+def deduce_templates(pages: DataFrame, min_pages: int = 4) -> DataFrame:
+    """The frequent equivalence ``classes`` of each hashed ``host``, their tokens in page order.
 
-def deduce_templates(pages: DataFrame, min_pages: int = 4, min_share: float = 0.02) -> DataFrame:
-    """The hash of each ``host``, with its frequent equivalence ``classes``, tokens in page order.
+    A class is frequent if it is on ``min_pages`` pages, however large the host. A row has the
+    classes that are on the very same pages, so it is no larger than one page. They bear on the
+    pages that have one of its ``anchors``, which are tokens of layout elements.
 
-    A class is frequent if it is on ``min_pages`` pages and on ``min_share`` of the host's. So a
-    template has at most ``1 / min_share`` times the tokens of a mean page, however large the host.
     A vector is held as a sum of hashes, which tasks add up apart: a host's pages never meet.
     """
     named = pages.where(host_of(F.col("url")) != "")
@@ -64,9 +71,10 @@ def deduce_templates(pages: DataFrame, min_pages: int = 4, min_share: float = 0.
     tokens = materialize(
         in_small_batches(use_all_cores(rows.withColumnRenamed("html", "text")))
         .mapInArrow(_occurrences, from_arrow_schema(_OCCURRENCES))
-        .groupBy("host", "token", "holder", "name")
+        .groupBy("host", "token", "holder", "name", "anchor")
         .agg(
             F.sum(F.xxhash64("page", "n").cast("decimal(20)")).alias("vector"),
+            F.sum(F.col("page").cast("decimal(20)")).alias("page_set"),
             F.count("*").alias("n_pages"),
             F.sum("position").alias("position"),
             F.sum("n").alias("n_occurrences"),
@@ -81,8 +89,16 @@ def deduce_templates(pages: DataFrame, min_pages: int = 4, min_share: float = 0.
         .groupBy("host", F.col("holder").alias("token"))
         .agg(F.struct(*(F.sum(name).alias(name) for name in figures)).alias("slot"))
     )
-    roots = tokens.where(F.col("holder").isNull())
-    hosts = materialize(roots.select("host", F.col("n_pages").alias("host_pages")))
+    frequent = tokens.where(F.col("n_pages") >= min_pages)
+    holders = materialize(
+        frequent.where(F.col("name").isNotNull())
+        .select("host", "token", "anchor", "n_occurrences")
+        .toDF("host", "holder", "holder_anchor", "n_holders")
+    )
+    # An element that repeats acts as a paragraph of its holder.
+    repeats = F.col("name").isNotNull() & (F.col("n_occurrences") > F.col("n_holders"))
+    own_anchors = F.array_compact(F.array("anchor", F.when(repeats, F.col("holder_anchor"))))
+    all_anchors = F.array_distinct(F.flatten(F.collect_list("anchors"))).alias("anchors")
     node = F.struct(
         "token",
         "holder",
@@ -92,18 +108,49 @@ def deduce_templates(pages: DataFrame, min_pages: int = 4, min_share: float = 0.
     )
     in_page_order = F.sort_array(F.collect_list(F.struct("position", node.alias("node"))))["node"]
     templates = materialize(
-        lookup_join(tokens.where(F.col("n_pages") >= min_pages), hosts, ["host"])
-        .where(F.col("n_pages") >= min_share * F.col("host_pages"))
+        lookup_join(frequent, holders, ["host", "holder"], "left")
+        .withColumn("anchors", own_anchors)
         .join(slots, ["host", "token"], "left")
-        .groupBy("host", "vector")
-        .agg(in_page_order.alias("tokens"))
-        .groupBy("host")
-        .agg(F.sort_array(F.collect_list("tokens")).alias("classes"))
+        .groupBy("host", "page_set", "vector")
+        .agg(in_page_order.alias("tokens"), all_anchors)
+        # A class without elements, such as a reprinted article, is never properly nested.
+        .where(F.size("anchors") > 0)
+        .groupBy("host", "page_set")
+        .agg(F.sort_array(F.collect_list("tokens")).alias("classes"), all_anchors)
+        .drop("page_set")
     )
-    release(tokens, hosts)
+    release(tokens, holders)
     return templates
 
 
+def _with_classes(pages: DataFrame, templates: DataFrame, large_above: int) -> DataFrame:
+    """Each ``doc`` with all the ``classes`` that bear on it, and a key for that ``template``."""
+
+    def matched(docs: DataFrame, parts: DataFrame, key: str) -> DataFrame:
+        classes = F.sort_array(F.flatten(F.collect_set("classes"))).alias("classes")
+        found = lookup_join(docs, materialize(parts.groupBy(key).agg(classes)), [key], "left")
+        return found.select("doc", F.col(key).alias("template"), "classes")
+
+    sizes = templates.groupBy("host").agg(F.sum(F.size(F.flatten("classes"))).alias("n_tokens"))
+    large = materialize(sizes.where(F.col("n_tokens") > large_above))
+    if large.isEmpty():
+        return matched(pages, templates, "host")
+
+    pages, templates = (lookup_join(rows, large, ["host"], "left") for rows in (pages, templates))
+    is_large = F.col("n_tokens").isNotNull()
+    laid_out = materialize(
+        in_small_batches(pages.where(is_large))
+        .withColumn("anchors", F.arrow_udf(_layouts, "array<long>")(or_empty("doc.html")))
+        .withColumn("layout", F.xxhash64("host", "anchors"))
+    )
+    anchor = F.explode("anchors").alias("anchor")
+    layouts = materialize(laid_out.select("host", "layout", anchor).distinct())
+    anchored = materialize(templates.where(is_large).select("host", "classes", anchor))
+    by_layout = matched(laid_out, lookup_join(layouts, anchored, ["host", "anchor"]), "layout")
+    release(layouts, anchored)
+    return matched(pages.where(~is_large), templates.where(~is_large), "host").union(by_layout)
+
+
 def _host() -> Column:
     return F.xxhash64(host_of(F.col("url"))).alias("host")
 
@@ -113,28 +160,40 @@ def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part in in_parts(batches, _PART_BYTES):
         rows = []
         for host, page, html in zip(*part.to_pydict().values()):
-            found = {}
+            found, anchors = {}, {}
             for position, item in enumerate(parse(html)):
                 if item.token not in found:
                     name = item.name if isinstance(item, Element) else None
                     counts = not name and not item.holder.is_furniture
                     sizes = (len(item.text), item.n_linked) if counts else (0, 0)
                     holder = item.holder and item.holder.token
-                    found[item.token] = [name, host, page, item.token, holder, position, *sizes, 0]
+                    if name:
+                        anchors[item.token] = anchors[holder] if name in TEXT_LEVEL else item.token
+                    place = (host, page, item.token, holder, position)
+                    found[item.token] = [name, anchors.get(item.token), *place, *sizes, 0]
                 found[item.token][-1] += 1
             rows += found.values()
         yield pa.record_batch(list(zip(*rows)), schema=_OCCURRENCES)
 
 
+def _layouts(pages: pa.Array) -> pa.Array:
+    """The sorted tokens of each page's layout elements."""
+    layouts = []
+    for html in pages:
+        elements = (item for item in parse(html.as_py()) if isinstance(item, Element))
+        layouts.append(sorted({item.token for item in elements if item.name not in TEXT_LEVEL}))
+    return pa.array(layouts, pa.list_(pa.int64()))
+
+
 def _main_texts(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
     templates = {}
-    for pages, hosts, classes in batches:
+    for pages, keys, classes in batches:
         texts = []
-        for at, host in enumerate(hosts.to_pylist()):
-            if host not in templates:
+        for at, key in enumerate(keys.to_pylist()):
+            if key not in templates:
                 if len(templates) == _CACHED_TEMPLATES:
                     templates.clear()
                 stored = classes[at].as_py() or []
-                templates[host] = Template([[Node(**node) for node in nodes] for nodes in stored])
-            texts.append(templates[host].main_text(parse(pages[at].as_py())))
+                templates[key] = Template([[Node(**node) for node in nodes] for nodes in stored])
+            texts.append(templates[key].main_text(parse(pages[at].as_py())))
         yield pa.array(texts, pa.string())

@@ -123,14 +123,17 @@ def _upwards(token: int | None, nodes: Mapping[int, Node]) -> Iterator[int]:
 def _containers(nodes: Mapping[int, Node]) -> dict[int, int]:
     """For the token of each element with text, that of the layout element that it belongs to.
 
-    A layout element that repeats acts as a paragraph of its holder.
+    A layout element that repeats acts as a paragraph of its holder. An element whose layout element
+    is not among the ``nodes`` belongs to other pages, and is left out.
     """
     containers = {}
     for slot in nodes.values():
         if slot.n_chars:
             repeats = slot.n_occurrences > nodes.get(slot.holder, slot).n_occurrences
             above = _upwards(slot.holder if repeats else slot.token, nodes)
-            containers[slot.token] = next(t for t in above if nodes[t].name not in TEXT_LEVEL)
+            container = next((t for t in above if nodes[t].name not in TEXT_LEVEL), None)
+            if container is not None:
+                containers[slot.token] = container
     return containers
 
 

@@ -100,6 +100,20 @@ def test_a_deduced_template_leaves_just_the_article(spark_at_scale):
     assert_same_rows(extract_main_text(table, deduce_templates(pages)), later)
 
 
+def test_a_section_with_a_hundredth_of_its_hosts_pages_has_a_template(spark):
+    random = Random(3)
+    articles = [[prose(random, 30) for _ in range(random.randint(1, 5))] for _ in range(60)]
+    rows = [("a.example", unmarked_page(random, lines), "\n".join(lines)) for lines in articles]
+    assert all(alone(html) != text for _, html, text in rows)
+    rows += [("a.example", f"<article><p>Item {n}</article>", f"Item {n}") for n in range(5940)]
+    rows += [("b.example", f"<p>Note {n}", f"Note {n}") for n in range(5)]
+    rows += [("a.example", None, ""), (None, "<p>a", "a")]
+    pages = frame(spark, rows, "url string, html string")
+    templates = deduce_templates(pages)
+    assert_same_rows(extract_main_text(pages, templates), rows)
+    assert_same_rows(extract_main_text(pages, templates, large_above=5), rows)
+
+
 @pytest.mark.parametrize(
     "layout",
     [
