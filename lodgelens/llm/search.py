@@ -5,13 +5,18 @@ corpus. So its k best include all of its documents that are among the k best ove
 does not depend on how the corpus is sharded.
 """
 
+import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import reduce
-from typing import Self
+from typing import NamedTuple, Self
+from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -32,6 +37,29 @@ _SHARD_BYTES = 2**30
 _SCAN_ROWS_SETTING = "spark.sql.parquet.columnarReaderBatchSize"
 
 
+class _StoredBatch(NamedTuple):
+    """The Parquet ``files`` in the shared folder that have the rows of one batch of a table."""
+
+    number: int
+    files: list[str]
+
+    @classmethod
+    def all_of(cls, table: DataFrame, n_batches: int) -> list[Self]:
+        places = table.select("batch", F.input_file_name().alias("file"))
+        files = dict(places.groupBy("batch").agg(F.collect_set("file")).collect())
+        return [cls(number, files.get(number, [])) for number in range(n_batches)]
+
+    def read(self) -> pa.Table:
+        parts = []
+        for uri in self.files:
+            # Arrow takes only ASCII addresses, and knows Hadoop's S3 schemes by another name.
+            file_system, path = FileSystem.from_uri(re.sub("^s3[an]:", "s3:", quote(uri, "%/:@")))
+            with file_system.open_input_file(path) as file:
+                rows = pq.ParquetFile(file).read(use_threads=False)
+            parts.append(rows.filter(pc.equal(rows["batch"], self.number)))
+        return pa.concat_tables(parts)
+
+
 class SearchIndex:
     """An index over a table of ``blocks``, which can be saved as Parquet and passed in again."""
 
@@ -73,8 +101,9 @@ class SearchIndex:
         found, so a null or empty query finds none. Ties go to the lower id. Queries without an id
         are skipped, and of several with one id the greatest text is used.
 
-        Queries are broadcast to the shards in batches of about ``batch_bytes`` of text. Each batch
-        reads the index once, and its hits are saved before the next begins.
+        Queries are stored in batches of about ``batch_bytes`` of text, which the shards' tasks read
+        from the shared folder with Arrow's own client. Each batch reads the index once, and its
+        hits are saved before the next begins.
         """
         if k < 1 or k1 < 0 or not 0 <= b <= 1:
             raise ValueError("k must be at least 1, k1 at least 0, and b from 0 to 1")
@@ -88,20 +117,25 @@ class SearchIndex:
         n_batches = n_bytes // batch_bytes + 1
         asked = _inverted(texts.repartition(n_batches), _QUERY_BLOCK_SIZE)
         terms = asked.select("batch", F.explode("terms").alias("term")).distinct()
-        known = materialize(terms.join(self.frequencies, "term"))
+        known = terms.join(self.frequencies, "term")
+        known = materialize(known.repartitionByRange("batch", "term"))
 
         bm25 = Bm25(self.n_documents, self.mean_length, k1, b)
-        batches = (F.col("batch") == number for number in range(n_batches))
-        hits = [self._search_batch(asked.where(own), known.where(own), bm25, k) for own in batches]
+        batches = zip(_StoredBatch.all_of(asked, n_batches), _StoredBatch.all_of(known, n_batches))
+        hits = [self._search_batch(*batch, bm25, k) for batch in batches]
         release(texts, asked, known)
         return reduce(DataFrame.union, hits)
 
-    def _search_batch(self, asked: DataFrame, known: DataFrame, bm25: Bm25, k: int) -> DataFrame:
+    def _search_batch(
+        self, asked: _StoredBatch, known: _StoredBatch, bm25: Bm25, k: int
+    ) -> DataFrame:
         context = self.blocks.sparkSession.sparkContext
-        batch = context.broadcast((asked.toArrow(), known.drop("batch").toArrow().sort_by("term")))
 
         def search_shard(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            query_blocks, statistics = batch.value
+            if not known.files:
+                return
+            query_blocks, statistics = asked.read(), known.read().sort_by("term")
+            pa.default_memory_pool().release_unused()
             terms, idf = statistics["term"].to_numpy(), bm25.idf(statistics["frequency"].to_numpy())
             # A term that no document has gets a neighbour's weight, which is never used.
             idf = np.append(idf, 0.0)
@@ -120,9 +154,7 @@ class SearchIndex:
             search_shard, "query_id long, doc_id long, score double"
         )
         with _scanning_few_rows(found.sparkSession):
-            merged = materialize(top_k(found, ["query_id"], [F.desc("score"), "doc_id"], k))
-        batch.destroy()
-        return merged
+            return materialize(top_k(found, ["query_id"], [F.desc("score"), "doc_id"], k))
 
 
 def _inverted(rows: DataFrame, block_size: int) -> DataFrame:

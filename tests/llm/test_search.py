@@ -58,6 +58,20 @@ def test_hits_are_exact_however_the_work_is_cut(spark, block_size, batch_bytes):
     assert ranked(hits) == list(exhaustive(docs, asked, 5, 0.9, 0.4))
 
 
+def test_queries_stay_on_the_executors(spark_in_slices, monkeypatch):
+    def refuse(*_):
+        raise AssertionError("the queries left the executors")
+
+    random = Random(1)
+    docs = [(n, prose(random, 20)) for n in range(50)]
+    table = documents(spark_in_slices, docs)
+    index = SearchIndex.build(table)
+    monkeypatch.setattr(type(table), "toArrow", refuse)
+    monkeypatch.setattr(type(spark_in_slices.sparkContext), "broadcast", refuse)
+    hits = index.search(table.toDF("query_id", "text"), batch_bytes=4000)
+    assert ranked(hits) == list(exhaustive(docs, docs, 10))
+
+
 def test_the_query_searches_with_every_twentieth_document(spark, data_dir):
     docs = queries.read_table(spark, data_dir, "documents").select("doc_id", "text").collect()
     asked = [row for row in docs if row.doc_id % 20 == 0]
