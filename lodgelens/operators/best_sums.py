@@ -4,20 +4,27 @@ Each user's lists are read from the top, and the items met there are looked up i
 item can total more than the scores at which the reading stopped, so a user whose ``n``-th total
 reaches that sum is settled. The others read deeper (Fagin, Lotem and Naor, "Optimal aggregation
 algorithms for middleware", 2003).
+
+What is read is shuffled once. Only the items that the unread rest could still lift among the best
+are stored and looked up, and a user's only long list is read no further than it can matter.
 """
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lodgelens.operators.joins import lookup_join
 from lodgelens.operators.ranking import rank_all, top_k
 from lodgelens.runtime.scratch import materialize, release
+from lodgelens.runtime.tasks import task_count
 
 PAGE = 32
 _DEEPENING = 8
 
+# The items that a user meets are summed in one part for every so many lists.
+_LISTS_PER_PART = 1024
+
 
 def best_sums(holdings: DataFrame, lists: DataFrame, n: int, page: int = PAGE) -> DataFrame:
     """``user``, ``item``, ``score`` and ``rank`` of each user's ``n`` best items not yet held.
@@ -29,44 +36,79 @@ def best_sums(holdings: DataFrame, lists: DataFrame, n: int, page: int = PAGE) -
     ranked = rank_all(lists, ["item"], [F.desc("score"), "other"], "place")
     ranked = materialize(ranked.withColumn("page", F.floor(F.col("place") / page)))
     # Users with more lists read deeper, so that few of their lists are left to look things up in.
-    unsettled = holdings.groupBy("user").agg((F.count("*") * page + n).alias("depth"))
-    pages = F.explode(F.sequence(F.lit(0), F.floor(F.least("depth", "length") / page)))
+    n_held = F.count("*")
+    users = holdings.groupBy("user").agg(n_held.alias("n_held"), (n_held * page + n).alias("depth"))
+    unsettled = materialize(users)
     lengths = materialize(ranked.groupBy("item").agg(F.count("*").alias("length")))
-    listed = materialize(lookup_join(holdings, lengths, ["item"]))
+    listed = materialize(lookup_join(holdings, lengths, ["item"], "left"))
+    stop = F.when(F.col("length") > F.col("depth"), F.col("stop")).otherwise(F.col("length"))
     settled = []
     while True:
-        reads = lookup_join(listed, materialize(unsettled), ["user"]).withColumn("page", pages)
-        is_read = F.col("place") <= F.col("depth")
-        heads = materialize(lookup_join(reads, ranked, ["item", "page"], condition=is_read))
-        stops = heads.where((F.col("place") == F.col("depth")) & (F.col("place") < F.col("length")))
-        best = materialize(_best_met(heads, stops, ranked, holdings, n))
+        stops = _stops(listed.where(F.col("length") > page + n), unsettled, ranked, n)
+        unread = F.sum("score").alias("unread")
+        rests = stops.groupBy("user").agg(F.max("stop").alias("stop"), unread)
+        readers = materialize(unsettled.join(rests, "user", "left").fillna({"unread": 0}))
+        reads = materialize(lookup_join(listed, readers, ["user"]).withColumn("stop", stop))
+        contenders = materialize(_contenders(reads, ranked, n, page))
+        best = materialize(_best_met(contenders, stops, ranked, n))
 
         last = best.where(F.col("rank") == n).select("user", "score")
         unsettled = materialize(
-            stops.groupBy("user", "depth")
-            .agg(F.sum("score").alias("unread"))
-            .join(last, "user", "left")
+            readers.join(last, "user", "left")
             .where(F.col("unread") > F.coalesce("score", F.lit(0)))
-            .select("user", (F.col("depth") * _DEEPENING).alias("depth"))
+            .select("user", "n_held", (F.col("depth") * _DEEPENING).alias("depth"))
         )
-        release(heads)
-        settled.append(best.join(unsettled, "user", "left_anti"))
+        release(stops, readers, reads, contenders)
         if unsettled.isEmpty():
-            return reduce(DataFrame.union, settled)
+            return reduce(DataFrame.union, [*settled, best])
+        settled.append(best.join(unsettled, "user", "left_anti"))
+
+
+def _stops(listed: DataFrame, users: DataFrame, ranked: DataFrame, n: int) -> DataFrame:
+    """The place to ``stop`` at, and its ``score``, in each list that a user does not read whole."""
+    long = lookup_join(listed, users, ["user"], condition=F.col("length") > F.col("depth"))
+    # That much of an only long list holds ``n`` new items, which beat all that are not met.
+    is_only = F.count("*").over(Window.partitionBy("user")) == 1
+    stop = F.when(is_only, F.col("n_held") + n).otherwise(F.col("depth"))
+    places = materialize(long.select("user", "item", stop.alias("stop")))
+    scores = ranked.selectExpr("item", "place AS stop", "score")
+    stops = materialize(lookup_join(places, scores, ["item", "stop"]))
+    release(places)
+    return stops
+
+
+def _contenders(reads: DataFrame, ranked: DataFrame, n: int, page: int) -> DataFrame:
+    """The new items met that may be among a user's best, with their ``score`` in what was read."""
+    pages = reads.withColumn("page", F.explode(F.sequence(F.lit(0), F.floor(F.col("stop") / page))))
+    is_read = F.col("place") <= F.col("stop")
+    heads = lookup_join(pages, ranked, ["item", "page"], condition=is_read)
+    held = reads.withColumns({"other": F.col("item"), "score": F.lit(None)})
+    columns = ["user", "n_held", "unread", "other", "score"]
+    part = F.pmod(F.hash("other"), F.ceil(F.col("n_held") / _LISTS_PER_PART))
+    # The user's ``n``-th total is at least that of any part. The rows before it have no bar.
+    bar = F.nth_value("score", n).over(Window.partitionBy("user", "part").orderBy(F.desc("score")))
+    return (
+        heads.select(columns)
+        .union(held.select(columns))
+        .select("user", part.alias("part"), "unread", "other", "score")
+        .repartition(task_count(reads, growth=page), "user", "part")
+        .groupBy("user", "part", "unread", "other")
+        .agg(F.sum("score").alias("score"), F.every(F.col("score").isNotNull()).alias("is_new"))
+        .where("is_new")
+        .withColumn("bar", bar)
+        .where(F.col("score") + F.col("unread") >= F.coalesce("bar", F.lit(0)))
+        .select("user", "other", "score")
+    )
 
 
-def _best_met(
-    heads: DataFrame, stops: DataFrame, ranked: DataFrame, holdings: DataFrame, n: int
-) -> DataFrame:
-    """The best of the items met in the ``heads`` of the lists, by their totals over whole lists."""
-    met = heads.groupBy("user", "other").agg(F.sum("score").alias("score"))
-    questions = met.select("user", "other").join(stops.select("user", "item", "depth"), "user")
-    is_unread = F.col("place") > F.col("depth")
+def _best_met(met: DataFrame, stops: DataFrame, ranked: DataFrame, n: int) -> DataFrame:
+    """The best of the items ``met`` in the heads of the lists, by their totals over whole lists."""
+    questions = materialize(met.select("user", "other").join(stops.drop("score"), "user"))
+    is_unread = F.col("place") > F.col("stop")
     answers = lookup_join(questions, ranked, ["item", "other"], condition=is_unread)
     totals = (
         met.union(answers.select(*met.columns))
         .groupBy("user", F.col("other").alias("item"))
         .agg(F.sum("score").alias("score"))
-        .join(holdings, ["user", "item"], "left_anti")
     )
     return top_k(totals, ["user"], [F.desc("score"), "item"], n)
