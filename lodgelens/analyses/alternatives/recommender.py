@@ -2,8 +2,12 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import lru_cache
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lodgelens.analyses.alternatives import criteria
@@ -13,7 +17,8 @@ from lodgelens.analyses.keywords import description_vectors
 from lodgelens.operators import item_sets, text_vectors
 from lodgelens.operators.best_nearby import BestNearby
 from lodgelens.operators.joins import lookup_join
-from lodgelens.operators.proximity import POSITION, Bundling
+from lodgelens.operators.nearby_tiles import NO_SCORE, Rater, Rating
+from lodgelens.operators.proximity import POSITION
 from lodgelens.operators.ranking import top_k
 from lodgelens.runtime.scratch import materialize
 
@@ -25,16 +30,14 @@ SEARCH_TERMS = (*criteria.CRITERIA, "anchor_profile")
 class Likeness:
     """How to rank candidates.
 
-    ``with_profile`` adds a ``profile`` column to the listings. ``compare`` scores two profiles,
-    never below zero, and ``at_most`` is a cheap upper bound on that score. ``envelope`` aggregates
-    profiles to one whose bound covers them all, and similar profiles are near in ``sort_field``.
+    ``with_profile`` adds a ``profile`` column to the listings. ``compare`` runs in tasks. Given
+    the profiles of anchors and of candidates, it returns a function that scores one row of the
+    first against some rows of the second: not below zero, or ``NO_SCORE``.
     """
 
     with_profile: Callable[[DataFrame], DataFrame]
-    compare: Callable[[Column, Column], Column]
-    at_most: Callable[[Column, Column], Column]
-    envelope: Callable[[Column], Column]
-    sort_field: str
+    compare: Callable[[pa.Array, pa.Array], Callable[[int, np.ndarray], np.ndarray]]
+    score_type: str
 
 
 def _with_amenity_profile(listings: DataFrame) -> DataFrame:
@@ -42,20 +45,39 @@ def _with_amenity_profile(listings: DataFrame) -> DataFrame:
 
 
 def _with_description_profile(listings: DataFrame) -> DataFrame:
-    profiles = description_vectors(listings).toDF("id", "profile")
+    profiles = description_vectors(listings).select("id", "vector.entries").toDF("id", "profile")
     return listings.join(profiles.hint("merge"), "id", "left")
 
 
-COMMON_AMENITIES = Likeness(
-    _with_amenity_profile, item_sets.overlap, item_sets.overlap, item_sets.union, "bits"
-)
-SIMILAR_DESCRIPTION = Likeness(
-    _with_description_profile,
-    text_vectors.cosine,
-    text_vectors.cosine_at_most,
-    text_vectors.envelope,
-    "norm_0",
-)
+COMMON_AMENITIES = Likeness(_with_amenity_profile, item_sets.overlap_in_tasks(NO_SCORE), "int")
+SIMILAR_DESCRIPTION = Likeness(_with_description_profile, text_vectors.cosine_in_tasks(), "double")
+
+
+def _rater(likeness: Likeness) -> Rater:
+    """Scores the offers that are open on a search's night and within its price."""
+    compare = likeness.compare
+
+    def prepare(searches: pa.Table, offers: pa.Table) -> Rating:
+        profiles = searches["anchor_profile"], offers["profile"]
+        score = compare(*(column.combine_chunks() for column in profiles))
+        wishes = list(zip(*searches.select(["period", "night", "max_price"]).to_pydict().values()))
+        prices, calendars = offers["price"].to_numpy(), offers["calendar"].combine_chunks()
+        owners, (periods, nights) = calendars.value_parent_indices(), calendars.flatten().flatten()
+
+        @lru_cache(maxsize=64)
+        def open_nights(period: str) -> np.ndarray:
+            within, bits = pc.equal(periods, period), np.zeros(len(offers), np.int64)
+            bits[owners.filter(within).to_numpy()] = nights.filter(within).to_numpy()
+            return bits
+
+        def rate(row: int, near: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            period, night, max_price = wishes[row]
+            kept = near[(open_nights(period)[near] & night != 0) & (prices[near] <= max_price)]
+            return kept, score(row, kept)
+
+        return rate
+
+    return prepare
 
 
 class Recommender:
@@ -77,8 +99,13 @@ class Recommender:
         needed = ["id", "room_type", "price", *POSITION]
         profiled = likeness.with_profile(listings).select(*needed, "name", "profile")
         self._listings = materialize(profiled).dropna(subset=needed)
-        offers = self._listings.drop("name").join(criteria.open_nights(calendar, rules), "id")
-        self._offers = BestNearby(materialize(offers), criteria.MARKET)
+        calendars = (
+            criteria.open_nights(calendar, rules)
+            .groupBy("id")
+            .agg(F.collect_list(F.struct("period", "open_nights")).alias("calendar"))
+        )
+        offers = self._listings.drop("name").join(calendars.hint("merge"), "id")
+        self._offers = BestNearby(materialize(offers), ["room_type"])
 
     def with_search(self, requests: DataFrame) -> DataFrame:
         """Each distinct request with a usable anchor, its ``SEARCH_TERMS`` and their ``search``."""
@@ -93,21 +120,9 @@ class Recommender:
 
         ``searches`` is materialized, with the ``SEARCH_TERMS`` and ``depth`` of each ``search``.
         """
-        profiles = F.col("anchor_profile"), F.col("profile")
-        best_case = {
-            "id": F.min("id"),
-            "price": F.min("price"),
-            "open_nights": F.bit_or("open_nights"),
-            "profile": self._likeness.envelope(F.col("profile")),
-        }
-        return self._offers.find(
-            searches,
-            condition=criteria.open_and_affordable(),
-            score=self._likeness.compare(*profiles),
-            at_most=self._likeness.at_most(*profiles),
-            details=["price"],
-            bundling=Bundling([f"profile.{self._likeness.sort_field}", "id"], best_case),
-        )
+        complete = searches.dropna(subset=["period", "max_price"])
+        likeness = self._likeness
+        return self._offers.find_rated(complete, _rater(likeness), ["price"], likeness.score_type)
 
     def answer(self, requests: DataFrame) -> DataFrame:
         """request_id, rank, id, likeness, distance and price of each request's alternatives.

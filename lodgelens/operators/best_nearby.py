@@ -6,18 +6,22 @@ centre has found so far sets a bar, and the join lets a point of a later wave th
 could beat that bar. About ``depth`` times the factor get through per wave, whatever the crowd.
 A later wave's points are bundled, so that one test turns most of them away unseen.
 Elsewhere all points are in the first wave, and this is a single join.
+
+That serves any score that is a column. One that can be computed on arrays needs no waves, and is
+far cheaper: see ``BestNearby.find_rated``.
 """
 
 import math
 from collections.abc import Sequence
-from functools import reduce
+from functools import cached_property, reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lodgelens.functions.numbers import clamp
 from lodgelens.operators import grid
 from lodgelens.operators.joins import lookup_join
+from lodgelens.operators.nearby_tiles import Rater, shortlists
 from lodgelens.operators.proximity import Bundling, radius_join
 from lodgelens.operators.ranking import top_k
 from lodgelens.runtime.scratch import materialize, release
@@ -35,21 +39,46 @@ class BestNearby:
     """Materialized points with an ``id``, prepared for searches among those with equal ``keys``."""
 
     def __init__(self, points: DataFrame, keys: Sequence[str], crowded_above: int = CROWDED_ABOVE):
+        self._points = points
         self._keys = keys
-        area = [*keys, *grid.CELL]
+        self._crowded_above = crowded_above
+
+    @cached_property
+    def _waves(self) -> list[DataFrame]:
+        points, area = self._points, [*self._keys, *grid.CELL]
         in_areas = grid.point_cells(points, [_AREA_LEVEL])
         crowds = in_areas.groupBy(*area).agg(F.count("*").alias("_crowd"))
-        crowds = crowds.where(F.col("_crowd") > crowded_above)
+        crowds = crowds.where(F.col("_crowd") > self._crowded_above)
         largest = crowds.agg(F.max("_crowd")).first()[0]
-        self._waves = [points]
-        if largest:
-            first_size = crowded_above / _WAVE_GROWTH
-            last_wave = math.ceil(math.log(largest / first_size, _WAVE_GROWTH))
-            turn = F.pmod(F.xxhash64("id"), "_crowd") + 1
-            wave = clamp(F.ceil(F.log(float(_WAVE_GROWTH), turn / first_size)), 0, last_wave)
-            crowded = lookup_join(in_areas, materialize(crowds), area, "left")
-            dealt = materialize(crowded.select(*points.columns, wave.alias("_wave")))
-            self._waves = [dealt.where(F.col("_wave") == number) for number in range(last_wave + 1)]
+        if not largest:
+            return [points]
+        first_size = self._crowded_above / _WAVE_GROWTH
+        last_wave = math.ceil(math.log(largest / first_size, _WAVE_GROWTH))
+        turn = F.pmod(F.xxhash64("id"), "_crowd") + 1
+        wave = clamp(F.ceil(F.log(float(_WAVE_GROWTH), turn / first_size)), 0, last_wave)
+        crowded = lookup_join(in_areas, materialize(crowds), area, "left")
+        dealt = materialize(crowded.select(*points.columns, wave.alias("_wave")))
+        return [dealt.where(F.col("_wave") == number) for number in range(last_wave + 1)]
+
+    def find_rated(
+        self,
+        searches: DataFrame,
+        rater: Rater,
+        details: Sequence[str] = (),
+        score_type: str = "double",
+    ) -> DataFrame:
+        """The result of ``find``, where a ``rater`` applies the condition and gives the score.
+
+        It takes one pass, in which no pair becomes a row unless it is among the best of its tile.
+        """
+        found = shortlists(searches, self._points, self._keys, rater, details, self._crowded_above)
+        best_first = Window.partitionBy("search").orderBy(_merit(F.col("score")).desc(), "id")
+        return materialize(
+            found.withColumn("place", F.row_number().over(best_first))
+            .where("place <= depth")
+            .withColumn("score", F.col("score").cast(score_type))
+            .drop("depth")
+        )
 
     def find(
         self,

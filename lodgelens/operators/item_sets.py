@@ -4,6 +4,11 @@ The commonest items become the bits of one number. Other items, and repeats, sta
 beside it, so the overlap is that of multisets and exact for any vocabulary.
 """
 
+from collections import defaultdict
+from collections.abc import Callable
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -56,7 +61,31 @@ def jaccard(first: Column, second: Column) -> Column:
     return F.try_divide(shared, size(first) + size(second) - shared)
 
 
-def union(packed: Column) -> Column:
-    """An aggregate: the packed list of all the items of a bounded group of lists."""
-    rest = F.array_distinct(F.flatten(F.collect_list(packed["rest"])))
-    return F.struct(F.bit_or(packed["bits"]).alias("bits"), rest.alias("rest"))
+def overlap_in_tasks(if_null: int) -> Callable[[pa.Array, pa.Array], Callable]:
+    """``overlap`` for two arrays of packed lists: one row of the first with some of the second.
+
+    The functions are nested so that they travel by value.
+    """
+
+    def prepare(first: pa.Array, second: pa.Array) -> Callable[[int, np.ndarray], np.ndarray]:
+        (own_bits, own_rest), (bits, rest) = first.flatten(), second.flatten()
+        own_bits, bits = (side.fill_null(0).to_numpy().view(np.uint64) for side in (own_bits, bits))
+        own_rest, is_null = own_rest.to_pylist(), second.is_null().to_numpy(zero_copy_only=False)
+        holders = defaultdict(list)
+        for row, items in enumerate(rest.to_pylist()):
+            for item in items or ():
+                holders[item].append(row)
+        holders = {item: np.array(rows) for item, rows in holders.items()}
+
+        def overlaps(row: int, others: np.ndarray) -> np.ndarray:
+            if own_rest[row] is None:
+                return np.full(len(others), if_null)
+            shared = np.bitwise_count(bits[others] & own_bits[row]).astype(int)
+            for item in own_rest[row]:
+                if (rows := holders.get(item)) is not None:
+                    shared += rows.take(rows.searchsorted(others), mode="clip") == others
+            return np.where(is_null[others], if_null, shared)
+
+        return overlaps
+
+    return prepare

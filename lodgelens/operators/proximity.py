@@ -60,7 +60,7 @@ def radius_join(
     inputs are read more than once and should be materialized. With ``bundling``, the points of
     a bundle are looked at only by the centres for which its best case meets the condition.
     """
-    circles = grid.with_level(_bounding_boxes(centres), _CELLS_ACROSS)
+    circles = grid.with_level(bounding_boxes(centres), _CELLS_ACROSS)
     levels = grid.levels_in_use(circles)
     broadcast = fits_broadcast(points, copies=max(len(levels), 1))
 
@@ -173,7 +173,7 @@ def _with_sufficient_radius(
     return surrounded.withColumn("radius_km", F.least(reach, F.lit(float(max_km))))
 
 
-def _bounding_boxes(centres: DataFrame) -> DataFrame:
+def bounding_boxes(centres: DataFrame) -> DataFrame:
     """Add the ``grid.BOX`` of each circle. One that covers a pole spans all longitudes."""
     lat, lon = map(F.col, CENTRE)
     angle = (F.col("radius_km") + _RADIUS_MARGIN_KM) / geo.EARTH_RADIUS_KM

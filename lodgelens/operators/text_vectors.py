@@ -6,6 +6,8 @@ single copy. The functions are nested so that they travel by value, and executor
 this package installed.
 """
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -110,8 +112,30 @@ def cosine_at_most(first: Column, second: Column) -> Column:
     return sum(map(most, range(_BANDS))) * (1 + 1e-9)
 
 
-def envelope(vector: Column) -> Column:
-    """An aggregate that ``cosine_at_most`` rates no lower than any vector of the group."""
-    bounds = [(F.bit_or, "mask"), (F.max, "norm")]
-    names = [(combine, f"{kind}_{band}") for combine, kind in bounds for band in range(_BANDS)]
-    return F.struct(*(combine(vector[name]).alias(name) for combine, name in names))
+def cosine_in_tasks() -> Callable[[pa.Array, pa.Array], Callable]:
+    """``cosine`` for two arrays of ``entries``: one row of the first with some of the second."""
+
+    def unpack(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        packed = column.fill_null(b"").to_pylist()
+        starts = np.cumsum([0, *map(len, packed)]) // _ENTRY.itemsize
+        return starts, np.frombuffer(b"".join(packed), _ENTRY)
+
+    def prepare(first: pa.Array, second: pa.Array) -> Callable[[int, np.ndarray], np.ndarray]:
+        (own_starts, own), (starts, entries) = unpack(first), unpack(second)
+        numbered = pa.array(np.concatenate([own["term"], entries["term"]])).dictionary_encode()
+        own_terms, terms = np.split(numbered.indices.to_numpy(), [len(own)])
+        dense, weights = np.zeros(len(numbered.dictionary)), entries["weight"].copy()
+
+        def cosines(row: int, others: np.ndarray) -> np.ndarray:
+            sizes = starts[others + 1] - starts[others]
+            owners = np.repeat(np.arange(len(others)), sizes)
+            places = np.arange(len(owners)) + (starts[others + 1] - sizes.cumsum())[owners]
+            mine = slice(own_starts[row], own_starts[row + 1])
+            dense[own_terms[mine]] = own["weight"][mine]
+            products = dense.take(terms[places]) * weights[places]
+            dense[own_terms[mine]] = 0
+            return np.bincount(owners, products, len(others))
+
+        return cosines
+
+    return prepare

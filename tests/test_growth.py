@@ -1,5 +1,8 @@
 """What is shuffled, stored or held by one task stays in proportion as the input grows."""
 
+from pyspark.sql import functions as F
+
+from lodgelens.analyses.alternatives import recommender
 from lodgelens.operators.best_sums import best_sums
 from tests.comparison import assert_same_rows
 from tests.measuring import rows_moved
@@ -13,3 +16,42 @@ def test_a_long_list_that_everybody_holds_is_read_only_as_far_as_it_matters(spar
     expected = [(user, 100 + at, 1900 - at, at + 1) for user in range(200) for at in range(3)]
     assert_same_rows(found, expected)
     assert moved["stored"] < 15_000
+
+
+def street(spark, n):
+    """Made-up listings about a metre apart, and a calendar that has them open on one night."""
+    listings = spark.range(n).selectExpr(
+        "id",
+        "'Flat' AS name",
+        "'Private room' AS room_type",
+        "100L AS price",
+        "10.07d + id * 1e-5 AS latitude",
+        "20.1d AS longitude",
+        "concat('tv,tv,extra', id % 100) AS amenities",
+        "concat('quiet view', id % 100) AS description",
+    )
+    calendar = listings.selectExpr("id AS listing_id", "'2017-01-01' AS date", "'f' AS available")
+    return listings, calendar
+
+
+def requests_within(spark, *radii):
+    """For each radius, a request of that number for two alternatives to the first listing."""
+    return spark.tvf.explode(F.lit(list(radii))).selectExpr(
+        "bigint(col) AS request_id",
+        "timestamp_seconds(col) AS requested_at",
+        "0L AS listing_id",
+        "'2017-01-01' AS date",
+        "10 AS price_pct",
+        "col AS max_km",
+        "2 AS top_n",
+    )
+
+
+def test_descriptions_are_shuffled_once_for_all_radii(spark_at_scale):
+    likeness = recommender.SIMILAR_DESCRIPTION
+    prepared = recommender.Recommender(*street(spark_at_scale, 1000), likeness=likeness)
+    with rows_moved(spark_at_scale) as moved:
+        answers = prepared.answer(requests_within(spark_at_scale, 0, 1, 10, 50))
+        found = answers.select("request_id", "rank", "id", "likeness").collect()
+    assert_same_rows(found, [(km, rank, 100 * rank, 1.0) for km in (1, 10, 50) for rank in (1, 2)])
+    assert moved["shuffled"] < 1500
