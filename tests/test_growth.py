@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from lodgelens.analyses.alternatives import recommender
 from lodgelens.operators.best_sums import best_sums
+from lodgelens.streaming.requests import AlternativesService
 from tests.comparison import assert_same_rows
 from tests.measuring import rows_moved
 
@@ -55,3 +56,12 @@ def test_descriptions_are_shuffled_once_for_all_radii(spark_at_scale):
         found = answers.select("request_id", "rank", "id", "likeness").collect()
     assert_same_rows(found, [(km, rank, 100 * rank, 1.0) for km in (1, 10, 50) for rank in (1, 2)])
     assert moved["shuffled"] < 1500
+
+
+def test_a_batch_of_requests_does_not_copy_the_offers_for_each_radius(spark_at_scale, tmp_path):
+    service = AlternativesService(spark_at_scale, str(tmp_path), *street(spark_at_scale, 1000))
+    with rows_moved(spark_at_scale) as moved:
+        service.absorb(requests_within(spark_at_scale, 0, 1, 10, 50), 0)
+    expected = [(0, "none", []), *((km, "ok", [100, 200]) for km in (1, 10, 50))]
+    assert sorted(map(tuple, service.result().collect())) == expected
+    assert moved["shuffled"] < 2500
