@@ -65,12 +65,12 @@ def _settle(
 ) -> tuple[DataFrame, DataFrame]:
     """Each request's final claim, with a null ``id`` for none, and the choices that it took."""
     choices = recommender.best(searches)
+    searches = materialize(_cut_short(searches, choices))
     claims = _with_holders(_serve(queue, choices, None, block_size))
     while True:
         unplaced = claims.where(F.col("id").isNull()).select("search", "block").distinct()
         deeper = materialize(
             searches.join(unplaced, "search", "left_semi")
-            .join(choices.selectExpr("search", "place AS depth"), ["search", "depth"], "left_semi")
             .withColumn("depth", F.col("depth") * _DEEPENING)
         )
         unsettled = claims.where(F.col("holder") < F.col("turn")).select("block")
@@ -79,7 +79,8 @@ def _settle(
             longer = recommender.best(deeper)
             superseded += [choices, searches, longer]
             choices = materialize(choices.join(deeper, "search", "left_anti").unionByName(longer))
-            searches = materialize(searches.join(deeper, "search", "left_anti").unionByName(deeper))
+            others = searches.join(deeper, "search", "left_anti")
+            searches = materialize(others.unionByName(_cut_short(deeper, longer)))
             unsettled = unsettled.union(unplaced.join(deeper, "search", "left_semi").drop("search"))
         elif unsettled.isEmpty():
             release(deeper, searches)
@@ -92,6 +93,12 @@ def _settle(
         release(blocks, *superseded)
 
 
+def _cut_short(searches: DataFrame, choices: DataFrame) -> DataFrame:
+    """The searches whose choices fill their depth. No other has more to give."""
+    lengths = choices.groupBy("search").agg(F.max("place").alias("depth"))
+    return searches.join(lengths, ["search", "depth"], "left_semi")
+
+
 def _with_holders(claims: DataFrame) -> DataFrame:
     """Store claims with their ``holder``: the earliest turn that claims the listing and night."""
     # A block claims a listing once at most. Requests without a claim are each a group of their own.

@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from lodgelens.analyses.alternatives import recommender
+from lodgelens.analyses.alternatives.allocation import allocate
 from lodgelens.operators.best_sums import best_sums
 from lodgelens.streaming.requests import AlternativesService
 from tests.comparison import assert_same_rows
@@ -65,3 +66,12 @@ def test_a_batch_of_requests_does_not_copy_the_offers_for_each_radius(spark_at_s
     expected = [(0, "none", []), *((km, "ok", [100, 200]) for km in (1, 10, 50))]
     assert sorted(map(tuple, service.result().collect())) == expected
     assert moved["shuffled"] < 2500
+
+
+def test_an_allocation_moves_each_offer_once(spark_at_scale):
+    prepared = recommender.Recommender(*street(spark_at_scale, 2000))
+    with rows_moved(spark_at_scale) as moved:
+        placed = allocate(prepared, requests_within(spark_at_scale, 1, 10, 50))
+        found = placed.select("request_id", "listing_id", "choice").collect()
+    assert_same_rows(found, [(1, 100, 1), (10, 200, 2), (50, 300, 3)])
+    assert moved["shuffled"] < 4000
