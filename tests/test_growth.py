@@ -6,6 +6,7 @@ from lodgelens.analyses.alternatives import recommender
 from lodgelens.analyses.alternatives.allocation import allocate
 from lodgelens.operators.best_sums import best_sums
 from lodgelens.streaming.requests import AlternativesService
+from tests.brute_force import distance_km
 from tests.comparison import assert_same_rows
 from tests.measuring import rows_moved
 
@@ -75,3 +76,18 @@ def test_an_allocation_moves_each_offer_once(spark_at_scale):
         found = placed.select("request_id", "listing_id", "choice").collect()
     assert_same_rows(found, [(1, 100, 1), (10, 200, 2), (50, 300, 3)])
     assert moved["shuffled"] < 4000
+
+
+def test_a_crowd_is_searched_in_one_pass_that_stores_only_the_answers(spark):
+    prepared = recommender.Recommender(*street(spark, 3000))
+    deep = requests_within(spark, 1, 2, 5).withColumn("top_n", F.lit(20))
+    with rows_moved(spark) as moved:
+        answers = prepared.answer_in_full(deep)
+        found = answers.select("request_id", "rank", "listing_id", "number_of_common_amenities")
+    expected = []
+    for km in (1, 2, 5):
+        near = [n for n in range(1, 3000) if distance_km((0, 0), (n * 1e-5, 0)) <= km]
+        best = sorted((-2 - (n % 100 == 0), n) for n in near)[:20]
+        expected += [(km, rank, n, -shared) for rank, (shared, n) in enumerate(best, 1)]
+    assert_same_rows(found, expected)
+    assert moved["stored"] < 100
