@@ -91,3 +91,17 @@ def test_a_crowd_is_searched_in_one_pass_that_stores_only_the_answers(spark):
         expected += [(km, rank, n, -shared) for rank, (shared, n) in enumerate(best, 1)]
     assert_same_rows(found, expected)
     assert moved["stored"] < 100
+
+
+def test_booked_listings_are_not_copied_to_many_small_cells(spark_at_scale):
+    listings, calendar = street(spark_at_scale, 200)
+    calendar = calendar.withColumn("available", F.expr("if(listing_id < 100, 't', 'f')"))
+
+    def shuffled(km):
+        with rows_moved(spark_at_scale) as moved:
+            best = recommender.substitutes_for_booked(listings, calendar, "2017-01-01", 10, km, 1)
+            found = best.select("anchor_id", "listing_id").collect()
+        assert_same_rows(found, [(n, n + 100) for n in range(100)])
+        return moved["shuffled"]
+
+    assert shuffled(2.5) < 1.1 * shuffled(2.7)
