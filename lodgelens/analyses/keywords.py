@@ -17,6 +17,10 @@ from lodgelens.operators.ranking import rank_all
 from lodgelens.operators.tfidf import Bags, Vocabulary
 from lodgelens.runtime.scratch import materialize
 from lodgelens.runtime.sizing import broadcast_if_small, fits_broadcast, use_all_cores
+from lodgelens.runtime.tasks import task_count
+
+# About as many different terms as one more review adds to a listing's bag.
+_TERMS_PER_REVIEW = 5
 
 N_KEYWORDS = 100
 
@@ -101,6 +105,9 @@ def neighbourhood_corpus_keywords(
 def review_keywords(reviews: DataFrame, k: int = 10) -> DataFrame:
     """The terms that set what guests say of each listing apart. Redelivered reviews count once."""
     comments = reviews.select("id", "listing_id", "comments").where(F.col("comments") != "")
+    # A task counts the words of few listings, and a much reviewed listing spans several tasks.
+    n_tasks = task_count(reviews, growth=_TERMS_PER_REVIEW)
+    comments = comments.repartitionByRange(n_tasks, "listing_id", "id")
     bags = Bags(comments.distinct(), "listing_id", "comments")
     return bags.keywords(bags.vocabulary(), k)
 

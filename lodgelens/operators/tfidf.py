@@ -14,6 +14,7 @@ from lodgelens.functions.text import tokenize
 from lodgelens.operators.ranking import top_k
 from lodgelens.runtime.scratch import materialize
 from lodgelens.runtime.sizing import fits_broadcast, shuffle_partitions
+from lodgelens.runtime.tasks import task_count
 
 # Of a vocabulary too large to broadcast, at most this many terms of this length still are.
 COMMON_TERMS = 100_000
@@ -139,7 +140,9 @@ class Bags:
 
     def keywords(self, vocabulary: Vocabulary, k: int) -> DataFrame:
         """Each bag's ``k`` best terms: its key, rank, term and score."""
-        best = _best_terms(join_terms(self._counts, vocabulary.terms), self.key, k)
+        # Ranges keep a small bag together, so that it is cut early, and split a large one.
+        counts = self._counts.repartitionByRange(task_count(self._counts), self.key, "term")
+        best = _best_terms(join_terms(counts, vocabulary.terms), self.key, k)
         sized = best.join(self._sizes, self.key)
         return sized.select(self.key, "rank", "term", vocabulary.score().alias("score"))
 

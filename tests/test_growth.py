@@ -1,14 +1,19 @@
 """What is shuffled, stored or held by one task stays in proportion as the input grows."""
 
+import re
+
 from pyspark.sql import functions as F
 
 from lodgelens.analyses.alternatives import recommender
 from lodgelens.analyses.alternatives.allocation import allocate
+from lodgelens.analyses.keywords import review_keywords
 from lodgelens.operators.best_sums import best_sums
+from lodgelens.runtime import tasks
 from lodgelens.streaming.requests import AlternativesService
 from tests.brute_force import distance_km
 from tests.comparison import assert_same_rows
 from tests.measuring import rows_moved
+from tests.test_query_plans import plan
 
 
 def test_a_long_list_that_everybody_holds_is_read_only_as_far_as_it_matters(spark):
@@ -105,3 +110,17 @@ def test_booked_listings_are_not_copied_to_many_small_cells(spark_at_scale):
         return moved["shuffled"]
 
     assert shuffled(2.5) < 1.1 * shuffled(2.7)
+
+
+def widest_spread(rows):
+    """The most partitions that the plan of ``rows`` asks for by number."""
+    return max(map(int, re.findall(r"(\d+)\), REPARTITION_BY_NUM", plan(rows))), default=0)
+
+
+def test_more_review_terms_are_ranked_by_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(tasks, "ROWS_PER_TASK", 10)
+    texts = "concat('a b c d own', id) AS comments"
+    reviews = spark.range(40).selectExpr("id", "id AS listing_id", texts)
+    found = review_keywords(reviews.union(reviews), k=1)
+    assert_same_rows(found, [(n, 1, f"own{n}", 8.0) for n in range(40)])
+    assert widest_spread(found) >= 20
