@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from lodgelens.analyses.alternatives import recommender
 from lodgelens.analyses.alternatives.allocation import allocate
+from lodgelens.analyses.alternatives.rules import Rules
 from lodgelens.analyses.keywords import review_keywords
 from lodgelens.operators.best_sums import best_sums
 from lodgelens.runtime import tasks
@@ -124,3 +125,15 @@ def test_more_review_terms_are_ranked_by_more_tasks(spark, monkeypatch):
     found = review_keywords(reviews.union(reviews), k=1)
     assert_same_rows(found, [(n, 1, f"own{n}", 8.0) for n in range(40)])
     assert widest_spread(found) >= 20
+
+
+def test_an_offer_is_stored_once_however_long_its_calendar(spark):
+    listings, calendar = street(spark, 300)
+    year = F.explode(F.expr("sequence(date '2016-12-01', date '2017-11-30')"))
+    calendar = calendar.withColumn("day", year).withColumn("date", F.col("day").cast("string"))
+    calendar = calendar.where("listing_id != 100 OR date != '2017-01-03'")
+    with rows_moved(spark) as moved:
+        prepared = recommender.Recommender(listings, calendar, Rules(nights=3))
+    found = prepared.answer(requests_within(spark, 1)).select("rank", "id")
+    assert_same_rows(found, [(1, 200), (2, 1)])
+    assert moved["stored"] == 2 * 300
