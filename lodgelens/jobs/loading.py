@@ -7,6 +7,7 @@ from lodgelens.analyses.calendar import BOOKED, OPEN
 from lodgelens.analyses.listings import clean_listings
 from lodgelens.functions.parsing import parse_day
 from lodgelens.runtime.sizing import use_all_cores
+from lodgelens.runtime.tasks import small_shuffle_tasks, task_count
 from lodgelens.sources import review_files
 from lodgelens.sources.documents import read_files
 from lodgelens.sources.stored import StoredTable
@@ -59,11 +60,13 @@ def load_calendar(
         .hint("rebalance", "date")
     )
     validated = use_all_cores(validated, "date")
-    days.commit_with_quarantine(delivery_no, validated, rejected, quarantine, partition_by=["date"])
+    with small_shuffle_tasks(spark):
+        days.commit_with_quarantine(delivery_no, validated, rejected, quarantine, ["date"])
 
+    stored = days.read().unionByName(quarantine.read(), allowMissingColumns=True)
     return (
-        days.read()
-        .unionByName(quarantine.read(), allowMissingColumns=True)
+        # Nights hardly repeat, so grouping before the shuffle would hold a whole split in memory.
+        stored.repartition(task_count(stored), "date", "listing_id")
         .groupBy("date")
         .agg(
             F.count("*").alias("n_rows"),

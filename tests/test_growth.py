@@ -1,6 +1,7 @@
 """What is shuffled, stored or held by one task stays in proportion as the input grows."""
 
 import re
+from datetime import date
 
 from pyspark.sql import functions as F
 
@@ -8,6 +9,7 @@ from lodgelens.analyses.alternatives import recommender
 from lodgelens.analyses.alternatives.allocation import allocate
 from lodgelens.analyses.alternatives.rules import Rules
 from lodgelens.analyses.keywords import review_keywords
+from lodgelens.jobs.loading import load_calendar
 from lodgelens.operators.best_sums import best_sums
 from lodgelens.runtime import tasks
 from lodgelens.streaming.requests import AlternativesService
@@ -137,3 +139,12 @@ def test_an_offer_is_stored_once_however_long_its_calendar(spark):
     found = prepared.answer(requests_within(spark, 1)).select("rank", "id")
     assert_same_rows(found, [(1, 200), (2, 1)])
     assert moved["stored"] == 2 * 300
+
+
+def test_more_stored_nights_are_counted_by_more_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tasks, "ROWS_PER_TASK", 10)
+    nights = "".join(f"{n % 150}\t2017-01-01\tt\n" for n in range(200))
+    (tmp_path / "calendar_days.tsv").write_text(f"listing_id\tdate\tavailable\n{nights}")
+    counts = load_calendar(spark, str(tmp_path), str(tmp_path / "stored"))
+    assert_same_rows(counts, [(date(2017, 1, 1), 200, 150, 200)])
+    assert widest_spread(counts) >= 20
