@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from lodgelens.runtime.scratch import materialize
 from lodgelens.runtime.sizing import MERGE_GROUPS, use_all_cores
+from lodgelens.runtime.tasks import task_count
 
 # Sketches of 2**14 buckets have a standard error of 0.8%, and are all but exact for few values.
 _SKETCH_BITS = 14
@@ -86,6 +87,8 @@ def audit(rows: DataFrame, key: Sequence[str], listing: str, listings: DataFrame
     fingerprint = F.xxhash64(F.lit(0), *values, *(value.isNull() for value in values))
     by_key = (
         rows.select(*key, fingerprint.alias("fingerprint"))
+        # Keys hardly repeat, so grouping before the shuffle would hold a whole split in memory.
+        .repartition(task_count(rows), *key)
         .groupBy(*key)
         .agg(
             F.count("*").alias("n"),

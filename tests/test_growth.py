@@ -9,6 +9,7 @@ from lodgelens.analyses.alternatives import recommender
 from lodgelens.analyses.alternatives.allocation import allocate
 from lodgelens.analyses.alternatives.rules import Rules
 from lodgelens.analyses.keywords import review_keywords
+from lodgelens.analyses.profile import audit
 from lodgelens.jobs.loading import load_calendar
 from lodgelens.operators.best_sums import best_sums
 from lodgelens.runtime import tasks
@@ -148,3 +149,11 @@ def test_more_stored_nights_are_counted_by_more_tasks(spark, tmp_path, monkeypat
     counts = load_calendar(spark, str(tmp_path), str(tmp_path / "stored"))
     assert_same_rows(counts, [(date(2017, 1, 1), 200, 150, 200)])
     assert widest_spread(counts) >= 20
+
+
+def test_more_keys_are_audited_by_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(tasks, "ROWS_PER_TASK", 10)
+    rows = spark.range(200).selectExpr("id % 150 AS id", "id % 100 AS listing_id")
+    counts = audit(rows, ["id"], "listing_id", spark.range(10, 105))
+    assert widest_spread(counts) >= 20
+    assert_same_rows(counts, [(200, 20, 50, 50, 5)])
