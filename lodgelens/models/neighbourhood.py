@@ -12,6 +12,7 @@ from lodgelens.operators.joins import lookup_join
 from lodgelens.operators.proximity import POSITION, has_position
 from lodgelens.operators.ranking import top_k
 from lodgelens.runtime.scratch import materialize
+from lodgelens.runtime.tasks import task_count
 
 # Cell sizes in degrees, and the weight of a unanimous cell of that size.
 CELL_WEIGHTS = {0.005: 100_000, 0.01: 100_000, 0.02: 30_000, 0.08: 1_000}
@@ -36,12 +37,14 @@ def predict_neighbourhoods(listings: DataFrame, mapping: DataFrame) -> DataFrame
     turnout = votes.groupBy("cell").agg((F.sum("count") + _ABSTENTIONS).alias("turnout"))
     # Whole numbers add up the same in any order, which makes predictions repeatable.
     support = F.ceil(F.col("weight") * F.col("count") / F.col("turnout"))
-    model = materialize(
-        votes.join(turnout, "cell").select("cell", "predicted", support.alias("support"))
-    )
+    model = materialize(votes.join(turnout, "cell").withColumn("support", support))
 
+    # A listing hears from every name in each of its cells, so tasks are sized by that number.
+    names_per_cell = model.agg(F.sum("turnout") / F.sum("count")).first()[0] or 0
+    n_tasks = task_count(located, growth=2 * len(CELL_WEIGHTS) * names_per_cell)
     totals = (
-        lookup_join(_in_cells(located), model, ["cell"])
+        lookup_join(_in_cells(located), model.select("cell", "predicted", "support"), ["cell"])
+        .repartition(n_tasks, "id")
         .groupBy("id", "predicted")
         .agg(F.sum("support").alias("support"))
     )

@@ -11,6 +11,7 @@ from lodgelens.analyses.alternatives.rules import Rules
 from lodgelens.analyses.keywords import review_keywords
 from lodgelens.analyses.profile import audit
 from lodgelens.jobs.loading import load_calendar
+from lodgelens.models.neighbourhood import predict_neighbourhoods
 from lodgelens.operators.best_sums import best_sums
 from lodgelens.runtime import tasks
 from lodgelens.streaming.requests import AlternativesService
@@ -157,3 +158,12 @@ def test_more_keys_are_audited_by_more_tasks(spark, monkeypatch):
     counts = audit(rows, ["id"], "listing_id", spark.range(10, 105))
     assert widest_spread(counts) >= 20
     assert_same_rows(counts, [(200, 20, 50, 50, 5)])
+
+
+def test_more_names_in_a_cell_are_summed_by_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(tasks, "ROWS_PER_TASK", 400)
+    listings = street(spark, 100)[0].withColumns({"held_out": F.lit(False), "latitude": F.lit(1.0)})
+    mapping = listings.selectExpr("id", "string(least(id, 9)) AS neighbourhood")
+    predictions = predict_neighbourhoods(listings, mapping)
+    assert widest_spread(predictions) >= 20
+    assert_same_rows(predictions.select("id", "predicted"), [(n, "9") for n in range(100)])
