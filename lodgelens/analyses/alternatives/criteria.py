@@ -16,6 +16,9 @@ from lodgelens.operators.proximity import AS_CENTRE, CENTRE, POSITION
 # Requests for up to this many different dates let the calendar scan skip all other dates.
 _MAX_PUSHED_DATES = 1000
 
+# A calendar of up to this many periods is summed up with a column for each, and else by rows.
+_MAX_PERIOD_COLUMNS = 32
+
 # What decides which listings are a request's candidates.
 MARKET = ("room_type", "period")
 CRITERIA = (*MARKET, "night", "max_price", *CENTRE, "radius_km")
@@ -37,7 +40,7 @@ def open_nights(calendar: DataFrame, rules: Rules) -> DataFrame:
     """
     period, night = _night_slot(F.col("date"))
     periods = (
-        calendar.where((F.col("available") == rules.flag) & F.col("date").isNotNull())
+        _open_rows(calendar, rules)
         .groupBy(F.col("listing_id").alias("id"), period.alias("period"))
         .agg(F.bit_or(night).alias("open_nights"))
     )
@@ -62,6 +65,37 @@ def open_nights(calendar: DataFrame, rules: Rules) -> DataFrame:
     )
 
 
+def open_calendars(calendar: DataFrame, rules: Rules) -> DataFrame:
+    """Per listing ``id``, its ``calendar``: a map from each period to its ``open_nights``.
+
+    Calendars have many rows and few dates. Each date is then parsed once, and a listing is
+    shuffled as one row for all its periods.
+    """
+    rows = _open_rows(calendar, rules)
+    dates = rows.select("date").distinct().limit(_MAX_PERIOD_COLUMNS * BLOCK_DAYS + 1)
+    slots = dates.select("date", *_night_slot(F.col("date"))).toDF("date", "period", "night")
+    slots = slots.toArrow()
+    periods = sorted(set(slots["period"].to_pylist()))
+    if rules.nights > 1 or not 0 < len(periods) <= _MAX_PERIOD_COLUMNS:
+        entries = F.map_from_entries(F.collect_list(F.struct("period", "open_nights")))
+        return open_nights(calendar, rules).groupBy("id").agg(entries.alias("calendar"))
+
+    columns = {period: f"_nights_{at}" for at, period in enumerate(periods)}
+    bits = {
+        name: F.when(F.col("period") == period, F.col("night")).otherwise(0)
+        for period, name in columns.items()
+    }
+    by_date = calendar.sparkSession.createDataFrame(slots).withColumns(bits)
+    starts = list(columns.values())
+    every_period = F.map_from_arrays(F.lit(periods), F.array(*starts))
+    return (
+        rows.join(F.broadcast(by_date), "date")
+        .groupBy(F.col("listing_id").alias("id"))
+        .agg(*(F.bit_or(name).alias(name) for name in bits))
+        .select("id", F.map_filter(every_period, lambda _, nights: nights != 0).alias("calendar"))
+    )
+
+
 def with_criteria(requests: DataFrame, anchors: DataFrame, rules: Rules, *more: str) -> DataFrame:
     """Each distinct request whose anchor is known, with its ``CRITERIA``."""
     distinct = requests.select("request_id", "listing_id", "date", "price_pct", "max_km", "top_n")
@@ -88,6 +122,11 @@ def open_and_affordable() -> Column:
     return is_open() & (F.col("price") <= F.col("max_price"))
 
 
+def _open_rows(calendar: DataFrame, rules: Rules) -> DataFrame:
+    is_offered = (F.col("available") == rules.flag) & F.col("date").isNotNull()
+    return calendar.where(is_offered).select("listing_id", "date")
+
+
 def _night_slot(date: Column) -> tuple[Column, Column]:
     """The ``period`` of a date text, and its bit among that period's nights.
 

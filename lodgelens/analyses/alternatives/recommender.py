@@ -62,6 +62,7 @@ def _rater(likeness: Likeness) -> Rater:
         score = compare(*(column.combine_chunks() for column in profiles))
         wishes = list(zip(*searches.select(["period", "night", "max_price"]).to_pydict().values()))
         prices, calendars = offers["price"].to_numpy(), offers["calendar"].combine_chunks()
+        calendars = calendars.cast(pa.list_(calendars.values.type))
         owners, (periods, nights) = calendars.value_parent_indices(), calendars.flatten().flatten()
 
         @lru_cache(maxsize=64)
@@ -99,11 +100,7 @@ class Recommender:
         needed = ["id", "room_type", "price", *POSITION]
         profiled = likeness.with_profile(listings).select(*needed, "name", "profile")
         self._listings = materialize(profiled).dropna(subset=needed)
-        calendars = (
-            criteria.open_nights(calendar, rules)
-            .groupBy("id")
-            .agg(F.collect_list(F.struct("period", "open_nights")).alias("calendar"))
-        )
+        calendars = criteria.open_calendars(calendar, rules)
         offers = self._listings.drop("name").join(calendars.hint("merge"), "id")
         self._offers = BestNearby(materialize(offers), ["room_type"])
 

@@ -24,7 +24,7 @@ from lodgelens.runtime.sizing import fits_broadcast
 # Takes a centre's row number and those of the points near it. Returns the points that qualify and
 # their scores, which are not negative, except for ``NO_SCORE``.
 Rating = Callable[[int, np.ndarray], tuple[np.ndarray, np.ndarray]]
-# Prepares the rating for a task's table of centres and its table of points.
+# Prepares the rating for a task's table of centres and its table of points, without their keys.
 Rater = Callable[[pa.Table, pa.Table], Rating]
 
 NO_SCORE = -1
@@ -102,7 +102,8 @@ def shortlists(
     schema = StructType()
     for field in (*searches.select(of_search).schema, *points.select(of_point).schema):
         schema.add(field.name, field.dataType)
-    asked, offered = _in_tiles(searches.where(F.col("depth") > 0), points, keys, crowded_above)
+    wanted, spent = searches.where(F.col("depth") > 0), [key for key in keys if key not in details]
+    asked, offered = _in_tiles(wanted, points, keys, spent, crowded_above)
     pools = asked.groupBy("_pool").cogroup(offered.groupBy("_pool"))
     return (
         pools.applyInArrow(shortlist, schema.add("score", "double"))
@@ -114,9 +115,16 @@ def shortlists(
 
 
 def _in_tiles(
-    centres: DataFrame, points: DataFrame, keys: Sequence[str], crowded_above: int
+    centres: DataFrame,
+    points: DataFrame,
+    keys: Sequence[str],
+    spent: Sequence[str],
+    crowded_above: int,
 ) -> tuple[DataFrame, DataFrame]:
-    """Both sides by ``_tile`` and ``_pool``. A centre shares one tile with a point in its reach."""
+    """Both sides by ``_tile`` and ``_pool``. A centre shares one tile with a point in its reach.
+
+    The ``spent`` keys are needed only to choose the tile, and are not shuffled.
+    """
     circles = grid.with_level(bounding_boxes(centres), _CELLS_ACROSS)
     circles = circles.withColumn(grid.LEVEL, F.greatest(grid.LEVEL, F.lit(_FINEST_LEVEL)))
 
@@ -147,7 +155,7 @@ def _in_tiles(
             .withColumn(other, F.explode(F.sequence(F.lit(0), _n_bands(other) - 1)))
             .withColumn("_tile", F.xxhash64("_cell", "_left", "_right"))
             .withColumn("_pool", F.pmod("_tile", F.lit(n_tasks * _POOLS_PER_TASK)))
-            .drop(*cells.columns)
+            .drop(*cells.columns, *spent)
             .repartition(n_tasks, "_pool")
         )
 

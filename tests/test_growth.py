@@ -3,6 +3,7 @@
 import re
 from datetime import date
 
+import pytest
 from pyspark.sql import functions as F
 
 from lodgelens.analyses.alternatives import recommender
@@ -14,6 +15,7 @@ from lodgelens.jobs.loading import load_calendar
 from lodgelens.models.neighbourhood import predict_neighbourhoods
 from lodgelens.operators.best_sums import best_sums
 from lodgelens.runtime import tasks
+from lodgelens.runtime.scratch import materialize
 from lodgelens.streaming.requests import AlternativesService
 from tests.brute_force import distance_km
 from tests.comparison import assert_same_rows
@@ -167,3 +169,30 @@ def test_more_names_in_a_cell_are_summed_by_more_tasks(spark, monkeypatch):
     predictions = predict_neighbourhoods(listings, mapping)
     assert widest_spread(predictions) >= 20
     assert_same_rows(predictions.select("id", "predicted"), [(n, "9") for n in range(100)])
+
+
+def open_until(calendar, last):
+    """The listings of ``calendar``, open on every night from December 2016 to the ``last``."""
+    days = F.explode(F.expr(f"sequence(date '2016-12-01', date '{last}')"))
+    return calendar.withColumn("day", days).withColumn("date", F.col("day").cast("string"))
+
+
+def test_a_service_shuffles_each_calendar_as_one_row(spark_at_scale, tmp_path):
+    listings, calendar = street(spark_at_scale, 1000)
+    listings = materialize(listings.coalesce(1))
+    calendar = materialize(open_until(calendar, "2017-11-30").coalesce(1))
+    with rows_moved(spark_at_scale) as moved:
+        service = AlternativesService(spark_at_scale, str(tmp_path), listings, calendar)
+    service.absorb(requests_within(spark_at_scale, 1), 0)
+    assert list(map(tuple, service.result().collect())) == [(1, "ok", [100, 200])]
+    assert moved["shuffled"] < 3000
+
+
+@pytest.mark.parametrize("nights", [1, 3])
+def test_a_calendar_of_many_years_loses_no_night(spark, nights):
+    listings, calendar = street(spark, 2)
+    calendar = open_until(calendar, "2023-12-31")
+    days = calendar.where("listing_id = 0").selectExpr("unix_date(day) AS request_id", "date")
+    requests = days.crossJoin(requests_within(spark, 1).drop("request_id", "date"))
+    answers = recommender.Recommender(listings, calendar, Rules(nights=nights)).answer(requests)
+    assert answers.count() == days.count() - (nights - 1)
