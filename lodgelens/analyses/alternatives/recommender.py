@@ -71,9 +71,14 @@ def _rater(likeness: Likeness) -> Rater:
             bits[owners.filter(within).to_numpy()] = nights.filter(within).to_numpy()
             return bits
 
-        def rate(row: int, near: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        @lru_cache(maxsize=512)
+        def is_open(period: str, night: int) -> np.ndarray:
+            return open_nights(period) & night != 0
+
+        def rate(row: int, strip: slice, near: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
             period, night, max_price = wishes[row]
-            kept = near[(open_nights(period)[near] & night != 0) & (prices[near] <= max_price)]
+            qualifies = near & is_open(period, night)[strip] & (prices[strip] <= max_price)
+            kept = strip.start + qualifies.nonzero()[0]
             return kept, score(row, kept)
 
         return rate

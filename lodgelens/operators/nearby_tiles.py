@@ -21,9 +21,9 @@ from lodgelens.operators.proximity import CENTRE, CHORD_MARGIN, POSITION, boundi
 from lodgelens.runtime.scratch import materialize
 from lodgelens.runtime.sizing import fits_broadcast
 
-# Takes a centre's row number and those of the points near it. Returns the points that qualify and
-# their scores, which are not negative, except for ``NO_SCORE``.
-Rating = Callable[[int, np.ndarray], tuple[np.ndarray, np.ndarray]]
+# Takes a centre's row number, a slice of the points, and which of those are near it. Returns the
+# numbers of the points that qualify and their scores, which are not negative, except ``NO_SCORE``.
+Rating = Callable[[int, slice, np.ndarray], tuple[np.ndarray, np.ndarray]]
 # Prepares the rating for a task's table of centres and its table of points, without their keys.
 Rater = Callable[[pa.Table, pa.Table], Rating]
 
@@ -41,6 +41,9 @@ _POOLS_PER_TASK = 4
 
 _MARGIN_DEGREES = 1e-8
 
+# Far more than the rounding error of a product of two unit vectors.
+_MARGIN_COSINE = 1e-14
+
 
 def shortlists(
     searches: DataFrame,
@@ -74,21 +77,35 @@ def shortlists(
         chords = 2 * np.sin(angles / 2)
         surely_in = np.maximum(chords - CHORD_MARGIN, 0) ** 2
         maybe_in = (chords + CHORD_MARGIN) ** 2
+        outer, inner = 1 - maybe_in / 2 - _MARGIN_COSINE, 1 - surely_in / 2 + _MARGIN_COSINE
+
+        def leading(kept: np.ndarray, merits: np.ndarray, depth: int) -> np.ndarray:
+            bar = np.partition(merits, -depth)[-depth]
+            above, tied = (merits > bar).nonzero()[0], (merits == bar).nonzero()[0]
+            if len(tied) > (room := depth - len(above)):
+                tied = tied[ids[kept[tied]].argpartition(room)[:room]]
+            return np.concatenate([above, tied])
+
+        def with_rim(row: int, kept: np.ndarray, merits: np.ndarray) -> np.ndarray:
+            # Points on the rim displace no other, and are left to the exact distance.
+            gaps = np.square(vectors[:, kept] - centres[:, row, None]).sum(axis=0)
+            at_centre = (lat[kept] == own_lat[row]) & (lon[kept] == own_lon[row])
+            chosen = (gaps >= surely_in[row]) & ~at_centre
+            chosen[leading(kept, np.where(chosen, -np.inf, merits), depths[row])] = True
+            return chosen & (gaps <= maybe_in[row])
 
         served = np.flatnonzero(ends > starts).tolist()
         rate = rater(asked, offered) if served else None
         n_found, found, found_scores = np.zeros(len(asked), int), [np.zeros(0, int)], [np.zeros(0)]
         for row in served:
             low, high = starts[row] + lat[starts[row] : ends[row]].searchsorted(strips[row])
-            gaps = np.square(vectors[:, low:high] - centres[:, row, None]).sum(axis=0)
-            kept, scores = rate(row, low + (gaps <= maybe_in[row]).nonzero()[0])
+            cosines = centres[:, row] @ vectors[:, low:high]
+            kept, scores = rate(row, slice(low, high), cosines >= outer[row])
             if len(kept) > (depth := depths[row]):
-                # Points on the rim displace no other, and are left to the exact distance.
-                at_centre = (lat[kept] == own_lat[row]) & (lon[kept] == own_lon[row])
-                chosen = (gaps[kept - low] >= surely_in[row]) & ~at_centre
-                merits = np.where(chosen, -np.inf, np.floor(scores * 1e12 + 0.5))
-                top = (merits >= np.partition(merits, -depth)[-depth]).nonzero()[0]
-                chosen[top[np.lexsort((ids[kept[top]], -merits[top]))[:depth]]] = True
+                merits = np.floor(scores * 1e12 + 0.5)
+                chosen = leading(kept, merits, depth)
+                if cosines[kept[chosen] - low].min() <= inner[row]:
+                    chosen = with_rim(row, kept, merits)
                 kept, scores = kept[chosen], scores[chosen]
             n_found[row] = len(kept)
             found.append(kept)

@@ -3,6 +3,7 @@
 import re
 from datetime import date
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,6 +14,7 @@ from lodgelens.analyses.keywords import review_keywords
 from lodgelens.analyses.profile import audit
 from lodgelens.jobs.loading import load_calendar
 from lodgelens.models.neighbourhood import predict_neighbourhoods
+from lodgelens.operators.best_nearby import BestNearby
 from lodgelens.operators.best_sums import best_sums
 from lodgelens.runtime import tasks
 from lodgelens.runtime.scratch import materialize
@@ -196,3 +198,15 @@ def test_a_calendar_of_many_years_loses_no_night(spark, nights):
     requests = days.crossJoin(requests_within(spark, 1).drop("request_id", "date"))
     answers = recommender.Recommender(listings, calendar, Rules(nights=nights)).answer(requests)
     assert answers.count() == days.count() - (nights - 1)
+
+
+def test_a_crowd_is_rated_in_slices_and_its_ties_go_to_the_lowest_ids(spark):
+    def all_alike(searches, points):
+        return lambda row, strip, near: (strip.start + near.nonzero()[0], np.ones(near.sum()))
+
+    # The circle ends a tenth of a millimetre short of the listing with the id 100.
+    radius = distance_km((0, 0), (900e-5, 0)) - 1e-7
+    centre = ["10.08d AS centre_lat", "20.1d AS centre_lon", f"{radius}d AS radius_km"]
+    searches = spark.range(1).selectExpr("id AS search", "3L AS depth", *centre)
+    found = BestNearby(street(spark, 3000)[0], []).find_rated(searches, all_alike)
+    assert_same_rows(found.select("place", "id"), [(1, 101), (2, 102), (3, 103)])
