@@ -19,12 +19,15 @@ from lodgelens.operators.best_nearby import BestNearby
 from lodgelens.operators.joins import lookup_join
 from lodgelens.operators.nearby_tiles import NO_SCORE, Rater, Rating
 from lodgelens.operators.proximity import POSITION
-from lodgelens.operators.ranking import top_k
+from lodgelens.runtime import tasks
 from lodgelens.runtime.scratch import materialize
 
 # What decides a request's candidates and their order.
 SEARCH_TERMS = (*criteria.CRITERIA, "anchor_profile")
 
+# Tasks are sized for about this many alternatives to a request.
+_USUAL_DEPTH = 10
+
 
 @dataclass(frozen=True)
 class Likeness:
@@ -111,43 +114,49 @@ class Recommender:
 
     def with_search(self, requests: DataFrame) -> DataFrame:
         """Each distinct request with a usable anchor, its ``SEARCH_TERMS`` and their ``search``."""
-        return (
-            criteria.with_criteria(requests, self._listings, self._rules, "profile")
-            .withColumnRenamed("profile", "anchor_profile")
-            .withColumn("search", criteria.digest(SEARCH_TERMS))
-        )
+        return self._with_terms(requests).withColumn("search", criteria.digest(SEARCH_TERMS))
 
     def best(self, searches: DataFrame) -> DataFrame:
         """search, place, id, score, distance and price of the best candidates, anchors included.
 
         ``searches`` is materialized, with the ``SEARCH_TERMS`` and ``depth`` of each ``search``.
         """
-        complete = searches.dropna(subset=["period", "max_price"])
-        likeness = self._likeness
-        return self._offers.find_rated(complete, _rater(likeness), ["price"], likeness.score_type)
+        return materialize(self._rated(searches))
 
     def answer(self, requests: DataFrame) -> DataFrame:
         """request_id, rank, id, likeness, distance and price of each request's alternatives.
 
         Requests that would have the same candidates in the same order share one search, even if
         their anchors are different listings. It goes one place deeper than any of them asks, so
-        that each can leave out its own anchor afterwards.
+        that each can leave out its own anchor afterwards. Candidates are shuffled once, and are
+        ranked for each request in the task that placed them.
         """
-        asked = materialize(
-            self.with_search(requests)
+        n_requests = requests.count()
+        # A search that very many requests share is split, so that its list of them stays bounded.
+        n_pieces = n_requests // tasks.ROWS_PER_TASK + 1
+        cores = requests.sparkSession.sparkContext.defaultParallelism
+        n_tasks = max(cores, n_requests * _USUAL_DEPTH // tasks.ROWS_PER_TASK)
+        searches = materialize(
+            self._with_terms(requests)
             .where(F.col("top_n") > 0)
-            .withColumn("depth", F.col("top_n").cast("long") + 1)
+            .groupBy(*SEARCH_TERMS, F.pmod(F.xxhash64("request_id"), n_pieces))
+            .agg(
+                (F.max("top_n").cast("long") + 1).alias("depth"),
+                F.collect_list(F.struct("request_id", "listing_id", "top_n")).alias("askers"),
+            )
+            .select(*SEARCH_TERMS, "depth", "askers")
+            .withColumn("search", F.monotonically_increasing_id())
         )
-        deepest = top_k(asked, ["search"], [F.desc("depth")], 1)
-        best = self.best(materialize(deepest.select("search", "depth", *SEARCH_TERMS)))
+        askers = searches.select("search", "askers").repartition(n_tasks, "search")
         admitted = self._rules.admits(F.col("id"), F.col("listing_id"))
-        wanted = admitted & (F.col("place") <= F.col("depth"))
-        asked = asked.select("search", "request_id", "listing_id", "depth")
-        rank = F.row_number().over(Window.partitionBy("request_id").orderBy("place"))
+        rank = F.row_number().over(Window.partitionBy("search", "request_id").orderBy("place"))
         return (
-            lookup_join(asked, best, ["search"], condition=wanted)
+            self._rated(searches.drop("askers"), n_tasks)
+            .join(askers.hint("merge"), "search")
+            .select("*", F.inline("askers"))
+            .where(admitted & (F.col("place") - 1 <= F.col("top_n")))
             .withColumns({"rank": rank, "likeness": F.col("score")})
-            .where(F.col("rank") < F.col("depth"))
+            .where(F.col("rank") <= F.col("top_n"))
             .select("request_id", "rank", "id", "likeness", "distance", "price")
         )
 
@@ -155,7 +164,16 @@ class Recommender:
         """``request_id`` and the columns of ``alternative_listings``, for ``COMMON_AMENITIES``."""
         answers = self.answer(requests).withColumnRenamed("likeness", "number_of_common_amenities")
         details = self._listings.select("id", "name", *POSITION)
-        return presented(lookup_join(answers, details, ["id"]), "request_id")
+        return presented(lookup_join(materialize(answers), details, ["id"]), "request_id")
+
+    def _with_terms(self, requests: DataFrame) -> DataFrame:
+        asked = criteria.with_criteria(requests, self._listings, self._rules, "profile")
+        return asked.withColumnRenamed("profile", "anchor_profile")
+
+    def _rated(self, searches: DataFrame, n_tasks: int | None = None) -> DataFrame:
+        complete = searches.dropna(subset=["period", "max_price"])
+        rater, score_type = _rater(self._likeness), self._likeness.score_type
+        return self._offers.find_rated(complete, rater, ["price"], score_type, n_tasks)
 
 
 def substitutes_for_booked(
@@ -167,22 +185,20 @@ def substitutes_for_booked(
     n: int = 10,
 ) -> DataFrame:
     """The ``n`` best alternatives to every listing that is booked, with no room open, on a date."""
-    night = calendar.where(F.col("date") == date)
     flag = F.col("available")
-    requests = (
-        night.where(flag.isin(BOOKED, OPEN))
+    states = materialize(
+        calendar.where((F.col("date") == date) & flag.isin(BOOKED, OPEN))
         .groupBy("listing_id")
-        .agg(F.bool_and(flag == BOOKED).alias("full"))
-        .where("full")
-        .withColumns(
-            {
-                "request_id": F.col("listing_id"),
-                "date": F.lit(date),
-                "price_pct": F.lit(price_pct),
-                "max_km": F.lit(max_km),
-                "top_n": F.lit(n),
-            }
-        )
+        .agg(F.when(F.bool_or(flag == OPEN), OPEN).otherwise(BOOKED).alias("available"))
+    )
+    night = states.withColumn("date", F.lit(date))
+    requests = night.where(flag == BOOKED).withColumns(
+        {
+            "request_id": F.col("listing_id"),
+            "price_pct": F.lit(price_pct),
+            "max_km": F.lit(max_km),
+            "top_n": F.lit(n),
+        }
     )
     answers = Recommender(listings, night).answer(requests)
     return answers.withColumnsRenamed(

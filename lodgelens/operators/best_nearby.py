@@ -66,14 +66,18 @@ class BestNearby:
         rater: Rater,
         details: Sequence[str] = (),
         score_type: str = "double",
+        n_tasks: int | None = None,
     ) -> DataFrame:
         """The result of ``find``, where a ``rater`` applies the condition and gives the score.
 
         It takes one pass, in which no pair becomes a row unless it is among the best of its tile.
+        The rows are not stored, and stay partitioned by ``search``: over ``n_tasks``, if given.
         """
         found = shortlists(searches, self._points, self._keys, rater, details, self._crowded_above)
+        if n_tasks:
+            found = found.repartition(n_tasks, "search")
         best_first = Window.partitionBy("search").orderBy(_merit(F.col("score")).desc(), "id")
-        return materialize(
+        return (
             found.withColumn("place", F.row_number().over(best_first))
             .where("place <= depth")
             .withColumn("score", F.col("score").cast(score_type))

@@ -210,3 +210,26 @@ def test_a_crowd_is_rated_in_slices_and_its_ties_go_to_the_lowest_ids(spark):
     searches = spark.range(1).selectExpr("id AS search", "3L AS depth", *centre)
     found = BestNearby(street(spark, 3000)[0], []).find_rated(searches, all_alike)
     assert_same_rows(found.select("place", "id"), [(1, 101), (2, 102), (3, 103)])
+
+
+def test_substitutes_are_shuffled_once_and_never_stored(spark_at_scale):
+    listings, calendar = street(spark_at_scale, 200)
+    calendar = calendar.withColumn("available", F.expr("if(listing_id < 100, 't', 'f')"))
+    with rows_moved(spark_at_scale) as moved:
+        best = recommender.substitutes_for_booked(listings, calendar, "2017-01-01", n=50)
+        found = best.select("anchor_id", "rank", "listing_id").collect()
+    expected = []
+    for anchor in range(100):
+        order = sorted(range(100, 200), key=lambda n: n != anchor + 100)
+        expected += [(anchor, rank, n) for rank, n in enumerate(order[:50], 1)]
+    assert_same_rows(found, expected)
+    assert moved.total() < 2 * len(expected)
+
+
+def test_a_search_that_is_split_answers_all_who_share_it(spark, monkeypatch):
+    monkeypatch.setattr(tasks, "ROWS_PER_TASK", 40)
+    numbered = spark.range(90).selectExpr("id AS request_id", "int(id % 3) AS top_n")
+    requests = numbered.crossJoin(requests_within(spark, 1).drop("request_id", "top_n"))
+    found = recommender.Recommender(*street(spark, 300)).answer(requests)
+    expected = [(n, rank, 100 * rank) for n in range(90) for rank in range(1, n % 3 + 1)]
+    assert_same_rows(found.select("request_id", "rank", "id"), expected)
