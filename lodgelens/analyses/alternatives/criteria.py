@@ -19,6 +19,9 @@ _MAX_PUSHED_DATES = 1000
 # A calendar of up to this many periods is summed up with a column for each, and else by rows.
 _MAX_PERIOD_COLUMNS = 32
 
+# How the period of a date that is not a real day begins.
+_NO_DAY = "?"
+
 # What decides which listings are a request's candidates.
 MARKET = ("room_type", "period")
 CRITERIA = (*MARKET, "night", "max_price", *CENTRE, "radius_km")
@@ -50,13 +53,7 @@ def open_nights(calendar: DataFrame, rules: Rules) -> DataFrame:
     block, in_order = F.col("block"), Window.partitionBy("id").orderBy("block")
     adjoins = F.lead(block).over(in_order) == block + 1
     following = F.when(adjoins, F.lead("open_nights").over(in_order)).otherwise(0)
-
-    def open_after(days: int) -> Column:
-        here = F.shiftright("open_nights", days)
-        return here.bitwiseOR(F.shiftleft("following", BLOCK_DAYS - days))
-
-    later_nights = map(open_after, range(1, rules.nights))
-    starts = reduce(lambda a, b: a.bitwiseAND(b), later_nights, F.col("open_nights"))
+    starts = _stay_starts(F.col("open_nights"), F.col("following"), rules.nights)
     return (
         periods.withColumn("block", F.col("period").try_cast("long"))
         .withColumn("following", following)
@@ -76,7 +73,7 @@ def open_calendars(calendar: DataFrame, rules: Rules) -> DataFrame:
     slots = dates.select("date", *_night_slot(F.col("date"))).toDF("date", "period", "night")
     slots = slots.toArrow()
     periods = sorted(set(slots["period"].to_pylist()))
-    if rules.nights > 1 or not 0 < len(periods) <= _MAX_PERIOD_COLUMNS:
+    if not 0 < len(periods) <= _MAX_PERIOD_COLUMNS:
         entries = F.map_from_entries(F.collect_list(F.struct("period", "open_nights")))
         return open_nights(calendar, rules).groupBy("id").agg(entries.alias("calendar"))
 
@@ -86,8 +83,13 @@ def open_calendars(calendar: DataFrame, rules: Rules) -> DataFrame:
         for period, name in columns.items()
     }
     by_date = calendar.sparkSession.createDataFrame(slots).withColumns(bits)
-    starts = list(columns.values())
-    every_period = F.map_from_arrays(F.lit(periods), F.array(*starts))
+
+    def starts(period: str) -> Column:
+        after = None if period.startswith(_NO_DAY) else columns.get(str(int(period) + 1))
+        following = F.col(after) if after else F.lit(0).cast("long")
+        return _stay_starts(F.col(columns[period]), following, rules.nights)
+
+    every_period = F.map_from_arrays(F.lit(periods), F.array(*map(starts, periods)))
     return (
         rows.join(F.broadcast(by_date), "date")
         .groupBy(F.col("listing_id").alias("id"))
@@ -127,11 +129,20 @@ def _open_rows(calendar: DataFrame, rules: Rules) -> DataFrame:
     return calendar.where(is_offered).select("listing_id", "date")
 
 
+def _stay_starts(nights: Column, following: Column, length: int) -> Column:
+    """The open ``nights`` of a period that begin a run of that ``length``, into the next or not."""
+
+    def open_after(days: int) -> Column:
+        return F.shiftright(nights, days).bitwiseOR(F.shiftleft(following, BLOCK_DAYS - days))
+
+    return reduce(lambda a, b: a.bitwiseAND(b), map(open_after, range(1, length)), nights)
+
+
 def _night_slot(date: Column) -> tuple[Column, Column]:
     """The ``period`` of a date text, and its bit among that period's nights.
 
     Dates match as text, so one that is not a real day gets a period of its own.
     """
     day = F.unix_date(parse_day(date))
-    period = F.coalesce(day_block(day).cast("string"), F.concat(F.lit("?"), date))
+    period = F.coalesce(day_block(day).cast("string"), F.concat(F.lit(_NO_DAY), date))
     return period, F.coalesce(day_bit(day), F.lit(1))

@@ -233,3 +233,16 @@ def test_a_search_that_is_split_answers_all_who_share_it(spark, monkeypatch):
     found = recommender.Recommender(*street(spark, 300)).answer(requests)
     expected = [(n, rank, 100 * rank) for n in range(90) for rank in range(1, n % 3 + 1)]
     assert_same_rows(found.select("request_id", "rank", "id"), expected)
+
+
+def test_stays_across_periods_are_found_from_one_row_per_listing(spark_at_scale):
+    listings, calendar = street(spark_at_scale, 1000)
+    listings = materialize(listings.coalesce(1))
+    calendar = materialize(open_until(calendar, "2017-11-30").coalesce(1))
+    # A period begins on this date, and the stay the night before.
+    calendar = calendar.where("listing_id != 100 OR date != '2017-02-23'")
+    with rows_moved(spark_at_scale) as moved:
+        prepared = recommender.Recommender(listings, calendar, Rules(nights=3))
+    requests = requests_within(spark_at_scale, 1).withColumn("date", F.lit("2017-02-22"))
+    assert_same_rows(prepared.answer(requests).select("rank", "id"), [(1, 200), (2, 300)])
+    assert moved["shuffled"] < 3000
