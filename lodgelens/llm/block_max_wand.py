@@ -4,18 +4,24 @@ Every query has a threshold, the score of its k-th best document so far, which r
 is read (Ding and Suel, "Faster Top-k Document Retrieval Using Block-Max Indexes", 2011). All lists
 are cut at the same documents, so their cursors move a block at a time, as array operations:
 
-1. A query skips the block, without reading a posting, unless the block maxima of its terms add up
-   to its threshold.
-2. The short lists are read. A document is passed over unless what they give it, with the block
-   maxima of the long lists, reaches the threshold.
+1. A query may skip the block, without reading a posting, unless the block maxima of its terms add
+   up to its threshold.
+2. The short lists are read, for one run of the block's documents at a time. A query may pass over
+   the run unless what they give some document, with the maxima of the long lists, reaches the
+   threshold.
 3. For the rest, the long lists tighten that bound in single precision. The documents that still
    reach the threshold are the pivots, and only they are scored in full.
 
+The queries' side of the lists is laid out once for the whole shard. Leaving queries out takes a
+copy of it, so that is done only where enough of them can go.
+
 Scores are whole numbers of ``SCORE_UNIT``. Their sums are exact in any order, so a document has the
 same score in any shard and ties are true ties.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import Self
 
 import numpy as np
 
@@ -26,13 +32,20 @@ SCORE_UNIT = 2.0**-30
 
 # A list is long if it touches this share of all pairs of a query and a document. Long lists are
 # applied together, as one matrix product, which from here on is faster than posting by posting.
-_LONG_LIST_SHARE = 1 / 1000
-_MOST_LONG_LISTS = 1536
+_LONG_LIST_SHARE = 1 / 220
+_MOST_LONG_LISTS = 3072
+_MATRIX_CELLS_PER_POSTING = 4
 
-# Far more than the relative error of a single-precision sum over that many lists.
+# Several times the relative error of a single-precision sum over that many lists.
 _SLACK = 2.0**-10
 
-_PRODUCTS_AT_ONCE = 2**15
+# The queries that need a block or a run are copied out if they are at most this share of all.
+_BLOCK_COPY_SHARE = 1 / 4
+_RUN_COPY_SHARE = 2 / 3
+
+_CHUNK = 16
+_CHUNKS_AT_ONCE = 2**11
+_DOCUMENTS_AT_ONCE = 256
 _PIVOTS_AT_ONCE = 64
 
 # For each posting of some lists: the number of its list, its member, and a value.
@@ -57,26 +70,85 @@ class Bm25:
         return np.ceil(idf * (self.k1 + 1) / (1 + damping) / SCORE_UNIT)
 
 
-class _Lists:
-    """The lists of some terms of a block, and their postings' places there."""
-
-    def __init__(self, block: PostingBlock, terms: np.ndarray):
-        self.sizes = block.sizes[terms].astype(np.int64)
-        self._starts = arrays.offsets(block.sizes)[terms]
-        self._block = block
-
-    def read(self, chosen: np.ndarray) -> Postings:
-        """The postings of the ``chosen`` lists, with their counts."""
-        places = arrays.ranges(self._starts[chosen], self.sizes[chosen])
-        members = self._block.members[places].astype(np.intp)
-        return arrays.owners(self.sizes[chosen]), members, self._block.counts[places]
+class _Askers:
+    """For each term, a list of the ``queries`` that ask for it, by place there, with their repeats.
+
+    Lists are padded to whole chunks, which are much faster to fetch than single postings. Those of
+    the ``common`` terms, longest first, are also the columns of a ``matrix``.
+    """
+
+    def __init__(
+        self, queries: np.ndarray, sizes: np.ndarray, members: np.ndarray, repeats: np.ndarray
+    ):
+        self.queries, self.sizes = queries, sizes
+        self._n_chunks = -(-sizes // _CHUNK)
+        self._starts = arrays.offsets(self._n_chunks)
+        shape = self._starts[-1], _CHUNK
+        # Padding adds nothing, and does so faster if it does not always name the same query.
+        self._members = np.resize(np.arange(len(queries), dtype=np.uint16), shape)
+        self._repeats = np.zeros(shape, np.min_scalar_type(repeats.max(initial=0)))
+        places = arrays.ranges(self._starts[:-1] * _CHUNK, sizes)
+        self._members.ravel()[places], self._repeats.ravel()[places] = members, repeats
+
+        most = min(_MOST_LONG_LISTS, _MATRIX_CELLS_PER_POSTING * len(members) // len(queries))
+        common = np.flatnonzero(sizes >= _LONG_LIST_SHARE * len(queries))
+        self.common = common[np.argsort(-sizes[common])[:most]]
+        self.columns = np.full(len(sizes), len(self.common), np.int16)
+        self.columns[self.common] = np.arange(len(self.common))
+        places = arrays.ranges(arrays.offsets(sizes)[self.common], sizes[self.common])
+        self.matrix = np.zeros((len(queries), len(self.common)), np.float32)
+        self.matrix[members[places], arrays.owners(sizes[self.common])] = repeats[places]
+
+    def reaching(self, floors: np.ndarray, terms: np.ndarray, maxima: np.ndarray) -> Self | None:
+        """At least the queries that the ``maxima`` of these sorted ``terms`` lift to ``floors``."""
+        by_column = np.zeros(len(self.common) + 1, np.float32)
+        by_column[self.columns[terms]] = maxima
+        if np.mean(self.matrix @ by_column[:-1] >= floors) > _BLOCK_COPY_SHARE:
+            return self
+        chunks = arrays.ranges(self._starts[terms], self._n_chunks[terms])
+        members, values = self._products(chunks, maxima.repeat(self._n_chunks[terms]))
+        live = np.bincount(members, values, len(floors)) >= floors
+        if not live.any():
+            return None
+        if live.mean() > _BLOCK_COPY_SHARE:
+            return self
+        repeats = self._repeats.take(chunks, axis=0).ravel()
+        kept = np.flatnonzero(live.take(members) & (repeats > 0))
+        kept_terms = terms.repeat(self._n_chunks[terms])[kept // _CHUNK]
+        sizes = np.bincount(kept_terms, minlength=len(self.sizes))
+        places = np.cumsum(live) - 1
+        return type(self)(self.queries[live], sizes, places[members[kept]], repeats[kept])
+
+    def scores(self, postings: Postings, n_documents: int) -> np.ndarray:
+        """What the impacts in some documents' ``postings`` add up to, by document and query."""
+        terms, docs, impacts = postings
+        n_chunks = self._n_chunks[terms]
+        chunks = arrays.ranges(self._starts[terms], n_chunks)
+        rows, impacts = (docs * len(self.queries)).repeat(n_chunks), impacts.repeat(n_chunks)
+        scores = np.zeros(n_documents * len(self.queries))
+        for start in range(0, len(chunks), _CHUNKS_AT_ONCE):
+            some = slice(start, start + _CHUNKS_AT_ONCE)
+            members, values = self._products(chunks[some], impacts[some])
+            cells = rows[some].repeat(_CHUNK)
+            cells += members
+            np.add.at(scores, cells, values)
+        return scores.reshape(n_documents, -1)
+
+    def _products(self, chunks: np.ndarray, impacts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The members of some ``chunks``, and their repeats times each chunk's impact."""
+        values = impacts.repeat(_CHUNK)
+        values *= self._repeats.take(chunks, axis=0).ravel()
+        return self._members.take(chunks, axis=0).ravel(), values
 
 
 class TopDocuments:
     """The ``k`` best documents so far for each query of a block, whose terms have that ``idf``."""
 
     def __init__(self, queries: PostingBlock, idf: np.ndarray, bm25: Bm25, k: int):
-        self._queries, self._idf, self._bm25, self._k = queries, idf, bm25, k
+        self._query_ids, self._terms = queries.ids.copy(), queries.terms.copy()
+        self._idf, self._bm25, self._k = idf, bm25, k
+        numbers = np.arange(len(queries.ids))
+        self._askers = _Askers(numbers, queries.sizes.copy(), queries.members, queries.counts)
         self._scores = np.zeros((len(queries.ids), k))
         self._ids = np.zeros((len(queries.ids), k), np.int64)
         self.n_fully_scored = 0
@@ -84,60 +156,57 @@ class TopDocuments:
     def hits(self) -> dict[str, np.ndarray]:
         rows, places = np.nonzero(self._scores)
         return {
-            "query_id": self._queries.ids[rows],
+            "query_id": self._query_ids[rows],
             "doc_id": self._ids[rows, places],
             "score": self._scores[rows, places] * SCORE_UNIT,
         }
 
     def visit(self, block: PostingBlock) -> None:
         """Take in the documents of one block that belong among the best."""
-        asked, held = _matches(self._queries.terms, block.terms)
-        askers, holders, idf = _Lists(self._queries, asked), _Lists(block, held), self._idf[asked]
-        maxima = self._bm25.impact(idf, block.max_count[held], block.min_gap[held])
-        thresholds = np.maximum(self._scores[:, -1], 1)
-
-        def bound(lists: np.ndarray, asking: Postings) -> np.ndarray:
-            at, queries, repeats = asking
-            return np.bincount(queries, maxima[lists][at] * repeats, len(thresholds))
-
-        def impacts(lists: np.ndarray) -> Postings:
-            at, docs, counts = holders.read(lists)
-            return at, docs, self._bm25.impact(idf[lists][at], counts, block.lengths[docs] / counts)
-
-        short, long = _by_length(askers.sizes, holders.sizes, len(thresholds) * len(block.ids))
-        asking_short, asking_long = askers.read(short), askers.read(long)
-        long_bound = bound(long, asking_long)
-        live = np.flatnonzero(bound(short, asking_short) + long_bound >= thresholds)
-        if not len(live):
+        asked, held = _matches(self._terms, block.terms)
+        maxima = self._bm25.impact(self._idf[asked], block.max_count[held], block.min_gap[held])
+        askers = self._askers.reaching(self._floors(self._askers.queries), asked, maxima)
+        if askers is None:
             return
-
-        partial = np.zeros((len(live), len(block.ids)))
-        asking = _restricted(asking_short, live, len(thresholds))
-        _add_postings(partial, asking, holders.sizes[short], *impacts(short)[1:])
-        may_reach = partial >= (thresholds - long_bound)[live, None]
-        rows, docs = np.flatnonzero(may_reach.any(axis=1)), np.flatnonzero(may_reach.any(axis=0))
-        if not len(rows):
-            return
-        if (len(rows), len(docs)) != partial.shape:
-            live, partial = live[rows], partial.take(rows, axis=0).take(docs, axis=1)
-
-        repeats = _dense(_restricted(asking_long, live, len(thresholds)), len(live), len(long))
-        gains = _dense(_restricted(impacts(long), docs, len(block.ids)), len(docs), len(long))
-        rows, columns = _pivots(partial, repeats, gains, thresholds[live], self._k)
-        scores = partial[rows, columns]
-        for start in range(0, len(rows), _PIVOTS_AT_ONCE):
+        wanted = np.flatnonzero(askers.sizes[asked])
+        asked, held = asked[wanted], held[wanted]
+        for run, (at, docs, counts) in _runs(block, held):
+            terms = asked[at]
+            impacts = self._bm25.impact(self._idf[terms], counts, block.lengths[run][docs] / counts)
+            self._visit_run(askers, block.ids[run], (terms, docs, impacts))
+
+    def _visit_run(self, askers: _Askers, ids: np.ndarray, postings: Postings) -> None:
+        short, gains = _by_length(askers, postings, len(ids))
+        partial, rounded = askers.scores(short, len(ids)), gains.astype(np.float32)
+        queries, repeats = askers.queries, askers.matrix[:, : gains.shape[1]]
+        floors = self._floors(queries)
+        live = partial.max(axis=0) + repeats @ rounded.max(axis=0) >= floors
+        if live.mean() <= _RUN_COPY_SHARE:
+            queries, repeats, floors = queries[live], repeats[live], floors[live]
+            partial = partial.compress(live, axis=1)
+
+        estimates = rounded @ repeats.T
+        np.add(estimates, partial, out=estimates, dtype=np.float32)
+        docs, columns = _pivots(estimates, floors, self._k)
+        scores = partial[docs, columns]
+        for start in range(0, len(docs), _PIVOTS_AT_ONCE):
             some = slice(start, start + _PIVOTS_AT_ONCE)
-            scores[some] += np.vecdot(repeats[rows[some]], gains[columns[some]])
+            scores[some] += np.vecdot(repeats[columns[some]], gains[docs[some]])
         self.n_fully_scored += len(scores)
-        self._offer(live[rows], block.ids[docs[columns]], scores)
+        self._offer(queries[columns], ids[docs], scores)
+
+    def _floors(self, queries: np.ndarray) -> np.ndarray:
+        """The queries' thresholds, less what an estimate in single precision may fall short."""
+        return (np.maximum(self._scores[queries, -1], 1) * (1 - _SLACK)).astype(np.float32)
 
     def _offer(self, queries: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> None:
-        """Merge hits, in order of their ``queries``, into the best: by score, then by lower id."""
-        k = self._k
-        changed = queries[arrays.run_starts(queries)]
-        queries = np.concatenate([np.repeat(changed, k), queries])
-        all_scores = np.concatenate([self._scores[changed].ravel(), scores])
-        all_ids = np.concatenate([self._ids[changed].ravel(), ids])
+        """Merge hits into the best of their ``queries``: by score, then by lower id."""
+        k, last_scores, last_ids = self._k, self._scores[queries, -1], self._ids[queries, -1]
+        better = (scores > last_scores) | (scores == last_scores) & (ids < last_ids)
+        changed = np.unique(queries[better])
+        queries = np.concatenate([np.repeat(changed, k), queries[better]])
+        all_scores = np.concatenate([self._scores[changed].ravel(), scores[better]])
+        all_ids = np.concatenate([self._ids[changed].ravel(), ids[better]])
         order = np.lexsort((all_ids, -all_scores, queries))
         best = order[np.flatnonzero(arrays.run_starts(queries[order]))[:, None] + np.arange(k)]
         self._scores[changed], self._ids[changed] = all_scores[best], all_ids[best]
@@ -145,61 +214,51 @@ class TopDocuments:
 
 def _matches(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The places in two sorted arrays of the values that both have."""
+    if len(a) > len(b):
+        return _matches(b, a)[::-1]
     in_b = np.searchsorted(b, a)
-    in_a = np.flatnonzero(b.take(in_b, mode="clip") == a) if len(b) else in_b[:0]
+    in_a = np.flatnonzero(b.take(in_b, mode="clip") == a)
     return in_a, in_b[in_a]
 
 
-def _by_length(n_askers: np.ndarray, n_holders: np.ndarray, n_pairs: int) -> tuple[np.ndarray, ...]:
-    """The numbers of the short lists and of the long ones. The choice changes only the work."""
-    products = np.where(n_holders > 2, n_askers * n_holders, 0)
-    long = np.flatnonzero(products >= _LONG_LIST_SHARE * n_pairs)
-    long = np.sort(long[np.argsort(products[long])[-_MOST_LONG_LISTS:]])
-    return np.delete(np.arange(len(products)), long), long
-
-
-def _pivots(
-    partial: np.ndarray, repeats: np.ndarray, impacts: np.ndarray, thresholds: np.ndarray, k: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The rows and columns of the ``partial`` scores that the long lists may lift into the best."""
-    estimates = repeats.astype(np.float32) @ impacts.astype(np.float32).T
-    estimates += partial
-    reaches = estimates >= (thresholds * (1 - _SLACK)).astype(np.float32)[:, None]
-    if np.count_nonzero(reaches) > 2 * k * len(thresholds):
-        # While thresholds are low, the block's own k-th best is a better one.
-        reaches &= estimates >= np.partition(estimates, -k, axis=1)[:, -k, None] * (1 - _SLACK)
-    return np.divmod(np.flatnonzero(reaches), partial.shape[1])
-
-
-def _restricted(postings: Postings, kept: np.ndarray, n_members: int) -> Postings:
-    """The postings of the ``kept`` members, which are numbered anew in that order."""
-    if len(kept) == n_members:
-        return postings
-    lists, members, values = postings
-    numbers = np.full(n_members, -1)
-    numbers[kept] = np.arange(len(kept))
-    found = np.flatnonzero(numbers[members] >= 0)
-    return lists[found], numbers[members[found]], values[found]
-
-
-def _dense(postings: Postings, n_members: int, n_lists: int) -> np.ndarray:
-    lists, members, values = postings
-    matrix = np.zeros((n_members, n_lists))
-    matrix.ravel()[members * n_lists + lists] = values
-    return matrix
-
-
-def _add_postings(
-    scores: np.ndarray,
-    asking: Postings,
-    sizes: np.ndarray,
-    docs: np.ndarray,
-    impacts: np.ndarray,
-) -> None:
-    """Add each list's ``impacts`` on its ``docs`` to the row of every query that asks for it."""
-    lists, rows, repeats = asking
-    starts, sizes = arrays.offsets(sizes)[lists], sizes[lists]
-    for span in arrays.spans(sizes, _PRODUCTS_AT_ONCE):
-        places = arrays.ranges(starts[span], sizes[span])
-        cells = np.repeat(rows[span] * scores.shape[1], sizes[span]) + docs[places]
-        np.add.at(scores.ravel(), cells, impacts[places] * np.repeat(repeats[span], sizes[span]))
+def _runs(block: PostingBlock, terms: np.ndarray) -> Iterator[tuple[slice, Postings]]:
+    """Even runs of a block's documents, with each document's counts of these ``terms`` in turn."""
+    postings = arrays.ranges(arrays.offsets(block.sizes)[terms], block.sizes[terms])
+    docs, counts = block.members[postings], block.counts[postings]
+    at, order = arrays.owners(block.sizes[terms]), np.argsort(docs, kind="stable")
+    n_terms = np.bincount(docs, minlength=len(block.ids))
+    starts, n_runs = arrays.offsets(n_terms), -(-len(block.ids) // _DOCUMENTS_AT_ONCE)
+    for number in range(n_runs):
+        run = slice(number * len(block.ids) // n_runs, (number + 1) * len(block.ids) // n_runs)
+        places = order[starts[run.start] : starts[run.stop]]
+        if len(places):
+            yield run, (at[places], arrays.owners(n_terms[run]), counts[places])
+
+
+def _by_length(askers: _Askers, postings: Postings, n_docs: int) -> tuple[Postings, np.ndarray]:
+    """The postings of the short lists, and the long ones as a matrix with a row for each document.
+
+    The long lists are the first of the askers' common terms. How many changes only the work.
+    """
+    terms, docs, impacts = postings
+    columns = askers.columns[terms]
+    n_holders = np.bincount(columns, minlength=len(askers.common) + 1)[:-1]
+    shares = n_holders * askers.sizes[askers.common] / (n_docs * len(askers.queries))
+    n_long = int(np.argmax(np.append(0, np.cumsum(shares - _LONG_LIST_SHARE))))
+    long, short = np.flatnonzero(columns < n_long), np.flatnonzero(columns >= n_long)
+    gains = np.zeros((n_docs, n_long))
+    gains.ravel()[docs[long] * n_long + columns[long]] = impacts[long]
+    return (terms[short], docs[short], impacts[short]), gains
+
+
+def _pivots(estimates: np.ndarray, floors: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """The rows and columns of the ``estimates`` that may be among the best of their column."""
+    reaches = estimates >= floors
+    if np.count_nonzero(reaches) > len(floors) and len(estimates) > k:
+        # While a threshold is low, the run's own k-th best is a better one.
+        low = np.flatnonzero(reaches.sum(axis=0, dtype=np.uint16) > k)
+        floors = floors.copy()
+        own = np.partition(estimates.T[low], -k, axis=1)[:, -k] * (1 - _SLACK)
+        floors[low] = np.maximum(floors[low], own)
+        reaches = estimates >= floors
+    return np.divmod(np.flatnonzero(reaches), len(floors))

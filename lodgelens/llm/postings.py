@@ -10,13 +10,17 @@ import pyarrow.compute as pc
 
 from lodgelens.llm import arrays
 
-# Documents are put in order among about so many postings, and tokenized so many bytes at a time.
+# Documents are put in order among about so many postings, or as many as so many blocks may have if
+# that is more, and tokenized so many bytes at a time.
 _WINDOW_POSTINGS = 3 * 2**20
+_WINDOW_BLOCKS = 2
 _PART_BYTES = 2**20
 
 # A block is closed early if its documents have more than so many postings each.
 _POSTINGS_PER_DOCUMENT = 512
 
+_LARGE_KIND_SHARE = 1 / 20
+
 # Arrays that only tasks read are stored as bytes, which Spark passes on without decoding them.
 _PACKED = dict(lengths="<u4", max_count="<u4", min_gap="<u4", members="<u2", counts="<u4")
 
@@ -64,27 +68,53 @@ class PostingBlock(NamedTuple):
 def invert(batches: Iterator[pa.RecordBatch], block_size: int) -> Iterator[PostingBlock]:
     """Index rows of ``id`` and ``text`` in blocks of at most ``block_size`` documents.
 
-    Documents are ordered by their most repeated term and then by length. That keeps languages and
-    lengths apart, which lowers the block maxima.
+    Documents are ordered by their kind and then by length, and a large kind begins a new block.
+    That keeps languages and lengths apart, which lowers the block maxima.
     """
-    for ids, terms, counts, n_terms, lengths, main_terms in _windows(batches):
+    block_load = block_size * _POSTINGS_PER_DOCUMENT
+    window_size = max(_WINDOW_POSTINGS, _WINDOW_BLOCKS * block_load)
+    for ids, terms, counts, n_terms, lengths, main_terms in _windows(batches, window_size):
         starts = arrays.offsets(n_terms)
-        _, kinds, kind_sizes = np.unique(main_terms, return_inverse=True, return_counts=True)
-        order = np.lexsort((-lengths, kinds, -kind_sizes[kinds]))
-        loads = np.maximum(n_terms[order], _POSTINGS_PER_DOCUMENT)
-        for span in arrays.spans(loads, block_size * _POSTINGS_PER_DOCUMENT):
-            docs = order[span]
-            postings = arrays.ranges(starts[docs], n_terms[docs])
-            members = arrays.owners(n_terms[docs])
-            yield _block(ids[docs], lengths[docs], terms[postings], members, counts[postings])
+        loads = np.maximum(n_terms, _POSTINGS_PER_DOCUMENT)
+        for alike in _by_kind(_kinds(terms, counts, n_terms, main_terms), lengths):
+            for span in arrays.spans(loads[alike], block_load):
+                docs = alike[span]
+                postings = arrays.ranges(starts[docs], n_terms[docs])
+                members = arrays.owners(n_terms[docs]).astype(np.uint16)
+                yield _block(ids[docs], lengths[docs], terms[postings], members, counts[postings])
+
+
+def _kinds(
+    terms: np.ndarray, counts: np.ndarray, n_terms: np.ndarray, main_terms: np.ndarray
+) -> np.ndarray:
+    """For each document, a short hash of a term that it repeats and that leads in many documents.
+
+    Its own main term would scatter a language over all of that language's frequent words.
+    """
+    n_led = np.bincount(main_terms[n_terms > 0].astype(np.uint16), minlength=2**16)
+    hashes, worded = terms.astype(np.uint16), np.flatnonzero(n_terms)
+    votes = (n_led << 16)[hashes]
+    votes *= counts
+    votes |= hashes
+    kinds = np.zeros(len(n_terms), np.int64)
+    kinds[worded] = np.maximum.reduceat(votes, arrays.offsets(n_terms)[worded]) & 0xFFFF
+    return kinds
+
+
+def _by_kind(kinds: np.ndarray, lengths: np.ndarray) -> list[np.ndarray]:
+    """The documents of each large kind, longest first. The small kinds follow the largest."""
+    sizes = np.bincount(kinds)[kinds]
+    order = np.lexsort((-lengths, kinds, sizes, sizes < sizes.max()))
+    is_first = arrays.run_starts(kinds[order]) & (sizes[order] >= _LARGE_KIND_SHARE * len(order))
+    return np.split(order, np.flatnonzero(is_first[1:]) + 1)
 
 
-def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
+def _windows(batches: Iterator[pa.RecordBatch], n_postings: int) -> Iterator[list[np.ndarray]]:
     """The ids and ``_term_counts`` of consecutive runs of documents."""
     parts = []
     for part in arrays.in_parts(batches, _PART_BYTES):
         parts.append((part["id"].to_numpy().copy(), *_term_counts(part["text"])))
-        if sum(len(terms) for _, terms, *_ in parts) >= _WINDOW_POSTINGS:
+        if sum(len(terms) for _, terms, *_ in parts) >= n_postings:
             window, parts = [np.concatenate(column) for column in zip(*parts)], []
             yield window
     if parts:
@@ -104,7 +134,7 @@ def _block(
         sizes=np.diff(starts, append=len(terms)).astype(np.int32),
         lengths=lengths,
         max_count=np.maximum.reduceat(counts, starts),
-        min_gap=np.minimum.reduceat(lengths[members] // counts, starts),
+        min_gap=np.minimum.reduceat(lengths.astype(np.uint32)[members] // counts, starts),
         members=members,
         counts=counts,
     )

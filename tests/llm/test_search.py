@@ -90,6 +90,24 @@ def test_blocks_that_cannot_reach_the_threshold_are_not_scored():
     assert search.n_fully_scored <= 20
 
 
+def test_a_language_shares_its_blocks_whichever_word_leads():
+    texts = ["the the of a"] * 50 + ["of of the a"] * 10 + ["le le un"] * 30 + ["un un le"] * 10
+    blocks = invert([pa.record_batch({"id": np.arange(len(texts)), "text": texts})], 1024)
+    assert [sorted(block.ids) for block in blocks] == [list(range(60)), list(range(60, 100))]
+
+
+def test_hits_are_exact_for_whole_texts_of_mixed_languages_in_many_batches(spark):
+    random = Random(2)
+    languages = ["en"] * 700 + ["fr"] * 25
+    texts = [prose(random, random.choice([2, 30, 200]), language) for language in languages]
+    # The copies tie, and those with the lowest ids are read last.
+    docs = list(enumerate(texts[:1] * 300 + texts))[::-1]
+    asked = [*docs[::12], (2000, texts[1] + " the" * 70_000)]
+    index = SearchIndex.build(documents(spark, docs).coalesce(1))
+    hits = index.search(frame(spark, asked, "query_id long, text string"), batch_bytes=30_000)
+    assert ranked(hits) == list(exhaustive(docs, asked, 10))
+
+
 def test_odd_rows_and_a_saved_index(spark, tmp_path):
     docs = [(1, None), (2, ""), (3, "Émile, (x)"), (3, "Émile, (x)")]
     docs += [(4, "x " * 300_000 + "end"), (5, "?")]
