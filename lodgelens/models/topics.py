@@ -4,14 +4,13 @@ Every term of every description counts. Terms are hashed into a fixed number of
 the model's size the same for any vocabulary, and weigh the less the more descriptions use them.
 """
 
-from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import IDF, HashingTF
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lodgelens.analyses.keywords import described, listing_vocabulary
 from lodgelens.functions.text import tokenize
+from lodgelens.models.lda import TopicModel
 from lodgelens.operators.ranking import top_k
 from lodgelens.runtime.scratch import materialize
 
@@ -43,33 +42,38 @@ def neighbourhood_topics(
     weighting = IDF(inputCol="counts", outputCol="features").fit(with_blank)
 
     # Variational Bayes, in steps that each take as many documents as there are.
-    model = LDA(
-        k=n_topics,
-        maxIter=iterations,
-        subsamplingRate=1.0,
-        learningOffset=0.01,
-        learningDecay=0.2,
-        optimizeDocConcentration=False,
+    model = TopicModel.fit(
+        _as_arrays(with_blank),
+        weighting.idf.toArray(),
+        n_topics,
+        iterations,
+        learning_offset=0.01,
+        learning_decay=0.2,
         seed=seed,
-    ).fit(weighting.transform(with_blank))
+    )
 
     declared = mapping.select("id", "neighbourhood").where(F.col("neighbourhood") != "").distinct()
     share = F.when(F.col("share") > 0, F.col("share")).otherwise(1 / n_topics)
     weights = (
-        model.transform(weighting.transform(counted.join(declared, "id")))
-        .select(
-            "neighbourhood",
-            F.posexplode_outer(vector_to_array("topicDistribution")).alias("topic", "share"),
-        )
+        model.with_shares(_as_arrays(counted).join(declared, "id"))
+        .select("neighbourhood", F.posexplode_outer("shares").alias("topic", "share"))
         .groupBy("neighbourhood", "topic")
         .agg(F.count("*").alias("n_listings"), F.avg(share).alias("weight"))
     )
-    terms = _leading_terms(model.describeTopics(n_terms), listings)
+    buckets = F.array(*map(F.lit, model.leading_terms(n_terms)))
+    topics = counted.sparkSession.range(1).select(F.posexplode(buckets).alias("topic", "buckets"))
+    terms = _leading_terms(topics, listings)
     return weights.join(F.broadcast(terms), "topic").select(
         "neighbourhood", "topic", "terms", "n_listings", "weight"
     )
 
 
+def _as_arrays(counted: DataFrame) -> DataFrame:
+    """Split the sparse vectors of ``counts`` into ``terms`` and their ``counts``."""
+    vector = F.unwrap_udt("counts")
+    return counted.select("id", vector["indices"].alias("terms"), vector["values"].alias("counts"))
+
+
 def _leading_terms(topics: DataFrame, listings: DataFrame) -> DataFrame:
     """Each ``topic``'s leading buckets, named by the commonest of the ``terms`` in each."""
     bucket = F.pmod(F.hash(F.xxhash64("term")), N_BUCKETS)
@@ -77,7 +81,7 @@ def _leading_terms(topics: DataFrame, listings: DataFrame) -> DataFrame:
     names = top_k(vocabulary, ["bucket"], [F.desc("df"), "term"], 1)
     in_order = F.sort_array(F.collect_list(F.struct("place", "term")))["term"]
     return (
-        topics.select("topic", F.posexplode("termIndices").alias("place", "bucket"))
+        topics.select("topic", F.posexplode("buckets").alias("place", "bucket"))
         .join(names, "bucket", "left")
         .groupBy("topic")
         .agg(F.array_compact(in_order).alias("terms"))
